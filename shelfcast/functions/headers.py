@@ -57,20 +57,27 @@ def resolve_roles(headers: Sequence[str], aliases: Aliases = HEADER_ALIASES) ->
 def role_positions(headers: Column, aliases: Aliases = HEADER_ALIASES) -> Column:
     """For an array column of trimmed headers: a map from role to position (from 1) or null."""
 
-    def position(spellings: Column) -> Column:
-        matches = F.flatten(F.transform(spellings, matches_of))
-        return F.array_min(matches)["position"]
+    def resolve(header: Column) -> Column:
+        def equal(alias: Column) -> Column:
+            place = F.array_position(header["names"], alias)
+            return F.when(place > 0, place.cast("int"))
 
-    def matches_of(alias: Column, preference: Column) -> Column:
-        def match(header: Column, index: Column) -> Column:
-            name, space = F.lower(header), F.lit(" ")
-            rank = F.struct(name != alias, preference, (index + 1).alias("position"))
-            return F.when(F.replace(name, space).contains(F.replace(alias, space)), rank)
+        def containing(alias: Column) -> Column:
+            found_at = F.instr(header["lines"], F.replace(alias, space))
+            return F.when(found_at > 0, F.size(F.split(F.left(header["lines"], found_at), "\n")))
 
-        return F.transform(headers, match)
+        def position(role: Column) -> Column:
+            matches = (F.array_compact(F.transform(role, rule)) for rule in (equal, containing))
+            return F.coalesce(*(F.get(found, 0) for found in matches))
 
+        return F.transform(spellings, position)
+
+    space, names = F.lit(" "), F.transform(headers, lambda header: F.lower(header))
     spellings = F.array(*(F.lit([alias.lower() for alias in role]) for role in aliases.values()))
-    return F.map_from_arrays(F.lit(list(aliases)), F.transform(spellings, position))
+    # With one header to a line, the line of an alias's first occurrence is the leftmost header.
+    lines = F.replace(F.array_join(names, "\n"), space)
+    forms = F.array(F.struct(names.alias("names"), lines.alias("lines")))
+    return F.map_from_arrays(F.lit(list(aliases)), F.transform(forms, resolve)[0])
 
 
 def _squeezed(text: str) -> str:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.jobs.io import read_raw, report
+from shelfcast.jobs.io import read_raw
+from shelfcast.jobs.steps import report, run_together
 from shelfcast.operators import cleaning, exports
 from shelfcast.operators.profiling import table_overview
 from shelfcast.operators.series import position_columns, sort_panel
@@ -24,11 +27,12 @@ def clean_feed(
     table: str = CLEAN_TABLE,
     jdbc_url: str | None = None,
 ) -> DataFrame:
-    """Clean one raw table and return the clean rows.
+    """Clean one raw sales table.
 
-    Writes ``clean_sales.csv`` in store, product and date order, ``quarantine.csv`` and a report,
-    and replaces the SQL table, whose files are ``clean_sales.parquet``. With ``jdbc_url`` the table
-    is copied to that database too.
+    Writes ``clean_sales.csv`` in store, product and date order, ``quarantine.csv`` with the lines
+    whose flag is unreadable, and a report of the headers chosen, the row count and the dates. It
+    also replaces the SQL table, whose files are ``clean_sales.parquet``, and with ``jdbc_url``
+    copies it to that database. Returns the clean rows.
 
     Raises:
         ValueError: If the source has no date, store or product column.
@@ -36,10 +40,17 @@ def clean_feed(
     raw = read_raw(spark, source)
     headers, positions = cleaning.chosen_headers(raw), position_columns(raw)
     clean = cleaning.clean_sales(use_all_cores(raw, positions[-1]), keep=positions)
-    clean = _store(clean, out_dir, table, jdbc_url)
-    write_csv(sort_panel(clean), child(out_dir, f"{CLEAN_SALES}.csv"))
-    write_csv(cleaning.quarantined_lines(raw), child(out_dir, "quarantine.csv"))
-    report(spark, out_dir, "clean", headers=headers, **table_overview(clean).first().asDict())
+    clean, _ = run_together(
+        spark,
+        partial(_store, clean, out_dir, table, jdbc_url),
+        lambda: write_csv(cleaning.quarantined_lines(raw), child(out_dir, "quarantine.csv")),
+    )
+    overview, _ = run_together(
+        spark,
+        table_overview(clean).first,
+        partial(write_csv, sort_panel(clean), child(out_dir, f"{CLEAN_SALES}.csv")),
+    )
+    report(spark, out_dir, "clean", headers=headers, **overview.asDict())
     return clean
 
 
@@ -50,23 +61,33 @@ def clean_exports(
     table: str = "exports_cleaned",
     jdbc_url: str | None = None,
 ) -> DataFrame:
-    """Clean files of mixed layouts and return the clean rows.
+    """Clean CSV files whose header layouts differ and are not known in advance.
 
     The source is a folder of CSV files, or a ``*.parquet`` table of ``file_id`` and ``body``.
     Writes ``clean_sales.csv``, ``header_roles.csv``, ``rejected_files.csv`` and ``quarantine.csv``,
-    and replaces the SQL table.
+    and replaces the SQL table. Returns the clean rows.
     """
     if source.rstrip("/").endswith(".parquet"):
         files, key = spark.read.parquet(source), "file_id"
     else:
         files, key = read_whole_files(spark, source), "file_name"
-    files = use_all_cores(files, key)
     records = exports.export_records(files, key)
-    clean = _store(exports.clean_records(records, key), out_dir, table, jdbc_url)
-    write_csv(clean, child(out_dir, f"{CLEAN_SALES}.csv"))
-    write_csv(exports.header_roles(files, key), child(out_dir, "header_roles.csv"))
-    write_csv(exports.rejected_files(files), child(out_dir, "rejected_files.csv"))
-    write_csv(exports.quarantined_records(records, key), child(out_dir, "quarantine.csv"))
+
+    def write(name: str, rows: DataFrame) -> None:
+        write_csv(rows, child(out_dir, f"{name}.csv"))
+
+    def store_clean_rows() -> DataFrame:
+        stored = _store(exports.clean_records(records, key), out_dir, table, jdbc_url)
+        write(CLEAN_SALES, stored)
+        return stored
+
+    clean, *_ = run_together(
+        spark,
+        store_clean_rows,
+        lambda: write("header_roles", exports.header_roles(files, key)),
+        lambda: write("rejected_files", exports.rejected_files(files)),
+        lambda: write("quarantine", exports.quarantined_records(records, key)),
+    )
     return clean
 
 

@@ -11,10 +11,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.jobs.io import log, read_sales
+from shelfcast.jobs.io import read_sales
+from shelfcast.jobs.steps import log, run_together
 from shelfcast.operators import forecasting, inventory, restatements
 from shelfcast.operators.series import MIN_POINTS
-from shelfcast.schema import SERIES, SERIES_DAY
+from shelfcast.schema import SERIES, SERIES_DAY, TABLES
 from shelfcast.sources.files import child
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.scratch import materialize
@@ -29,7 +30,7 @@ def kpi_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def forecast_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, child(folder, "forecasts"), SERIES)
+    return KeyedTable(spark, child(folder, "forecasts"), SERIES, unique=False)
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -43,8 +44,11 @@ def store_sales(spark: SparkSession, source: str, folder: str) -> None:
     """
     sales = read_sales(spark, source)
     keyless = sales.where(restatements.lacks_key())
-    keyless.write.mode("overwrite").parquet(child(folder, "quarantined_sales.parquet"))
-    sales_table(spark, folder).replace(restatements.original_reports(sales))
+    run_together(
+        spark,
+        lambda: materialize(keyless, child(folder, "quarantined_sales.parquet")),
+        lambda: sales_table(spark, folder).replace(restatements.original_reports(sales)),
+    )
 
 
 def merge_restatements(spark: SparkSession, source: str, folder: str) -> DataFrame:
@@ -52,13 +56,19 @@ def merge_restatements(spark: SparkSession, source: str, folder: str) -> DataFra
 
     The order of the restatements, and how they are divided among merges, makes no difference.
     """
-    table, issued = sales_table(spark, folder), spark.read.parquet(source)
-    keyless = issued.where(restatements.lacks_key()).distinct()
-    quarantine = quarantine_table(spark, folder)
-    if quarantine.exists():
-        keyless = keyless.join(quarantine.read(), "restatement_id", "left_anti")
-    quarantine.upsert_if_any(keyless)
-    table.upsert_if_any(restatements.restated_reports(table.read(), issued))
+    table, quarantine = sales_table(spark, folder), quarantine_table(spark, folder)
+    issued = spark.read.schema(TABLES["restated_days"]).parquet(source)
+
+    def quarantine_keyless() -> None:
+        keyless = issued.where(restatements.lacks_key())
+        if quarantine.exists():
+            keyless = keyless.join(quarantine.read(), "restatement_id", "left_anti")
+        quarantine.upsert_if_any(keyless.distinct())
+
+    def apply_changes() -> None:
+        table.upsert_if_any(materialize(restatements.restated_reports(table.read(), issued)))
+
+    run_together(spark, quarantine_keyless, apply_changes)
     return restatements.current_reports(table.read())
 
 
@@ -83,7 +93,7 @@ def refresh_forecasts(
     spark: SparkSession,
     folder: str,
     min_points: int = MIN_POINTS,
-    series_per_commit: int = 200_000_000,
+    series_per_commit: int = 10_000_000,
 ) -> DataFrame:
     """Fit the series whose stored forecasts are out of date, and return all stored forecasts.
 
@@ -95,7 +105,8 @@ def refresh_forecasts(
     current = restatements.current_reports(stored_sales).select("date", *SERIES, "units_sold")
     revisions = restatements.series_revisions(stored_sales)
     if not table.exists():
-        table.replace(forecasting.forecast_series(current.join(revisions, SERIES, "left"), min_points))
+        every_series = current.join(materialize(revisions), SERIES, "left")
+        table.replace(forecasting.forecast_series(every_series, min_points))
         return table.read()
 
     saved = table.read().where(F.isnotnull("revision")).select(*revisions.columns).distinct()

@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.jobs.clean import CLEAN_SALES, CLEAN_TABLE, clean_feed
-from shelfcast.jobs.forecast import forecast_series
-from shelfcast.jobs.io import log
-from shelfcast.jobs.kpis import kpi_tables
-from shelfcast.operators.series import MIN_POINTS
-from shelfcast.schema import SERIES_DAY
+from shelfcast.jobs.forecast import write_forecasts
+from shelfcast.jobs.kpis import write_kpi_tables
+from shelfcast.jobs.steps import log
+from shelfcast.operators.forecasting import with_fitted_demand
+from shelfcast.operators.pairing import fill_forecast
+from shelfcast.operators.series import MIN_POINTS, in_series
 from shelfcast.sources.files import child, read_json, write_json
+from shelfcast.sources.scratch import materialize
 
 
 def run_all(
@@ -23,15 +26,16 @@ def run_all(
     min_points: int = MIN_POINTS,
     resume: bool = False,
 ) -> DataFrame:
-    """Run the three stages in order, stopping at the first that fails, and return the KPIs.
+    """Clean a raw sales table, fit every series, and write positions and KPIs.
 
-    Each stage reads what the one before saved in ``out_dir``, and ``progress.json`` lists those
-    that finished. With ``resume``, a run with the same arguments carries on after them; otherwise
-    it starts afresh and replaces every output.
+    The stages run in this order and stop at the first that fails. Each reads what the one before
+    saved in ``out_dir``, and ``progress.json`` lists those that finished. With ``resume``, a run
+    with the same arguments carries on after them; otherwise it starts afresh and replaces every
+    output. Returns the KPIs of all three levels.
     """
     progress_path = child(out_dir, "progress.json")
     clean_path = child(out_dir, f"{CLEAN_SALES}.parquet")
-    forecast_path = child(out_dir, "daily_forecast.parquet")
+    fitted_path = child(out_dir, "fitted_sales.parquet")
     arguments = {"source": source, "table": table, "min_points": min_points}
 
     progress = read_json(spark, progress_path) if resume else None
@@ -48,11 +52,22 @@ def run_all(
         write_json(spark, progress_path, progress)
 
     def forecast() -> None:
-        fitted = forecast_series(spark, clean_path, out_dir, min_points)
-        # One forecast per series and date, so that repeated reports do not multiply when paired.
-        daily = fitted.select(*SERIES_DAY, "forecast").distinct()
-        daily.write.mode("overwrite").parquet(forecast_path)
+        outcome = with_fitted_demand(clean, min_points)
+        write_forecasts(materialize(outcome, fitted_path), out_dir)
 
     stage("clean", lambda: clean_feed(spark, source, out_dir, table))
+    clean = spark.read.parquet(clean_path)
     stage("forecast", forecast)
-    return kpi_tables(spark, clean_path, forecast_path, out_dir)
+    return write_kpi_tables(_with_forecast(clean, spark.read.parquet(fitted_path)), out_dir)
+
+
+def _with_forecast(clean: DataFrame, outcome: DataFrame) -> DataFrame:
+    """Every clean row with its fitted value, its series' recent mean or, outside a series, none.
+
+    The fit left its values on the rows themselves, so nothing is joined, repeated reports cannot
+    multiply, and only the series that were not fitted are shuffled.
+    """
+    outcome, is_fitted = outcome.select(*clean.columns, "forecast"), F.isnotnull("forecast")
+    unfitted = materialize(fill_forecast(outcome.where(~is_fitted)))
+    rows = outcome.where(is_fitted).unionByName(unfitted)
+    return rows.unionByName(clean.where(~in_series()), allowMissingColumns=True)

@@ -1,59 +1,67 @@
-"""What the jobs share: reading inputs in either format, and reporting on a run."""
+"""Read a job's inputs from Parquet, or from CSV if the path is named ``*.csv``."""
 
 from __future__ import annotations
 
-import logging
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.cells import parse_number, present
 from shelfcast.operators import cleaning
 from shelfcast.operators.series import position_columns
-from shelfcast.schema import SERIES_DAY
-from shelfcast.sources.csv import is_csv, read_raw_csv
-from shelfcast.sources.files import child, write_json
-
-log = logging.getLogger("shelfcast")
+from shelfcast.schema import COLUMN_TYPES, DATE_TYPES, SERIES_DAY
+from shelfcast.sources.csv import is_csv, read_raw_csv, read_table_csv
 
+# Roles that cleaning does not keep but that other jobs read from files with raw headers.
+_EXTRA_PARSERS = {"weather": present, "forecast": parse_number}
 
-def read_raw(spark: SparkSession, path: str, position: str = "line_id") -> DataFrame:
-    """Read Parquet with its own schema, or a path named ``*.csv`` as text cells.
 
-    Rows that bring no position column are given one, which rises through each file.
-    """
+def read_raw(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table of any layout, CSV as text cells."""
     rows = read_raw_csv(spark, path) if is_csv(path) else spark.read.parquet(path)
-    positions = {name: F.col(name).cast("bigint") for name in position_columns(rows)}
-    if positions:
-        return rows.withColumns(positions)
-    return rows.select(F.monotonically_increasing_id().alias(position), "*")
+    return _with_position(rows, "line_id")
 
 
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
-    """Read a typed sales table. CSV may have clean or raw headers; missing cells stay null."""
-    return _read_typed(spark, path, "row_id", "units_sold", {"weather": present})
-
+    """Read a sales table with the declared type of each column; missing cells stay null.
 
-def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
-    return _read_typed(spark, path, "forecast_id", "forecast", {"forecast": parse_number})
+    Raises:
+        ValueError: If it has no date, store, product or units.
+    """
+    return _read_typed(spark, path, position="row_id", value="units_sold", extra="weather")
 
 
-def report(spark: SparkSession, out_dir: str, job: str, **findings: Any) -> None:
-    """Log a job's findings and keep them beside its outputs as ``<job>_report.json``."""
-    log.info("%s: %s", job, findings)
-    write_json(spark, child(out_dir, f"{job}_report.json"), findings)
+def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_sales``, for a table with a ``forecast`` per date, store and product."""
+    return _read_typed(spark, path, position="forecast_id", value="forecast", extra="forecast")
 
 
-def _read_typed(spark: SparkSession, path: str, position: str, value: str, extras) -> DataFrame:
-    rows = read_raw(spark, path, position)
-    if is_csv(path):
-        aliases = {name: [name] for name in extras}
-        text = cleaning.conform_columns(rows, aliases, keep=position_columns(rows))
-        parsers = {**cleaning.PARSERS, **extras}
-        typed = {name: parsers[name](F.col(name)) for name in text.columns if name in parsers}
-        rows = cleaning.null_missing_labels(text).withColumns(typed)
+def _read_typed(spark: SparkSession, path: str, position: str, value: str, extra: str) -> DataFrame:
+    rows = _read_csv(spark, path, extra) if is_csv(path) else spark.read.parquet(path)
     absent = [name for name in (*SERIES_DAY, value) if name not in rows.columns]
     if absent:
         raise ValueError(f"{path} has no column {', '.join(absent)}")
-    return rows
+    casts = {
+        name: F.col(name).cast(COLUMN_TYPES[name])
+        for name, kind in rows.dtypes
+        if COLUMN_TYPES.get(name, kind) != kind and kind not in DATE_TYPES
+    }
+    return _with_position(rows.withColumns(casts), position)
+
+
+def _read_csv(spark: SparkSession, path: str, extra: str) -> DataFrame:
+    """Files with the library's own headers are read strictly, others by the role of each header."""
+    text = read_raw_csv(spark, path)
+    if set(SERIES_DAY) <= set(text.columns):
+        return read_table_csv(spark, path)
+    text = cleaning.conform_columns(text, {extra: [extra]}, keep=position_columns(text))
+    parsers = {**cleaning.PARSERS, **_EXTRA_PARSERS}
+    typed = {name: parsers[name](F.col(name)) for name in text.columns if name in parsers}
+    return text.withColumns(typed)
+
+
+def _with_position(rows: DataFrame, name: str) -> DataFrame:
+    """Give rows that bring no position column one that rises through each file."""
+    positions = {column: F.col(column).cast("bigint") for column in position_columns(rows)}
+    if positions:
+        return rows.withColumns(positions)
+    return rows.select(F.monotonically_increasing_id().alias(name), "*")

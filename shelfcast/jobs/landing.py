@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.jobs.io import log
+from shelfcast.jobs.steps import log
 from shelfcast.operators.exports import landed_lines
+from shelfcast.schema import TABLES
 from shelfcast.skew import join_summary
 from shelfcast.sources.files import child
 from shelfcast.sources.keyed_table import KeyedTable
@@ -18,7 +19,7 @@ from shelfcast.sources.scratch import materialize
 
 
 def records_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, child(folder, "records"), ["file_name"])
+    return KeyedTable(spark, child(folder, "records"), ["file_name"], unique=False)
 
 
 def deliveries_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -32,14 +33,18 @@ def load_deliveries(files: DataFrame, folder: str) -> int:
     """
     spark = files.sparkSession
     records, deliveries = records_table(spark, folder), deliveries_table(spark, folder)
-    offered = files.select("file_id", "file_name")
-    loaded = deliveries.read() if deliveries.exists() else offered.limit(0)
-    new = materialize(offered.join(loaded, "file_id", "left_anti"))
-    count = new.count()
+    new = known = files.select("file_id", "file_name")
+    if deliveries.exists():
+        loaded = deliveries.read()
+        new = materialize(new.join(loaded, "file_id", "left_anti"))
+        known = new.union(loaded)
+    count, first_id, last_id = new.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
     if count or not deliveries.exists():
-        newest = new.union(loaded).groupBy("file_name").agg(F.max("file_id").alias("file_id"))
-        winners = new.join(newest, "file_id", "left_semi")
-        records.upsert(landed_lines(files.join(winners, "file_id", "left_semi")), winners)
+        newest = known.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
+        winners = materialize(newest.join(new, "file_id", "left_semi"))
+        # The range of ids reaches the scan, which skips the bodies of earlier runs.
+        bodies = files.where(F.col("file_id").between(first_id, last_id))
+        records.upsert(landed_lines(bodies.join(winners, "file_id", "left_semi")), winners)
         deliveries.upsert(new)
     log.info("landing: loaded %d deliveries", count)
     return count
@@ -50,7 +55,7 @@ def load_backlog(spark: SparkSession, source: str, folder: str, runs: int = 1) -
 
     Dividing a long backlog among several ``runs`` limits the work that a failure can undo.
     """
-    files = spark.read.parquet(source)
+    files = spark.read.schema(TABLES["export_files"]).parquet(source)
     fractions = [run / runs for run in range(1, runs)]
     for last_id in files.approxQuantile("file_id", fractions, 0.01) if fractions else []:
         load_deliveries(files.where(F.col("file_id") <= int(last_id)), folder)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.measures import finite, total
 from shelfcast.jobs.clean import CLEAN_SALES
 from shelfcast.jobs.forecast import SERIES_FORECAST
-from shelfcast.schema import COLUMN_TYPES
+from shelfcast.jobs.steps import run_together
 from shelfcast.sources.catalog import publish_table
-from shelfcast.sources.csv import read_raw_csv, read_table_csv, write_csv
+from shelfcast.sources.csv import read_table_csv, write_csv
 from shelfcast.sources.files import child
 
 # For each SQL table: the CSV output that it is loaded from, and the column that is totalled.
@@ -24,42 +24,38 @@ BI_TABLES = {
 
 def save_for_bi(sales: DataFrame, forecasts: DataFrame, csv_dir: str) -> None:
     """Save tables from other systems under the names that the clean and forecast jobs use."""
-    for rows, (name, _) in zip((sales, forecasts), BI_TABLES.values()):
-        write_csv(rows, child(csv_dir, name))
+    writes = [
+        partial(write_csv, rows, child(csv_dir, name))
+        for rows, (name, _) in zip((sales, forecasts), BI_TABLES.values())
+    ]
+    run_together(sales.sparkSession, *writes)
 
 
 def publish_bi_tables(
     spark: SparkSession, csv_dir: str, database: str | None = None, tables_dir: str | None = None
 ) -> DataFrame:
-    """Replace both tables and return control totals, read back from them, per store and category.
+    """Replace the SQL tables inventory_clean and forecast with the saved CSV outputs.
 
     ``database`` is a JDBC URL or a database of Spark's catalog, by default the current one.
     Catalog tables keep their files under ``tables_dir`` if given, else in the warehouse. Empty
-    text and numbers that are not finite arrive as null.
+    text and numbers that are not finite arrive as null. Returns control totals per store and
+    category, read back from the tables.
     """
     jdbc_url = database if database and database.startswith("jdbc:") else None
     if database and not jdbc_url:
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
 
-    controls = []
-    for table, (output, measure) in BI_TABLES.items():
+    def publish(table: str) -> DataFrame:
+        output, measure = BI_TABLES[table]
+        rows = read_table_csv(spark, child(csv_dir, output))
+        numbers = {name: finite(name) for name, kind in rows.dtypes if kind == "double"}
         name = f"{database}.{table}" if database and not jdbc_url else table
         location = tables_dir and child(tables_dir, table)
-        rows = publish_table(_read_output(spark, child(csv_dir, output)), name, location, jdbc_url)
-        controls.append(_control_totals(rows, table, measure))
-    return reduce(DataFrame.unionByName, controls)
-
+        published = publish_table(rows.withColumns(numbers), name, location, jdbc_url)
+        return _control_totals(published, table, measure)
 
-def _read_output(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV output with the declared type of each of its columns."""
-    text = read_raw_csv(spark, path, multiline=True)
-    types = {name: COLUMN_TYPES.get(name, "string") for name in text.columns}
-    # Cleaned sales keep their time of day. A column is written in one form, so any value tells.
-    example = text.select("date").dropna().first()
-    if example and ":" in example.date:
-        types["date"] = "timestamp_ntz"
-    rows = read_table_csv(spark, path, ", ".join(f"`{name}` {kind}" for name, kind in types.items()))
-    return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
+    controls = run_together(spark, *(partial(publish, table) for table in BI_TABLES))
+    return reduce(DataFrame.unionByName, controls)
 
 
 def _control_totals(rows: DataFrame, table: str, measure: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.io import read_forecasts, read_sales
-from shelfcast.operators import pairing, replenishment, requests, series
-from shelfcast.operators.replay import LEDGER_COLUMNS, ReorderPolicy, reorder_ledger
+from shelfcast.operators import pairing, profiling, replenishment, requests, series
+from shelfcast.operators.reorder_policy import DEFAULT_POLICY, ReorderPolicy
+from shelfcast.operators.replay import LEDGER_COLUMNS, reorder_ledger
+from shelfcast.schema import TABLES
 from shelfcast.sources.csv import write_csv
 from shelfcast.sources.files import child
 from shelfcast.sources.scratch import materialize
@@ -22,16 +24,23 @@ def look_up_forecast(
     end: str | None = None,
 ) -> DataFrame:
     """One series' actual and forecast demand between two optional, inclusive dates."""
-    rows = pairing.gather_with_forecast(*_inputs(spark, sales, forecasts, store_id, product_id))
+    rows = pairing.sales_with_forecast(*_inputs(spark, sales, forecasts, store_id, product_id))
     return pairing.forecast_lookup(rows, store_id, product_id, start, end)
 
 
+def describe_series(
+    spark: SparkSession, sales: str, forecasts: str, store_id: str, product_id: str
+) -> DataFrame:
+    """Summary statistics of one series' dates, units, stock and forecasts."""
+    return profiling.series_summary(*_inputs(spark, sales, forecasts, store_id, product_id))
+
+
 def backtest_policy(
     spark: SparkSession,
     sales: str,
     forecasts: str,
     out_dir: str,
-    policy: ReorderPolicy = ReorderPolicy(),
+    policy: ReorderPolicy = DEFAULT_POLICY,
     store_id: str | None = None,
     product_id: str | None = None,
 ) -> DataFrame:
@@ -39,9 +48,10 @@ def backtest_policy(
 
     Writes ``reorder_ledger.parquet`` and ``reorder_totals.csv``.
     """
-    rows = pairing.gather_with_forecast(*_inputs(spark, sales, forecasts, store_id, product_id))
-    ledger = reorder_ledger(rows, policy).select(*LEDGER_COLUMNS)
-    totals = replenishment.reorder_totals(materialize(ledger, child(out_dir, "reorder_ledger.parquet")))
+    steps = pairing.forecast_steps(*_inputs(spark, sales, forecasts, store_id, product_id))
+    ledger = reorder_ledger(steps, policy).select(*LEDGER_COLUMNS)
+    ledger = materialize(ledger, child(out_dir, "reorder_ledger.parquet"))
+    totals = replenishment.reorder_totals(ledger)
     write_csv(totals, child(out_dir, "reorder_totals.csv"))
     return totals
 
@@ -55,13 +65,27 @@ def answer_forecast_requests(
     a request are not gathered into one value, so an answer may be of any length.
     """
     rows = pairing.sales_with_forecast(*_inputs(spark, sales, forecasts))
-    answers = materialize(requests.answer_forecast_requests(rows, spark.read.parquet(request_log)))
+    asked = spark.read.schema(TABLES["forecast_requests"]).parquet(request_log)
+    answers = materialize(requests.answer_forecast_requests(rows, asked))
     records = answers.orderBy("request_id", *series.report_order(answers))
     records = records.select("request_id", "date", "units_sold", "forecast")
     records.write.json(child(out_dir, "answers.json"), mode="overwrite", ignoreNullFields=False)
     return answers
 
 
+def answer_reorder_requests(
+    spark: SparkSession, sales: str, forecasts: str, request_log: str, out_dir: str
+) -> DataFrame:
+    """Answer a Parquet log of reorder requests and return the answers.
+
+    ``reorder_answers.parquet`` gets each request's status, and its totals if it could be answered.
+    """
+    steps = pairing.forecast_steps(*_inputs(spark, sales, forecasts))
+    asked = spark.read.schema(TABLES["reorder_requests"]).parquet(request_log)
+    answers = requests.answer_reorder_requests(steps, asked)
+    return materialize(answers, child(out_dir, "reorder_answers.parquet"))
+
+
 def _inputs(
     spark: SparkSession,
     sales: str,

@@ -46,6 +46,9 @@ class DemandModel:
     slope_scale: float = float("inf")
 
 
+# For describing the history itself.
+IN_SAMPLE = DemandModel()
+
 # For predicting beyond the history. The default priors are so wide that a series with less than
 # a year of reports extrapolates wildly; these shrink whatever the history cannot support.
 LOOK_AHEAD = DemandModel(yearly_scale=0.03, slope_scale=0.3)
@@ -116,7 +119,7 @@ class Basis:
         """Leave out the waves that the history is too short or too coarse to show."""
         visible = {
             "yearly": True,
-            "weekly": history.span >= 14 and np.diff(history.day).min() < 7,
+            "weekly": history.span >= 14 and np.ptp(history.day % 7.0) > 1e-6,
             "daily": np.ptp(history.day % 1.0) > 1e-6,
         }
         harmonics = {wave: getattr(model, wave) if visible[wave] else 0 for wave in PERIODS}

@@ -1,7 +1,7 @@
 """Clean whole CSV files that each bring their own header layout.
 
 The input has one row per file, with its text in ``body``. Roles are resolved once per file and
-travel with its records, so any number of layouts is cleaned in one pass without a shuffle.
+travel with its records, so any number of layouts is cleaned in one pass.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from shelfcast.functions.headers import HEADER_ALIASES, REQUIRED_ROLES, role_pos
 from shelfcast.operators import cleaning
 from shelfcast.schema import CLEAN_COLUMNS, LABELS
 
+_LINES_PER_SLICE = 1000
+
 
 def header_roles(files: DataFrame, file_key: str = "file_id") -> DataFrame:
     """One row per file and role: the header chosen, and whether the file can be cleaned."""
@@ -35,25 +37,32 @@ def rejected_files(files: DataFrame) -> DataFrame:
 
 
 def export_records(files: DataFrame, file_key: str = "file_id") -> DataFrame:
-    """One row per record of the usable files, with each role's cell as text."""
+    """One row per record of the usable files, with each role's cell as text.
+
+    Finding the lines of a file is cheap and reading their cells is not, so the lines are dealt
+    out in slices first. One large file is then parsed by many tasks.
+    """
+    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
     usable = _with_layout(files).where(F.size("absent_roles") == 0)
-    lines = F.posexplode(record_lines(F.col("body"))).alias("index", "record")
-    located = [F.col("positions")[role].alias(f"{role}_at") for role in HEADER_ALIASES]
-    records = usable.select(file_key, "body", *located).select("*", lines).drop("body")
+    slices = _slices(usable.select(file_key, F.map_values("positions").alias("places"), "body"))
+    records = _records(slices.repartition(tasks, file_key, "slice"))
+
+    picked = F.transform("places", lambda place: unquote(F.try_element_at("cells", place)))
+    records = records.withColumn("cells", _once(split_cells(F.col("record"))))
+    records = records.withColumn("cells", _once(picked))
+    roles = {role: index for index, role in enumerate(HEADER_ALIASES)}
+
+    def has(role: str) -> Column:
+        return F.col("places")[roles[role]].isNotNull()
 
     def cell(role: str) -> Column:
-        text = unquote(F.try_element_at("cells", f"{role}_at"))
+        text = F.col("cells")[roles[role]]
         if role in LABELS:
-            text = F.when(F.isnull(f"{role}_at"), cleaning.UNKNOWN_LABEL).otherwise(text)
+            text = F.when(has(role), text).otherwise(cleaning.UNKNOWN_LABEL)
         return text.alias(role)
 
-    return records.withColumn("cells", _once(split_cells(F.col("record")))).select(
-        file_key,
-        (F.col("index") + 1).cast("bigint").alias("record_no"),
-        "record",
-        F.isnotnull("price_at").alias("has_price"),
-        *map(cell, HEADER_ALIASES),
-    )
+    has_price = has("price").alias("has_price")
+    return records.select(file_key, "record_no", "record", has_price, *map(cell, roles))
 
 
 def clean_records(records: DataFrame, file_key: str = "file_id") -> DataFrame:
@@ -74,10 +83,23 @@ def quarantined_records(records: DataFrame, file_key: str = "file_id") -> DataFr
 
 def landed_lines(files: DataFrame) -> DataFrame:
     """One row per record of any file, unparsed, beside the header line it came under."""
-    headed = files.select("file_name", "file_id", header_line(F.col("body")).alias("header"), "body")
-    lines = headed.select("*", F.posexplode(record_lines(F.col("body"))).alias("index", "record"))
-    record_no = (F.col("index") + 1).cast("bigint").alias("record_no")
-    return lines.select("file_name", record_no, "file_id", "header", "record")
+    header = header_line(F.col("body")).alias("header")
+    lines = _records(_slices(files.select("file_name", "file_id", header, "body")))
+    return lines.select("file_name", "record_no", "file_id", "header", "record")
+
+
+def _slices(files: DataFrame) -> DataFrame:
+    """Replace each ``body`` by rows of a numbered ``slice`` of its record ``lines``."""
+    starts = F.sequence(F.lit(0), F.array_size("all_lines"), F.lit(_LINES_PER_SLICE))
+    slices = F.transform(starts, lambda start: F.slice("all_lines", start + 1, _LINES_PER_SLICE))
+    split = files.withColumn("all_lines", _once(record_lines(F.col("body"))))
+    return split.select(*files.drop("body").columns, F.posexplode(slices).alias("slice", "lines"))
+
+
+def _records(slices: DataFrame) -> DataFrame:
+    lines = slices.select("*", F.posexplode("lines").alias("index", "record"))
+    record_no = F.col("slice").cast("bigint") * _LINES_PER_SLICE + F.col("index") + 1
+    return lines.withColumn("record_no", record_no).drop("slice", "lines", "index")
 
 
 def _with_layout(files: DataFrame) -> DataFrame:

@@ -13,22 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import epoch_day
-from shelfcast.kernels.demand_curve import LOOK_AHEAD, DemandModel, History, fit_curve
+from shelfcast.kernels.demand_curve import IN_SAMPLE, LOOK_AHEAD, DemandModel, History, fit_curve
 from shelfcast.operators import histories, series
 from shelfcast.operators.exploration import daily_sales
 from shelfcast.operators.histories import DAY, as_dates, map_histories, pool_by_day, pool_series
-from shelfcast.operators.series import MIN_POINTS
+from shelfcast.operators.series import MIN_POINTS, SERIES_HASH
 from shelfcast.schema import SERIES, SERIES_DAY
-from shelfcast.skew import by_series_size
+from shelfcast.skew import SplitRows, split_by_size
 from shelfcast.sources.scratch import materialize
 
 HORIZON_DAYS = 30
 
 _FIT_COLUMNS = "forecast double, fit_rmse double, skip_reason string"
 
+# For group totals that may cover under a year: the slope is free, but the year has to be smooth.
+_SMOOTH_YEAR = DemandModel(yearly_scale=LOOK_AHEAD.yearly_scale)
+
 
 def with_fitted_demand(
-    sales: DataFrame, min_points: int = MIN_POINTS, model: DemandModel = DemandModel()
+    sales: DataFrame, min_points: int = MIN_POINTS, model: DemandModel = IN_SAMPLE
 ) -> DataFrame:
     """Every row of every series, with its fitted ``forecast`` and the series' ``fit_rmse``.
 
@@ -36,6 +39,18 @@ def with_fitted_demand(
     instead, and does not stop the others. Fitted values are in-sample, so they look better than
     real predictions would; ``rolling_backtest`` measures those.
     """
+    rows = split_by_size(series.zero_missing_counts(sales))
+    return fit_by_size(rows, min_points, model).map(lambda part: part.drop(SERIES_HASH)).union()
+
+
+def fit_by_size(
+    rows: SplitRows, min_points: int = MIN_POINTS, model: DemandModel = IN_SAMPLE
+) -> SplitRows:
+    """``with_fitted_demand`` for rows that are split by size and have no missing units.
+
+    An ordinary series is fitted and labelled in one task. An oversized one is first pooled to one
+    row per point in time, which gives the same fit, and gets its values by a join.
+    """
 
     def append_fit(table: pa.Table) -> pa.Table:
         history, size = histories.read_history(table), table.num_rows
@@ -53,18 +68,20 @@ def with_fitted_demand(
             .append_column("skip_reason", pa.repeat(pa.scalar(reason, pa.string()), size))
         )
 
-    def fit(rows: DataFrame) -> DataFrame:
-        schema = f"{rows.schema.toNullable().toDDL()}, {_FIT_COLUMNS}"
-        return rows.groupBy(*SERIES).applyInArrow(append_fit, schema)
+    def fit(part: DataFrame) -> DataFrame:
+        part = series.gather_series(part)
+        schema = f"{part.schema.toNullable().toDDL()}, {_FIT_COLUMNS}"
+        return part.groupBy(SERIES_HASH, *SERIES).applyInArrow(append_fit, schema)
 
-    def fit_pooled(rows: DataFrame) -> DataFrame:
-        days = fit(pool_by_day(rows, SERIES))
+    def fit_pooled(part: DataFrame) -> DataFrame:
+        days = fit(pool_by_day(part, SERIES))
         fitted = days.select(*SERIES, DAY, "forecast", "fit_rmse", "skip_reason")
-        return rows.join(fitted, [*SERIES, DAY])
+        return part.join(fitted, [*SERIES, DAY])
+
+    def with_day(part: DataFrame) -> DataFrame:
+        return part.where(series.in_series()).withColumn(DAY, histories.day_number(part))
 
-    rows = series.zero_missing_counts(sales).where(series.in_series())
-    rows = rows.withColumn(DAY, histories.day_number(rows))
-    return by_series_size(rows, whole=fit, split=fit_pooled).drop(DAY)
+    return rows.map(with_day).map(fit, fit_pooled).map(lambda part: part.drop(DAY))
 
 
 def fitted_rows(fitted: DataFrame) -> DataFrame:
@@ -80,14 +97,16 @@ def fit_report(fitted: DataFrame) -> DataFrame:
 
 def limit_series(sales: DataFrame, limit_groups: int | None) -> DataFrame:
     """For trial runs: only the first series in key order. None and 0 mean all."""
-    return series.first_series(sales, limit_groups).select(*sales.columns) if limit_groups else sales
+    if not limit_groups:
+        return sales
+    return series.first_series(sales, limit_groups).select(*sales.columns)
 
 
 def forecast_series(
     sales: DataFrame,
     min_points: int = MIN_POINTS,
     limit_groups: int | None = None,
-    model: DemandModel = DemandModel(),
+    model: DemandModel = IN_SAMPLE,
 ) -> DataFrame:
     """The rows of the series that can be fitted, with their fitted ``forecast``."""
     return fitted_rows(with_fitted_demand(limit_series(sales, limit_groups), min_points, model))
@@ -103,7 +122,7 @@ def demand_anomalies(sales: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 
 def forecast_components(
-    sales: DataFrame, min_points: int = MIN_POINTS, model: DemandModel = DemandModel()
+    sales: DataFrame, min_points: int = MIN_POINTS, model: DemandModel = IN_SAMPLE
 ) -> DataFrame:
     """The fit of each series and date as trend, weekly and yearly parts that add up to it.
 
@@ -188,7 +207,7 @@ def forecast_calendar(
 
 
 def forecast_total(
-    sales: DataFrame, horizon: int = HORIZON_DAYS, model: DemandModel = DemandModel()
+    sales: DataFrame, horizon: int = HORIZON_DAYS, model: DemandModel = IN_SAMPLE
 ) -> DataFrame:
     """The chain's daily ``total_units`` and their ``forecast``, for the history and the horizon.
 
@@ -207,7 +226,7 @@ def forecast_totals_by(
     by: Sequence[str] = ("category",),
     horizon: int = HORIZON_DAYS,
     min_dates: int = MIN_POINTS,
-    model: DemandModel = DemandModel(yearly_scale=LOOK_AHEAD.yearly_scale),
+    model: DemandModel = _SMOOTH_YEAR,
 ) -> DataFrame:
     """``forecast_total`` per group, inside an 80% band that widens over the horizon."""
     return _forecast_totals(daily_sales(_by_date(sales), by), by, horizon, min_dates, model)

@@ -1,28 +1,30 @@
 """Choose each series' forecast model by its error on days that the model has not seen.
 
-The calendar is cut into four-week periods, counted back from the table's last date. Each of the
-most recent periods is predicted from the days before it by every candidate, so all are scored on
-the same days. Repeated reports of a day count as their mean.
+A series' calendar is cut into four-week periods, counted back from its last date. Each of the most
+recent periods is predicted from the days before it by every candidate, so all are scored on the
+same days. Repeated reports of a day count as their mean.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.kernels.autoregression import autoregressive_forecast
-from shelfcast.kernels.demand_curve import LOOK_AHEAD, DemandModel, History, fit_curve
+from shelfcast.kernels.demand_curve import LOOK_AHEAD, History, fit_curve
 from shelfcast.operators.histories import DAY, map_histories, mean_units, pool_series
 from shelfcast.schema import SERIES
 from shelfcast.sources.scratch import materialize
 
 PERIOD_DAYS = 28
+FAMILIES = ("trend_and_season", "autoregressive", "pooled")
 
 _PERIODS_PER_YEAR = 13
 
@@ -30,7 +32,7 @@ Forecaster = Callable[[History, np.ndarray], np.ndarray]
 
 
 def _curve_forecast(history: History, day: np.ndarray, **settings) -> np.ndarray:
-    return fit_curve(history, DemandModel(**{**vars(LOOK_AHEAD), **settings})).predict(day)
+    return fit_curve(history, replace(LOOK_AHEAD, **settings)).predict(day)
 
 
 # Candidates that learn from one series alone, by model family and settings.
@@ -54,11 +56,10 @@ def candidate_errors(
     A period is scored if the series has ``min_days`` reported days before it.
     """
     dated = sales.withColumn("date", F.to_date("date")).dropna(subset="date")
-    days = materialize(pool_series(dated))
-    last_day = days.agg(F.max(DAY)).first()[0] or 0.0
+    days = pool_series(dated)
 
     def score(history: History) -> dict[str, np.ndarray]:
-        period = (last_day - history.day) // PERIOD_DAYS
+        period = (history.day[-1] - history.day) // PERIOD_DAYS
         errors = []
         for fold in range(folds):
             known, held_out = history.take(period > fold), history.take(period == fold)
@@ -77,25 +78,28 @@ def candidate_errors(
 
     columns = "model string, settings string, scored_days bigint, mae double"
     own_errors = map_histories(days, SERIES, score, columns, min_days)
-    return own_errors.unionByName(_pooled_errors(days, last_day, folds, min_days))
+    return own_errors.unionByName(_pooled_errors(days, folds, min_days))
 
 
 def choose_models(errors: DataFrame) -> DataFrame:
     """The candidate with the least error per series, beside the best error of each family."""
-    families = ("trend_and_season", "autoregressive", "pooled")
+    per_family = {
+        f"{name}_mae": F.min(F.when(F.col("model") == name, F.col("mae"))) for name in FAMILIES
+    }
     best = errors.groupBy(*SERIES).agg(
         F.min(F.struct("mae", "model", "settings", "scored_days")).alias("best"),
-        *(F.min(F.when(F.col("model") == name, F.col("mae"))).alias(f"{name}_mae") for name in families),
+        *(error.alias(name) for name, error in per_family.items()),
     )
     chosen = [f"best.{name}" for name in ("model", "settings", "scored_days", "mae")]
-    return best.select(*SERIES, *chosen, *(f"{name}_mae" for name in families))
+    return best.select(*SERIES, *chosen, *per_family)
 
 
-def _pooled_errors(days: DataFrame, last_day: float, folds: int, min_days: int) -> DataFrame:
+def _pooled_errors(days: DataFrame, folds: int, min_days: int) -> DataFrame:
     """The error of one linear model, trained on the earlier periods of all series together."""
-    examples = materialize(_pooled_examples(days, last_day, min_days))
+    examples = materialize(_pooled_examples(days, min_days))
     examples = examples.withColumn("features", array_to_vector(F.col("features")))
-    training, scored = examples.where(F.col("period") >= folds), examples.where(F.col("period") < folds)
+    is_recent = F.col("period") < folds
+    training, scored = examples.where(~is_recent), examples.where(is_recent)
     if training.isEmpty():
         scored = scored.withColumn("prediction", F.lit(0.0))
     else:
@@ -108,26 +112,27 @@ def _pooled_errors(days: DataFrame, last_day: float, folds: int, min_days: int)
     )
 
 
-def _pooled_examples(days: DataFrame, last_day: float, min_days: int) -> DataFrame:
+def _pooled_examples(days: DataFrame, min_days: int) -> DataFrame:
     """Each day's units, and what earlier periods say of them, relative to the last quarter's mean.
 
     That common scale is what lets small and large series train one model.
     """
-    period = F.floor((last_day - F.col(DAY)) / PERIOD_DAYS).alias("period")
-    weekdays = days.groupBy(*SERIES, period, F.pmod(DAY, F.lit(7)).alias("weekday")).agg(
+    last_day = F.max(DAY).over(Window.partitionBy(*SERIES))
+    days = days.withColumn("period", F.floor((last_day - F.col(DAY)) / PERIOD_DAYS))
+    weekdays = days.groupBy(*SERIES, "period", F.pmod(DAY, F.lit(7)).alias("weekday")).agg(
         F.sum(mean_units()).alias("units"),
         F.count("*").alias("days"),
         F.collect_list(mean_units()).alias("up_to_four_days"),
     )
 
-    def earlier(nearest: int, furthest: int, *within: str):
-        return Window.partitionBy(*SERIES, *within).orderBy("period").rangeBetween(nearest, furthest)
+    def earlier(nearest: int, furthest: int, *within: str) -> WindowSpec:
+        periods = Window.partitionBy(*SERIES, *within).orderBy(F.desc("period"))
+        return periods.rangeBetween(-furthest, -nearest)
 
-    def mean(frame) -> Column:
+    def mean(frame: WindowSpec) -> Column:
         return F.sum("units").over(frame) / F.sum("days").over(frame)
 
-    all_earlier = Window.partitionBy(*SERIES).orderBy(F.desc("period"))
-    all_earlier = all_earlier.rangeBetween(Window.unboundedPreceding, -1)
+    all_earlier = earlier(1, Window.unboundedFollowing)
     year, base = _PERIODS_PER_YEAR, F.coalesce(mean(earlier(1, 3)), mean(all_earlier))
     scale = F.abs(base) + 1
     signals = [

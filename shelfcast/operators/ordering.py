@@ -6,15 +6,16 @@ is handled on its own, and one summary row per piece carries what the later piec
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.skew import series_limit
 from shelfcast.sources.scratch import materialize
 
 # Spark numbers part files with five digits, so names sort correctly up to this many files. It also
-# bounds the table of offsets per file, which is broadcast.
+# bounds the summary rows of one group, and so of a whole table.
 MAX_SORTED_FILES = 100_000
 
 FILE, INDEX = "_file", "_index"
@@ -39,33 +40,79 @@ def sort_into_files(
     return materialize(ordered, path).withColumns(place)
 
 
-def with_position(sorted_rows: DataFrame, name: str = "position") -> DataFrame:
-    """Number all rows from ``sort_into_files`` from 1, without shuffling them."""
-    return _plus_earlier_files(sorted_rows, F.col(INDEX) + 1, F.lit(1), name)
+def with_position(
+    sorted_rows: DataFrame, name: str = "position", by: Sequence[str] = ()
+) -> DataFrame:
+    """Number all rows from ``sort_into_files`` from 1, anew in each group.
 
+    The ``by`` columns must lead the order and hold no nulls.
+    """
+    pieces = sorted_rows.groupBy(*by, FILE).agg(
+        F.count("*").alias("_weight"), F.min(INDEX).alias("_first")
+    )
+    position = F.col("_before") + F.col(INDEX) - F.col("_first") + 1
+    return _join_pieces(sorted_rows, pieces, by).select(*sorted_rows.columns, position.alias(name))
+
+
+def with_running_total(
+    sorted_rows: DataFrame,
+    weight: Column,
+    name: str,
+    by: Sequence[str] = (),
+    group_totals: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Sum a weight up to and including each row from ``sort_into_files``, anew in each group.
 
-def with_running_total(sorted_rows: DataFrame, weight: Column, name: str) -> DataFrame:
-    """Sum a weight up to and including each row, over any rows from ``sort_into_files``."""
-    in_file = Window.partitionBy(FILE).orderBy(INDEX).rowsBetween(Window.unboundedPreceding, 0)
-    return _plus_earlier_files(sorted_rows, F.sum(weight).over(in_file), weight, name)
+    Each of ``group_totals`` is summed over the whole group and added to all its rows.
+    """
+    totals = group_totals or {}
+    sums = [F.sum(value).alias(total) for total, value in {"_weight": weight, **totals}.items()]
+    pieces = sorted_rows.groupBy(*by, FILE).agg(*sums)
+    for total in totals:
+        pieces = pieces.withColumn(total, F.sum(total).over(Window.partitionBy(*by)))
+    in_piece = Window.partitionBy(*by, FILE).orderBy(INDEX)
+    running = F.col("_before") + F.sum(weight).over(in_piece)
+    placed = _join_pieces(sorted_rows, pieces, by)
+    return placed.select(*sorted_rows.columns, running.alias(name), *totals)
 
 
 def number_rows(
     rows: DataFrame,
     order_by: Sequence[Column | str],
     name: str = "position",
+    by: Sequence[str] = (),
     path: str | None = None,
 ) -> DataFrame:
-    """Number the rows from 1 in a unique order, leaving the sorted files at ``path`` if given."""
-    return with_position(sort_into_files(rows, order_by, path), name).drop(FILE, INDEX)
+    """Number the rows of each group from 1, leaving the sorted files at ``path`` if given."""
+    return with_position(sort_into_files(rows, [*by, *order_by], path), name, by).drop(FILE, INDEX)
+
+
+def with_nearby_rows(
+    numbered: DataFrame,
+    position: str,
+    by: Sequence[str],
+    reach: int,
+    columns: Callable[[WindowSpec], Mapping[str, Column]],
+) -> DataFrame:
+    """Add window ``columns`` that look at most ``reach`` rows either way within a huge group.
+
+    The group is cut into blocks of consecutive positions. The rows near a cut are lent to the
+    block on its other side, whose frames reach into them.
+    """
+    size = max(series_limit(numbered.sparkSession), reach)
+    first, home, last = (F.expr(f"({position} + {to}) DIV {size}") for to in (-reach, 0, reach))
+    block = Window.partitionBy("_block", *by).orderBy(position)
+    lent = numbered.withColumn("_block", F.explode(F.sequence(first, last)))
+    return lent.withColumns(dict(columns(block))).where(F.col("_block") == home).drop("_block")
 
 
 def rank_report(report: DataFrame, *order_by: Column | str, name: str = "position") -> DataFrame:
-    """Number the lines of a finished report, such as a top twenty, from 1 in one task."""
+    """Number the lines of a report of known length, such as a top twenty, from 1 in one task."""
     return report.withColumn(name, F.row_number().over(Window.orderBy(*order_by)).cast("bigint"))
 
 
 def preview(rows: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:
+    """The first ``n`` rows. Each task keeps only its own first ``n``, so nothing is sorted whole."""
     return rows.orderBy(*order_by).limit(n)
 
 
@@ -91,9 +138,7 @@ def forward_fill(
     return filled.withColumn(col, value).select(*rows.columns)
 
 
-def _with_earlier_value(
-    rows: DataFrame, keys: list[str], order: str, group_keys: int
-) -> DataFrame:
+def _with_earlier_value(rows: DataFrame, keys: list[str], order: str, group_keys: int) -> DataFrame:
     """Add the last ``_value`` before each row: from its own block, or else from the blocks before.
 
     The blocks are filled in the same way one level up, until only the group's keys are left.
@@ -109,11 +154,9 @@ def _with_earlier_value(
     return carried.withColumn("_earlier", F.coalesce("_earlier", "_carried")).drop("_carried")
 
 
-def _plus_earlier_files(
-    sorted_rows: DataFrame, in_file: Column, weight: Column, name: str
-) -> DataFrame:
-    files = sorted_rows.groupBy(FILE).agg(F.sum(weight).alias("weight"))
-    offset = F.sum("weight").over(Window.orderBy(FILE)) - F.col("weight")
-    offsets = F.broadcast(files.select(FILE, offset.alias("_offset")))
-    placed = sorted_rows.join(offsets, FILE).withColumn(name, F.col("_offset") + in_file)
-    return placed.select(*sorted_rows.columns, name)
+def _join_pieces(sorted_rows: DataFrame, pieces: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each row its piece's summary, with the ``_weight`` of the group's earlier pieces."""
+    through = F.sum("_weight").over(Window.partitionBy(*by).orderBy(FILE))
+    pieces = pieces.withColumn("_before", through - F.col("_weight"))
+    # Without groups there is one piece per file, which bounds the broadcast.
+    return sorted_rows.join(pieces if by else F.broadcast(pieces), [*by, FILE])

@@ -16,7 +16,7 @@ from shelfcast.operators import rolling, series
 from shelfcast.operators.rolling import RECENT_REPORTS
 from shelfcast.operators.series import SERIES_HASH
 from shelfcast.schema import SERIES, SERIES_DAY
-from shelfcast.skew import by_series_size
+from shelfcast.skew import SplitRows, split_by_size, split_together
 
 
 def attach_forecast(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -39,30 +39,18 @@ def fill_forecast(rows: DataFrame, window: int = RECENT_REPORTS) -> DataFrame:
 
 def sales_with_forecast(sales: DataFrame, forecasts: DataFrame | None = None) -> DataFrame:
     """``attach_forecast`` and then ``fill_forecast``, with missing units and stock as 0."""
-    if forecasts is None:
-        return fill_forecast(series.zero_missing_counts(sales))
-    return by_series_size(
-        sales,
-        forecasts,
-        whole=lambda *tables: gather_with_forecast(*tables).drop(SERIES_HASH),
-        split=split_with_forecast,
-    )
-
-
-def gather_with_forecast(sales: DataFrame, forecasts: DataFrame | None = None) -> DataFrame:
-    """``sales_with_forecast`` with each series in one partition, as from ``gather_series``."""
-    rows = series.gather_series(series.zero_missing_counts(sales))
-    if forecasts is not None:
-        # Both sides grow with the data, so neither is a candidate for a broadcast.
-        plans = series.gather_series(_usable(forecasts)).hint("merge")
-        rows = rows.join(plans, [SERIES_HASH, *SERIES_DAY], "left")
-    return _use_stand_in(rows.withColumn("_stand_in", rolling.recent_mean(rows)))
+    return rolling.without_steps(forecast_steps(sales, forecasts))
 
 
-def split_with_forecast(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """``sales_with_forecast`` for oversized series, spread over many tasks."""
-    rows = attach_forecast(series.zero_missing_counts(sales), forecasts)
-    return _use_stand_in(rolling.with_recent_mean_in_blocks(rows, "_stand_in"))
+def forecast_steps(sales: DataFrame, forecasts: DataFrame | None = None) -> SplitRows:
+    """``sales_with_forecast`` as numbered steps, ready to be replayed without another shuffle."""
+    sales = series.zero_missing_counts(sales)
+    if forecasts is None:
+        paired = split_by_size(sales)
+    else:
+        reports, plans = split_together(sales, forecasts)
+        paired = reports.map(_attach_within_series, attach_forecast, plans)
+    return rolling.add_recent_mean(rolling.number_steps(paired), "_stand_in").map(_use_stand_in)
 
 
 def forecast_lookup(
@@ -103,6 +91,13 @@ def forecast_coverage(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _attach_within_series(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """``attach_forecast`` on a partitioning by series, which a window can go on to use."""
+    # Both sides grow with the data, so neither is a candidate for a broadcast.
+    plans = series.gather_series(_usable(forecasts)).hint("merge")
+    return series.gather_series(sales).join(plans, [SERIES_HASH, *SERIES_DAY], "left")
+
+
 def _usable(forecasts: DataFrame) -> DataFrame:
     """Keys and value only: a planner's own labels must not shadow those of the sales row."""
     ids = ["forecast_id"] if "forecast_id" in forecasts.columns else []

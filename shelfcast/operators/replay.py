@@ -1,28 +1,30 @@
 """Backtest reorder policies against the recorded demand of every series.
 
-Spark partitions and sorts the reports. Each task then streams them through the recurrence in
-chunks, all series and policies of a chunk side by side, so its memory does not depend on the length
-of a series. A series is still replayed by one task: each day starts from the day before.
+Each report starts from the stock that the one before left, so Spark partitions and sorts the
+reports and the tasks walk along them. A *run* is one series under one set of terms. An ordinary run
+is walked by one task. An oversized one is cut into blocks that are walked side by side, once
+``_entry_states`` has found the state that each block starts from.
+
+The input is sales with a ``forecast`` on every row, preferably from ``pairing.forecast_steps``.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.kernels.reorder_rule import opening_state, replay_runs
-from shelfcast.operators import series
+from shelfcast.operators import replay_tasks, series
+from shelfcast.operators.reorder_policy import DEFAULT_POLICY, RUN_TERMS, ReorderPolicy
+from shelfcast.operators.replay_tasks import BLOCK, ENTRY, QUANTITIES, SUMS
+from shelfcast.operators.rolling import number_steps
 from shelfcast.operators.series import SERIES_HASH
 from shelfcast.schema import COUNTS, SERIES
-
-# Columns that override the policy's terms for one run of a series, where the rows have them.
-RUN_TERMS = ["lead_time_days", "safety_stock_factor"]
+from shelfcast.skew import SplitRows, series_limit, split_by_size
+from shelfcast.sources.scratch import materialize
 
 LEDGER_COLUMNS = [
     *SERIES,
@@ -41,65 +43,22 @@ LEDGER_COLUMNS = [
     "total_cost",
 ]
 
-_MAX_CHUNK_ROWS = 500_000
-_MAX_CHUNK_CELLS = 3_000_000
-
-
-@dataclass(frozen=True)
-class ReorderPolicy:
-    """A reorder-point rule and what it costs to run.
-
-    Attributes:
-        lead_time_days: Reports between placing an order and receiving it.
-        safety_stock_factor: Multiple of the demand expected over the lead time that sets both the
-            reorder point and the order size.
-        holding_cost, stockout_cost, order_cost: Per unit held overnight, unit lost and order.
-        initial_inventory: Opening stock; by default that of the series' first report.
-        forecast_column: The column that the rule takes as the expected daily demand.
-    """
-
-    lead_time_days: int = 2
-    safety_stock_factor: float = 1.2
-    holding_cost: float = 0.1
-    stockout_cost: float = 1.0
-    order_cost: float = 10.0
-    initial_inventory: int | None = None
-    forecast_column: str = "forecast"
+_PARALLEL_PASSES = 4
 
-    def __post_init__(self):
-        if self.lead_time_days < 1:
-            raise ValueError(f"The lead time must be at least 1, not {self.lead_time_days}")
-        amounts = (self.safety_stock_factor, self.holding_cost, self.stockout_cost, self.order_cost)
-        if not all(map(math.isfinite, amounts)):
-            raise ValueError("The safety factor and the costs must be finite")
+Reports = DataFrame | SplitRows
 
-    def total_cost(self) -> Column:
-        """The cost of totals from ``replay_totals``."""
-        return cost_of_totals(self.holding_cost, self.stockout_cost, self.order_cost)
 
-
-def cost_of_totals(holding: Column | float, stockout: Column | float, order: Column | float) -> Column:
-    held, lost, orders = map(F.col, ("units_held", "total_stockout", "orders_placed"))
-    return held * holding + lost * stockout + orders * order
-
-
-def reorder_ledger(rows: DataFrame, policy: ReorderPolicy = ReorderPolicy()) -> DataFrame:
+def reorder_ledger(rows: Reports, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
     """Each series' reports with their ``step`` and the stock, sales, orders and costs of the rule.
 
     Demand that stock cannot meet is lost. An order that is open at the end is paid for and never
     arrives. Rows without a forecast column are replayed as if demand had been foreseen exactly.
     """
+    return ledger_by_size(rows, policy).union()
 
-    def append_ledger(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, _, ledger in _replay_chunks(batches, [policy]):
-            for name, values in zip(quantities, ledger):
-                chunk = chunk.append_column(name, pa.array(values[:, 0]).cast(pa.int64()))
-            yield from chunk.to_batches()
 
-    quantities = ["start_inventory", "order_qty", "ending_inventory"]
-    inputs = [*series.position_columns(rows), *_run_keys(rows), "step", "date", *COUNTS, "forecast"]
-    ordered = _in_replay_order(rows).select(*dict.fromkeys([*inputs, policy.forecast_column]))
-    schema = ", ".join([ordered.schema.toDDL(), *(f"{name} bigint" for name in quantities)])
+def ledger_by_size(rows: Reports, policy: ReorderPolicy = DEFAULT_POLICY) -> SplitRows:
+    """``reorder_ledger`` with the oversized series still apart."""
     sales = F.least("start_inventory", "units_sold")
     lost = F.col("units_sold") - sales
     costs = {
@@ -108,102 +67,112 @@ def reorder_ledger(rows: DataFrame, policy: ReorderPolicy = ReorderPolicy()) ->
         "order_cost": F.when(F.col("order_qty") > 0, float(policy.order_cost)).otherwise(0.0),
     }
     flows = {"demand": F.col("units_sold"), "sales": sales, "stockout_qty": lost}
-    ledger = ordered.mapInArrow(append_ledger, schema)
-    return ledger.withColumns({**flows, **costs, "total_cost": sum(costs.values())})
 
+    def walk(runs: DataFrame) -> DataFrame:
+        schema = _layout(runs, *(f"{name} bigint" for name in QUANTITIES))
+        ledger = runs.mapInArrow(partial(replay_tasks.ledger_rows, policy=policy), schema)
+        ledger = ledger.withColumns({**flows, **costs, "total_cost": sum(costs.values())})
+        return ledger.drop(BLOCK, ENTRY)
 
-def replay_totals(rows: DataFrame, policies: Mapping[int, ReorderPolicy]) -> DataFrame:
-    """Per series and ``policy`` (a key of ``policies``): units held and lost, orders and demand.
+    steps = _as_steps(rows)
+    shown = [*series.position_columns(steps.ordinary), "date", "forecast"]
+    return _lay_out(steps, [policy], shown).map(walk)
+
+
+def replay_totals(rows: Reports, policies: Mapping[int, ReorderPolicy]) -> DataFrame:
+    """Per run and ``policy`` (a key of ``policies``): units held and lost, orders and demand.
 
     All policies share one pass over the rows, and no ledger leaves the task.
     """
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, starts, (opening, ordered, closing) in _replay_chunks(batches, rules):
-            demand = np.broadcast_to(chunk["units_sold"].to_numpy()[:, None], opening.shape)
-            lost = np.maximum(demand - opening, 0.0)
-            result = chunk.select(keys).take(starts.repeat(len(rules)))
-            result = result.append_column("policy", pa.array(np.tile(labels, len(starts))))
-            for name, values in zip(sums, (closing, lost, ordered > 0, demand)):
-                per_run = np.add.reduceat(values, starts, dtype=float)
-                result = result.append_column(name, pa.array(per_run.ravel()))
-            yield from result.to_batches()
-
-    keys, labels, rules = _run_keys(rows), list(policies), list(policies.values())
-    sums = ["units_held", "total_stockout", "orders_placed", "total_demand"]
-    inputs = dict.fromkeys([*keys, "step", *COUNTS, *(rule.forecast_column for rule in rules)])
-    ordered = _in_replay_order(rows).select(*inputs)
-    layout = [ordered.select(*keys).schema.toDDL(), "policy bigint"]
-    partial = ordered.mapInArrow(add_up, ", ".join([*layout, *(f"{name} double" for name in sums)]))
-    counts = [F.sum(name).cast("bigint").alias(name) for name in sums[1:]]
-    return partial.groupBy(*keys, "policy").agg(F.sum("units_held").alias("units_held"), *counts)
-
-
-def _run_keys(rows: DataFrame) -> list[str]:
-    return [*SERIES, *(name for name in RUN_TERMS if name in rows.columns)]
-
-
-def _in_replay_order(rows: DataFrame) -> DataFrame:
-    """Lay the runs end to end in each partition, numbering the reports of each as ``step``."""
-    keys, order = _run_keys(rows), series.report_order(rows)
-    rows = series.zero_missing_counts(rows).where(series.in_series())
+    steps = _as_steps(rows)
+    keys = _run_keys(steps.ordinary)
+    add_up = partial(replay_tasks.partial_totals, keys=keys, policies=dict(policies))
+    added = ["policy bigint", *(f"{name} double" for name in SUMS)]
+    schema = _layout(steps.ordinary.select(*keys), *added)
+    runs = _lay_out(steps, list(policies.values()))
+    totals = runs.map(lambda part: part.mapInArrow(add_up, schema)).union()
+    counts = [F.sum(name).cast("bigint").alias(name) for name in SUMS[1:]]
+    return totals.groupBy(*keys, "policy").agg(F.sum("units_held").alias("units_held"), *counts)
+
+
+def _as_steps(rows: Reports) -> SplitRows:
+    if isinstance(rows, SplitRows):
+        return rows
+    rows = series.zero_missing_counts(rows)
     if "forecast" not in rows.columns:
         rows = rows.withColumn("forecast", F.col("units_sold").cast("double"))
-    if SERIES_HASH not in rows.columns:
-        rows = rows.withColumn(SERIES_HASH, F.xxhash64(*keys))
-    step = F.row_number().over(Window.partitionBy(SERIES_HASH, *keys).orderBy(*order))
-    return rows.withColumn("step", step.cast("bigint")).sortWithinPartitions(SERIES_HASH, *keys, *order)
-
-
-def _replay_chunks(
-    batches: Iterable[pa.RecordBatch], policies: Sequence[ReorderPolicy]
-) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
-    """Yield each chunk, where its runs start, and its ledger; a run cut off carries over."""
-    carried = None
-    for chunk in _chunks(batches, min(_MAX_CHUNK_ROWS, _MAX_CHUNK_CELLS // len(policies))):
-        step = chunk["step"].to_numpy()
-        starts = np.union1d([0], np.flatnonzero(step == 1))
-        firsts = chunk.take(starts)
-        state = opening_state(_opening_stock(firsts, policies))
-        if step[0] != 1:
-            state[:, 0] = carried
-        demand = chunk["units_sold"].to_numpy().astype(float)
-        terms = [_term(firsts, policies, name) for name in RUN_TERMS]
-        yield chunk, starts, replay_runs(demand, _forecasts(chunk, policies), starts, *terms, state)
-        carried = state[:, -1]
-
-
-def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    pending, rows = [], 0
-    for batch in batches:
-        pending.append(batch)
-        rows += batch.num_rows
-        if rows >= max(size, 1):
-            yield pa.Table.from_batches(pending)
-            pending, rows = [], 0
-    if rows:
-        yield pa.Table.from_batches(pending)
-
-
-def _opening_stock(firsts: pa.Table, policies: Sequence[ReorderPolicy]) -> np.ndarray:
-    fixed = np.array([policy.initial_inventory for policy in policies], dtype=float)
-    return np.where(np.isnan(fixed), firsts["inventory_level"].to_numpy()[:, None], fixed)
-
-
-def _term(firsts: pa.Table, policies: Sequence[ReorderPolicy], name: str) -> np.ndarray:
-    if name in firsts.column_names:
-        values = firsts[name].to_numpy()[:, None]
-    else:
-        values = [getattr(policy, name) for policy in policies]
-    return np.broadcast_to(values, (firsts.num_rows, len(policies))).astype(float)
-
-
-def _forecasts(chunk: pa.Table, policies: Sequence[ReorderPolicy]) -> np.ndarray:
-    names = [policy.forecast_column for policy in policies]
-    needed = names if len(set(names)) > 1 else names[:1]
-    forecasts = np.column_stack([chunk[name].to_numpy().astype(float) for name in needed])
-    unusable = ~np.isfinite(forecasts).all(axis=1)
-    if unusable.any():
-        store, product = (chunk[key][unusable.argmax()] for key in SERIES)
-        raise ValueError(f"Store {store}, product {product} has a report without a forecast")
-    return np.broadcast_to(forecasts, (chunk.num_rows, len(policies)))
+    return number_steps(split_by_size(rows))
+
+
+def _run_keys(steps: DataFrame) -> list[str]:
+    return [*SERIES, *(name for name in RUN_TERMS if name in steps.columns)]
+
+
+def _lay_out(
+    steps: SplitRows, policies: Sequence[ReorderPolicy], shown: Sequence[str] = ()
+) -> SplitRows:
+    """Put whole runs, or blocks of oversized ones, end to end in each partition."""
+    keys = _run_keys(steps.ordinary)
+    needed = [*keys, "step", *COUNTS, *(policy.forecast_column for policy in policies)]
+    needed, columns = list(dict.fromkeys(needed)), list(dict.fromkeys([*needed, *shown]))
+
+    def whole(part: DataFrame) -> DataFrame:
+        if SERIES_HASH in part.columns:
+            # This is the order that numbered the steps, so Spark has nothing left to sort.
+            part = part.sortWithinPartitions(SERIES_HASH, *keys, *series.report_order(part))
+        else:
+            part = part.repartition(*keys).sortWithinPartitions(F.xxhash64(*keys), *keys, "step")
+        return part.where(series.in_series()).select(*columns)
+
+    def split(part: DataFrame) -> DataFrame:
+        step = F.col("step")
+        blocks = part.withColumn(BLOCK, step - (step - 1) % series_limit(part.sparkSession))
+        blocks = materialize(blocks.select(*columns, BLOCK))
+        entries = _entry_states(blocks.select(*needed, BLOCK), policies)
+        return _starting_from(blocks, entries)
+
+    return steps.map(whole, split)
+
+
+def _entry_states(blocks: DataFrame, policies: Sequence[ReorderPolicy]) -> DataFrame:
+    """The exact state that each block starts from, without any task walking a whole run.
+
+    Every block is first walked from a guess. A block is then ``stale``, and is walked again, for
+    as long as the block before hands over another state than the one it was walked from. A run's
+    first block needs no guess, so once none is stale all are right.
+
+    Two passes usually do, because a shelf forgets how it began when it runs empty. Where it does
+    not, as under constant demand, later passes take only each run's earliest stale block, which
+    keeps the total work linear.
+    """
+    keys = _run_keys(blocks)
+    block = [*keys, BLOCK]
+    walk = partial(replay_tasks.handovers, keys=keys, policies=policies)
+    guess = {ENTRY: F.lit(None).cast("array<double>"), "stale": F.lit(True)}
+    entries = materialize(blocks.select(*block).distinct().withColumns(guess))
+    schema = _layout(entries.drop("stale"))
+
+    for passes in count():
+        due = entries.where("stale")
+        if due.isEmpty():
+            return entries
+        if passes >= _PARALLEL_PASSES:
+            due = due.join(due.groupBy(*keys).agg(F.min(BLOCK).alias(BLOCK)), block)
+        handed = _starting_from(blocks, due).mapInArrow(walk, schema)
+        news = entries.join(handed.withColumnRenamed(ENTRY, "handed"), block, "left")
+        news = news.join(due.select(*block, F.lit(True).alias("walked")), block, "left")
+        entry = F.coalesce("handed", ENTRY)
+        stale = ~entry.eqNullSafe(F.col(ENTRY)) | (F.col("stale") & F.isnull("walked"))
+        entries = materialize(news.select(*block, entry.alias(ENTRY), stale.alias("stale")))
+
+
+def _starting_from(blocks: DataFrame, entries: DataFrame) -> DataFrame:
+    """The blocks that ``entries`` names, laid out with the entry state on each one's first row."""
+    block = [*_run_keys(blocks), BLOCK]
+    rows = blocks.join(entries.select(*block, ENTRY), block)
+    rows = rows.withColumn(ENTRY, F.when(F.col("step") == F.col(BLOCK), F.col(ENTRY)))
+    return rows.repartition(*block).sortWithinPartitions(*block, "step")
+
+
+def _layout(rows: DataFrame, *added: str) -> str:
+    return ", ".join([rows.schema.toNullable().toDDL(), *added])

@@ -1,25 +1,35 @@
 """Questions that planners put to the reorder backtest.
 
-``rows`` are sales with a forecast on every row, as from ``pairing.gather_with_forecast``.
+``rows`` are sales with a forecast on every row, preferably from ``pairing.forecast_steps``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, replace
+from dataclasses import replace
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_start
 from shelfcast.functions.measures import ending_stock, finite
-from shelfcast.operators import series
-from shelfcast.operators.forecasting import with_fitted_demand
-from shelfcast.operators.pairing import gather_with_forecast
-from shelfcast.operators.replay import ReorderPolicy, cost_of_totals, reorder_ledger, replay_totals
+from shelfcast.operators import rolling, series
+from shelfcast.operators.forecasting import fit_by_size
+from shelfcast.operators.ordering import number_rows, with_nearby_rows
+from shelfcast.operators.reorder_policy import (
+    COSTS,
+    DEFAULT_POLICY,
+    RUN_TERMS,
+    ReorderPolicy,
+    cost_of_totals,
+    with_policy_defaults,
+)
+from shelfcast.operators.replay import Reports, ledger_by_size, reorder_ledger, replay_totals
+from shelfcast.operators.replay_tasks import SUMS
 from shelfcast.schema import COUNTS, SERIES, SERIES_DAY
+from shelfcast.skew import split_by_size
 
 # The choices that planners are offered.
 SAFETY_FACTORS = tuple(tenths / 10 for tenths in range(10, 31))
@@ -27,7 +37,6 @@ LEAD_TIMES = range(1, 31)
 
 TOTALS = ["total_cost", "total_stockout", "orders_placed"]
 
-_COSTS = ["holding_cost", "stockout_cost", "order_cost"]
 _POLICIES_PER_PASS = 128
 
 
@@ -40,23 +49,26 @@ def reorder_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def policy_totals(rows: DataFrame, policy: ReorderPolicy = ReorderPolicy()) -> DataFrame:
+def policy_totals(rows: Reports, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
     """The same totals straight from the rows, for when the ledger itself is not needed."""
     totals = replay_totals(rows, {0: policy}).withColumn("total_cost", policy.total_cost())
     keys = totals.columns[: totals.columns.index("policy")]
     return totals.select(*keys, *TOTALS)
 
 
-def ledger_on_fitted_demand(sales: DataFrame, policy: ReorderPolicy = ReorderPolicy()) -> DataFrame:
+def ledger_on_fitted_demand(sales: DataFrame, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
     """The ledger on each series' fitted demand, or on its recent mean if it cannot be fitted."""
     reports = sales.select(*series.position_columns(sales), *SERIES_DAY, *COUNTS)
-    return reorder_ledger(gather_with_forecast(with_fitted_demand(reports)), policy)
+    steps = rolling.number_steps(split_by_size(series.zero_missing_counts(reports)))
+    fitted = fit_by_size(rolling.add_recent_mean(steps, "recent_mean"))
+    forecast = F.coalesce("forecast", "recent_mean")
+    return reorder_ledger(fitted.map(lambda part: part.withColumn("forecast", forecast)), policy)
 
 
 def best_safety_factor(
-    rows: DataFrame,
+    rows: Reports,
     factors: Sequence[float] = SAFETY_FACTORS,
-    policy: ReorderPolicy = ReorderPolicy(),
+    policy: ReorderPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Each series' cheapest safety factor, ties to the smallest, and the policy's own cost."""
     factors = sorted({*map(float, factors), float(policy.safety_stock_factor)})
@@ -77,7 +89,7 @@ def best_safety_factor(
 
 
 def lead_time_sensitivity(
-    rows: DataFrame, lead_times: Iterable[int] = LEAD_TIMES, policy: ReorderPolicy = ReorderPolicy()
+    rows: Reports, lead_times: Iterable[int] = LEAD_TIMES, policy: ReorderPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Each store's totals under each lead time."""
     trials = {days: replace(policy, lead_time_days=days) for days in lead_times}
@@ -86,7 +98,7 @@ def lead_time_sensitivity(
     return by_store.agg(*_summed(TOTALS))
 
 
-def forecast_error_cost(rows: DataFrame, policy: ReorderPolicy = ReorderPolicy()) -> DataFrame:
+def forecast_error_cost(rows: Reports, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
     """Each series' cost and lost units on its forecasts, and when each day's demand is known."""
     scenarios = {"plan": policy, "foresight": replace(policy, forecast_column="units_sold")}
     totals = replay_totals(rows, dict(enumerate(scenarios.values())))
@@ -100,49 +112,34 @@ def forecast_error_cost(rows: DataFrame, policy: ReorderPolicy = ReorderPolicy()
     )
 
 
-def with_policy_defaults(settings: DataFrame) -> DataFrame:
-    """Fill a table's null policy settings with the defaults, and add whether they are ``valid``."""
-    defaults = {
-        name: F.coalesce(name, F.lit(value))
-        for name, value in asdict(ReorderPolicy()).items()
-        if name in settings.columns
-    }
-    valid = F.col("lead_time_days") >= 1
-    for name in ("safety_stock_factor", *_COSTS):
-        if name in settings.columns:
-            valid &= finite(name).isNotNull()
-    return settings.withColumns(defaults).withColumn("valid", valid)
-
-
-def compare_policies(rows: DataFrame, policies: DataFrame) -> DataFrame:
+def compare_policies(rows: Reports, policies: DataFrame) -> DataFrame:
     """Totals and fill rate over all series for each policy of a table; null for invalid ones.
 
     Policies are settings rather than data: they are read a page at a time and sent to the tasks,
     and each page costs one pass over the rows.
     """
     policies = with_policy_defaults(policies)
-    terms = ["lead_time_days", "safety_stock_factor", "initial_inventory"]
-    settings = policies.where("valid").select("policy_id", F.struct(*terms)).toLocalIterator()
+    terms = F.struct(*RUN_TERMS, "initial_inventory")
+    settings = policies.where("valid").select("policy_id", terms).toLocalIterator()
     passes = [
         replay_totals(rows, {key: ReorderPolicy(**given.asDict()) for key, given in page})
         for page in batched(settings, _POLICIES_PER_PASS)
     ]
-    totals = reduce(DataFrame.union, passes or [replay_totals(rows.limit(0), {0: ReorderPolicy()})])
-    sums = ["units_held", "total_stockout", "orders_placed", "total_demand"]
-    totals = totals.groupBy(F.col("policy").alias("policy_id")).agg(*_summed(sums))
+    zeros = policies.select("policy_id", *(F.lit(0).alias(name) for name in SUMS))
+    totals = reduce(DataFrame.union, (found.select("policy", *SUMS) for found in passes), zeros)
+    totals = totals.groupBy("policy_id").agg(*_summed(SUMS))
     sold = F.col("total_demand") - F.col("total_stockout")
     figures = {
-        "total_cost": cost_of_totals(*map(F.col, _COSTS)),
+        "total_cost": cost_of_totals(*map(F.col, COSTS)),
         "total_stockout": F.col("total_stockout"),
         "orders_placed": F.col("orders_placed"),
         "fill_rate": F.try_divide(sold, "total_demand"),
     }
-    compared = policies.join(totals, "policy_id", "left").fillna(0, sums)
     shown = [F.when(F.col("valid"), value).alias(name) for name, value in figures.items()]
-    return compared.select("policy_id", "valid", *shown)
+    return policies.join(totals, "policy_id").select("policy_id", "valid", *shown)
 
 
-def policy_versus_recorded(rows: DataFrame, policy: ReorderPolicy = ReorderPolicy()) -> DataFrame:
+def policy_versus_recorded(rows: Reports, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
     """Per store and month, the units that the rule loses and holds beside those recorded."""
     ledger = reorder_ledger(rows, policy).where(F.isnotnull("date"))
     return ledger.groupBy("store_id", month_start().alias("month_start")).agg(
@@ -154,31 +151,41 @@ def policy_versus_recorded(rows: DataFrame, policy: ReorderPolicy = ReorderPolic
     )
 
 
-def order_book(rows: DataFrame, policy: ReorderPolicy = ReorderPolicy()) -> DataFrame:
+def order_book(rows: Reports, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
     """Every order of the rule, with its receipt and the units lost while it was open."""
-    steps, lead = Window.partitionBy(*SERIES).orderBy("step"), policy.lead_time_days
-    ordering = F.col("order_qty") > 0
-    lost = F.sum("stockout_qty").over(steps.rowsBetween(1, lead))
-    orders = reorder_ledger(rows, policy).select(
-        *SERIES,
-        F.count_if(ordering).over(steps.rowsBetween(Window.unboundedPreceding, 0)).alias("order_no"),
-        F.col("date").alias("order_date"),
-        "order_qty",
-        F.lead("step", lead).over(steps).isNotNull().alias("received"),
-        F.lead("date", lead).over(steps).alias("receipt_date"),
-        F.coalesce(lost, F.lit(0)).alias("lost_while_open"),
-    )
-    return orders.where(ordering)
+    lead, ordering = policy.lead_time_days, F.col("order_qty") > 0
+
+    def outcome(steps: WindowSpec) -> dict[str, Column]:
+        lost = F.sum("stockout_qty").over(steps.rowsBetween(1, lead))
+        return {
+            "order_date": F.col("date"),
+            "received": F.lead("step", lead).over(steps).isNotNull(),
+            "receipt_date": F.lead("date", lead).over(steps),
+            "lost_while_open": F.coalesce(lost, F.lit(0)),
+        }
+
+    def whole(ledger: DataFrame) -> DataFrame:
+        steps = Window.partitionBy(*SERIES).orderBy("step")
+        order_no = F.count_if(ordering).over(steps.rowsBetween(Window.unboundedPreceding, 0))
+        return ledger.withColumns({**outcome(steps), "order_no": order_no}).where(ordering)
+
+    def split(ledger: DataFrame) -> DataFrame:
+        orders = with_nearby_rows(ledger, "step", SERIES, lead, outcome).where(ordering)
+        return number_rows(orders.select(*SERIES, "step", *shown), ["step"], "order_no", by=SERIES)
+
+    shown = ["order_date", "order_qty", "received", "receipt_date", "lost_while_open"]
+    orders = ledger_by_size(rows, policy).map(whole, split)
+    return orders.map(lambda part: part.select(*SERIES, "order_no", *shown)).union()
 
 
 def reorder_suggestions(
-    sales: DataFrame, forecasts: DataFrame, policy: ReorderPolicy = ReorderPolicy()
+    sales: DataFrame, forecasts: DataFrame, policy: ReorderPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """What the rule would order after each series' latest report, if no order is open.
 
     The forecast is the newest plan for the next day, or else the mean of the last seven reports.
     """
-    recent = series.latest_reports(series.zero_missing_counts(sales), n=7)
+    recent = series.latest_reports(series.zero_missing_counts(sales), n=rolling.RECENT_REPORTS)
     newest = F.struct("date", *series.position_columns(sales))
     shelves = recent.groupBy(*SERIES).agg(
         F.max("date").alias("last_date"),
@@ -188,7 +195,8 @@ def reorder_suggestions(
     plans = forecasts.where(finite("forecast").isNotNull())
     plans = plans.select(*SERIES_DAY, "forecast_id", "forecast")
     planned = shelves.withColumn("date", F.date_add("last_date", 1)).join(plans, SERIES_DAY, "left")
-    planned = planned.groupBy(*shelves.columns).agg(F.max_by("forecast", "forecast_id").alias("plan"))
+    newest_plan = F.max_by("forecast", "forecast_id").alias("plan")
+    planned = planned.groupBy(*shelves.columns).agg(newest_plan)
 
     forecast = F.coalesce("plan", "recent_mean")
     lead, factor = policy.lead_time_days, policy.safety_stock_factor

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.replay import RUN_TERMS
-from shelfcast.operators.replenishment import TOTALS, policy_totals, with_policy_defaults
-from shelfcast.operators.series import position_columns
+from shelfcast.operators.reorder_policy import RUN_TERMS, with_policy_defaults
+from shelfcast.operators.replenishment import TOTALS, policy_totals
+from shelfcast.operators.series import SERIES_HASH, position_columns
 from shelfcast.schema import SERIES
-from shelfcast.skew import join_summary, salted_join
+from shelfcast.skew import SplitRows, join_summary, salted_join
 
 
 def answer_forecast_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request, the rows of its series between its inclusive, optional dates.
 
-    Undated rows only answer a request that has neither bound.
+    ``rows`` come from ``pairing.sales_with_forecast``. Undated ones only answer a request that has
+    neither bound.
     """
     date, start, end = map(F.col, ("date", "start_date", "end_date"))
     questions = requests.select("request_id", *SERIES, start, end)
@@ -24,17 +25,21 @@ def answer_forecast_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:
     return answers.select("request_id", *position_columns(rows), date, "units_sold", "forecast")
 
 
-def answer_reorder_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:
+def answer_reorder_requests(steps: SplitRows, requests: DataFrame) -> DataFrame:
     """For each request, its ``status`` and the totals of a backtest on its terms.
 
-    A question that was asked many times is replayed once.
+    ``steps`` come from ``pairing.forecast_steps``. The status is "invalid" for impossible terms,
+    "unknown" for a series without reports and else "ok". A question that was asked many times is
+    replayed once.
     """
     question = [*SERIES, *RUN_TERMS]
     requests = with_policy_defaults(requests)
     questions = requests.where("valid").select(*question).distinct()
-    totals = policy_totals(salted_join(rows, questions, SERIES))
+    runs = steps.map(lambda part: salted_join(part.drop(SERIES_HASH), questions, SERIES))
     status = (
-        F.when(~F.col("valid"), "invalid").when(F.isnull("orders_placed"), "unknown").otherwise("ok")
+        F.when(~F.col("valid"), "invalid")
+        .when(F.isnull("orders_placed"), "unknown")
+        .otherwise("ok")
     )
-    answered = join_summary(requests, totals, question, "left")
+    answered = join_summary(requests, policy_totals(runs), question, "left")
     return answered.select("request_id", status.alias("status"), *TOTALS)

@@ -1,57 +1,57 @@
-"""Mean units over a series' most recent reports. The frame counts reports, not days."""
+"""Walk along each series report by report. Frames count reports, not days."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.operators import series
-from shelfcast.operators.ordering import number_rows
+from shelfcast.operators.ordering import number_rows, with_nearby_rows
 from shelfcast.schema import SERIES
-from shelfcast.skew import by_series_size, series_limit
+from shelfcast.skew import SplitRows, split_by_size
 
 RECENT_REPORTS = 7
 
 
-def with_recent_mean(
-    rows: DataFrame, name: str, size: int = RECENT_REPORTS, lag: int = 0
-) -> DataFrame:
-    """Add the mean units of the ``size`` reports that end ``lag`` reports before each row.
-
-    It is null for rows outside any series.
-    """
+def number_steps(rows: SplitRows) -> SplitRows:
+    """Add each report's place in its series, from 1, as ``step``."""
 
     def whole(part: DataFrame) -> DataFrame:
-        gathered = series.gather_series(part)
-        return gathered.withColumn(name, recent_mean(gathered, size, lag)).drop(series.SERIES_HASH)
+        part = series.gather_series(part)
+        step = F.row_number().over(series.series_window(part))
+        return part.withColumn("step", step.cast("bigint"))
 
-    return by_series_size(
-        rows, whole=whole, split=lambda part: with_recent_mean_in_blocks(part, name, size, lag)
-    )
+    def split(part: DataFrame) -> DataFrame:
+        return number_rows(part, series.report_order(part), "step", by=SERIES)
+
+    return rows.map(whole, split)
 
 
-def recent_mean(gathered: DataFrame, size: int = RECENT_REPORTS, lag: int = 0) -> Column:
-    """The mean as one window per series, for rows from ``gather_series``."""
-    frame = series.series_window(gathered).rowsBetween(1 - size - lag, -lag)
-    return F.when(series.in_series(), F.avg("units_sold").over(frame))
+def without_steps(steps: SplitRows) -> DataFrame:
+    """One plain table again, without the columns that ``number_steps`` added."""
+    return steps.map(lambda part: part.drop("step", series.SERIES_HASH)).union()
 
 
-def with_recent_mean_in_blocks(
+def add_recent_mean(
+    steps: SplitRows, name: str, size: int = RECENT_REPORTS, lag: int = 0
+) -> SplitRows:
+    """``with_recent_mean`` for the output of ``number_steps``."""
+
+    def mean(reports: WindowSpec) -> dict[str, Column]:
+        frame = reports.rowsBetween(1 - size - lag, -lag)
+        return {name: F.when(series.in_series(), F.avg("units_sold").over(frame))}
+
+    return steps.map(
+        whole=lambda part: part.withColumns(mean(series.series_window(part))),
+        split=lambda part: with_nearby_rows(part, "step", SERIES, size + lag - 1, mean),
+    )
+
+
+def with_recent_mean(
     rows: DataFrame, name: str, size: int = RECENT_REPORTS, lag: int = 0
 ) -> DataFrame:
-    """The mean for oversized series, which are cut into blocks of consecutive reports.
+    """Add the mean units of the ``size`` reports that end ``lag`` reports before each row.
 
-    The last few rows of a block are lent to the next, whose first frames reach back into them.
+    It is null for rows outside any series.
     """
-    reach = size + lag - 1
-    block_size = max(series_limit(rows.sparkSession), reach)
-    numbered = number_rows(rows, series.panel_order(rows), "_position")
-    home = F.expr(f"_position DIV {block_size}")
-    lent_to = F.expr(f"(_position + {reach}) DIV {block_size}")
-    frame = Window.partitionBy("_block", *SERIES).orderBy("_position").rowsBetween(-reach, -lag)
-    return (
-        numbered.withColumn("_block", F.explode(F.sequence(home, lent_to)))
-        .withColumn(name, F.avg("units_sold").over(frame))
-        .where(F.col("_block") == home)
-        .drop("_block", "_position")
-    )
+    return without_steps(add_recent_mean(number_steps(split_by_size(rows)), name, size, lag))

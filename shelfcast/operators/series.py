@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from shelfcast.functions.measures import ending_stock, total
 from shelfcast.operators import ordering
 from shelfcast.schema import COUNTS, LABELS, POSITION_COLUMNS, SERIES, SERIES_DAY
-from shelfcast.skew import colocate_series, join_summary
+from shelfcast.skew import MAX_BROADCAST_SERIES, colocate_series, join_summary
 
 MIN_POINTS = 30
 SERIES_HASH = "_series"
 
-_MAX_BROADCAST_SERIES = 10_000
-
 
 def in_series() -> Column:
+    """Whether a row names both its store and its product."""
     return F.isnotnull("store_id") & F.isnotnull("product_id")
 
 
@@ -28,6 +27,7 @@ def zero_missing_counts(sales: DataFrame) -> DataFrame:
 
 
 def position_columns(rows: DataFrame) -> list[str]:
+    """The columns that give these rows' place in their source."""
     return [name for name in POSITION_COLUMNS if name in rows.columns]
 
 
@@ -49,8 +49,11 @@ def gather_series(rows: DataFrame) -> DataFrame:
     """Bring each series into one partition, keyed by the added column ``SERIES_HASH``.
 
     Rows outside any series are spread by their own position, so missing ids form no hot key.
-    Joins, windows and groupings whose keys include the hash reuse this one shuffle.
+    Joins, windows and groupings whose keys include the hash reuse this one shuffle. Rows that
+    have the column are taken to be gathered already; drop it before moving them.
     """
+    if SERIES_HASH in rows.columns:
+        return rows
     stray = F.xxhash64(*(position_columns(rows) or rows.columns))
     key = F.when(in_series(), F.xxhash64(*SERIES)).otherwise(stray)
     return rows.withColumn(SERIES_HASH, key).repartition(SERIES_HASH)
@@ -61,6 +64,7 @@ def series_window(gathered: DataFrame) -> WindowSpec:
 
 
 def select_series(rows: DataFrame, store_id: str, product_id: str) -> DataFrame:
+    """The rows of one series; the filter reaches the scan."""
     return rows.where((F.col("store_id") == store_id) & (F.col("product_id") == product_id))
 
 
@@ -77,18 +81,20 @@ def require_history(rows: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
     return kept.select(*rows.columns, "series_rows")
 
 
-def first_series(rows: DataFrame, n: int | None) -> DataFrame:
+def first_series(rows: DataFrame, n: int | None, min_points: int = 1) -> DataFrame:
     """The rows of the first ``n`` series in key order, with their ``series_position``.
 
-    None and 0 mean all series.
+    None and 0 mean all series. Those with fewer than ``min_points`` rows are then left out, and
+    are not replaced by later ones.
     """
-    keys = rows.where(in_series()).select(*SERIES).distinct()
-    if n and n <= _MAX_BROADCAST_SERIES:
-        first = ordering.preview(keys, n, SERIES)
+    sizes = rows.where(in_series()).groupBy(*SERIES).agg(F.count("*").alias("_rows"))
+    if n and n <= MAX_BROADCAST_SERIES:
+        first = ordering.preview(sizes, n, SERIES)
         chosen = F.broadcast(ordering.rank_report(first, *SERIES, name="series_position"))
     else:
-        chosen = ordering.number_rows(keys, SERIES, "series_position")
+        chosen = ordering.number_rows(sizes, SERIES, "series_position")
         chosen = chosen.where(F.col("series_position") <= n) if n else chosen
+    chosen = chosen.where(F.col("_rows") >= min_points)
     return rows.join(chosen, SERIES).select(*rows.columns, "series_position")
 
 
@@ -100,7 +106,9 @@ def carry_first_attributes(rows: DataFrame, cols: Sequence[str] = tuple(LABELS))
     return labelled.select(*rows.columns)
 
 
-def last_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], n: int = 1) -> DataFrame:
+def last_rows(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], n: int = 1
+) -> DataFrame:
     """The ``n`` last rows of each key.
 
     Spark applies the limit in every task before the shuffle, so a hot key sends few rows.
@@ -164,10 +172,12 @@ def grain_audit(sales: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
 
 
 def list_stores(sales: DataFrame) -> DataFrame:
+    """The distinct stores in order."""
     return sales.select("store_id").dropna().distinct().orderBy("store_id")
 
 
 def list_products(sales: DataFrame, store_id: str) -> DataFrame:
+    """The distinct products of one store in order."""
     products = sales.where(F.col("store_id") == store_id).select("product_id")
     return products.dropna().distinct().orderBy("product_id")
 
@@ -178,14 +188,9 @@ def list_stores_and_products(sales: DataFrame) -> DataFrame:
     A store that has no known product appears once, without one.
     """
     pairs = sales.select(*SERIES).dropna(subset="store_id").distinct()
-    order = list(map(F.asc_nulls_last, SERIES))
-    pairs = ordering.with_position(ordering.sort_into_files(pairs, order))
-    stores = pairs.groupBy("store_id").agg(
-        F.min(F.struct("position", ordering.FILE, ordering.INDEX)).alias("first")
-    )
-    stores = ordering.with_running_total(
-        stores.select("store_id", "first.*"), F.lit(1), "store_position"
-    ).select("store_id", "store_position", F.col("position").alias("start"))
-    place, known = F.col("position") - F.col("start") + 1, F.isnotnull("product_id")
-    listed = pairs.join(stores, "store_id").where(known | (place == 1))
-    return listed.select(*SERIES, "store_position", F.when(known, place).alias("product_position"))
+    pairs = ordering.sort_into_files(pairs, ["store_id", F.asc_nulls_last("product_id")])
+    pairs = ordering.with_position(pairs, "place", by=["store_id"])
+    opens_store, known = F.col("place") == 1, F.isnotnull("product_id")
+    listed = ordering.with_running_total(pairs, opens_store.cast("int"), "store_position")
+    product_position = F.when(known, F.col("place")).alias("product_position")
+    return listed.where(known | opens_store).select(*SERIES, "store_position", product_position)

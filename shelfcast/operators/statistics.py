@@ -29,7 +29,7 @@ _WHISKER_REACH = 1.5
 
 def describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ``STATISTICS`` of the non-null ``value`` column for each group that has a row."""
-    ranked = _ranked_values(values, by)
+    ranked = _ranked(_value_counts(values, by), by)
     value, copies, n = F.col("value"), F.col("copies"), F.first("n")
     variance = F.sum(copies * (value - F.col("mean")) ** 2) / (n - 1)
     return ranked.groupBy(*by).agg(
@@ -60,30 +60,31 @@ def box_plot(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Whiskers reach the furthest values within 1.5 box lengths of the box, and never end inside it.
     """
-    ranked = _ranked_values(values.where(F.isnotnull("value")), by)
-    boxes = ranked.groupBy(*by).agg(*_quartiles())
+    counts = _value_counts(values.where(F.isnotnull("value")), by)
+    boxes = _ranked(counts, by).groupBy(*by, "n").agg(*_quartiles())
     reach = _WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
-    return join_summary(ranked, boxes, by).groupBy(*by, "n", *QUARTILES).agg(
+    fenced = join_summary(counts, boxes, by)
+    return fenced.groupBy(*by, "n", *QUARTILES).agg(
         F.least(F.min(F.when(inside, F.col("value"))), "q1").alias("whisker_low"),
         F.greatest(F.max(F.when(inside, F.col("value"))), "q3").alias("whisker_high"),
         total(F.when(~inside, F.col("copies"))).alias("outliers"),
     )
 
 
-def _ranked_values(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each distinct value with its ``copies``, the ``rank`` of the first, and its group's size."""
-    value, copies = F.col("value"), F.col("copies")
+def _value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's distinct values in order, with their ``copies``; a null value has none."""
+    value = F.col("value")
     counts = values.dropna(subset=list(by)).groupBy(*by, value.cast("double").alias("value"))
-    counts = sort_into_files(counts.agg(F.count(value).alias("copies")), [*by, "value"])
-    counts = with_running_total(counts, copies, "through")
-    before = F.col("through") - copies
-    groups = counts.groupBy(*by).agg(
-        F.min(before).alias("start"),
-        F.sum(copies).alias("n"),
-        F.try_divide(F.sum(copies * value), F.sum(copies)).alias("mean"),
-    )
-    return join_summary(counts, groups, by).withColumn("rank", before - F.col("start"))
+    return sort_into_files(counts.agg(F.count(value).alias("copies")), [*by, "value"])
+
+
+def _ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the ``rank`` of each value's first copy, from 0, and the size and mean of its group."""
+    copies = F.col("copies")
+    totals = {"n": copies, "sum": copies * F.col("value")}
+    counts = with_running_total(counts, copies, "through", by, totals)
+    return counts.withColumns({"rank": F.col("through") - copies, "mean": F.try_divide("sum", "n")})
 
 
 def _quartiles() -> list[Column]:

@@ -2,77 +2,109 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.measures import is_set, is_stockout
-from shelfcast.operators.series import position_columns, zero_missing_counts
+from shelfcast.functions.dates import epoch_day
+from shelfcast.functions.measures import is_set, is_stockout, total
+from shelfcast.operators import series
+from shelfcast.operators.series import SERIES_HASH
 from shelfcast.schema import SERIES, SERIES_DAY
-from shelfcast.skew import colocate_series
+from shelfcast.skew import split_by_size
 from shelfcast.sources.scratch import materialize
 
+FEATURES = ["cover", "volume", "weekday_lift", "promoted", "holiday", "in_debt", "is_new"]
+
 _RECENT_DAYS = 28
-_RECENT_WEEKS = 12
 
 
 def morning_features(sales: DataFrame) -> DataFrame:
-    """Each dated report with its ``stockout`` outcome and an array of ``features``.
+    """Each dated report of a series with its ``stockout`` outcome and the ``FEATURES``.
 
     Features use the report's opening stock and flags, and units of strictly earlier dates: how far
     the stock covers recent demand, how large that demand is, and how this weekday tends to differ.
+    They are rounded to a grid, so that any number of reports has few distinct combinations.
     """
-    reports = zero_missing_counts(sales).dropna(subset=SERIES_DAY)
-    days = colocate_series(reports).groupBy(*SERIES_DAY).agg(F.avg("units_sold").alias("units"))
-    earlier_days = Window.partitionBy(*SERIES).orderBy("date").rowsBetween(-_RECENT_DAYS, -1)
-    same_weekday = Window.partitionBy(*SERIES, F.weekday("date")).orderBy("date")
-    same_weekday = same_weekday.rowsBetween(-_RECENT_WEEKS, -1)
-    usual = F.avg(F.coalesce("level", "units")).over(same_weekday)
-    days = days.withColumn("level", F.avg("units").over(earlier_days)).select(
-        *SERIES_DAY,
-        "level",
-        (_log(F.avg("units").over(same_weekday)) - _log(usual)).alias("weekday_lift"),
-    )
+
+    def whole(reports: DataFrame) -> DataFrame:
+        return _with_past(reports.withColumns({"units": F.col("units_sold"), "reports": F.lit(1)}))
+
+    def split(reports: DataFrame) -> DataFrame:
+        sums = F.sum("units_sold").alias("units"), F.count("*").alias("reports")
+        return reports.join(_with_past(reports.groupBy(*SERIES_DAY).agg(*sums)), SERIES_DAY)
+
     stock, level = F.col("inventory_level"), F.col("level")
-    features = [
-        _log(stock) - _log(level),
-        _log(level),
-        F.col("weekday_lift"),
+    values = [
+        _on_grid(_log(stock) - _log(level), 0.05),
+        _on_grid(_log(level), 0.5),
+        _on_grid(F.col("lift"), 0.05),
         is_set("is_promo"),
         is_set("is_holiday"),
         stock < 0,
         level.isNull(),
     ]
-    return reports.join(days, SERIES_DAY).select(
-        *position_columns(sales),
-        *SERIES_DAY,
-        is_stockout().alias("stockout"),
-        F.array(*(feature.cast("double") for feature in features)).alias("features"),
-    )
+    features = [value.cast("double").alias(name) for name, value in zip(FEATURES, values)]
+    dated = split_by_size(series.zero_missing_counts(sales).dropna(subset=SERIES_DAY))
+    keys = [*series.position_columns(sales), *SERIES_DAY]
+    return dated.map(whole, split).union().select(*keys, is_stockout().alias("stockout"), *features)
 
 
 def stockout_risk(sales: DataFrame, scored_days: int = 90) -> DataFrame:
-    """Score the last ``scored_days`` of reports with one logistic model of all earlier ones."""
-    examples = materialize(morning_features(sales))
-    last_date = examples.agg(F.max("date")).first()[0]
-    cutoff = last_date and last_date - timedelta(days=scored_days)
-    examples = examples.withColumn("features", array_to_vector(F.col("features")))
-    training, scored = examples.where(F.col("date") <= cutoff), examples.where(F.col("date") > cutoff)
-
-    reports, stockouts = training.agg(F.count("*"), F.count_if("stockout")).first()
+    """Give the last ``scored_days`` of reports a ``risk`` from one logistic model of the earlier.
+
+    Training reports with equal features and outcome are merged into one weighted example. The
+    model thus learns from every report, but its iterations never pass over the sales.
+    """
+    last_day = sales.dropna(subset=SERIES_DAY).agg(F.max(epoch_day())).first()[0] or 0
+    keys = F.struct(*series.position_columns(sales), *SERIES_DAY)
+    report = F.when(epoch_day() > last_day - scored_days, keys).alias("report")
+    examples = materialize(morning_features(sales).groupBy(report, "stockout", *FEATURES).count())
+    examples = examples.withColumn("features", array_to_vector(F.array(*FEATURES)))
+    training, scored = examples.where(F.isnull("report")), examples.where(F.isnotnull("report"))
+
+    training = training.withColumn("label", F.col("stockout").cast("double"))
+    reports, stockouts = training.agg(total("count"), total(F.expr("count * label"))).first()
     if stockouts in (0, reports):
         # With only one kind of outcome to learn from, the smoothed rate is all that is known.
-        return scored.withColumn("risk", F.lit((stockouts + 1) / (reports + 2))).drop("features")
+        scored = scored.withColumn("risk", F.lit((stockouts + 1) / (reports + 2)))
+    else:
+        logistic = GeneralizedLinearRegression(
+            family="binomial", weightCol="count", predictionCol="risk", regParam=1e-4, tol=0.05
+        )
+        scored = logistic.fit(training).transform(scored)
+    return scored.select("report.*", "stockout", "risk")
 
-    training = training.select("features", F.col("stockout").cast("double").alias("label"))
-    model = LogisticRegression(regParam=1e-6, tol=1e-5).fit(training)
-    risk = vector_to_array(F.col("probability"))[1].alias("risk")
-    return model.transform(scored).select(*scored.drop("features").columns, risk)
+
+def _with_past(rows: DataFrame) -> DataFrame:
+    """Add the recent ``level`` of demand and this weekday's ``lift``, both from earlier dates.
+
+    A row holds the ``units`` of some ``reports``, so it may be one report or a pooled day.
+    """
+
+    def sums_until(days_ago: int, *within: str) -> list[Column]:
+        frame = Window.partitionBy(SERIES_HASH, *SERIES, *within).orderBy("day")
+        frame = frame.rangeBetween(Window.unboundedPreceding, -days_ago)
+        return [total_over.over(frame) for total_over in (F.sum("units"), F.sum("reports"))]
+
+    # The difference of two running sums costs far less per row than a sliding frame.
+    ever, long_ago = sums_until(1), sums_until(_RECENT_DAYS + 1)
+    recent = [now - F.zeroifnull(then) for now, then in zip(ever, long_ago)]
+    overall = F.try_divide(*ever)
+    weekday = F.coalesce(F.try_divide(*sums_until(1, "weekday")), overall)
+    past = {
+        "level": F.coalesce(F.try_divide(*recent), overall),
+        "lift": _log(weekday) - _log(overall),
+    }
+    calendar = {"day": epoch_day(), "weekday": F.weekday("date")}
+    return series.gather_series(rows).withColumns(calendar).withColumns(past).drop(SERIES_HASH)
 
 
 def _log(quantity: Column) -> Column:
     """The logarithm of one plus a quantity; a negative or unknown one counts as 0."""
     return F.log1p(F.greatest(quantity, F.lit(0)))
+
+
+def _on_grid(value: Column, spacing: float) -> Column:
+    return F.rint(value / spacing) * spacing

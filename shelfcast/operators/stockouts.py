@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_start
@@ -84,9 +84,16 @@ def stockout_reach(sales: DataFrame) -> DataFrame:
         F.hll_sketch_agg(key, SKETCH_BITS).alias("active_series"),
         F.hll_sketch_agg(F.when(is_stockout(), key), SKETCH_BITS).alias("stockout_series"),
     )
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
-        for name in ("active_series", "stockout_series")
-    ]
+    estimates = [_estimate(name).alias(name) for name in ("active_series", "stockout_series")]
     row_count = F.sum("row_count").alias("row_count")
     return sketches.cube("region", "month_start").agg(row_count, *estimates)
+
+
+def _estimate(sketches: str) -> Column:
+    """The distinct count of a group's sketches, whatever order their values came in.
+
+    A sketch that was never merged with one of full size estimates from the order of its updates.
+    Merging it with itself leaves only the registers to go by.
+    """
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))

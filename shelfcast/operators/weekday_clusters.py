@@ -14,6 +14,9 @@ from shelfcast.sources.scratch import materialize
 _WEEK = range(7)
 _SEEDS = range(20)
 
+# K-means stops once no centre moves by more than this share of the profiles' spread.
+_SETTLED = 1e-4
+
 
 def weekday_profiles(sales: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
     """Per series, mean units on each weekday from Monday on, relative to its overall mean.
@@ -45,12 +48,14 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     No cluster is empty; there are fewer only if there are fewer different profiles.
     """
     profiles = materialize(profiles)
-    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    variance = sum(F.var_pop(F.col("profile")[weekday]) for weekday in _WEEK)
+    shapes, spread = profiles.agg(F.count_distinct("profile"), F.sqrt(variance)).first()
+    clusters = min(clusters, shapes)
     if clusters < 2:
         return profiles.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
 
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    assigned = _fit_without_empty_clusters(points, clusters).transform(points)
+    assigned = _fit_without_empty_clusters(points, clusters, _SETTLED * spread).transform(points)
     mean = F.array(*(F.avg(F.col("profile")[weekday]) for weekday in _WEEK))
     one_row_per_cluster = F.broadcast(assigned.groupBy("cluster_id").agg(mean.alias("mean")))
     squares = ((F.col("profile")[weekday] - F.col("mean")[weekday]) ** 2 for weekday in _WEEK)
@@ -59,9 +64,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     )
 
 
-def _fit_without_empty_clusters(points: DataFrame, clusters: int) -> KMeansModel:
+def _fit_without_empty_clusters(points: DataFrame, clusters: int, tol: float) -> KMeansModel:
     for seed in _SEEDS:
-        kmeans = KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-9, predictionCol="cluster_id")
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=300, tol=tol, predictionCol="cluster_id")
         model = kmeans.setInitSteps(2 + seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model

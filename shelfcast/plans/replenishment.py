@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs import what_if
 from shelfcast.operators import pairing, replay, replenishment, requests
-from shelfcast.operators.replay import LEDGER_COLUMNS, ReorderPolicy
+from shelfcast.operators.reorder_policy import DEFAULT_POLICY, ReorderPolicy
+from shelfcast.operators.replay import LEDGER_COLUMNS
+from shelfcast.schema import SERIES_DAY
+from shelfcast.skew import SplitRows
 from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.tables import read_table, sales_and_plans, store_days, table_path
 
 
 def reorder_ledger(
-    spark: SparkSession, data_dir: str, policy: ReorderPolicy = ReorderPolicy()
+    spark: SparkSession, data_dir: str, policy: ReorderPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Stock, orders, lost sales and costs, report by report, of a rule run on the plans."""
     return replay.reorder_ledger(_on_plans(spark, data_dir), policy).select(*LEDGER_COLUMNS)
@@ -32,7 +35,7 @@ def reorder_on_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default rule's ledger when it runs on each series' fitted demand."""
     ledger = replenishment.ledger_on_fitted_demand(store_days(spark, data_dir))
     outcome = ["stockout_qty", "order_qty", "ending_inventory", "total_cost"]
-    return ledger.select("row_id", "store_id", "product_id", "date", "units_sold", "forecast", *outcome)
+    return ledger.select("row_id", *SERIES_DAY, "units_sold", "forecast", *outcome)
 
 
 def reorder_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +78,13 @@ def answer_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_reorder_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and backtest totals of every logged reorder request."""
-    rows = pairing.sales_with_forecast(*sales_and_plans(spark, data_dir))
-    return requests.answer_reorder_requests(rows, read_table(spark, data_dir, "reorder_requests"))
+    request_log = read_table(spark, data_dir, "reorder_requests")
+    return requests.answer_reorder_requests(_on_plans(spark, data_dir), request_log)
 
 
-def _on_plans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pairing.gather_with_forecast(*sales_and_plans(spark, data_dir))
+def _on_plans(spark: SparkSession, data_dir: str) -> SplitRows:
+    return pairing.forecast_steps(*sales_and_plans(spark, data_dir))
 
 
-def _on_recent_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pairing.gather_with_forecast(store_days(spark, data_dir))
+def _on_recent_mean(spark: SparkSession, data_dir: str) -> SplitRows:
+    return pairing.forecast_steps(store_days(spark, data_dir))

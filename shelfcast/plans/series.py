@@ -36,7 +36,7 @@ def first_series_trial(
     spark: SparkSession, data_dir: str, limit: int | None = TRIAL_SERIES
 ) -> DataFrame:
     """The reports for a trial run: the first series in key order, less those that are too short."""
-    trial = series.require_history(series.first_series(store_days(spark, data_dir), limit))
+    trial = series.first_series(store_days(spark, data_dir), limit, series.MIN_POINTS)
     return trial.select("row_id", "series_position", *SERIES_DAY, "units_sold")
 
 

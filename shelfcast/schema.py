@@ -22,6 +22,9 @@ COLUMN_TYPES = {
     "stockout_flag": "boolean",
 }
 
+# ``date`` may have any of these types: cleaned feeds keep their time of day.
+DATE_TYPES = ("date", "timestamp", "timestamp_ntz")
+
 TABLES = {
     "store_days": """
         row_id bigint, date date, store_id string, product_id string, category string,

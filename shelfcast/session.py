@@ -6,6 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Fixed when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 RECOMMENDED_SETTINGS = {
     # Lets a join on series and date reuse a partitioning by series, which saves the window that
     # follows it a shuffle of the whole table.
@@ -18,10 +25,20 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Settings given here or to spark-submit win over the defaults."""
-    builder = SparkSession.builder.appName("shelfcast").config(map=dict(settings or {}))
+    """Start or join a session.
+
+    ``settings`` win over all defaults, and the cluster's own over the recommended ones.
+    """
+    startup = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("shelfcast").config(map=startup)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    set_where_unset(spark, RECOMMENDED_SETTINGS)
     return spark
+
+
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which the session has no value of its own, and name them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

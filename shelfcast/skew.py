@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,45 +13,68 @@ from shelfcast.schema import SERIES
 from shelfcast.sources.scratch import materialize
 
 SERIES_LIMIT_SETTING = "spark.shelfcast.maxRowsPerSeries"
+MAX_BROADCAST_SERIES = 100_000
+
 _DEFAULT_SERIES_LIMIT = 250_000
 
 # A series right at the limit is expected to show this many rows to the size estimate.
 _ROWS_SEEN_AT_LIMIT = 100
 
+Step = Callable[..., DataFrame]
+
+
+@dataclass(frozen=True)
+class SplitRows:
+    """A table in two parts: the series that fit in one task, and any that do not.
+
+    Operators give each part its own plan for the same result. Rows without a store or product
+    are among the ordinary ones. Passing the parts on, rather than their union, saves the next
+    operator from measuring the series again and lets it reuse the partitioning.
+    """
+
+    ordinary: DataFrame
+    oversized: DataFrame | None = None
+
+    def map(self, whole: Step, split: Step | None = None, *others: SplitRows) -> SplitRows:
+        """Apply ``whole`` to the ordinary part, and ``split`` (or ``whole`` again) to the other.
+
+        The matching parts of ``others`` are passed as further arguments.
+        """
+        ordinary = whole(self.ordinary, *(other.ordinary for other in others))
+        if self.oversized is None:
+            return SplitRows(ordinary)
+        oversized = (split or whole)(self.oversized, *(other.oversized for other in others))
+        return SplitRows(ordinary, oversized)
+
+    def union(self) -> DataFrame:
+        if self.oversized is None:
+            return self.ordinary
+        return self.ordinary.unionByName(self.oversized)
+
 
 def series_limit(spark: SparkSession) -> int:
     """The most rows of one series that a single task should handle."""
     return int(spark.conf.get(SERIES_LIMIT_SETTING, str(_DEFAULT_SERIES_LIMIT)))
 
 
-def oversized_series(*tables: DataFrame) -> DataFrame | None:
-    """The series whose rows in these tables exceed the limit, or None if there are none.
+def split_by_size(rows: DataFrame) -> SplitRows:
+    """Set apart the series that have more rows than ``series_limit``."""
+    return split_together(rows)[0]
 
-    Sizes are estimated from a thin sample of the two key columns. The estimate only decides which
-    of two equivalent plans a series takes; it has no bearing on any result.
-    """
-    limit = series_limit(tables[0].sparkSession)
-    fraction = min(1.0, _ROWS_SEEN_AT_LIMIT / limit)
-    keys = reduce(DataFrame.union, (table.select(*SERIES) for table in tables))
-    sizes = keys.sample(fraction, seed=0).dropna().groupBy(*SERIES).count()
-    oversized = sizes.where(F.col("count") > limit * fraction).select(*SERIES)
-    return None if oversized.isEmpty() else materialize(oversized)
-
-
-def by_series_size(
-    *tables: DataFrame, whole: Callable[..., DataFrame], split: Callable[..., DataFrame]
-) -> DataFrame:
-    """Apply ``whole`` to the series that fit in one task and ``split`` to those that do not.
 
-    Both take the tables in the order given and must compute the same thing. Rows without a store
-    or product go to ``whole``.
-    """
-    oversized = oversized_series(*tables)
-    if oversized is None:
-        return whole(*tables)
-    ordinary_rows = [table.join(oversized, SERIES, "left_anti") for table in tables]
-    oversized_rows = [table.join(oversized, SERIES, "left_semi") for table in tables]
-    return whole(*ordinary_rows).unionByName(split(*oversized_rows))
+def split_together(*tables: DataFrame) -> list[SplitRows]:
+    """Split several tables alike, by the rows that a series has in all of them."""
+    oversized = _oversized_series(tables)
+    if oversized.isEmpty():
+        return [SplitRows(table) for table in tables]
+    # Stored, so that both parts of every table are cut by the very same list.
+    oversized = materialize(oversized)
+    if oversized.count() <= MAX_BROADCAST_SERIES:
+        oversized = F.broadcast(oversized)
+    return [
+        SplitRows(*(table.join(oversized, SERIES, how) for how in ("left_anti", "left_semi")))
+        for table in tables
+    ]
 
 
 def colocate_series(rows: DataFrame) -> DataFrame:
@@ -59,7 +83,7 @@ def colocate_series(rows: DataFrame) -> DataFrame:
     If a series is oversized the rows stay as they are, and the grouping by day shrinks them
     before it shuffles.
     """
-    return rows.repartition(*SERIES) if oversized_series(rows) is None else rows
+    return rows.repartition(*SERIES) if _oversized_series([rows]).isEmpty() else rows
 
 
 def join_summary(
@@ -81,13 +105,28 @@ def salted_join(rows: DataFrame, requests: DataFrame, keys: Sequence[str]) -> Da
     rows. There are fewer such keys than partitions, which bounds the broadcast.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = requests.agg(F.count("*") / partitions).scalar()
-    needed = F.ceil(F.col("count") / fair_share).alias("_copies")
-    popular = F.broadcast(requests.groupBy(*keys).count().select(*keys, needed).where("_copies > 1"))
+    fair_share = max(requests.count(), 1) / partitions
+    needed = F.least(F.ceil(F.count("*") / fair_share), F.count("*")).alias("_copies")
+    popular = F.broadcast(requests.groupBy(*keys).agg(needed).where("_copies > 1"))
 
     copies = F.coalesce("_copies", F.lit(1))
     dealt = requests.join(popular, list(keys), "left")
     dealt = dealt.withColumn("_salt", F.pmod(F.xxhash64(*requests.columns), copies))
     copied = rows.join(popular, list(keys), "left")
     copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return copied.drop("_copies").join(dealt.drop("_copies"), [*keys, "_salt"]).drop("_salt")
+    # Joining by shuffle is what spreads the copies; a broadcast would leave them side by side.
+    dealt = dealt.drop("_copies").hint("merge")
+    return copied.drop("_copies").join(dealt, [*keys, "_salt"]).drop("_salt")
+
+
+def _oversized_series(tables: Sequence[DataFrame]) -> DataFrame:
+    """The series whose rows in these tables exceed the limit.
+
+    Sizes are estimated from a thin sample of the two key columns. The estimate only decides which
+    of two equivalent plans a series takes; it has no bearing on any result.
+    """
+    limit = series_limit(tables[0].sparkSession)
+    fraction = min(1.0, _ROWS_SEEN_AT_LIMIT / limit)
+    keys = reduce(DataFrame.union, (table.select(*SERIES) for table in tables))
+    sizes = keys.sample(fraction, seed=0).dropna().groupBy(*SERIES).count()
+    return sizes.where(F.col("count") > limit * fraction).select(*SERIES)

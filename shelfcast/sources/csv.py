@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.functions.cells import MISSING_TOKENS
+from shelfcast.schema import COLUMN_TYPES
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -20,17 +23,25 @@ def is_csv(path: str) -> bool:
 
 
 def read_raw_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read CSV of an unknown layout as text cells.
+    """Read CSV of an unknown layout as text cells; those that spell a missing value are null.
 
     Set ``multiline`` if quoted cells may hold line breaks; a file is then read by one task.
     """
-    return spark.read.options(**_DIALECT, multiLine=multiline).csv(path)
+    text = spark.read.options(**_DIALECT, multiLine=multiline).csv(path)
+    return text.replace(list(MISSING_TOKENS), None)
+
 
+def read_table_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None
+) -> DataFrame:
+    """Read CSV of a known layout, failing on a header or a value that does not fit the schema.
 
-def read_table_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV of a known layout, failing on a header or a value that does not fit the schema."""
-    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**_DIALECT, **strict).csv(path)
+    By default each column has the type that ``COLUMN_TYPES`` declares for its name. Cells may hold
+    line breaks, so a large table should come in many files, as ``write_csv`` leaves it.
+    """
+    reader = spark.read.options(**_DIALECT, multiLine=True)
+    schema = schema or _declared_schema(reader.csv(path))
+    return reader.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST")
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +60,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """Write the rows, replacing what an earlier run wrote to the same path."""
     options = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
     rows.write.mode("overwrite").options(**options).csv(path)
+
+
+def _declared_schema(text: DataFrame) -> str:
+    types = {name: COLUMN_TYPES.get(name, "string") for name in text.columns}
+    # A column is written in one form, so any date tells whether there is a time of day.
+    example = text.select("date").dropna().first() if "date" in types else None
+    if example and ":" in example.date:
+        types["date"] = "timestamp_ntz"
+    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())

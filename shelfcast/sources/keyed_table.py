@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,22 +16,25 @@ _FULL, _CHANGES = "-full", "-changes"
 _DELETED, _COMMIT = "_deleted", "_commit"
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """A folder of numbered commits, each a full copy of the table or the keys that changed.
 
     A commit counts once Spark has marked it ``_SUCCESS`` and is never touched again, so a writer
-    that stops half way leaves the previous table readable. A key may own several rows, which are
-    replaced together. Keys must not be null, and there must be one writer at a time.
-
-    After ``max_change_sets`` change sets the next commit is a full copy, which keeps reads cheap.
+    that stops half way leaves the previous table readable. There must be one writer at a time.
     Nothing is ever removed here: ``superseded`` names the folders that retention may take.
+
+    Attributes:
+        key: The columns by which rows are replaced; they must not be null.
+        unique: False if a key may own several rows, which are then replaced together.
+        max_change_sets: After this many the next commit is a full copy, which keeps reads cheap.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], max_change_sets: int = 16
-    ):
-        self.spark, self.path, self.key = spark, path, list(key)
-        self.max_change_sets = max_change_sets
+    spark: SparkSession
+    path: str
+    key: Sequence[str]
+    unique: bool = True
+    max_change_sets: int = 16
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -96,9 +100,13 @@ class KeyedTable:
             self.upsert(rows, deleted_keys)
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        changed_keys = changes.select(*self.key).distinct()
-        kept = join_summary(rows, changed_keys, self.key, "left_anti").select(*rows.columns)
-        return kept.unionByName(changes.where(~F.col(_DELETED)).select(*rows.columns))
+        changed_keys = changes.select(*self.key)
+        if self.unique:
+            kept = rows.join(changed_keys, list(self.key), "left_anti")
+        else:
+            kept = join_summary(rows, changed_keys.distinct(), self.key, "left_anti")
+        stored = changes.where(~F.col(_DELETED))
+        return kept.select(*rows.columns).union(stored.select(*rows.columns))
 
     def _folders(self) -> list[str]:
         names = list_names(self.spark, self.path)

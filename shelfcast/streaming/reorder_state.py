@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfcast.functions.dates import epoch_day
 from shelfcast.kernels.reorder_rule import replay_run
-from shelfcast.operators.replay import ReorderPolicy
+from shelfcast.operators.reorder_policy import DEFAULT_POLICY, ReorderPolicy
 from shelfcast.operators.rolling import RECENT_REPORTS
 from shelfcast.operators.series import in_series, zero_missing_counts
 from shelfcast.schema import COUNTS, SERIES
@@ -25,6 +25,8 @@ from shelfcast.streaming.runner import StreamRun
 
 _NO_DAY = -(2**31)
 
+Frames = Iterator[pd.DataFrame]
+
 
 class Shelf(NamedTuple):
     """The state of one series. Its size is fixed, however many reports it has seen."""
@@ -43,10 +45,10 @@ class Shelf(NamedTuple):
 _COUNTERS = ", ".join(f"{name} bigint" for name in Shelf._fields[:-1])
 
 
-def reorder_state(run: StreamRun, policy: ReorderPolicy = ReorderPolicy()) -> DataFrame:
+def reorder_state(run: StreamRun, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
     """Keep each series' stock, open order and running totals in ``reorder_state``."""
 
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def update(key: tuple, frames: Frames, state: GroupState) -> Frames:
         shelf = _advance(Shelf(*state.get) if state.exists else Shelf(), frames, policy)
         state.update((*shelf[:-1], list(shelf.recent_units)))
         if shelf.last_day != _NO_DAY:
@@ -54,7 +56,9 @@ def reorder_state(run: StreamRun, policy: ReorderPolicy = ReorderPolicy()) -> Da
 
     reports = zero_missing_counts(run.read("store_days")).where(in_series())
     day = F.coalesce(epoch_day(), F.lit(_NO_DAY)).alias("day")
-    shelves = reports.select(*SERIES, "row_id", day, *COUNTS).groupBy(*SERIES).applyInPandasWithState(
+    reports = reports.select(*SERIES, "row_id", day, *COUNTS)
+    thinned = reports.mapInPandas(_thin, f"{reports.schema.toDDL()}, reports bigint")
+    shelves = thinned.groupBy(*SERIES).applyInPandasWithState(
         update,
         outputStructType=f"store_id string, product_id string, {_COUNTERS}",
         stateStructType=f"{_COUNTERS}, recent_units array<bigint>",
@@ -74,7 +78,21 @@ def reorder_state(run: StreamRun, policy: ReorderPolicy = ReorderPolicy()) -> Da
     return run.upsert(shelves, "reorder_state", SERIES)
 
 
-def _advance(shelf: Shelf, frames: Iterator[pd.DataFrame], policy: ReorderPolicy) -> Shelf:
+def _thin(frames: Frames) -> Frames:
+    """Before the shuffle, fold the reports that are sure to be skipped into one that is not.
+
+    ``reports`` is the number that a row stands for, so a flood of repeats reaches its series' task
+    as a few rows.
+    """
+    for frame in frames:
+        frame = frame.sort_values("row_id")
+        series = frame.groupby(SERIES, sort=False).ngroup()
+        same_latest_day = frame.groupby([series, frame["day"].groupby(series).cummax()], sort=False)
+        counted = frame.assign(reports=same_latest_day["day"].transform("size"))
+        yield counted[same_latest_day.cumcount() == 0]
+
+
+def _advance(shelf: Shelf, frames: Frames, policy: ReorderPolicy) -> Shelf:
     received, (_, day, units, stock) = _replayable(frames, shelf.last_day)
     shelf = shelf._replace(skipped_rows=shelf.skipped_rows + received - len(day))
     if not len(day):
@@ -99,7 +117,7 @@ def _advance(shelf: Shelf, frames: Iterator[pd.DataFrame], policy: ReorderPolicy
     )
 
 
-def _replayable(frames: Iterator[pd.DataFrame], last_day: int) -> tuple[int, np.ndarray]:
+def _replayable(frames: Frames, last_day: int) -> tuple[int, np.ndarray]:
     """Count the reports, and pick in order those that are dated after all before them.
 
     A report that fails this among some of the rows fails among all, so each frame is thinned as it
@@ -107,7 +125,7 @@ def _replayable(frames: Iterator[pd.DataFrame], last_day: int) -> tuple[int, np.
     """
     received, kept = 0, np.empty((4, 0), "int64")
     for frame in frames:
-        received += len(frame)
+        received += int(frame["reports"].sum())
         kept = np.hstack([kept, [frame[name].to_numpy() for name in ("row_id", "day", *COUNTS)]])
         kept = kept[:, np.argsort(kept[0])]
         latest_before = np.maximum.accumulate(np.append(last_day, kept[1]))[:-1]

@@ -10,10 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfcast.schema import TABLES
+from shelfcast.session import set_where_unset
 from shelfcast.sources.files import child, is_file
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.tables import table_path
 
+# Without a watermark state is kept for good, so it belongs on disk and not on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -75,14 +85,23 @@ class StreamRun:
 
     def _run(self, writers: dict[str, DataStreamWriter]) -> None:
         """Run the queries side by side until all have ended; a failure of one stops the others."""
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         running: list[StreamingQuery] = []
         try:
             for name, writer in writers.items():
-                checkpoint = child(self.out_dir, "checkpoints", name)
-                running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+                running.append(self._start(name, writer))
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in running:
                 query.stop()
+
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so they are only borrowed."""
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        borrowed = set_where_unset(self.spark, _STATE_SETTINGS)
+        try:
+            checkpoint = child(self.out_dir, "checkpoints", name)
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+        finally:
+            for setting in borrowed:
+                self.spark.conf.unset(setting)

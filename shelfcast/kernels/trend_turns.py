@@ -1,8 +1,9 @@
 """Find where a series' trend turned by more than its seasons and noise can explain.
 
 The bends of the demand curve are no answer to this: they sit on a fixed grid, are shrunk toward
-zero, and several can share one real turn. Here a few unshrunk bends are placed where they fit
-best, and the weakest are dropped until all that remain are significant.
+zero, and several can share one real turn. Here one, two and more unshrunk bends are placed where
+they fit best, and each has to earn its place against the best trend with fewer. Testing the bends
+of a single fit would not do: with the yearly wave, two false ones a year apart mimic a real one.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ _CANDIDATE_SPACING = 7
 _MAX_CANDIDATES = 400
 _MAX_TURNS = 6
 _NOISE_BLOCK = 14
+_SPIKE_REACH = 10
 _SPIKE_LIMIT = 4.0
 
 
@@ -40,40 +42,47 @@ def find_turns(history: History, min_days: int, min_score: float) -> Turns:
     if not np.ptp(units):
         return Turns(*np.empty((4, 0)))
 
-    design = Basis(history.day[0], history.span, _HARMONICS, history.day[places]).design(history.day)
+    basis = Basis(history.day[0], history.span, _HARMONICS, history.day[places])
+    design = basis.design(history.day)
     fixed, targets = design[:, : -len(places)], np.column_stack([design[:, -len(places) :], units])
     explained = np.linalg.solve(fixed.T @ fixed + np.diag(_ridge(units)), fixed.T @ targets)
     unexplained = targets - fixed @ explained
     moments = targets.T @ unexplained
 
-    chosen: list[int] = []
-    while len(chosen) < _MAX_TURNS:
-        best = _best_addition(moments, chosen, places, min_days)
-        if best is None:
+    trials = _placements(moments, places, min_days)
+    covariances = [np.linalg.inv(moments[np.ix_(chosen, chosen)]) for chosen in trials]
+    weights = [covariance @ moments[chosen, -1] for covariance, chosen in zip(covariances, trials)]
+    noise = _noise_variance(unexplained[:, -1] - unexplained[:, trials[-1]] @ weights[-1])
+    noise = max(noise, 1e-6 * units.var())
+    gains = [changes @ moments[chosen, -1] / noise for changes, chosen in zip(weights, trials)]
+    count = np.argmax(gains - min_score**2 * np.arange(len(trials)))
+
+    chosen, changes = trials[count], weights[count]
+    scores = np.abs(changes) / np.sqrt(np.diag(covariances[count]) * noise)
+    first_slope = explained[1, -1] - explained[1, chosen] @ changes
+    before = first_slope + np.cumsum(changes) - changes
+    return Turns(history.day[places[chosen]], before / history.span, changes / history.span, scores)
+
+
+def _placements(moments: np.ndarray, places: np.ndarray, min_days: int) -> list[list[int]]:
+    """The best candidates for no turn, one turn and so on; each addition may move the others."""
+    trials: list[list[int]] = [[]]
+    while len(trials) <= _MAX_TURNS:
+        added = _best_addition(moments, trials[-1], places, min_days)
+        if added is None:
             break
-        chosen.append(best)
-
-    while chosen:
-        for _ in chosen:
+        chosen = [*trials[-1], added]
+        for _ in trials:
             chosen = [*chosen[1:], _best_addition(moments, chosen[1:], places, min_days)]
-        chosen.sort()
-        covariance = np.linalg.pinv(moments[np.ix_(chosen, chosen)], hermitian=True)
-        changes = covariance @ moments[chosen, -1]
-        noise = _noise_variance(unexplained[:, -1] - unexplained[:, chosen] @ changes)
-        scores = np.abs(changes) / np.sqrt(np.diag(covariance) * max(noise, 1e-6 * units.var()))
-        if scores.min() >= min_score:
-            first_slope = explained[1, -1] - explained[1, chosen] @ changes
-            before = first_slope + np.cumsum(changes) - changes
-            days = history.day[places[chosen]]
-            return Turns(days, before / history.span, changes / history.span, scores)
-        chosen.pop(scores.argmin())
-    return Turns(*np.empty((4, 0)))
+        trials.append(sorted(chosen))
+    return trials
 
 
 def _without_spikes(units: np.ndarray) -> np.ndarray:
     """Pull bulk sales and recording errors in toward the median of the surrounding weeks."""
-    windows = np.lib.stride_tricks.sliding_window_view(np.pad(units, 10, "edge"), 21)
-    typical = np.median(windows, axis=1)
+    padded = np.pad(units, _SPIKE_REACH, "reflect")
+    windows = np.lib.stride_tricks.sliding_window_view(padded, 2 * _SPIKE_REACH + 1)
+    typical = np.sort(windows, axis=1)[:, _SPIKE_REACH]
     reach = _SPIKE_LIMIT * np.quantile(np.abs(units - typical), 0.9)
     return np.clip(units, typical - reach, typical + reach)
 
@@ -91,9 +100,10 @@ def _best_addition(moments, chosen, places, min_days) -> int | None:
     clear = np.all(np.abs(places[:, None] - places[chosen]) >= min_days, axis=1)
     if not clear.any():
         return None
-    shared = np.linalg.solve(moments[np.ix_(chosen, chosen)], moments[chosen])
-    pull = moments[-1] - moments[chosen, -1] @ shared
-    spread = np.diag(moments) - (moments[chosen] * shared).sum(axis=0)
+    known = moments[chosen]
+    shared = np.linalg.solve(known[:, chosen], known)
+    pull = moments[-1] - known[:, -1] @ shared
+    spread = moments.diagonal() - (known * shared).sum(axis=0)
     gain = pull[:-1] ** 2 / np.maximum(spread[:-1], 1e-12)
     return int(np.where(clear, gain, -1.0).argmax())
 

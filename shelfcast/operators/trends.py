@@ -42,11 +42,12 @@ def linear_trend(sales: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
     return lines.where("eligible").drop("eligible")
 
 
-def trend_turns(sales: DataFrame, min_days: int = 42, min_score: float = 5.0) -> DataFrame:
+def trend_turns(sales: DataFrame, min_days: int = 42, min_score: float = 4.0) -> DataFrame:
     """The dates on which each series' trend turned, with its slope before and after.
 
     Promotions, holidays and reports without units say nothing about the trend and are not used.
-    A turn needs ``min_days`` reported days on both sides and a z-score of ``min_score``.
+    A turn needs ``min_days`` reported days on both sides and a z-score of ``min_score``. With
+    under two years of history a mild turn cannot be told from the seasons and is not reported.
     """
 
     def turns(history: History) -> dict[str, np.ndarray]:

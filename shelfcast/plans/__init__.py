@@ -4,3 +4,46 @@ A query that stands for a job runs the whole job with its outputs in scratch; ca
 keep them. Beside each module, ``<module>_sql`` states the exact queries again in DuckDB's SQL, as an
 independent definition that the tests compare them with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.plans import (
+    corrections,
+    exploration,
+    forecasting,
+    ingestion,
+    inventory,
+    learning,
+    replenishment,
+    series,
+    streams,
+)
+
+TOPICS = (
+    ingestion,
+    exploration,
+    series,
+    inventory,
+    forecasting,
+    learning,
+    replenishment,
+    corrections,
+    streams,
+)
+
+
+@cache
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of all topics, by name."""
+    return {
+        name: query
+        for topic in TOPICS
+        for name, query in vars(topic).items()
+        if inspect.isfunction(query) and query.__module__ == topic.__name__ and name[0] != "_"
+    }

@@ -71,10 +71,11 @@ def split_together(*tables: DataFrame) -> list[SplitRows]:
     oversized = materialize(oversized)
     if oversized.count() <= MAX_BROADCAST_SERIES:
         oversized = F.broadcast(oversized)
-    return [
-        SplitRows(*(table.join(oversized, SERIES, how) for how in ("left_anti", "left_semi")))
-        for table in tables
-    ]
+
+    def part(table: DataFrame, how: str) -> DataFrame:
+        return table.join(oversized, SERIES, how).select(*table.columns)
+
+    return [SplitRows(part(table, "left_anti"), part(table, "left_semi")) for table in tables]
 
 
 def colocate_series(rows: DataFrame) -> DataFrame:

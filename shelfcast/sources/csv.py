@@ -56,10 +56,10 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write the rows, replacing what an earlier run wrote to the same path."""
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write the rows, by default replacing what an earlier run wrote to the same path."""
     options = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    rows.write.mode("overwrite").options(**options).csv(path)
+    rows.write.mode(mode).options(**options).csv(path)
 
 
 def _declared_schema(text: DataFrame) -> str:

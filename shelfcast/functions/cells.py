@@ -12,6 +12,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "null", "NaN")
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 _MONTH_FIRST_DATE = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
+_FALSE, _TRUE = r"\A(?i:0|false)\z", r"\A(?i:1|true)\z"
 
 
 def present(cell: Column) -> Column:
@@ -39,9 +40,12 @@ def parse_count(cell: Column) -> Column:
 
 def parse_flag(cell: Column) -> Column:
     """True and false in any case as 1 and 0, or a truncated number that fits an int."""
-    word = F.lower(F.trim(cell))
-    number = parse_count(cell).try_cast("int")
-    return F.when(word.isin("0", "false"), 0).when(word.isin("1", "true"), 1).otherwise(number)
+    text = F.trim(cell)
+    return (
+        F.when(text.rlike(_FALSE), 0)
+        .when(text.rlike(_TRUE), 1)
+        .when(text.rlike(_NUMBER), text.try_cast("double").try_cast("int"))
+    )
 
 
 def parse_timestamp(cell: Column) -> Column:

@@ -7,7 +7,9 @@ are resolved independently, so a header such as "Holiday/Promotion" can play two
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,7 +56,7 @@ def resolve_roles(headers: Sequence[str], aliases: Aliases = HEADER_ALIASES) ->
     return roles
 
 
-def role_positions(headers: Column, aliases: Aliases = HEADER_ALIASES) -> Column:
+def role_positions(headers: Column) -> Column:
     """For an array column of trimmed headers: a map from role to position (from 1) or null."""
 
     def resolve(header: Column) -> Column:
@@ -72,12 +74,13 @@ def role_positions(headers: Column, aliases: Aliases = HEADER_ALIASES) -> Column
 
         return F.transform(spellings, position)
 
-    space, names = F.lit(" "), F.transform(headers, lambda header: F.lower(header))
-    spellings = F.array(*(F.lit([alias.lower() for alias in role]) for role in aliases.values()))
+    space = F.lit(" ")
+    names = F.transform(headers, lambda text: F.translate(text, ascii_uppercase, ascii_lowercase))
+    spellings = F.from_json(F.lit(json.dumps([*HEADER_ALIASES.values()])), "array<array<string>>")
     # With one header to a line, the line of an alias's first occurrence is the leftmost header.
     lines = F.replace(F.array_join(names, "\n"), space)
     forms = F.array(F.struct(names.alias("names"), lines.alias("lines")))
-    return F.map_from_arrays(F.lit(list(aliases)), F.transform(forms, resolve)[0])
+    return F.map_from_arrays(F.lit(list(HEADER_ALIASES)), F.transform(forms, resolve)[0])
 
 
 def _squeezed(text: str) -> str:

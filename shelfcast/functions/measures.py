@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def all_known(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this reaches a Parquet scan."""
+    return reduce(and_, map(F.isnotnull, names), F.lit(True))
+
+
 def finite(name: str) -> Column:
     """The column with NaN and the infinities turned into null."""
     return F.when(F.abs(name) < float("inf"), F.col(name))

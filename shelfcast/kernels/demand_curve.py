@@ -145,15 +145,15 @@ class Basis:
 
 @dataclass(frozen=True)
 class Curve:
-    """A fitted curve; ``weights`` are in units, one per column of the basis."""
+    """A curve, with a weight per column of the basis and a fitted value per day of history."""
 
     basis: Basis
     weights: np.ndarray
+    fitted: np.ndarray
     rmse: float
 
     def predict(self, day: np.ndarray) -> np.ndarray:
-        days, slot = np.unique(day, return_inverse=True)
-        return (self.basis.design(days) @ self.weights)[slot]
+        return self.basis.design(day) @ self.weights
 
     def decompose(self, day: np.ndarray) -> dict[str, np.ndarray]:
         """The trend and each wave at the given times; they add up to the prediction."""
@@ -172,7 +172,7 @@ class Curve:
         Beyond it the trend may go on bending as often and as sharply as it has, which adds a
         variance that grows with the cube of the distance.
         """
-        residuals = np.abs(history.mean - self.predict(history.day))
+        residuals = np.abs(history.mean - self.fitted)
         noise = min(np.quantile(residuals, _BAND, method="higher"), 2 * self.rmse)
         bending = np.sum(self.slope_changes**2) / self.basis.span
         drift = np.sqrt(bending * np.maximum(day - history.day[-1], 0.0) ** 3 / 3)
@@ -201,7 +201,8 @@ def fit_curve(history: History, model: DemandModel) -> Curve:
         weights = _penalised_fit(
             gram, target, variance * precision, variance / model.bend_scale, weights
         )
-        squared_error = history.squared_error(level + scale * (design @ weights))
+        fitted = level + scale * (design @ weights)
+        squared_error = history.squared_error(fitted)
         previous, variance = variance, noise_variance(squared_error)
         if abs(variance - previous) <= 1e-3 * previous:
             break
@@ -210,7 +211,7 @@ def fit_curve(history: History, model: DemandModel) -> Curve:
     weights[0] += level
     if not np.isfinite(weights).all():
         raise FloatingPointError("the fit is not finite")
-    return Curve(basis, weights, float(np.sqrt(squared_error / rows)))
+    return Curve(basis, weights, fitted, float(np.sqrt(squared_error / rows)))
 
 
 def _bend_days(history: History, model: DemandModel) -> np.ndarray:

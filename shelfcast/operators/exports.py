@@ -46,23 +46,10 @@ def export_records(files: DataFrame, file_key: str = "file_id") -> DataFrame:
     usable = _with_layout(files).where(F.size("absent_roles") == 0)
     slices = _slices(usable.select(file_key, F.map_values("positions").alias("places"), "body"))
     records = _records(slices.repartition(tasks, file_key, "slice"))
-
-    picked = F.transform("places", lambda place: unquote(F.try_element_at("cells", place)))
-    records = records.withColumn("cells", _once(split_cells(F.col("record"))))
-    records = records.withColumn("cells", _once(picked))
-    roles = {role: index for index, role in enumerate(HEADER_ALIASES)}
-
-    def has(role: str) -> Column:
-        return F.col("places")[roles[role]].isNotNull()
-
-    def cell(role: str) -> Column:
-        text = F.col("cells")[roles[role]]
-        if role in LABELS:
-            text = F.when(has(role), text).otherwise(cleaning.UNKNOWN_LABEL)
-        return text.alias(role)
-
-    has_price = has("price").alias("has_price")
-    return records.select(file_key, "record_no", "record", has_price, *map(cell, roles))
+    # Cells are picked in a step of their own: fused with the parsers, the generated code would be
+    # too long for the JVM to compile.
+    roles = F.transform(F.array(split_cells(F.col("record"))), _cells_by_role)
+    return records.select(file_key, "record_no", "record", F.inline(roles))
 
 
 def clean_records(records: DataFrame, file_key: str = "file_id") -> DataFrame:
@@ -102,6 +89,19 @@ def _records(slices: DataFrame) -> DataFrame:
     return lines.withColumn("record_no", record_no).drop("slice", "lines", "index")
 
 
+def _cells_by_role(cells: Column) -> Column:
+    """A struct of a record's cell for each role, found through the file's ``places``."""
+    places = {role: F.col("places")[index] for index, role in enumerate(HEADER_ALIASES)}
+
+    def cell(role: str) -> Column:
+        text = unquote(F.try_element_at(cells, places[role]))
+        if role in LABELS:
+            text = F.when(places[role].isNull(), cleaning.UNKNOWN_LABEL).otherwise(text)
+        return text.alias(role)
+
+    return F.struct(places["price"].isNotNull().alias("has_price"), *map(cell, places))
+
+
 def _with_layout(files: DataFrame) -> DataFrame:
     """Add the trimmed ``headers``, each role's place among them and the required roles lacking."""
     header_cells = split_cells(header_line(F.coalesce("body", F.lit(""))))

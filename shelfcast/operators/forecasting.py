@@ -16,7 +16,7 @@ from shelfcast.functions.dates import epoch_day
 from shelfcast.kernels.demand_curve import IN_SAMPLE, LOOK_AHEAD, DemandModel, History, fit_curve
 from shelfcast.operators import histories, series
 from shelfcast.operators.exploration import daily_sales
-from shelfcast.operators.histories import DAY, as_dates, map_histories, pool_by_day, pool_series
+from shelfcast.operators.histories import DAY, as_dates, map_histories, map_series, pool_by_day
 from shelfcast.operators.series import MIN_POINTS, SERIES_HASH
 from shelfcast.schema import SERIES, SERIES_DAY
 from shelfcast.skew import SplitRows, split_by_size
@@ -59,7 +59,8 @@ def fit_by_size(
         if reason is None:
             try:
                 curve = fit_curve(history, model)
-                forecast, rmse = pa.array(curve.predict(table[DAY].to_numpy())), curve.rmse
+                entries = np.searchsorted(history.day, table[DAY].to_numpy())
+                forecast, rmse = pa.array(curve.fitted[entries]), curve.rmse
             except (ArithmeticError, np.linalg.LinAlgError) as error:
                 reason = f"fit failed: {error}"
         return (
@@ -135,7 +136,7 @@ def forecast_components(
 
     names = ("trend", "weekly", "yearly")
     columns = "date date, trend double, weekly double, yearly double"
-    split = map_histories(pool_series(_by_date(sales)), SERIES, parts, columns, min_points)
+    split = map_series(sales, parts, columns, min_points)
     return split.withColumn("forecast", F.col("trend") + F.col("weekly") + F.col("yearly"))
 
 
@@ -153,9 +154,8 @@ def forecast_ahead(
         forecast = fit_curve(history, model).predict(day)
         return {"date": as_dates(day), "days_ahead": days_ahead, "forecast": forecast}
 
-    pooled = pool_series(_by_date(sales).dropna(subset="date"))
     columns = "date date, days_ahead int, forecast double"
-    return map_histories(pooled, SERIES, ahead, columns, min_points)
+    return map_series(sales.dropna(subset="date"), ahead, columns, min_points)
 
 
 def rolling_backtest(
@@ -187,7 +187,7 @@ def rolling_backtest(
     last_day = dated.agg(F.max(epoch_day())).first()[0] or 0
     cutoffs = [last_day - horizon * fold for fold in range(1, folds + 1)]
     columns = "cutoff_date date, date date, baseline double, forecast double"
-    predictions = map_histories(pool_series(dated), SERIES, held_out, columns, min_points)
+    predictions = map_series(dated, held_out, columns, min_points)
     recent = dated.where(F.col("date") > F.date_from_unix_date(F.lit(min(cutoffs))))
     return recent.join(predictions, SERIES_DAY)
 

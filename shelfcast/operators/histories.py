@@ -1,7 +1,7 @@
-"""Hand each series to NumPy as one entry per day, however many reports it has.
+"""Hand each series to NumPy as its ``History``, in a task that gets a bounded number of rows.
 
-A least-squares fit only needs each day's count, sum and sum of squares. Spark computes those with
-partial aggregation, so what reaches a task is bounded by the calendar.
+A least-squares fit only needs each day's count, sum and sum of squares. For an oversized series
+Spark computes those with partial aggregation, so what reaches the task is bounded by the calendar.
 """
 
 from __future__ import annotations
@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import epoch_day
 from shelfcast.kernels.demand_curve import History
-from shelfcast.schema import SERIES, SERIES_DAY
-from shelfcast.skew import colocate_series
+from shelfcast.schema import SERIES
+from shelfcast.skew import split_by_size
 
 DAY = "_day"
 
 _SUMS = ("_reports", "_total", "_squares", "_peak")
 _MINUTES_PER_SLOT = 15
 
+Computation = Callable[[History], Mapping[str, np.ndarray]]
+
 
 def day_number(rows: DataFrame) -> Column:
     """``date`` in days since 1970-01-01, to the quarter of an hour; NaN where it is missing."""
@@ -45,12 +47,6 @@ def pool_by_day(rows: DataFrame, keys: Sequence[str], value: str = "units_sold")
     return by_day.agg(*(column.alias(name) for name, column in zip(_SUMS, sums)))
 
 
-def pool_series(sales: DataFrame) -> DataFrame:
-    """``pool_by_day`` for every series."""
-    rows = sales.select(*SERIES_DAY, "units_sold").dropna(subset=SERIES)
-    return pool_by_day(colocate_series(rows), SERIES)
-
-
 def mean_units() -> Column:
     """Mean units of a pooled row."""
     return F.col("_total") / F.col("_reports")
@@ -70,12 +66,19 @@ def reason_to_skip(history: History, min_points: int) -> str | None:
     return "undated report" if np.isnan(history.day).any() else None
 
 
+def map_series(sales: DataFrame, compute: Computation, columns: str, min_points: int) -> DataFrame:
+    """``map_histories`` for every series, by whole days and with missing units as 0."""
+    day = F.col("date").cast("date")
+    reports = sales.select(*SERIES, day, "units_sold").dropna(subset=SERIES).fillna(0, "units_sold")
+    parts = split_by_size(reports).map(
+        whole=lambda part: part.withColumn(DAY, day_number(part)).drop("date"),
+        split=lambda part: pool_by_day(part, SERIES),
+    )
+    return parts.map(lambda part: map_histories(part, SERIES, compute, columns, min_points)).union()
+
+
 def map_histories(
-    pooled: DataFrame,
-    keys: Sequence[str],
-    compute: Callable[[History], Mapping[str, np.ndarray]],
-    columns: str,
-    min_points: int,
+    rows: DataFrame, keys: Sequence[str], compute: Computation, columns: str, min_points: int
 ) -> DataFrame:
     """Rows computed from each history that is long enough and wholly dated, beside its keys.
 
@@ -92,5 +95,5 @@ def map_histories(
         return result
 
     keys = list(keys)
-    schema = f"{pooled.select(*keys).schema.toNullable().toDDL()}, {columns}"
-    return pooled.groupBy(*keys).applyInArrow(run, schema)
+    schema = f"{rows.select(*keys).schema.toNullable().toDDL()}, {columns}"
+    return rows.groupBy(*keys).applyInArrow(run, schema)

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.kernels.autoregression import autoregressive_forecast
 from shelfcast.kernels.demand_curve import LOOK_AHEAD, History, fit_curve
-from shelfcast.operators.histories import DAY, map_histories, mean_units, pool_series
-from shelfcast.schema import SERIES
+from shelfcast.operators.histories import DAY, map_series, mean_units, pool_by_day
+from shelfcast.schema import SERIES, SERIES_DAY
+from shelfcast.skew import colocate_series
 from shelfcast.sources.scratch import materialize
 
 PERIOD_DAYS = 28
@@ -55,8 +56,7 @@ def candidate_errors(
 
     A period is scored if the series has ``min_days`` reported days before it.
     """
-    dated = sales.withColumn("date", F.to_date("date")).dropna(subset="date")
-    days = pool_series(dated)
+    dated = sales.withColumn("date", F.to_date("date")).dropna(subset=SERIES_DAY)
 
     def score(history: History) -> dict[str, np.ndarray]:
         period = (history.day[-1] - history.day) // PERIOD_DAYS
@@ -77,7 +77,8 @@ def candidate_errors(
         }
 
     columns = "model string, settings string, scored_days bigint, mae double"
-    own_errors = map_histories(days, SERIES, score, columns, min_days)
+    own_errors = map_series(dated, score, columns, min_days)
+    days = pool_by_day(colocate_series(dated), SERIES)
     return own_errors.unionByName(_pooled_errors(days, folds, min_days))
 
 

@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.functions.measures import all_known
 from shelfcast.skew import series_limit
 from shelfcast.sources.scratch import materialize
 
@@ -112,7 +113,7 @@ def rank_report(report: DataFrame, *order_by: Column | str, name: str = "positio
 
 
 def preview(rows: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:
-    """The first ``n`` rows. Each task keeps only its own first ``n``, so nothing is sorted whole."""
+    """The first ``n`` rows. Each task keeps only that many, so nothing is sorted whole."""
     return rows.orderBy(*order_by).limit(n)
 
 
@@ -127,11 +128,7 @@ def forward_fill(
     *outer, row_id = [*partition_by, *order_by]
     number = F.col(row_id).cast("bigint")
     blocks = {f"_block{shift}": F.shiftright(number, shift) for shift in _BLOCK_SHIFTS}
-    placed = F.lit(True)
-    for name in outer:
-        placed &= F.isnotnull(name)
-
-    keys = [*outer, *blocks]
+    placed, keys = all_known(*outer), [*outer, *blocks]
     marked = rows.withColumns({**blocks, "_value": F.when(placed, F.col(col))})
     filled = _with_earlier_value(marked, keys, row_id, len(partition_by))
     value = F.coalesce(col, F.when(placed, F.col("_earlier")))
@@ -143,14 +140,18 @@ def _with_earlier_value(rows: DataFrame, keys: list[str], order: str, group_keys
 
     The blocks are filled in the same way one level up, until only the group's keys are left.
     """
-    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    # Spark sorts on the first eight bytes of the first key, which a hash makes decisive.
+    block = ["_hash", *keys] if keys else []
+    rows = rows.withColumn("_hash", F.xxhash64(*keys)) if keys else rows
+    before = Window.partitionBy(*block).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = rows.withColumn("_earlier", F.last("_value", ignorenulls=True).over(before))
     if len(keys) == group_keys:
         return local
     last_value = F.max_by("_value", F.when(F.isnotnull("_value"), F.col(order)))
-    blocks = rows.groupBy(*keys).agg(last_value.alias("_value"))
+    blocks = rows.where(all_known(*keys)).groupBy(*block).agg(last_value.alias("_value"))
     blocks = _with_earlier_value(blocks, keys[:-1], keys[-1], group_keys)
-    carried = local.join(blocks.select(*keys, F.col("_earlier").alias("_carried")), keys, "left")
+    blocks = blocks.select(F.xxhash64(*keys), *keys, "_earlier").toDF(*block, "_carried")
+    carried = local.join(blocks, block, "left")
     return carried.withColumn("_earlier", F.coalesce("_earlier", "_carried")).drop("_carried")
 
 

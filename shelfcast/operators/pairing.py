@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import epoch_day
 from shelfcast.functions.measures import finite, total
 from shelfcast.operators import rolling, series
 from shelfcast.operators.rolling import RECENT_REPORTS
@@ -21,12 +22,12 @@ from shelfcast.skew import SplitRows, split_by_size, split_together
 
 def attach_forecast(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
     """All sales rows, with ``forecast`` where there is one."""
-    return sales.join(_usable(forecasts), SERIES_DAY, "left")
+    return _join(sales, _usable(forecasts), "left")
 
 
 def forecast_pairs(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Only the sales rows that have a forecast, with it."""
-    return sales.join(_usable(forecasts).where(F.isnotnull("forecast")), SERIES_DAY)
+    return _join(sales, _usable(forecasts).where(F.isnotnull("forecast")), "inner")
 
 
 def fill_forecast(rows: DataFrame, window: int = RECENT_REPORTS) -> DataFrame:
@@ -95,7 +96,20 @@ def _attach_within_series(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
     """``attach_forecast`` on a partitioning by series, which a window can go on to use."""
     # Both sides grow with the data, so neither is a candidate for a broadcast.
     plans = series.gather_series(_usable(forecasts)).hint("merge")
-    return series.gather_series(sales).join(plans, [SERIES_HASH, *SERIES_DAY], "left")
+    return _join(series.gather_series(sales), plans, "left", SERIES_HASH)
+
+
+def _join(sales: DataFrame, plans: DataFrame, how: str, *more_keys: str) -> DataFrame:
+    """Join on series and date, keeping the sales' own key columns."""
+    theirs = {key: f"_plan_{key}" for key in (*more_keys, *SERIES_DAY)}
+    same = [F.col(key) == F.col(other) for key, other in theirs.items()]
+    quick = _sort_key(*SERIES_DAY) == _sort_key(*map(theirs.get, SERIES_DAY))
+    return sales.join(plans.withColumnsRenamed(theirs), [quick, *same], how).drop(*theirs.values())
+
+
+def _sort_key(store: str, product: str, day: str) -> Column:
+    """One number for a series and day; as the first join key it lets the sort skip the text."""
+    return F.xxhash64(store, product).bitwiseAND(-(2**20)).bitwiseXOR(epoch_day(day))
 
 
 def _usable(forecasts: DataFrame) -> DataFrame:

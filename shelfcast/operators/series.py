@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.functions.measures import ending_stock, total
+from shelfcast.functions.measures import all_known, ending_stock, total
 from shelfcast.operators import ordering
 from shelfcast.schema import COUNTS, LABELS, POSITION_COLUMNS, SERIES, SERIES_DAY
 from shelfcast.skew import MAX_BROADCAST_SERIES, colocate_series, join_summary
@@ -18,7 +18,7 @@ SERIES_HASH = "_series"
 
 def in_series() -> Column:
     """Whether a row names both its store and its product."""
-    return F.isnotnull("store_id") & F.isnotnull("product_id")
+    return all_known(*SERIES)
 
 
 def zero_missing_counts(sales: DataFrame) -> DataFrame:
@@ -100,21 +100,26 @@ def first_series(rows: DataFrame, n: int | None, min_points: int = 1) -> DataFra
 
 def carry_first_attributes(rows: DataFrame, cols: Sequence[str] = tuple(LABELS)) -> DataFrame:
     """Give every row of a series these columns of its earliest row, even where they are null."""
-    place = F.struct(F.isnull("date"), "date", *position_columns(rows))
-    firsts = rows.groupBy(*SERIES).agg(F.min_by(F.struct(*cols), place).alias("first"))
-    labelled = join_summary(rows.drop(*cols), firsts.select(*SERIES, "first.*"), SERIES)
-    return labelled.select(*rows.columns)
+    firsts = first_rows(rows, SERIES, report_order(rows)).select(*SERIES, *cols)
+    return join_summary(rows.drop(*cols), firsts, SERIES).select(*rows.columns)
 
 
-def last_rows(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], n: int = 1
+def first_rows(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column], n: int = 1
 ) -> DataFrame:
-    """The ``n`` last rows of each key.
+    """The ``n`` first rows of each key.
 
     Spark applies the limit in every task before the shuffle, so a hot key sends few rows.
     """
-    recency = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order_by)))
-    return rows.withColumn("_recency", recency).where(F.col("_recency") <= n).drop("_recency")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+
+
+def last_rows(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], n: int = 1
+) -> DataFrame:
+    """``first_rows`` from the other end."""
+    return first_rows(rows, keys, list(map(F.desc, order_by)), n)
 
 
 def one_report_per_day(sales: DataFrame) -> DataFrame:

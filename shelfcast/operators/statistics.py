@@ -7,7 +7,7 @@ interpolate linearly, and the standard deviation is that of a sample.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,29 +30,33 @@ _WHISKER_REACH = 1.5
 def describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ``STATISTICS`` of the non-null ``value`` column for each group that has a row."""
     ranked = _ranked(_value_counts(values, by), by)
-    value, copies, n = F.col("value"), F.col("copies"), F.first("n")
+    value, copies, n = F.col("value"), F.col("copies"), F.col("n")
     variance = F.sum(copies * (value - F.col("mean")) ** 2) / (n - 1)
-    return ranked.groupBy(*by).agg(
-        n.alias("n"),
+    return ranked.groupBy(*by, "n").agg(
         F.first("mean").alias("mean"),
         F.when(n > 1, F.sqrt(variance)).alias("std"),
         F.min(value).alias("min_value"),
-        *_quartiles(),
+        *_ranked_quartiles(),
         F.max(value).alias("max_value"),
     )
 
 
 def describe_in_one_task(value: Column) -> Column:
-    """The same statistics as one aggregated struct, for groups that are known to be small."""
-    quartiles = F.percentile(value, list(QUARTILES.values()))
-    return F.struct(
-        F.count(value).alias("n"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
-        F.min(value).alias("min_value"),
-        *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
-        F.max(value).alias("max_value"),
-    )
+    """The same statistics as one aggregated struct, for groups whose size is known to be small."""
+
+    def figures(ordered: Column) -> Column:
+        quartiles = _quartiles(F.size(ordered), lambda rank: F.get(ordered, rank.cast("int")))
+        return F.struct(
+            F.count(value).alias("n"),
+            F.avg(value).alias("mean"),
+            F.stddev_samp(value).alias("std"),
+            F.min(value).alias("min_value"),
+            *quartiles,
+            F.max(value).alias("max_value"),
+        )
+
+    # Passing the list through a lambda sorts it once instead of once per use.
+    return F.transform(F.array(F.sort_array(F.collect_list(value))), figures)[0]
 
 
 def box_plot(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -61,7 +65,7 @@ def box_plot(values: DataFrame, by: Sequence[str]) -> DataFrame:
     Whiskers reach the furthest values within 1.5 box lengths of the box, and never end inside it.
     """
     counts = _value_counts(values.where(F.isnotnull("value")), by)
-    boxes = _ranked(counts, by).groupBy(*by, "n").agg(*_quartiles())
+    boxes = _ranked(counts, by).groupBy(*by, "n").agg(*_ranked_quartiles())
     reach = _WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
     fenced = join_summary(counts, boxes, by)
@@ -87,14 +91,20 @@ def _ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.withColumns({"rank": F.col("through") - copies, "mean": F.try_divide("sum", "n")})
 
 
-def _quartiles() -> list[Column]:
+def _ranked_quartiles() -> list[Column]:
+    """The quartiles as aggregates of ``_ranked`` rows that are grouped by ``n`` too."""
+
     def value_at(rank: Column) -> Column:
-        holds = (F.col("rank") <= rank) & (rank < F.col("rank") + F.col("copies"))
+        holds = (F.col("rank") <= rank) & (rank < F.col("through"))
         return F.max(F.when(holds, F.col("value")))
 
+    return _quartiles(F.col("n"), value_at)
+
+
+def _quartiles(n: Column, value_at: Callable[[Column], Column]) -> list[Column]:
     def quantile(fraction: float) -> Column:
-        place = (F.col("n") - 1) * fraction
+        place = (n - 1) * fraction
         low, high = value_at(F.floor(place)), value_at(F.ceil(place))
-        return low + (high - low) * F.max(place - F.floor(place))
+        return low + (high - low) * (place % 1)
 
     return [quantile(fraction).alias(name) for name, fraction in QUARTILES.items()]

@@ -10,7 +10,7 @@ from shelfcast.functions.dates import epoch_day
 from shelfcast.functions.measures import is_set
 from shelfcast.kernels.demand_curve import History
 from shelfcast.kernels.trend_turns import find_turns
-from shelfcast.operators.histories import as_dates, map_histories, pool_series
+from shelfcast.operators.histories import as_dates, map_series
 from shelfcast.operators.series import MIN_POINTS, in_series, zero_missing_counts
 from shelfcast.schema import FLAGS, SERIES
 
@@ -60,11 +60,11 @@ def trend_turns(sales: DataFrame, min_days: int = 42, min_score: float = 4.0) ->
             "z_score": found.score,
         }
 
-    ordinary = sales.withColumn("date", F.to_date("date")).dropna(subset=["date", "units_sold"])
+    ordinary = sales.dropna(subset=["date", "units_sold"])
     for flag in FLAGS:
         ordinary = ordinary.where(~is_set(flag)) if flag in sales.columns else ordinary
     columns = (
         "change_date date, slope_before double, slope_after double, slope_change double, "
         "z_score double"
     )
-    return map_histories(pool_series(ordinary), SERIES, turns, columns, 2 * min_days)
+    return map_series(ordinary, turns, columns, 2 * min_days)

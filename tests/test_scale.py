@@ -6,12 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.jobs.what_if import look_up_forecast
+from shelfcast.operators import cleaning, exports
 from shelfcast.operators.series import gather_series
 from shelfcast.plans import exploration, inventory, replenishment
 from shelfcast.schema import SERIES
 from shelfcast.skew import salted_join, split_by_size
-from shelfcast.sources.tables import table_path
-from tests.helpers import frame, sales_frame, series_rows
+from shelfcast.sources.tables import read_table, table_path
+from tests.helpers import frame, isolated_session, sales_frame, series_rows
+
+# The JVM interprets methods with more bytes than this.
+LARGEST_COMPILED_METHOD = 8000
 
 
 @pytest.fixture
@@ -74,3 +78,12 @@ def test_a_much_requested_series_is_answered_by_several_tasks(splitting):
     sales = sales_frame(splitting, series_rows([1] * 10), series_rows([1] * 10, "Q"))
     answers = rows_per_task(salted_join(sales, requests, SERIES))
     assert sum(answers) == 4010 and max(answers) < 2000
+
+
+def test_the_generated_cleaning_code_is_short_enough_to_be_compiled(spark, small_dir, capsys):
+    session = isolated_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    feed, files = (read_table(session, small_dir, name) for name in ("feed_rows", "export_files"))
+    for clean in (cleaning.clean_sales(feed), exports.clean_records(exports.export_records(files))):
+        clean.explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD

@@ -22,7 +22,7 @@ def record_lines(body: Column) -> Column:
     """The non-empty lines after the first, without their LF or CRLF endings."""
     first_break = F.instr(body, "\n")
     records = F.when(first_break > 0, F.substr(body, first_break + 1))
-    return F.array_remove(F.split(records, r"\r?\n"), "")
+    return F.array_remove(F.split(F.replace(records, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def split_cells(line: Column) -> Column:

@@ -64,9 +64,9 @@ def answer_forecast_requests(
     ``answers.json`` gets one record per line, ordered by request and then by date. The records of
     a request are not gathered into one value, so an answer may be of any length.
     """
-    rows = pairing.sales_with_forecast(*_inputs(spark, sales, forecasts))
+    steps = pairing.forecast_steps(*_inputs(spark, sales, forecasts))
     asked = spark.read.schema(TABLES["forecast_requests"]).parquet(request_log)
-    answers = materialize(requests.answer_forecast_requests(rows, asked))
+    answers = materialize(requests.answer_forecast_requests(steps, asked))
     records = answers.orderBy("request_id", *series.report_order(answers))
     records = records.select("request_id", "date", "units_sold", "forecast")
     records.write.json(child(out_dir, "answers.json"), mode="overwrite", ignoreNullFields=False)

@@ -48,8 +48,8 @@ def export_records(files: DataFrame, file_key: str = "file_id") -> DataFrame:
     records = _records(slices.repartition(tasks, file_key, "slice"))
     # Cells are picked in a step of their own: fused with the parsers, the generated code would be
     # too long for the JVM to compile.
-    roles = F.transform(F.array(split_cells(F.col("record"))), _cells_by_role)
-    return records.select(file_key, "record_no", "record", F.inline(roles))
+    picked = F.transform(F.array(split_cells(F.col("record"))), _pick_cells)
+    return records.select(file_key, "record_no", "record", F.inline(F.transform(picked, _by_role)))
 
 
 def clean_records(records: DataFrame, file_key: str = "file_id") -> DataFrame:
@@ -89,17 +89,19 @@ def _records(slices: DataFrame) -> DataFrame:
     return lines.withColumn("record_no", record_no).drop("slice", "lines", "index")
 
 
-def _cells_by_role(cells: Column) -> Column:
-    """A struct of a record's cell for each role, found through the file's ``places``."""
-    places = {role: F.col("places")[index] for index, role in enumerate(HEADER_ALIASES)}
+def _pick_cells(cells: Column) -> Column:
+    """A record's cell for each role, found through its file's ``places``."""
+    return F.transform("places", lambda place: unquote(F.try_element_at(cells, place)))
 
-    def cell(role: str) -> Column:
-        text = unquote(F.try_element_at(cells, places[role]))
-        if role in LABELS:
-            text = F.when(places[role].isNull(), cleaning.UNKNOWN_LABEL).otherwise(text)
-        return text.alias(role)
 
-    return F.struct(places["price"].isNotNull().alias("has_price"), *map(cell, places))
+def _by_role(picked: Column) -> Column:
+    index = {role: number for number, role in enumerate(HEADER_ALIASES)}
+    cells = {role: F.get(picked, index[role]) for role in index}
+    absent = {role: F.expr(f"places[{index[role]}] IS NULL") for role in (*LABELS, "price")}
+    for role in LABELS:
+        cells[role] = F.when(absent[role], cleaning.UNKNOWN_LABEL).otherwise(cells[role])
+    cells["has_price"] = ~absent["price"]
+    return F.struct(*(cell.alias(name) for name, cell in cells.items()))
 
 
 def _with_layout(files: DataFrame) -> DataFrame:

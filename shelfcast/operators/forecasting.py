@@ -77,7 +77,8 @@ def fit_by_size(
     def fit_pooled(part: DataFrame) -> DataFrame:
         days = fit(pool_by_day(part, SERIES))
         fitted = days.select(*SERIES, DAY, "forecast", "fit_rmse", "skip_reason")
-        return part.join(fitted, [*SERIES, DAY])
+        # Once stored, its size is known, and if it is small the reports need no shuffle at all.
+        return part.join(materialize(fitted), [*SERIES, DAY])
 
     def with_day(part: DataFrame) -> DataFrame:
         return part.where(series.in_series()).withColumn(DAY, histories.day_number(part))

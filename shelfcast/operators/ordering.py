@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.measures import all_known
-from shelfcast.skew import series_limit
+from shelfcast.skew import PARTITION, deal_blocks, series_limit, shuffle_partitions
 from shelfcast.sources.scratch import materialize
 
 # Spark numbers part files with five digits, so names sort correctly up to this many files. It also
@@ -34,8 +34,7 @@ def sort_into_files(
     The result gains each row's file and its index in that file, for ``with_position`` and
     ``with_running_total``. Files are evenly sized as long as ``order_by`` is unique.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = [MAX_SORTED_FILES] if partitions > MAX_SORTED_FILES else []
+    limit = [MAX_SORTED_FILES] if shuffle_partitions(rows.sparkSession) > MAX_SORTED_FILES else []
     ordered = rows.repartitionByRange(*limit, *order_by).sortWithinPartitions(*order_by)
     place = {FILE: F.col("_metadata.file_name"), INDEX: F.col("_metadata.row_index")}
     return materialize(ordered, path).withColumns(place)
@@ -102,13 +101,14 @@ def with_nearby_rows(
     """
     size = max(series_limit(numbered.sparkSession), reach)
     first, home, last = (F.expr(f"({position} + {to}) DIV {size}") for to in (-reach, 0, reach))
-    block = Window.partitionBy("_block", *by).orderBy(position)
     lent = numbered.withColumn("_block", F.explode(F.sequence(first, last)))
-    return lent.withColumns(dict(columns(block))).where(F.col("_block") == home).drop("_block")
+    block = Window.partitionBy(PARTITION, "_block", *by).orderBy(position)
+    framed = deal_blocks(lent, by, F.col("_block")).withColumns(dict(columns(block)))
+    return framed.where(F.col("_block") == home).drop(PARTITION, "_block")
 
 
 def rank_report(report: DataFrame, *order_by: Column | str, name: str = "position") -> DataFrame:
-    """Number the lines of a report of known length, such as a top twenty, from 1 in one task."""
+    """Number the lines of a short report, such as a top twenty, from 1 in one task."""
     return report.withColumn(name, F.row_number().over(Window.orderBy(*order_by)).cast("bigint"))
 
 

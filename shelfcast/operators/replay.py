@@ -23,7 +23,7 @@ from shelfcast.operators.replay_tasks import BLOCK, ENTRY, QUANTITIES, SUMS
 from shelfcast.operators.rolling import number_steps
 from shelfcast.operators.series import SERIES_HASH
 from shelfcast.schema import COUNTS, SERIES
-from shelfcast.skew import SplitRows, series_limit, split_by_size
+from shelfcast.skew import PARTITION, SplitRows, deal_blocks, series_limit, split_by_size
 from shelfcast.sources.scratch import materialize
 
 LEDGER_COLUMNS = [
@@ -148,17 +148,19 @@ def _entry_states(blocks: DataFrame, policies: Sequence[ReorderPolicy]) -> DataF
     keys = _run_keys(blocks)
     block = [*keys, BLOCK]
     walk = partial(replay_tasks.handovers, keys=keys, policies=policies)
-    guess = {ENTRY: F.lit(None).cast("array<double>"), "stale": F.lit(True)}
+    guess = {ENTRY: F.lit(None).cast("binary"), "stale": F.lit(True)}
     entries = materialize(blocks.select(*block).distinct().withColumns(guess))
     schema = _layout(entries.drop("stale"))
 
     for passes in count():
         due = entries.where("stale")
-        if due.isEmpty():
-            return entries
         if passes >= _PARALLEL_PASSES:
-            due = due.join(due.groupBy(*keys).agg(F.min(BLOCK).alias(BLOCK)), block)
-        handed = _starting_from(blocks, due).mapInArrow(walk, schema)
+            due = series.first_rows(due, keys, [F.col(BLOCK)])
+        first, last = due.agg(F.min(BLOCK), F.max(BLOCK)).first()
+        if first is None:
+            return entries
+        nearby = blocks.where(F.col(BLOCK).between(first, last))
+        handed = _starting_from(nearby, due).mapInArrow(walk, schema)
         news = entries.join(handed.withColumnRenamed(ENTRY, "handed"), block, "left")
         news = news.join(due.select(*block, F.lit(True).alias("walked")), block, "left")
         entry = F.coalesce("handed", ENTRY)
@@ -168,10 +170,11 @@ def _entry_states(blocks: DataFrame, policies: Sequence[ReorderPolicy]) -> DataF
 
 def _starting_from(blocks: DataFrame, entries: DataFrame) -> DataFrame:
     """The blocks that ``entries`` names, laid out with the entry state on each one's first row."""
-    block = [*_run_keys(blocks), BLOCK]
+    keys = _run_keys(blocks)
+    block, number = [*keys, BLOCK], F.expr(f"(step - 1) DIV {series_limit(blocks.sparkSession)}")
     rows = blocks.join(entries.select(*block, ENTRY), block)
     rows = rows.withColumn(ENTRY, F.when(F.col("step") == F.col(BLOCK), F.col(ENTRY)))
-    return rows.repartition(*block).sortWithinPartitions(*block, "step")
+    return deal_blocks(rows, keys, number).drop(PARTITION).sortWithinPartitions(*block, "step")
 
 
 def _layout(rows: DataFrame, *added: str) -> str:

@@ -17,7 +17,7 @@ from shelfcast.kernels.reorder_rule import opening_state, replay_runs
 from shelfcast.operators.reorder_policy import RUN_TERMS, ReorderPolicy
 from shelfcast.schema import SERIES
 
-# The step at which a block starts, and on that row the state to start it from.
+# The step at which a block starts, and on that row the bytes of the state to start it from.
 BLOCK, ENTRY = "_block", "_entry"
 
 QUANTITIES = ["start_inventory", "order_qty", "ending_inventory"]
@@ -65,7 +65,7 @@ def handovers(batches: Batches, keys: list[str], policies: Sequence[ReorderPolic
     """The state that each stretch ends in, as the ``ENTRY`` of a block at the step after it."""
     for rows, starts, _, state in _replay(batches, policies):
         lasts = rows.take(np.append(starts[1:], rows.num_rows) - 1)
-        entries = [stretch.ravel() for stretch in state.swapaxes(0, 1)]
+        entries = [stretch.tobytes() for stretch in state.swapaxes(0, 1)]
         following = lasts.select(keys).append_column(BLOCK, pa.array(lasts["step"].to_numpy() + 1))
         yield from following.append_column(ENTRY, pa.array(entries)).to_batches()
 
@@ -110,7 +110,7 @@ def _entry_state(firsts: pa.Table, policies: Sequence[ReorderPolicy]) -> np.ndar
     if ENTRY in firsts.column_names:
         for stretch, entry in enumerate(firsts[ENTRY].to_pylist()):
             if entry:
-                state[:, stretch] = np.reshape(entry, (len(state), -1))
+                state[:, stretch] = np.frombuffer(entry).reshape(len(state), -1)
     return state
 
 

@@ -1,4 +1,7 @@
-"""Answer a whole log of single-series requests with one join instead of one lookup each."""
+"""Answer a whole log of single-series requests with one join instead of one lookup each.
+
+``steps`` come from ``pairing.forecast_steps``.
+"""
 
 from __future__ import annotations
 
@@ -12,34 +15,39 @@ from shelfcast.schema import SERIES
 from shelfcast.skew import SplitRows, join_summary, salted_join
 
 
-def answer_forecast_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each request, the rows of its series between its inclusive, optional dates.
+def answer_forecast_requests(steps: SplitRows, requests: DataFrame) -> DataFrame:
+    """For each request, the reports of its series between its inclusive, optional dates.
 
-    ``rows`` come from ``pairing.sales_with_forecast``. Undated ones only answer a request that has
-    neither bound.
+    Undated reports only answer a request that has neither bound.
     """
     date, start, end = map(F.col, ("date", "start_date", "end_date"))
     questions = requests.select("request_id", *SERIES, start, end)
     in_range = (start.isNull() | (date >= start)) & (end.isNull() | (date <= end))
-    answers = salted_join(rows, questions, SERIES).where(in_range)
-    return answers.select("request_id", *position_columns(rows), date, "units_sold", "forecast")
+    answers = _for_each(questions, steps).union().where(in_range)
+    return answers.select("request_id", *position_columns(answers), date, "units_sold", "forecast")
 
 
 def answer_reorder_requests(steps: SplitRows, requests: DataFrame) -> DataFrame:
     """For each request, its ``status`` and the totals of a backtest on its terms.
 
-    ``steps`` come from ``pairing.forecast_steps``. The status is "invalid" for impossible terms,
-    "unknown" for a series without reports and else "ok". A question that was asked many times is
-    replayed once.
+    The status is "invalid" for impossible terms, "unknown" for a series without reports and else
+    "ok". A question that was asked many times is replayed once.
     """
     question = [*SERIES, *RUN_TERMS]
     requests = with_policy_defaults(requests)
     questions = requests.where("valid").select(*question).distinct()
-    runs = steps.map(lambda part: salted_join(part.drop(SERIES_HASH), questions, SERIES))
     status = (
         F.when(~F.col("valid"), "invalid")
         .when(F.isnull("orders_placed"), "unknown")
         .otherwise("ok")
     )
-    answered = join_summary(requests, policy_totals(runs), question, "left")
+    answered = join_summary(requests, policy_totals(_for_each(questions, steps)), question, "left")
     return answered.select("request_id", status.alias("status"), *TOTALS)
+
+
+def _for_each(questions: DataFrame, steps: SplitRows) -> SplitRows:
+    """Each question beside every report of its series. An oversized series is spread already."""
+    return steps.map(
+        whole=lambda part: salted_join(part.drop(SERIES_HASH), questions, SERIES),
+        split=lambda part: join_summary(part, questions, SERIES),
+    )

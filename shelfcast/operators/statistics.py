@@ -41,22 +41,18 @@ def describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def describe_in_one_task(value: Column) -> Column:
-    """The same statistics as one aggregated struct, for groups whose size is known to be small."""
-
-    def figures(ordered: Column) -> Column:
-        quartiles = _quartiles(F.size(ordered), lambda rank: F.get(ordered, rank.cast("int")))
-        return F.struct(
-            F.count(value).alias("n"),
-            F.avg(value).alias("mean"),
-            F.stddev_samp(value).alias("std"),
-            F.min(value).alias("min_value"),
-            *quartiles,
-            F.max(value).alias("max_value"),
-        )
-
-    # Passing the list through a lambda sorts it once instead of once per use.
-    return F.transform(F.array(F.sort_array(F.collect_list(value))), figures)[0]
+def describe_small_groups(rows: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """The same per group and ``column_name``, for groups that are known to fit in one task."""
+    figures = (
+        "struct(count({0}) AS n, avg({0}) AS mean, stddev({0}) AS std, min({0}) AS min_value, "
+        "max({0}) AS max_value, sort_array(collect_list({0})) AS ordered) AS {0}"
+    )
+    wide = rows.groupBy(*by).agg(*(F.expr(figures.format(f"`{name}`")) for name in cols))
+    long = wide.unpivot(list(by), list(cols), "column_name", "figures")
+    ordered = F.col("figures.ordered")
+    quartiles = _quartiles(F.col("figures.n"), lambda rank: F.get(ordered, rank.cast("int")))
+    described = long.select(*by, "column_name", "figures.*", *quartiles)
+    return described.select(*by, "column_name", *STATISTICS)
 
 
 def box_plot(values: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from shelfcast.sources.scratch import materialize
 
 SERIES_LIMIT_SETTING = "spark.shelfcast.maxRowsPerSeries"
 MAX_BROADCAST_SERIES = 100_000
+PARTITION = "_partition"
 
 _DEFAULT_SERIES_LIMIT = 250_000
 
@@ -57,6 +58,10 @@ def series_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(SERIES_LIMIT_SETTING, str(_DEFAULT_SERIES_LIMIT)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def split_by_size(rows: DataFrame) -> SplitRows:
     """Set apart the series that have more rows than ``series_limit``."""
     return split_together(rows)[0]
@@ -87,6 +92,17 @@ def colocate_series(rows: DataFrame) -> DataFrame:
     return rows.repartition(*SERIES) if _oversized_series([rows]).isEmpty() else rows
 
 
+def deal_blocks(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
+    """Deal each key's numbered blocks to the partitions in turn, noting which as ``PARTITION``.
+
+    Hashing would put some of a few large blocks together, and adaptive execution would merge the
+    rest, since the rows of one key compress to very little.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    turn = F.pmod(F.hash(*keys) + block, F.lit(partitions)).cast("int")
+    return rows.withColumn(PARTITION, turn).repartitionById(partitions, PARTITION)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -105,8 +121,7 @@ def salted_join(rows: DataFrame, requests: DataFrame, keys: Sequence[str]) -> Da
     key with more than one partition's share of the requests has them dealt out over copies of its
     rows. There are fewer such keys than partitions, which bounds the broadcast.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = max(requests.count(), 1) / partitions
+    fair_share = max(requests.count(), 1) / shuffle_partitions(rows.sparkSession)
     needed = F.least(F.ceil(F.count("*") / fair_share), F.count("*")).alias("_copies")
     popular = F.broadcast(requests.groupBy(*keys).agg(needed).where("_copies > 1"))
 

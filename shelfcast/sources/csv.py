@@ -58,8 +58,10 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the rows, by default replacing what an earlier run wrote to the same path."""
-    options = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    rows.write.mode(mode).options(**options).csv(path)
+    # A cast keeps microseconds and leaves out a zero fraction; no pattern does both.
+    times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    rows = rows.withColumns({name: F.col(f"`{name}`").cast("string") for name in times})
+    rows.write.mode(mode).options(**_DIALECT).csv(path)
 
 
 def _declared_schema(text: DataFrame) -> str:

@@ -66,12 +66,14 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "clean-exports": clean.clean_exports,
     "land-exports": landing.load_backlog,
     "explore": explore.build_exploration_table,
+    "sort": explore.sort_sales,
     "forecast": forecast.forecast_series,
     "forecast-total": forecast.forecast_total,
     "forecast-ahead": forecast.forecast_ahead,
     "backtest": forecast.backtest,
     "kpis": kpis.kpi_tables,
     "publish": publish.publish_bi_tables,
+    "publish-cube": publish.publish_kpi_cube,
     "lookup": what_if.look_up_forecast,
     "describe": what_if.describe_series,
     "reorder": what_if.backtest_policy,

@@ -14,7 +14,6 @@ from shelfcast.operators.series import position_columns, sort_panel
 from shelfcast.sources.catalog import publish_table
 from shelfcast.sources.csv import read_whole_files, write_csv
 from shelfcast.sources.files import child
-from shelfcast.sources.tables import use_all_cores
 
 CLEAN_TABLE = "retail_cleaned"
 CLEAN_SALES = "clean_sales"
@@ -38,8 +37,8 @@ def clean_feed(
         ValueError: If the source has no date, store or product column.
     """
     raw = read_raw(spark, source)
-    headers, positions = cleaning.chosen_headers(raw), position_columns(raw)
-    clean = cleaning.clean_sales(use_all_cores(raw, positions[-1]), keep=positions)
+    headers = cleaning.chosen_headers(raw)
+    clean = cleaning.clean_sales(raw, keep=position_columns(raw))
     clean, _ = run_together(
         spark,
         partial(_store, clean, out_dir, table, jdbc_url),

@@ -1,4 +1,4 @@
-"""Load the saved sales and forecast CSV outputs into SQL tables for BI tools."""
+"""Fill the SQL tables that BI tools read."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.measures import finite, total
 from shelfcast.jobs.clean import CLEAN_SALES
 from shelfcast.jobs.forecast import SERIES_FORECAST
+from shelfcast.jobs.io import read_sales
 from shelfcast.jobs.steps import run_together
+from shelfcast.operators.inventory import monthly_kpi_cube
 from shelfcast.sources.catalog import publish_table
 from shelfcast.sources.csv import read_table_csv, write_csv
 from shelfcast.sources.files import child
@@ -58,6 +60,14 @@ def publish_bi_tables(
     return reduce(DataFrame.unionByName, controls)
 
 
+def publish_kpi_cube(
+    spark: SparkSession, source: str, table: str = "monthly_kpis", tables_dir: str | None = None
+) -> DataFrame:
+    """Replace a SQL table with the KPIs by month, region and category, subtotals included."""
+    cube = monthly_kpi_cube(read_sales(spark, source))
+    return publish_table(cube, table, tables_dir and child(tables_dir, table))
+
+
 def _control_totals(rows: DataFrame, table: str, measure: str) -> DataFrame:
     return rows.groupBy(F.lit(table).alias("table_name"), "store_id", "category").agg(
         F.count("*").alias("row_count"),

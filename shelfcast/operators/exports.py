@@ -13,6 +13,7 @@ from shelfcast.functions.csv_text import header_line, record_lines, split_cells,
 from shelfcast.functions.headers import HEADER_ALIASES, REQUIRED_ROLES, role_positions
 from shelfcast.operators import cleaning
 from shelfcast.schema import CLEAN_COLUMNS, LABELS
+from shelfcast.skew import shuffle_partitions
 
 _LINES_PER_SLICE = 1000
 
@@ -42,7 +43,7 @@ def export_records(files: DataFrame, file_key: str = "file_id") -> DataFrame:
     Finding the lines of a file is cheap and reading their cells is not, so the lines are dealt
     out in slices first. One large file is then parsed by many tasks.
     """
-    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    tasks = shuffle_partitions(files.sparkSession)
     usable = _with_layout(files).where(F.size("absent_roles") == 0)
     slices = _slices(usable.select(file_key, F.map_values("positions").alias("places"), "body"))
     records = _records(slices.repartition(tasks, file_key, "slice"))

@@ -17,7 +17,7 @@ from shelfcast.kernels.demand_curve import IN_SAMPLE, LOOK_AHEAD, DemandModel, H
 from shelfcast.operators import histories, series
 from shelfcast.operators.exploration import daily_sales
 from shelfcast.operators.histories import DAY, as_dates, map_histories, map_series, pool_by_day
-from shelfcast.operators.series import MIN_POINTS, SERIES_HASH
+from shelfcast.operators.series import MIN_POINTS, SERIES_HASH, without_time_of_day
 from shelfcast.schema import SERIES, SERIES_DAY
 from shelfcast.skew import SplitRows, split_by_size
 from shelfcast.sources.scratch import materialize
@@ -184,7 +184,7 @@ def rolling_backtest(
         dates = {"cutoff_date": as_dates(cutoff), "date": as_dates(day)}
         return {**dates, "baseline": baseline, "forecast": forecast}
 
-    dated = series.zero_missing_counts(_by_date(sales)).dropna(subset="date")
+    dated = series.zero_missing_counts(without_time_of_day(sales)).dropna(subset="date")
     last_day = dated.agg(F.max(epoch_day())).first()[0] or 0
     cutoffs = [last_day - horizon * fold for fold in range(1, folds + 1)]
     columns = "cutoff_date date, date date, baseline double, forecast double"
@@ -215,7 +215,7 @@ def forecast_total(
     Raises:
         ValueError: If the sales cover fewer than two dates.
     """
-    totals = daily_sales(_by_date(sales)).withColumn("chain", F.lit("all"))
+    totals = daily_sales(without_time_of_day(sales)).withColumn("chain", F.lit("all"))
     forecast = materialize(_forecast_totals(totals, ["chain"], horizon, 2, model))
     if forecast.isEmpty():
         raise ValueError("Forecasting total demand needs sales on at least two dates")
@@ -230,7 +230,8 @@ def forecast_totals_by(
     model: DemandModel = _SMOOTH_YEAR,
 ) -> DataFrame:
     """``forecast_total`` per group, inside an 80% band that widens over the horizon."""
-    return _forecast_totals(daily_sales(_by_date(sales), by), by, horizon, min_dates, model)
+    totals = daily_sales(without_time_of_day(sales), by)
+    return _forecast_totals(totals, by, horizon, min_dates, model)
 
 
 def _forecast_totals(
@@ -253,8 +254,3 @@ def _forecast_totals(
         "date date, total_units bigint, forecast double, forecast_low double, forecast_high double"
     )
     return map_histories(pool_by_day(totals, keys, "total_units"), keys, extend, columns, min_dates)
-
-
-def _by_date(sales: DataFrame) -> DataFrame:
-    """Drop the time of day, for results that have one row per date."""
-    return sales.withColumn("date", F.col("date").cast("date"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import epoch_day
 from shelfcast.kernels.demand_curve import History
+from shelfcast.operators.series import in_series, without_time_of_day, zero_missing_counts
 from shelfcast.schema import SERIES
 from shelfcast.skew import split_by_size
 
@@ -68,9 +69,8 @@ def reason_to_skip(history: History, min_points: int) -> str | None:
 
 def map_series(sales: DataFrame, compute: Computation, columns: str, min_points: int) -> DataFrame:
     """``map_histories`` for every series, by whole days and with missing units as 0."""
-    day = F.col("date").cast("date")
-    reports = sales.select(*SERIES, day, "units_sold").dropna(subset=SERIES).fillna(0, "units_sold")
-    parts = split_by_size(reports).map(
+    reports = without_time_of_day(zero_missing_counts(sales)).where(in_series())
+    parts = split_by_size(reports.select(*SERIES, "date", "units_sold")).map(
         whole=lambda part: part.withColumn(DAY, day_number(part)).drop("date"),
         split=lambda part: pool_by_day(part, SERIES),
     )

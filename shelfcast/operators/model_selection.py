@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfcast.kernels.autoregression import autoregressive_forecast
 from shelfcast.kernels.demand_curve import LOOK_AHEAD, History, fit_curve
 from shelfcast.operators.histories import DAY, map_series, mean_units, pool_by_day
+from shelfcast.operators.series import without_time_of_day
 from shelfcast.schema import SERIES, SERIES_DAY
 from shelfcast.skew import colocate_series
 from shelfcast.sources.scratch import materialize
@@ -56,7 +57,7 @@ def candidate_errors(
 
     A period is scored if the series has ``min_days`` reported days before it.
     """
-    dated = sales.withColumn("date", F.to_date("date")).dropna(subset=SERIES_DAY)
+    dated = without_time_of_day(sales).dropna(subset=SERIES_DAY)
 
     def score(history: History) -> dict[str, np.ndarray]:
         period = (history.day[-1] - history.day) // PERIOD_DAYS

@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 from itertools import batched
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import month_start
 from shelfcast.functions.measures import ending_stock, finite
 from shelfcast.operators import rolling, series
-from shelfcast.operators.forecasting import fit_by_size
+from shelfcast.operators.forecasting import fit_by_size, rolling_backtest
 from shelfcast.operators.ordering import number_rows, with_nearby_rows
 from shelfcast.operators.reorder_policy import (
     COSTS,
@@ -30,6 +30,7 @@ from shelfcast.operators.replay import Reports, ledger_by_size, reorder_ledger,
 from shelfcast.operators.replay_tasks import SUMS
 from shelfcast.schema import COUNTS, SERIES, SERIES_DAY
 from shelfcast.skew import split_by_size
+from shelfcast.sources.scratch import materialize
 
 # The choices that planners are offered.
 SAFETY_FACTORS = tuple(tenths / 10 for tenths in range(10, 31))
@@ -100,16 +101,32 @@ def lead_time_sensitivity(
 
 def forecast_error_cost(rows: Reports, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
     """Each series' cost and lost units on its forecasts, and when each day's demand is known."""
-    scenarios = {"plan": policy, "foresight": replace(policy, forecast_column="units_sold")}
-    totals = replay_totals(rows, dict(enumerate(scenarios.values())))
+    return compare_forecasts(rows, {"plan": "forecast", "foresight": "units_sold"}, policy)
+
+
+def held_out_cost(sales: DataFrame, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Each series' cost and lost units over the backtest days, on the model and on a plain mean.
+
+    Unlike fitted values and the stand-in forecast, neither has seen the days that it predicts, so
+    the difference is what the model would really have saved.
+    """
+    reports = sales.select(*series.position_columns(sales), *SERIES_DAY, *COUNTS)
+    held_out = materialize(rolling_backtest(reports))
+    return compare_forecasts(held_out, {"model": "forecast", "baseline": "baseline"}, policy)
+
+
+def compare_forecasts(
+    rows: Reports, scenarios: Mapping[str, str], policy: ReorderPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Per series, ``<scenario>_cost`` and ``<scenario>_lost`` on the column that each names."""
+    trials = [replace(policy, forecast_column=column) for column in scenarios.values()]
     figures = {"cost": policy.total_cost(), "lost": F.col("total_stockout")}
-    return totals.groupBy(*SERIES).agg(
-        *(
-            F.sum(F.when(F.col("policy") == index, value)).alias(f"{scenario}_{figure}")
-            for index, scenario in enumerate(scenarios)
-            for figure, value in figures.items()
-        )
-    )
+    side_by_side = [
+        F.sum(F.when(F.col("policy") == index, value)).alias(f"{scenario}_{figure}")
+        for index, scenario in enumerate(scenarios)
+        for figure, value in figures.items()
+    ]
+    return replay_totals(rows, dict(enumerate(trials))).groupBy(*SERIES).agg(*side_by_side)
 
 
 def compare_policies(rows: Reports, policies: DataFrame) -> DataFrame:

@@ -26,6 +26,11 @@ def zero_missing_counts(sales: DataFrame) -> DataFrame:
     return sales.fillna(0, [name for name in COUNTS if name in sales.columns])
 
 
+def without_time_of_day(sales: DataFrame) -> DataFrame:
+    """Make ``date`` a plain date, for work that goes by calendar days."""
+    return sales.withColumn("date", F.col("date").cast("date"))
+
+
 def position_columns(rows: DataFrame) -> list[str]:
     """The columns that give these rows' place in their source."""
     return [name for name in POSITION_COLUMNS if name in rows.columns]
@@ -124,7 +129,7 @@ def last_rows(
 
 def one_report_per_day(sales: DataFrame) -> DataFrame:
     """The dated reports of all series; of those sent more than once, the last to be sent."""
-    dated = colocate_series(sales.dropna(subset=SERIES_DAY))
+    dated = colocate_series(without_time_of_day(sales).dropna(subset=SERIES_DAY))
     return last_rows(dated, SERIES_DAY, position_columns(sales))
 
 
@@ -156,7 +161,8 @@ def grain_audit(sales: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return partly_null | ~F.min(name).eqNullSafe(F.max(name))
 
-    days = colocate_series(sales.where(in_series())).groupBy(*SERIES_DAY).agg(
+    reports = colocate_series(without_time_of_day(sales).where(in_series()))
+    days = reports.groupBy(*SERIES_DAY).agg(
         F.count("*").alias("reports"),
         (varies("units_sold") | varies("inventory_level")).alias("conflicting"),
     )

@@ -38,6 +38,11 @@ def reorder_on_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.select("row_id", *SERIES_DAY, "units_sold", "forecast", *outcome)
 
 
+def reorder_on_held_out_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the rule costs over the last 90 days on true predictions, against the earlier mean."""
+    return replenishment.held_out_cost(store_days(spark, data_dir))
+
+
 def reorder_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each series should order after its latest report."""
     return replenishment.reorder_suggestions(*sales_and_plans(spark, data_dir))

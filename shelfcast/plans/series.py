@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import ordering, pairing, series
+from shelfcast.jobs import explore
+from shelfcast.operators import pairing, series
 from shelfcast.schema import COUNTS, LABELS, SERIES, SERIES_DAY
-from shelfcast.sources.files import child
 from shelfcast.sources.scratch import scratch_folder
-from shelfcast.sources.tables import sales_and_plans, store_days
+from shelfcast.sources.tables import sales_and_plans, store_days, table_path
 
 TRIAL_SERIES = 20
 
 
 def sort_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reports numbered in store, product and date order, and saved as files in that order."""
-    sales = store_days(spark, data_dir)
-    path = child(scratch_folder(spark, "sorted"), "store_days.parquet")
-    numbered = ordering.number_rows(sales, series.panel_order(sales), path=path)
+    source = table_path(data_dir, "store_days")
+    numbered = explore.sort_sales(spark, source, scratch_folder(spark, "sorted"))
     return numbered.select("row_id", "position", *SERIES_DAY, *COUNTS)
 
 

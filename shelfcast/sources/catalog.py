@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from shelfcast.sources.files import absolute
+
 
 def publish_table(
     rows: DataFrame, name: str, location: str | None = None, jdbc_url: str | None = None
@@ -19,6 +21,7 @@ def publish_table(
         writer.jdbc(jdbc_url, name)
         return spark.read.jdbc(jdbc_url, name)
     if location:
-        writer = writer.option("path", location)
+        # The catalog would take a relative path as relative to the warehouse.
+        writer = writer.option("path", absolute(spark, location))
     writer.format("parquet").saveAsTable(name)
     return spark.table(name)

@@ -25,9 +25,3 @@ def store_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_and_plans(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The daily reports, and the planning system's forecasts for them."""
     return store_days(spark, data_dir), read_table(spark, data_dir, "plan_forecasts")
-
-
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores; leave a larger one alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -12,7 +12,8 @@ from shelfcast.kernels.reorder_rule import opening_state, replay_run, replay_run
 from shelfcast.operators import replay_tasks, replenishment
 from shelfcast.operators.reorder_policy import ReorderPolicy
 from shelfcast.operators.replay import reorder_ledger
-from shelfcast.plans.replenishment import reorder_on_model_forecast
+from shelfcast.plans.forecasting import forecast_rolling_backtest
+from shelfcast.plans.replenishment import reorder_on_held_out_forecast, reorder_on_model_forecast
 from shelfcast.schema import SERIES
 from tests.brute_force import assert_sound_fits, reorder_steps
 from tests.helpers import reports_in_pandas, sales_frame, series_rows
@@ -95,6 +96,20 @@ def test_ledger_follows_from_the_fitted_demand(spark, odd_dir):
             np.testing.assert_allclose(rows.forecast, rows.units_sold.rolling(7, 1).mean())
 
 
+def test_held_out_costs_follow_from_the_backtest(spark, small_dir):
+    costs = reorder_on_held_out_forecast(spark, small_dir).toPandas().set_index(SERIES)
+    held_out = forecast_rolling_backtest(spark, small_dir).toPandas()
+    runs = held_out.merge(reports_in_pandas(small_dir)).sort_values(["date", "row_id"])
+    assert len(costs) == runs.groupby(SERIES).ngroups > 0
+    for key, rows in runs.groupby(SERIES):
+        expected = []
+        for forecast in (rows.forecast, rows.baseline):
+            steps = reorder_steps(rows.units_sold, forecast, rows.inventory_level.iloc[0])
+            lost, ordered, held = np.transpose(steps)
+            expected += [(0.1 * held + lost + 10 * (ordered > 0)).sum(), lost.sum()]
+        np.testing.assert_allclose(costs.loc[key], expected)
+
+
 def test_a_missing_forecast_names_its_series(spark):
     sales = sales_frame(spark, series_rows([1])).withColumn("forecast", F.lit(None).cast("double"))
     with pytest.raises(PythonException, match="Store S, product P"):

@@ -127,6 +127,7 @@ _HELP = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the job's own docstring."""
     parser = argparse.ArgumentParser(prog="shelfcast", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():

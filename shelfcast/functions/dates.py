@@ -14,6 +14,7 @@ def epoch_day(name: str = "date") -> Column:
 
 
 def month_start() -> Column:
+    """The first day of the month."""
     return F.trunc("date", "month")
 
 

@@ -35,6 +35,7 @@ def is_set(flag: str) -> Column:
 
 
 def price_or_zero() -> Column:
+    """The price, with a missing or non-finite one as 0."""
     return F.coalesce(finite("price"), F.lit(0.0))
 
 

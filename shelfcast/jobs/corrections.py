@@ -22,18 +22,22 @@ from shelfcast.sources.scratch import materialize
 
 
 def sales_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """One report per series and day, withdrawn days included and marked."""
     return KeyedTable(spark, child(folder, "sales"), SERIES_DAY)
 
 
 def kpi_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The KPIs of each series as of the last refresh."""
     return KeyedTable(spark, child(folder, "series_kpis"), SERIES)
 
 
 def forecast_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The fitted demand of every report, replaced a series at a time."""
     return KeyedTable(spark, child(folder, "forecasts"), SERIES, unique=False)
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The restatements that name no date, store or product."""
     return KeyedTable(spark, child(folder, "quarantined_restatements"), ["restatement_id"])
 
 

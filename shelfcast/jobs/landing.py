@@ -19,10 +19,12 @@ from shelfcast.sources.scratch import materialize
 
 
 def records_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The lines of each file's newest delivery."""
     return KeyedTable(spark, child(folder, "records"), ["file_name"], unique=False)
 
 
 def deliveries_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The list of deliveries that have been loaded."""
     return KeyedTable(spark, child(folder, "deliveries"), ["file_id"])
 
 

@@ -64,9 +64,9 @@ def answer_forecast_requests(
     ``answers.json`` gets one record per line, ordered by request and then by date. The records of
     a request are not gathered into one value, so an answer may be of any length.
     """
-    steps = pairing.forecast_steps(*_inputs(spark, sales, forecasts))
+    tables = _inputs(spark, sales, forecasts)
     asked = spark.read.schema(TABLES["forecast_requests"]).parquet(request_log)
-    answers = materialize(requests.answer_forecast_requests(steps, asked))
+    answers = materialize(requests.answer_forecast_requests(*tables, asked))
     records = answers.orderBy("request_id", *series.report_order(answers))
     records = records.select("request_id", "date", "units_sold", "forecast")
     records.write.json(child(out_dir, "answers.json"), mode="overwrite", ignoreNullFields=False)
@@ -80,9 +80,9 @@ def answer_reorder_requests(
 
     ``reorder_answers.parquet`` gets each request's status, and its totals if it could be answered.
     """
-    steps = pairing.forecast_steps(*_inputs(spark, sales, forecasts))
+    tables = _inputs(spark, sales, forecasts)
     asked = spark.read.schema(TABLES["reorder_requests"]).parquet(request_log)
-    answers = requests.answer_reorder_requests(steps, asked)
+    answers = requests.answer_reorder_requests(*tables, asked)
     return materialize(answers, child(out_dir, "reorder_answers.parquet"))
 
 

@@ -153,7 +153,9 @@ class Curve:
     rmse: float
 
     def predict(self, day: np.ndarray) -> np.ndarray:
-        return self.basis.design(day) @ self.weights
+        """The curve at the given times; equal times get the very same double."""
+        days, slot = np.unique(day, return_inverse=True)
+        return (self.basis.design(days) @ self.weights)[slot]
 
     def decompose(self, day: np.ndarray) -> dict[str, np.ndarray]:
         """The trend and each wave at the given times; they add up to the prediction."""

@@ -20,14 +20,17 @@ _CANDIDATE_SPACING = 7
 _MAX_CANDIDATES = 400
 _MAX_TURNS = 6
 _NOISE_BLOCK = 14
+_CHI_SQUARED_95 = 3.84
 _SPIKE_REACH = 10
 _SPIKE_LIMIT = 4.0
 
 
 class Turns(NamedTuple):
-    """Per turn: its day, the slope before it, the change in units per day, and its z-score."""
+    """Per turn: its day, the 95% range of that day, slopes in units per day, and its z-score."""
 
     day: np.ndarray
+    earliest: np.ndarray
+    latest: np.ndarray
     slope_before: np.ndarray
     slope_change: np.ndarray
     score: np.ndarray
@@ -40,7 +43,7 @@ def find_turns(history: History, min_days: int, min_score: float) -> Turns:
     places = np.arange(min_days, size - min_days, spacing)
     units = _without_spikes(history.mean) if len(places) else np.zeros(1)
     if not np.ptp(units):
-        return Turns(*np.empty((4, 0)))
+        return Turns(*np.empty((len(Turns._fields), 0)))
 
     basis = Basis(history.day[0], history.span, _HARMONICS, history.day[places])
     design = basis.design(history.day)
@@ -60,20 +63,24 @@ def find_turns(history: History, min_days: int, min_score: float) -> Turns:
     chosen, changes = trials[count], weights[count]
     scores = np.abs(changes) / np.sqrt(np.diag(covariances[count]) * noise)
     first_slope = explained[1, -1] - explained[1, chosen] @ changes
-    before = first_slope + np.cumsum(changes) - changes
-    return Turns(history.day[places[chosen]], before / history.span, changes / history.span, scores)
+    slopes = np.array([first_slope + np.cumsum(changes) - changes, changes]) / history.span
+    days, ranges = history.day[places], np.empty((count, 2))
+    for turn in range(count):
+        gain = _gains(moments, chosen[:turn] + chosen[turn + 1 :], places, min_days)
+        ranges[turn] = days[gain >= gain[chosen[turn]] - _CHI_SQUARED_95 * noise][[0, -1]]
+    return Turns(days[chosen], *ranges.T, *slopes, scores)
 
 
 def _placements(moments: np.ndarray, places: np.ndarray, min_days: int) -> list[list[int]]:
     """The best candidates for no turn, one turn and so on; each addition may move the others."""
     trials: list[list[int]] = [[]]
     while len(trials) <= _MAX_TURNS:
-        added = _best_addition(moments, trials[-1], places, min_days)
-        if added is None:
+        gain = _gains(moments, trials[-1], places, min_days)
+        if np.isinf(gain.max()):
             break
-        chosen = [*trials[-1], added]
+        chosen = [*trials[-1], gain.argmax()]
         for _ in trials:
-            chosen = [*chosen[1:], _best_addition(moments, chosen[1:], places, min_days)]
+            chosen = [*chosen[1:], _gains(moments, chosen[1:], places, min_days).argmax()]
         trials.append(sorted(chosen))
     return trials
 
@@ -95,17 +102,14 @@ def _ridge(units: np.ndarray) -> np.ndarray:
     return np.concatenate([[0.0, 0.0], yearly, np.zeros(2 * _HARMONICS["weekly"])]) + 1e-6
 
 
-def _best_addition(moments, chosen, places, min_days) -> int | None:
-    """The candidate, clear of the chosen ones, that lowers the squared error most."""
+def _gains(moments: np.ndarray, chosen: list[int], places: np.ndarray, min_days: int) -> np.ndarray:
+    """How far adding each candidate lowers the squared error; minus infinity near a chosen one."""
     clear = np.all(np.abs(places[:, None] - places[chosen]) >= min_days, axis=1)
-    if not clear.any():
-        return None
     known = moments[chosen]
     shared = np.linalg.solve(known[:, chosen], known)
     pull = moments[-1] - known[:, -1] @ shared
     spread = moments.diagonal() - (known * shared).sum(axis=0)
-    gain = pull[:-1] ** 2 / np.maximum(spread[:-1], 1e-12)
-    return int(np.where(clear, gain, -1.0).argmax())
+    return np.where(clear, pull[:-1] ** 2 / np.maximum(spread[:-1], 1e-12), -np.inf)
 
 
 def _noise_variance(residuals: np.ndarray) -> float:

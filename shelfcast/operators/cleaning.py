@@ -89,6 +89,7 @@ def coerce_flags(text: DataFrame, cols: Sequence[str] = tuple(FLAGS)) -> DataFra
 
 
 def has_unreadable_flag(cols: Sequence[str] = tuple(FLAGS)) -> Column:
+    """Whether any of these cells is neither missing nor a flag."""
     flags = [_column(name).cast("string") for name in cols]
     tests = [cells.is_unreadable(flag, cells.parse_flag(flag)) for flag in flags]
     return reduce(or_, tests, F.lit(False))
@@ -107,10 +108,12 @@ def add_missing_columns(sales: DataFrame) -> DataFrame:
 
 
 def with_revenue(sales: DataFrame) -> DataFrame:
+    """Add units times price, which is null if the source had no price column."""
     return sales.withColumn("revenue", F.col("units_sold") * F.col("price"))
 
 
 def with_stockout_flag(sales: DataFrame) -> DataFrame:
+    """Add whether the day's demand exceeded its opening stock."""
     return sales.withColumn("stockout_flag", is_stockout())
 
 

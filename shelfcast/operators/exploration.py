@@ -39,10 +39,12 @@ def with_calendar(rows: DataFrame) -> DataFrame:
 
 
 def with_zero_stock(rows: DataFrame) -> DataFrame:
+    """Add ``zero_stock``: 1 if the day began with an empty shelf, else 0."""
     return rows.withColumn("zero_stock", measures.is_shelf_empty().cast("int"))
 
 
 def with_sell_through(rows: DataFrame) -> DataFrame:
+    """Add ``sell_through_rate``: units as a share of units plus opening stock."""
     return rows.withColumn("sell_through_rate", measures.sell_through())
 
 

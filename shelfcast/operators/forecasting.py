@@ -14,9 +14,18 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import epoch_day
 from shelfcast.kernels.demand_curve import IN_SAMPLE, LOOK_AHEAD, DemandModel, History, fit_curve
-from shelfcast.operators import histories, series
+from shelfcast.operators import series
 from shelfcast.operators.exploration import daily_sales
-from shelfcast.operators.histories import DAY, as_dates, map_histories, map_series, pool_by_day
+from shelfcast.operators.histories import (
+    DAY,
+    as_dates,
+    day_number,
+    map_histories,
+    map_series,
+    pool_by_day,
+    read_history,
+    reason_to_skip,
+)
 from shelfcast.operators.series import MIN_POINTS, SERIES_HASH, without_time_of_day
 from shelfcast.schema import SERIES, SERIES_DAY
 from shelfcast.skew import SplitRows, split_by_size
@@ -52,27 +61,11 @@ def fit_by_size(
     row per point in time, which gives the same fit, and gets its values by a join.
     """
 
-    def append_fit(table: pa.Table) -> pa.Table:
-        history, size = histories.read_history(table), table.num_rows
-        forecast, rmse = pa.nulls(size, pa.float64()), None
-        reason = histories.reason_to_skip(history, min_points)
-        if reason is None:
-            try:
-                curve = fit_curve(history, model)
-                entries = np.searchsorted(history.day, table[DAY].to_numpy())
-                forecast, rmse = pa.array(curve.fitted[entries]), curve.rmse
-            except (ArithmeticError, np.linalg.LinAlgError) as error:
-                reason = f"fit failed: {error}"
-        return (
-            table.append_column("forecast", forecast)
-            .append_column("fit_rmse", pa.repeat(pa.scalar(rmse, pa.float64()), size))
-            .append_column("skip_reason", pa.repeat(pa.scalar(reason, pa.string()), size))
-        )
-
     def fit(part: DataFrame) -> DataFrame:
         part = series.gather_series(part)
         schema = f"{part.schema.toNullable().toDDL()}, {_FIT_COLUMNS}"
-        return part.groupBy(SERIES_HASH, *SERIES).applyInArrow(append_fit, schema)
+        each_series = part.groupBy(SERIES_HASH, *SERIES)
+        return each_series.applyInArrow(lambda table: _append_fit(table, min_points, model), schema)
 
     def fit_pooled(part: DataFrame) -> DataFrame:
         days = fit(pool_by_day(part, SERIES))
@@ -81,7 +74,7 @@ def fit_by_size(
         return part.join(materialize(fitted), [*SERIES, DAY])
 
     def with_day(part: DataFrame) -> DataFrame:
-        return part.where(series.in_series()).withColumn(DAY, histories.day_number(part))
+        return part.where(series.in_series()).withColumn(DAY, day_number(part))
 
     return rows.map(with_day).map(fit, fit_pooled).map(lambda part: part.drop(DAY))
 
@@ -234,6 +227,25 @@ def forecast_totals_by(
     return _forecast_totals(totals, by, horizon, min_dates, model)
 
 
+def _append_fit(table: pa.Table, min_points: int, model: DemandModel) -> pa.Table:
+    """Add the ``_FIT_COLUMNS`` to the rows of one series."""
+    history, size = read_history(table), table.num_rows
+    forecast, rmse = pa.nulls(size, pa.float64()), None
+    reason = reason_to_skip(history, min_points)
+    if reason is None:
+        try:
+            curve = fit_curve(history, model)
+            entries = np.searchsorted(history.day, table[DAY].to_numpy())
+            forecast, rmse = pa.array(curve.fitted[entries]), curve.rmse
+        except (ArithmeticError, np.linalg.LinAlgError) as error:
+            reason = f"fit failed: {error}"
+    return (
+        table.append_column("forecast", forecast)
+        .append_column("fit_rmse", pa.repeat(pa.scalar(rmse, pa.float64()), size))
+        .append_column("skip_reason", pa.repeat(pa.scalar(reason, pa.string()), size))
+    )
+
+
 def _forecast_totals(
     totals: DataFrame, keys: Sequence[str], horizon: int, min_dates: int, model: DemandModel
 ) -> DataFrame:

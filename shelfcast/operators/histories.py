@@ -37,6 +37,7 @@ def day_number(rows: DataFrame) -> Column:
 
 
 def as_dates(day: np.ndarray) -> np.ndarray:
+    """Day numbers as dates."""
     return np.floor(day).astype("int64").astype("datetime64[D]")
 
 
@@ -62,6 +63,7 @@ def read_history(table: pa.Table) -> History:
 
 
 def reason_to_skip(history: History, min_points: int) -> str | None:
+    """Why a history cannot be fitted, or None if it can."""
     if history.rows < min_points:
         return "too few reports"
     return "undated report" if np.isnan(history.day).any() else None

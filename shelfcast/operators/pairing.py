@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import epoch_day
 from shelfcast.functions.measures import finite, total
 from shelfcast.operators import rolling, series
 from shelfcast.operators.rolling import RECENT_REPORTS
@@ -45,13 +44,25 @@ def sales_with_forecast(sales: DataFrame, forecasts: DataFrame | None = None) ->
 
 def forecast_steps(sales: DataFrame, forecasts: DataFrame | None = None) -> SplitRows:
     """``sales_with_forecast`` as numbered steps, ready to be replayed without another shuffle."""
-    sales = series.zero_missing_counts(sales)
     if forecasts is None:
-        paired = split_by_size(sales)
-    else:
-        reports, plans = split_together(sales, forecasts)
-        paired = reports.map(_attach_within_series, attach_forecast, plans)
-    return rolling.add_recent_mean(rolling.number_steps(paired), "_stand_in").map(_use_stand_in)
+        return filled_steps(split_by_size(sales))
+    return filled_steps(attach_by_size(*split_together(sales, forecasts)))
+
+
+def attach_by_size(sales: SplitRows, forecasts: SplitRows) -> SplitRows:
+    """``attach_forecast`` that leaves ordinary series gathered, for a window to go on with."""
+
+    def whole(*tables: DataFrame) -> DataFrame:
+        reports, plans = (series.gather_series(table, for_join=True) for table in tables)
+        return _join(reports, _usable(plans, SERIES_HASH), "left", SERIES_HASH)
+
+    return sales.map(whole, attach_forecast, forecasts)
+
+
+def filled_steps(paired: SplitRows) -> SplitRows:
+    """Number the reports of each series and fill their missing counts and forecasts."""
+    steps = rolling.number_steps(paired.map(series.zero_missing_counts))
+    return rolling.add_recent_mean(steps, "_stand_in").map(_use_stand_in)
 
 
 def forecast_lookup(
@@ -92,30 +103,25 @@ def forecast_coverage(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _attach_within_series(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """``attach_forecast`` on a partitioning by series, which a window can go on to use."""
-    # Both sides grow with the data, so neither is a candidate for a broadcast.
-    plans = series.gather_series(_usable(forecasts)).hint("merge")
-    return _join(series.gather_series(sales), plans, "left", SERIES_HASH)
-
-
 def _join(sales: DataFrame, plans: DataFrame, how: str, *more_keys: str) -> DataFrame:
     """Join on series and date, keeping the sales' own key columns."""
     theirs = {key: f"_plan_{key}" for key in (*more_keys, *SERIES_DAY)}
     same = [F.col(key) == F.col(other) for key, other in theirs.items()]
     quick = _sort_key(*SERIES_DAY) == _sort_key(*map(theirs.get, SERIES_DAY))
-    return sales.join(plans.withColumnsRenamed(theirs), [quick, *same], how).drop(*theirs.values())
+    # Both sides grow with the data, so neither is a candidate for a broadcast.
+    plans = plans.withColumnsRenamed(theirs).hint("merge")
+    return sales.join(plans, [quick, *same], how).drop(*theirs.values())
 
 
 def _sort_key(store: str, product: str, day: str) -> Column:
     """One number for a series and day; as the first join key it lets the sort skip the text."""
-    return F.xxhash64(store, product).bitwiseAND(-(2**20)).bitwiseXOR(epoch_day(day))
+    return F.expr(f"shiftleft(bigint(hash({store}, {product})), 32) ^ unix_date(date({day}))")
 
 
-def _usable(forecasts: DataFrame) -> DataFrame:
+def _usable(forecasts: DataFrame, *more_keys: str) -> DataFrame:
     """Keys and value only: a planner's own labels must not shadow those of the sales row."""
     ids = ["forecast_id"] if "forecast_id" in forecasts.columns else []
-    return forecasts.select(*ids, *SERIES_DAY, finite("forecast").alias("forecast"))
+    return forecasts.select(*ids, *more_keys, *SERIES_DAY, finite("forecast").alias("forecast"))
 
 
 def _use_stand_in(rows: DataFrame) -> DataFrame:

@@ -117,11 +117,8 @@ def _lay_out(
     needed, columns = list(dict.fromkeys(needed)), list(dict.fromkeys([*needed, *shown]))
 
     def whole(part: DataFrame) -> DataFrame:
-        if SERIES_HASH in part.columns:
-            # This is the order that numbered the steps, so Spark has nothing left to sort.
-            part = part.sortWithinPartitions(SERIES_HASH, *keys, *series.report_order(part))
-        else:
-            part = part.repartition(*keys).sortWithinPartitions(F.xxhash64(*keys), *keys, "step")
+        # With one run per series this is the order that numbered the steps, and costs nothing.
+        part = part.sortWithinPartitions(SERIES_HASH, *keys, *series.report_order(part))
         return part.where(series.in_series()).select(*columns)
 
     def split(part: DataFrame) -> DataFrame:

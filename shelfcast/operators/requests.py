@@ -1,21 +1,27 @@
 """Answer a whole log of single-series requests with one join instead of one lookup each.
 
-``steps`` come from ``pairing.forecast_steps``.
+Sales are paired with forecasts, and missing ones filled, as by ``pairing.sales_with_forecast``.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.pairing import attach_by_size, filled_steps
 from shelfcast.operators.reorder_policy import RUN_TERMS, with_policy_defaults
 from shelfcast.operators.replenishment import TOTALS, policy_totals
-from shelfcast.operators.series import SERIES_HASH, position_columns
+from shelfcast.operators.rolling import without_steps
+from shelfcast.operators.series import SERIES_HASH, gather_series, position_columns
 from shelfcast.schema import SERIES
-from shelfcast.skew import SplitRows, join_summary, salted_join
+from shelfcast.skew import SplitRows, join_summary, salt_by_demand, split_together
 
 
-def answer_forecast_requests(steps: SplitRows, requests: DataFrame) -> DataFrame:
+def answer_forecast_requests(
+    sales: DataFrame, forecasts: DataFrame, requests: DataFrame
+) -> DataFrame:
     """For each request, the reports of its series between its inclusive, optional dates.
 
     Undated reports only answer a request that has neither bound.
@@ -23,11 +29,13 @@ def answer_forecast_requests(steps: SplitRows, requests: DataFrame) -> DataFrame
     date, start, end = map(F.col, ("date", "start_date", "end_date"))
     questions = requests.select("request_id", *SERIES, start, end)
     in_range = (start.isNull() | (date >= start)) & (end.isNull() | (date <= end))
-    answers = _for_each(questions, steps).union().where(in_range)
+    answers = without_steps(_for_each(questions, sales, forecasts)).where(in_range)
     return answers.select("request_id", *position_columns(answers), date, "units_sold", "forecast")
 
 
-def answer_reorder_requests(steps: SplitRows, requests: DataFrame) -> DataFrame:
+def answer_reorder_requests(
+    sales: DataFrame, forecasts: DataFrame, requests: DataFrame
+) -> DataFrame:
     """For each request, its ``status`` and the totals of a backtest on its terms.
 
     The status is "invalid" for impossible terms, "unknown" for a series without reports and else
@@ -41,13 +49,22 @@ def answer_reorder_requests(steps: SplitRows, requests: DataFrame) -> DataFrame:
         .when(F.isnull("orders_placed"), "unknown")
         .otherwise("ok")
     )
-    answered = join_summary(requests, policy_totals(_for_each(questions, steps)), question, "left")
+    totals = policy_totals(_for_each(questions, sales, forecasts))
+    answered = join_summary(requests, totals, question, "left")
     return answered.select("request_id", status.alias("status"), *TOTALS)
 
 
-def _for_each(questions: DataFrame, steps: SplitRows) -> SplitRows:
-    """Each question beside every report of its series. An oversized series is spread already."""
-    return steps.map(
-        whole=lambda part: salted_join(part.drop(SERIES_HASH), questions, SERIES),
-        split=lambda part: join_summary(part, questions, SERIES),
+def _for_each(questions: DataFrame, sales: DataFrame, forecasts: DataFrame) -> SplitRows:
+    """Each question beside every step of its series.
+
+    Salting comes before pairing, so one shuffle of each table serves all that follows. An oversized
+    series is spread over many tasks already and needs no copies.
+    """
+    tables = split_together(sales, forecasts)
+    dealt, *copies = salt_by_demand(questions, *(table.ordinary for table in tables))
+    salted = [replace(table, ordinary=rows) for table, rows in zip(tables, copies)]
+    dealt = gather_series(dealt, for_join=True).hint("merge")
+    return filled_steps(attach_by_size(*salted)).map(
+        whole=lambda steps: steps.join(dealt, [SERIES_HASH, *SERIES]),
+        split=lambda steps: join_summary(steps, questions, SERIES),
     )

@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.measures import all_known
 from shelfcast.operators.series import last_rows, one_report_per_day
 from shelfcast.schema import COUNTS, LABELS, SERIES, SERIES_DAY
 
 
 def lacks_key() -> Column:
-    return F.isnull("date") | F.isnull("store_id") | F.isnull("product_id")
+    """Whether a row misses its date, store or product, and so cannot be stored by key."""
+    return ~all_known(*SERIES_DAY)
 
 
 def original_reports(sales: DataFrame) -> DataFrame:
@@ -41,6 +43,7 @@ def restated_reports(stored: DataFrame, restatements: DataFrame) -> DataFrame:
 
 
 def current_reports(stored: DataFrame) -> DataFrame:
+    """The stored reports that have not been withdrawn."""
     return stored.where(~F.col("withdrawn")).drop("withdrawn")
 
 

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from shelfcast.functions.measures import all_known, ending_stock, total
 from shelfcast.operators import ordering
 from shelfcast.schema import COUNTS, LABELS, POSITION_COLUMNS, SERIES, SERIES_DAY
-from shelfcast.skew import MAX_BROADCAST_SERIES, colocate_series, join_summary
+from shelfcast.skew import (
+    MAX_BROADCAST_SERIES,
+    SALT,
+    colocate_series,
+    join_summary,
+    shuffle_partitions,
+)
 
 MIN_POINTS = 30
 SERIES_HASH = "_series"
@@ -42,6 +48,7 @@ def report_order(rows: DataFrame) -> list[Column]:
 
 
 def panel_order(rows: DataFrame) -> list[Column]:
+    """The order of a whole table: by store and product, nulls last, then as within a series."""
     return [*map(F.asc_nulls_last, SERIES), *report_order(rows)]
 
 
@@ -50,21 +57,28 @@ def sort_panel(rows: DataFrame) -> DataFrame:
     return rows.orderBy(*panel_order(rows))
 
 
-def gather_series(rows: DataFrame) -> DataFrame:
+def gather_series(rows: DataFrame, for_join: bool = False) -> DataFrame:
     """Bring each series into one partition, keyed by the added column ``SERIES_HASH``.
 
-    Rows outside any series are spread by their own position, so missing ids form no hot key.
-    Joins, windows and groupings whose keys include the hash reuse this one shuffle. Rows that
-    have the column are taken to be gathered already; drop it before moving them.
+    Rows outside any series are spread by their own position, so missing ids form no hot key, and
+    each ``SALT`` of a series counts as a series of its own. Windows and groupings by the hash reuse
+    this one shuffle. Rows that have the column are taken to be gathered already.
+
+    Spark shuffles again for a join on more keys than the hash, unless both sides name their
+    partitions outright. ``for_join`` does so, at the price that small partitions are not merged.
     """
     if SERIES_HASH in rows.columns:
         return rows
-    stray = F.xxhash64(*(position_columns(rows) or rows.columns))
-    key = F.when(in_series(), F.xxhash64(*SERIES)).otherwise(stray)
-    return rows.withColumn(SERIES_HASH, key).repartition(SERIES_HASH)
+    home = F.hash(*SERIES).bitwiseXOR(F.col(SALT)) if SALT in rows.columns else F.hash(*SERIES)
+    stray = F.hash(*(position_columns(rows) or rows.columns))
+    keyed = rows.withColumn(SERIES_HASH, F.when(in_series(), home).otherwise(stray)).drop(SALT)
+    if for_join:
+        return keyed.repartitionById(shuffle_partitions(rows.sparkSession), SERIES_HASH)
+    return keyed.repartition(SERIES_HASH)
 
 
 def series_window(gathered: DataFrame) -> WindowSpec:
+    """Each series of ``gather_series`` in the order of its reports."""
     return Window.partitionBy(SERIES_HASH, *SERIES).orderBy(*report_order(gathered))
 
 

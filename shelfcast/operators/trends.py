@@ -48,12 +48,15 @@ def trend_turns(sales: DataFrame, min_days: int = 42, min_score: float = 4.0) ->
     Promotions, holidays and reports without units say nothing about the trend and are not used.
     A turn needs ``min_days`` reported days on both sides and a z-score of ``min_score``. With
     under two years of history a mild turn cannot be told from the seasons and is not reported.
+    A turn is easier to see than to date, so the earliest and latest date that fit come with it.
     """
 
     def turns(history: History) -> dict[str, np.ndarray]:
         found = find_turns(history, min_days, min_score)
         return {
             "change_date": as_dates(found.day),
+            "earliest_date": as_dates(found.earliest),
+            "latest_date": as_dates(found.latest),
             "slope_before": found.slope_before,
             "slope_after": found.slope_before + found.slope_change,
             "slope_change": found.slope_change,
@@ -64,7 +67,7 @@ def trend_turns(sales: DataFrame, min_days: int = 42, min_score: float = 4.0) ->
     for flag in FLAGS:
         ordinary = ordinary.where(~is_set(flag)) if flag in sales.columns else ordinary
     columns = (
-        "change_date date, slope_before double, slope_after double, slope_change double, "
-        "z_score double"
+        "change_date date, earliest_date date, latest_date date, slope_before double, "
+        "slope_after double, slope_change double, z_score double"
     )
     return map_series(ordinary, turns, columns, 2 * min_days)

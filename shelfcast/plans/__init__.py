@@ -1,8 +1,8 @@
 """Named queries over the chain's tables, each a function of a session and the tables' folder.
 
 A query that stands for a job runs the whole job with its outputs in scratch; call the job itself to
-keep them. Beside each module, ``<module>_sql`` states the exact queries again in DuckDB's SQL, as an
-independent definition that the tests compare them with.
+keep them. Beside each module, ``<module>_sql`` states the exact queries again in DuckDB's SQL, as
+an independent definition that the tests compare them with.
 """
 
 from __future__ import annotations

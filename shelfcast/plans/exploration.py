@@ -38,7 +38,8 @@ def missing_value_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count, mean, spread and quartiles of the date and each numeric column."""
-    return profiling.profile_numbers(store_days(spark, data_dir), ["date", *COUNTS, "price", *FLAGS])
+    columns = ["date", *COUNTS, "price", *FLAGS]
+    return profiling.profile_numbers(store_days(spark, data_dir), columns)
 
 
 def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:

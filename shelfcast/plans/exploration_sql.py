@@ -106,14 +106,14 @@ WITH carried AS (
     SELECT *, last_value(weather IGNORE NULLS) OVER earlier AS given,
            max(date) FILTER (weather IS NOT NULL) OVER earlier AS given_on
     FROM store_days WINDOW earlier AS (PARTITION BY store_id ORDER BY date, row_id)
-), judged AS (
+), marked AS (
     SELECT *, weather IS NULL AND given IS NOT NULL AND store_id IS NOT NULL AND date IS NOT NULL
               AS was_filled
     FROM carried
 )
 SELECT row_id, store_id, date, if(was_filled, given, weather) AS weather, was_filled,
        CASE WHEN was_filled THEN (date - given_on)::INT END AS age_days
-FROM judged"""
+FROM marked"""
 
 ZERO_STOCK_RATE_BY_REGION = f"""
 WITH {SALES}

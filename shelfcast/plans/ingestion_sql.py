@@ -67,7 +67,7 @@ WITH cells AS (
     SELECT line_id, {_present("store_id")} AS store_id, column_name, {_present("cell")} AS cell
     FROM feed_rows UNPIVOT INCLUDE NULLS (
         cell FOR column_name IN (date, inventory_level, units_sold, price, holiday_promotion))
-), judged AS (
+), marked AS (
     SELECT *, cell IS NOT NULL AND CASE column_name
         WHEN 'date' THEN {_timestamp("cell")} IS NULL
         WHEN 'price' THEN {_number("cell")} IS NULL
@@ -78,7 +78,7 @@ WITH cells AS (
 SELECT store_id, column_name, count(*) AS line_count, count(*) - count(cell) AS missing_count,
        count(*) FILTER (unreadable) AS unreadable_count,
        arg_min(cell, line_id) FILTER (unreadable) AS example
-FROM judged GROUP BY ALL"""
+FROM marked GROUP BY ALL"""
 
 _ALIAS_ROWS = ", ".join(
     f"('{role}', '{alias}', {preference})"

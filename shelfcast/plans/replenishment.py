@@ -84,7 +84,7 @@ def answer_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_reorder_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and backtest totals of every logged reorder request."""
     request_log = read_table(spark, data_dir, "reorder_requests")
-    return requests.answer_reorder_requests(_on_plans(spark, data_dir), request_log)
+    return requests.answer_reorder_requests(*sales_and_plans(spark, data_dir), request_log)
 
 
 def _on_plans(spark: SparkSession, data_dir: str) -> SplitRows:

@@ -14,9 +14,6 @@ STARTUP_SETTINGS = {
 }
 
 RECOMMENDED_SETTINGS = {
-    # Lets a join on series and date reuse a partitioning by series, which saves the window that
-    # follows it a shuffle of the whole table.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Splits a skewed join even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.schema import SERIES
@@ -14,7 +14,7 @@ from shelfcast.sources.scratch import materialize
 
 SERIES_LIMIT_SETTING = "spark.shelfcast.maxRowsPerSeries"
 MAX_BROADCAST_SERIES = 100_000
-PARTITION = "_partition"
+PARTITION, SALT = "_partition", "_salt"
 
 _DEFAULT_SERIES_LIMIT = 250_000
 
@@ -59,6 +59,7 @@ def series_limit(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is set to shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -109,30 +110,32 @@ def join_summary(
     """Join rows to a freshly aggregated table in such a way that a hot key can be split.
 
     Adaptive execution only splits a skewed join whose two sides come straight from a shuffle,
-    which the output of an aggregation does not.
+    which the output of an aggregation does not. So the summary is partitioned another way first.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
-def salted_join(rows: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each request the rows of its key, sharing a much requested key among several tasks.
+def salt_by_demand(requests: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """The requests and the tables with a ``SALT`` that shares a popular series among tasks.
 
-    Adaptive execution misses this skew, as it lies in the join's output and not in its input. A
-    key with more than one partition's share of the requests has them dealt out over copies of its
-    rows. There are fewer such keys than partitions, which bounds the broadcast.
+    Adaptive execution misses this skew, as it lies in a join's output and not in its input. A
+    series with more than one partition's share of the requests has them dealt out over copies of
+    its rows. There are fewer such series than partitions, which bounds the broadcast. If there are
+    few requests, all their series are broadcast, and rows that nobody asked for are left behind.
     """
-    fair_share = max(requests.count(), 1) / shuffle_partitions(rows.sparkSession)
-    needed = F.least(F.ceil(F.count("*") / fair_share), F.count("*")).alias("_copies")
-    popular = F.broadcast(requests.groupBy(*keys).agg(needed).where("_copies > 1"))
+    asked = requests.count()
+    fair_share = max(asked / shuffle_partitions(requests.sparkSession), 1)
+    needed = F.ceil(F.count("*") / fair_share).cast("int").alias("_copies")
+    demand, how = requests.dropna(subset=SERIES).groupBy(*SERIES).agg(needed), "inner"
+    if asked > MAX_BROADCAST_SERIES:
+        demand, how = demand.where("_copies > 1"), "left"
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(F.broadcast(demand), SERIES, how).select(*rows.columns, salt.alias(SALT))
 
     copies = F.coalesce("_copies", F.lit(1))
-    dealt = requests.join(popular, list(keys), "left")
-    dealt = dealt.withColumn("_salt", F.pmod(F.xxhash64(*requests.columns), copies))
-    copied = rows.join(popular, list(keys), "left")
-    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    # Joining by shuffle is what spreads the copies; a broadcast would leave them side by side.
-    dealt = dealt.drop("_copies").hint("merge")
-    return copied.drop("_copies").join(dealt, [*keys, "_salt"]).drop("_salt")
+    one, each = F.pmod(F.hash(*requests.columns), copies), F.sequence(F.lit(0), copies - 1)
+    return [salted(requests, one), *(salted(table, F.explode(each)) for table in tables)]
 
 
 def _oversized_series(tables: Sequence[DataFrame]) -> DataFrame:

@@ -7,8 +7,11 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_temporary_folders: list[str] = []
+
 
 def child(folder: str, *names: str) -> str:
+    """A path inside a folder, which may be a URL."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
@@ -19,6 +22,7 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists and is not a folder."""
     system, location = _locate(spark, path)
     return system.isFile(location)
 
@@ -32,6 +36,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
+    """Save a small document, with dates as text."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
@@ -54,15 +59,21 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
+def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Make a folder that did not exist before, and have it removed when the application ends."""
-    folder = child(parent, name)
     system, location = _locate(spark, folder)
     if system.exists(location):
         raise FileExistsError(folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
-    return folder
+    _temporary_folders.append(folder)
+
+
+def remove_temporary_folders(spark: SparkSession) -> None:
+    """Remove the folders that ``make_temporary_folder`` has made in this process."""
+    while _temporary_folders:
+        system, location = _locate(spark, _temporary_folders.pop())
+        system.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -7,15 +7,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.files import child, make_temporary_folder
+from shelfcast.sources.files import child, make_temporary_folder, remove_temporary_folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    name = f"shelfcast-{purpose}-{uuid.uuid4().hex}"
-    return make_temporary_folder(spark, _shared_folder(spark), name)
+    folder = child(_shared_folder(spark), f"shelfcast-{purpose}-{uuid.uuid4().hex}")
+    make_temporary_folder(spark, folder)
+    return folder
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process made; results that read them stop working."""
+    remove_temporary_folders(spark)
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:

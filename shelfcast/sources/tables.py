@@ -9,6 +9,7 @@ from shelfcast.sources.files import child
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a folder of tables."""
     return child(data_dir, f"{name}.parquet")
 
 

@@ -96,8 +96,8 @@ def region_kpis(run: StreamRun) -> DataFrame:
 def _kpis_from_levels(levels: DataFrame) -> DataFrame:
     stock, reports = F.col("stock"), F.col("reports")
     threshold = levels.agg(F.sum("units") / F.sum(reports) * OVERSTOCK_MULTIPLE).scalar()
-    judged = levels.where(F.isnotnull("region")).withColumn("overstock", stock > threshold)
-    return judged.groupBy("region").agg(
+    marked = levels.where(F.isnotnull("region")).withColumn("overstock", stock > threshold)
+    return marked.groupBy("region").agg(
         (total(F.when(stock < 0, reports)) / F.sum(reports)).alias("stockout_rate"),
         (total(F.when(F.col("overstock"), reports)) / F.sum(reports)).alias("overstock_rate"),
         F.sum("units").alias("total_sales"),

@@ -36,8 +36,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def splitting(spark) -> SparkSession:
     """A session in which a series of more than 40 rows is oversized and files stay small."""
-    settings = {SERIES_LIMIT_SETTING: "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    return isolated_session(spark, settings)
+    small_files = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return isolated_session(spark, {SERIES_LIMIT_SETTING: "40", **small_files})
 
 
 @pytest.fixture(scope="session")

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. Everything here, the corrupt text too, is made up for tests."""
+"""Small tables full of awkward rows. All of it, the corrupt text too, is made up for the tests."""
 
 from __future__ import annotations
 

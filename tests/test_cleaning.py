@@ -16,7 +16,7 @@ PARSED = {
     cells.parse_count: {
         **{"12": 12, "12.7": 12, "-12.7": -12, " 41 ": 41, "+8": 8, "1e2": 100, ".5": 0, "7.": 7},
         **{"9007199254740993": 2**53 + 1, "9223372036854775807": 2**63 - 1},
-        **dict.fromkeys(["x", "NaN", "", "1,204", "5d", "inf", "１２", "1e30", "9223372036854775808"]),
+        **dict.fromkeys(["x", "NaN", "", "1,204", "5d", "inf", "１２", "1e30", str(2**63)]),
     },
     cells.parse_number: {
         **{"4.99": 4.99, " -1E-2 ": -0.01, "3": 3.0},

@@ -154,7 +154,7 @@ def test_forecast_answers_are_json_records_in_date_order(spark, odd_dir, tmp_pat
     parts = sorted((tmp_path / "answers.json").glob("part-*"))
     records = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     assert len(records) == answers.count() > 0
-    assert {tuple(record) for record in records} == {("request_id", "date", "units_sold", "forecast")}
+    assert set(map(tuple, records)) == {("request_id", "date", "units_sold", "forecast")}
     order = [(record["request_id"], record["date"] or "undated") for record in records]
     assert order == sorted(order)
 

@@ -89,5 +89,6 @@ def test_real_turns_are_found_and_noise_gives_none():
     for turns in found:
         assert turns.day == pytest.approx([DAY[400]], abs=45)
         assert turns.slope_change == pytest.approx([-0.25], abs=0.04)
+    assert sum(turns.earliest[0] <= DAY[400] <= turns.latest[0] for turns in found) >= 17
     straight = [noisy(100 + 0.1 * AGE + WEEKLY + YEARLY, seed) for seed in range(20)]
     assert not any(len(find_turns(history, 42, 4.0).day) for history in straight)

@@ -4,7 +4,6 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import model_selection, stockout_risk, weekday_clusters

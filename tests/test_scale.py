@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.jobs.what_if import look_up_forecast
 from shelfcast.operators import cleaning, exports
-from shelfcast.operators.series import gather_series
+from shelfcast.operators.requests import answer_forecast_requests
+from shelfcast.operators.series import gather_series, require_history
 from shelfcast.plans import exploration, inventory, replenishment
-from shelfcast.schema import SERIES
-from shelfcast.skew import salted_join, split_by_size
+from shelfcast.schema import TABLES
+from shelfcast.skew import split_by_size
 from shelfcast.sources.tables import read_table, table_path
-from tests.helpers import frame, isolated_session, sales_frame, series_rows
+from tests.helpers import day, frame, isolated_session, sales_frame, series_rows
 
 # The JVM interprets methods with more bytes than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -67,17 +68,33 @@ def test_only_series_above_the_limit_are_set_apart(splitting):
     assert (parts.oversized.count(), parts.ordinary.count()) == (41, 139)
 
 
+def test_a_join_to_a_summary_splits_a_hot_series(spark):
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    ids = isolated_session(spark, as_if_large).range(100_000, numPartitions=8)
+    sales = ids.selectExpr("id", "'S' AS store_id", "if(id % 10 > 0, -1, id % 1000) AS product_id")
+    tasks = require_history(sales).withColumn("task", F.spark_partition_id()).toPandas().task
+    assert len(tasks) == 100_000 and tasks.value_counts().max() < 25_000
+
+
 def test_rows_without_ids_form_no_hot_key(splitting):
     strays = sales_frame(splitting, series_rows([1] * 800, None, None))
     assert max(rows_per_task(gather_series(strays))) < 200
 
 
-def test_a_much_requested_series_is_answered_by_several_tasks(splitting):
-    asked = [(number, "S", "P") for number in range(400)] + [(400, "S", "Q"), (401, "S", None)]
-    requests = frame(splitting, asked, "request_id bigint, store_id string, product_id string")
-    sales = sales_frame(splitting, series_rows([1] * 10), series_rows([1] * 10, "Q"))
-    answers = rows_per_task(salted_join(sales, requests, SERIES))
-    assert sum(answers) == 4010 and max(answers) < 2000
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_a_much_requested_series_is_answered_by_several_tasks(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("shelfcast.skew.MAX_BROADCAST_SERIES", broadcast_limit)
+    products = ["P"] * 400 + ["Q", None]
+    asked = [(number, None, "S", product) for number, product in enumerate(products)]
+    requests = frame(spark, asked, TABLES["forecast_requests"])
+    sales = sales_frame(spark, *(series_rows([1] * 10, product) for product in "PQR"))
+    plans = frame(spark, [(1, day(0), "S", "P")], TABLES["plan_forecasts"])
+    answers = rows_per_task(answer_forecast_requests(sales, plans, requests))
+    assert sum(answers) == 4010 and max(answers) < 1000
 
 
 def test_the_generated_cleaning_code_is_short_enough_to_be_compiled(spark, small_dir, capsys):

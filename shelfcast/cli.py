@@ -67,6 +67,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "land-exports": landing.load_backlog,
     "explore": explore.build_exploration_table,
     "sort": explore.sort_sales,
+    "bucket": explore.bucket_sales,
     "forecast": forecast.forecast_series,
     "forecast-total": forecast.forecast_total,
     "forecast-ahead": forecast.forecast_ahead,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.jobs.io import read_raw
 from shelfcast.jobs.steps import report, run_together
@@ -14,6 +15,7 @@ from shelfcast.operators.series import position_columns, sort_panel
 from shelfcast.sources.catalog import publish_table
 from shelfcast.sources.csv import read_whole_files, write_csv
 from shelfcast.sources.files import child
+from shelfcast.sources.scratch import materialize
 
 CLEAN_TABLE = "retail_cleaned"
 CLEAN_SALES = "clean_sales"
@@ -70,24 +72,26 @@ def clean_exports(
         files, key = spark.read.parquet(source), "file_id"
     else:
         files, key = read_whole_files(spark, source), "file_name"
-    records = exports.export_records(files, key)
 
     def write(name: str, rows: DataFrame) -> None:
         write_csv(rows, child(out_dir, f"{name}.csv"))
 
-    def store_clean_rows() -> DataFrame:
-        stored = _store(exports.clean_records(records, key), out_dir, table, jdbc_url)
-        write(CLEAN_SALES, stored)
-        return stored
-
-    clean, *_ = run_together(
+    layouts, records = run_together(
         spark,
-        store_clean_rows,
-        lambda: write("header_roles", exports.header_roles(files, key)),
-        lambda: write("rejected_files", exports.rejected_files(files)),
-        lambda: write("quarantine", exports.quarantined_records(records, key)),
+        lambda: materialize(exports.file_layouts(files)),
+        lambda: materialize(exports.parse_records(exports.export_records(files, key), key)),
     )
-    return clean
+    clean = records.where(F.isnull("quarantined")).drop("quarantined")
+    quarantine = records.select(key, "record_no", F.col("quarantined").alias("record")).dropna()
+    stored, *_ = run_together(
+        spark,
+        partial(_store, clean, out_dir, table, jdbc_url),
+        partial(write, CLEAN_SALES, clean),
+        partial(write, "quarantine", quarantine),
+        partial(write, "header_roles", exports.header_roles(layouts, key)),
+        partial(write, "rejected_files", exports.rejected_files(layouts)),
+    )
+    return stored
 
 
 def _store(clean: DataFrame, out_dir: str, table: str, jdbc_url: str | None) -> DataFrame:

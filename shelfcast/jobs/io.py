@@ -1,4 +1,4 @@
-"""Read a job's inputs from Parquet, or from CSV if the path is named ``*.csv``."""
+"""Read a job's inputs from Parquet, from a path named ``*.csv`` or from ``table:<name>``."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ _EXTRA_PARSERS = {"weather": present, "forecast": parse_number}
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Read a table of any layout, CSV as text cells."""
-    rows = read_raw_csv(spark, path) if is_csv(path) else spark.read.parquet(path)
+    rows = read_raw_csv(spark, path) if is_csv(path) else _read_stored(spark, path)
     return _with_position(rows, "line_id")
 
 
@@ -36,7 +36,7 @@ def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_typed(spark: SparkSession, path: str, position: str, value: str, extra: str) -> DataFrame:
-    rows = _read_csv(spark, path, extra) if is_csv(path) else spark.read.parquet(path)
+    rows = _read_csv(spark, path, extra) if is_csv(path) else _read_stored(spark, path)
     absent = [name for name in (*SERIES_DAY, value) if name not in rows.columns]
     if absent:
         raise ValueError(f"{path} has no column {', '.join(absent)}")
@@ -48,6 +48,11 @@ def _read_typed(spark: SparkSession, path: str, position: str, value: str, extra
     return _with_position(rows.withColumns(casts), position)
 
 
+def _read_stored(spark: SparkSession, path: str) -> DataFrame:
+    scheme, _, name = path.partition(":")
+    return spark.table(name) if scheme == "table" else spark.read.parquet(path)
+
+
 def _read_csv(spark: SparkSession, path: str, extra: str) -> DataFrame:
     """Files with the library's own headers are read strictly, others by the role of each header."""
     text = read_raw_csv(spark, path)

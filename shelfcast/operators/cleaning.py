@@ -5,7 +5,7 @@ Every step is a projection, so cleaning needs no shuffle and works on streams to
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import cells
 from shelfcast.functions.headers import HEADER_ALIASES, REQUIRED_ROLES, Aliases, resolve_roles
-from shelfcast.functions.measures import is_stockout
+from shelfcast.functions.measures import all_known, is_stockout
 from shelfcast.schema import CLEAN_COLUMNS, COUNTS, FLAGS, LABELS, SERIES
 
 UNKNOWN_LABEL = "UNKNOWN"
 
-PARSERS = {
+Parser = Callable[[Column], Column]
+
+PARSERS: dict[str, Parser] = {
     "date": cells.parse_timestamp,
     "units_sold": cells.parse_count,
     "inventory_level": cells.parse_count,
@@ -81,17 +83,15 @@ def coerce_price(text: DataFrame) -> DataFrame:
 def coerce_flags(text: DataFrame, cols: Sequence[str] = tuple(FLAGS)) -> DataFrame:
     """Read flags, which are not clamped to 0 and 1. Missing cells are 0.
 
-    A flag such as "yes" must not pass for "no promotion", so rows with an unreadable flag are left
-    out; ``has_unreadable_flag`` finds them.
+    A flag such as "yes" must not pass for "no promotion", so an unreadable one is null.
     """
-    cols = [name for name in cols if name in text.columns]
-    return _parse_or_zero(text.where(~has_unreadable_flag(cols)), cols, cells.parse_flag)
+    flags = {name: F.col(name) for name in cols if name in text.columns}
+    return text.withColumns({name: _flag_or_zero(cell) for name, cell in flags.items()})
 
 
 def has_unreadable_flag(cols: Sequence[str] = tuple(FLAGS)) -> Column:
     """Whether any of these cells is neither missing nor a flag."""
-    flags = [_column(name).cast("string") for name in cols]
-    tests = [cells.is_unreadable(flag, cells.parse_flag(flag)) for flag in flags]
+    tests = [_flag_or_zero(_column(name).cast("string")).isNull() for name in cols]
     return reduce(or_, tests, F.lit(False))
 
 
@@ -139,6 +139,7 @@ def clean_sales(
         conform_columns(raw, aliases, keep)
         .transform(coerce_cells, date_formats)
         .transform(add_missing_columns)
+        .where(all_known(*FLAGS))
         .transform(with_revenue)
         .transform(with_stockout_flag)
         .select(*map(_column, keep), *CLEAN_COLUMNS)
@@ -180,11 +181,15 @@ def cell_quality(raw: DataFrame, position: str = "line_id") -> DataFrame:
     )
 
 
-def _parse_or_zero(text: DataFrame, cols: Sequence[str], parser) -> DataFrame:
+def _parse_or_zero(text: DataFrame, cols: Sequence[str], parser: Parser) -> DataFrame:
     names = [name for name in cols if name in text.columns]
     return text.withColumns({name: F.coalesce(parser(F.col(name)), F.lit(0)) for name in names})
 
 
+def _flag_or_zero(cell: Column) -> Column:
+    return F.when(cells.present(cell).isNull(), 0).otherwise(cells.parse_flag(cell))
+
+
 def _column(header: str) -> Column:
     """A column whose name may hold dots or backticks."""
     return F.col("`" + header.replace("`", "``") + "`")

@@ -11,16 +11,23 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.csv_text import header_line, record_lines, split_cells, unquote
 from shelfcast.functions.headers import HEADER_ALIASES, REQUIRED_ROLES, role_positions
+from shelfcast.functions.measures import all_known
 from shelfcast.operators import cleaning
-from shelfcast.schema import CLEAN_COLUMNS, LABELS
+from shelfcast.schema import CLEAN_COLUMNS, FLAGS, LABELS
 from shelfcast.skew import shuffle_partitions
 
 _LINES_PER_SLICE = 1000
 
 
-def header_roles(files: DataFrame, file_key: str = "file_id") -> DataFrame:
+def file_layouts(files: DataFrame) -> DataFrame:
+    """Each file without its body, and with what its header line says, for the two reports below."""
+    is_empty = F.coalesce(F.col("body") == "", F.lit(True))
+    return _with_layout(files.withColumn("is_empty", is_empty)).drop("body")
+
+
+def header_roles(layouts: DataFrame, file_key: str = "file_id") -> DataFrame:
     """One row per file and role: the header chosen, and whether the file can be cleaned."""
-    roles = _with_layout(files).select("*", F.explode("positions").alias("role", "position"))
+    roles = layouts.select("*", F.explode("positions").alias("role", "position"))
     return roles.select(
         file_key,
         "role",
@@ -29,12 +36,12 @@ def header_roles(files: DataFrame, file_key: str = "file_id") -> DataFrame:
     )
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
-    """The files that cannot be cleaned, without their body and with the reason."""
+def rejected_files(layouts: DataFrame) -> DataFrame:
+    """The files that cannot be cleaned, with the reason."""
     no_column = F.concat(F.lit("no column for "), F.array_join("absent_roles", ", "))
-    reason = F.when(F.col("body") != "", no_column).otherwise("empty file")
-    rejected = _with_layout(files).where(F.size("absent_roles") > 0)
-    return rejected.select(*files.drop("body").columns, reason.alias("reason"))
+    reason = F.when(F.col("is_empty"), "empty file").otherwise(no_column)
+    rejected = layouts.where(F.size("absent_roles") > 0).withColumn("reason", reason)
+    return rejected.drop("is_empty", "headers", "positions", "absent_roles")
 
 
 def export_records(files: DataFrame, file_key: str = "file_id") -> DataFrame:
@@ -53,22 +60,21 @@ def export_records(files: DataFrame, file_key: str = "file_id") -> DataFrame:
     return records.select(file_key, "record_no", "record", F.inline(F.transform(picked, _by_role)))
 
 
-def clean_records(records: DataFrame, file_key: str = "file_id") -> DataFrame:
-    """The clean sales table for the output of ``export_records``."""
+def parse_records(records: DataFrame, file_key: str = "file_id") -> DataFrame:
+    """The clean sales columns for the output of ``export_records``.
+
+    A record with an unreadable flag has its text in ``quarantined``; for the others that is null.
+    """
+    quarantined = F.when(~all_known(*FLAGS), F.col("record")).alias("quarantined")
     return (
         cleaning.coerce_cells(records)
         .withColumn("price", F.when(F.col("has_price"), F.col("price")))
         .transform(cleaning.with_revenue)
         .transform(cleaning.with_stockout_flag)
-        .select(file_key, "record_no", *CLEAN_COLUMNS)
+        .select(file_key, "record_no", *CLEAN_COLUMNS, quarantined)
     )
 
 
-def quarantined_records(records: DataFrame, file_key: str = "file_id") -> DataFrame:
-    """The records that ``clean_records`` leaves out for an unreadable flag, as written."""
-    return records.where(cleaning.has_unreadable_flag()).select(file_key, "record_no", "record")
-
-
 def landed_lines(files: DataFrame) -> DataFrame:
     """One row per record of any file, unparsed, beside the header line it came under."""
     header = header_line(F.col("body")).alias("header")

@@ -84,7 +84,10 @@ def candidate_errors(
 
 
 def choose_models(errors: DataFrame) -> DataFrame:
-    """The candidate with the least error per series, beside the best error of each family."""
+    """The candidate with the least error per series, beside the best error of each family.
+
+    The winner's ``mae`` is the least of several, so it somewhat understates its future error.
+    """
     per_family = {
         f"{name}_mae": F.min(F.when(F.col("model") == name, F.col("mae"))) for name in FAMILIES
     }

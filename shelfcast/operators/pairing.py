@@ -50,10 +50,10 @@ def forecast_steps(sales: DataFrame, forecasts: DataFrame | None = None) -> Spli
 
 
 def attach_by_size(sales: SplitRows, forecasts: SplitRows) -> SplitRows:
-    """``attach_forecast`` that leaves ordinary series gathered, for a window to go on with."""
+    """``attach_forecast`` that leaves each ordinary series in one partition, for what follows."""
 
     def whole(*tables: DataFrame) -> DataFrame:
-        reports, plans = (series.gather_series(table, for_join=True) for table in tables)
+        reports, plans = map(series.copartition_series, tables)
         return _join(reports, _usable(plans, SERIES_HASH), "left", SERIES_HASH)
 
     return sales.map(whole, attach_forecast, forecasts)

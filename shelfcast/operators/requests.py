@@ -14,7 +14,7 @@ from shelfcast.operators.pairing import attach_by_size, filled_steps
 from shelfcast.operators.reorder_policy import RUN_TERMS, with_policy_defaults
 from shelfcast.operators.replenishment import TOTALS, policy_totals
 from shelfcast.operators.rolling import without_steps
-from shelfcast.operators.series import SERIES_HASH, gather_series, position_columns
+from shelfcast.operators.series import SERIES_HASH, copartition_series, position_columns
 from shelfcast.schema import SERIES
 from shelfcast.skew import SplitRows, join_summary, salt_by_demand, split_together
 
@@ -63,7 +63,7 @@ def _for_each(questions: DataFrame, sales: DataFrame, forecasts: DataFrame) -> S
     tables = split_together(sales, forecasts)
     dealt, *copies = salt_by_demand(questions, *(table.ordinary for table in tables))
     salted = [replace(table, ordinary=rows) for table, rows in zip(tables, copies)]
-    dealt = gather_series(dealt, for_join=True).hint("merge")
+    dealt = copartition_series(dealt).hint("merge")
     return filled_steps(attach_by_size(*salted)).map(
         whole=lambda steps: steps.join(dealt, [SERIES_HASH, *SERIES]),
         split=lambda steps: join_summary(steps, questions, SERIES),

@@ -57,29 +57,32 @@ def sort_panel(rows: DataFrame) -> DataFrame:
     return rows.orderBy(*panel_order(rows))
 
 
-def gather_series(rows: DataFrame, for_join: bool = False) -> DataFrame:
-    """Bring each series into one partition, keyed by the added column ``SERIES_HASH``.
+def with_series_hash(rows: DataFrame) -> DataFrame:
+    """Add ``SERIES_HASH``, by which windows and groupings bring each series into one partition.
 
-    Rows outside any series are spread by their own position, so missing ids form no hot key, and
-    each ``SALT`` of a series counts as a series of its own. Windows and groupings by the hash reuse
-    this one shuffle. Rows that have the column are taken to be gathered already.
-
-    Spark shuffles again for a join on more keys than the hash, unless both sides name their
-    partitions outright. ``for_join`` does so, at the price that small partitions are not merged.
+    Rows outside any series get the hash of their own position, so missing ids form no hot key. Each
+    ``SALT`` of a series counts as a series of its own.
     """
     if SERIES_HASH in rows.columns:
         return rows
     home = F.hash(*SERIES).bitwiseXOR(F.col(SALT)) if SALT in rows.columns else F.hash(*SERIES)
     stray = F.hash(*(position_columns(rows) or rows.columns))
-    keyed = rows.withColumn(SERIES_HASH, F.when(in_series(), home).otherwise(stray)).drop(SALT)
-    if for_join:
-        return keyed.repartitionById(shuffle_partitions(rows.sparkSession), SERIES_HASH)
-    return keyed.repartition(SERIES_HASH)
+    return rows.withColumn(SERIES_HASH, F.when(in_series(), home).otherwise(stray)).drop(SALT)
+
+
+def copartition_series(rows: DataFrame) -> DataFrame:
+    """Partition by ``SERIES_HASH`` so that one shuffle serves a join by day and a window by series.
+
+    After a plain ``repartition`` Spark would shuffle again, as the join has more keys than the
+    hash. It does not if both sides name their partitions outright.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    return with_series_hash(rows).repartitionById(partitions, SERIES_HASH)
 
 
-def series_window(gathered: DataFrame) -> WindowSpec:
-    """Each series of ``gather_series`` in the order of its reports."""
-    return Window.partitionBy(SERIES_HASH, *SERIES).orderBy(*report_order(gathered))
+def series_window(hashed: DataFrame) -> WindowSpec:
+    """Each series of ``with_series_hash`` in the order of its reports."""
+    return Window.partitionBy(SERIES_HASH, *SERIES).orderBy(*report_order(hashed))
 
 
 def select_series(rows: DataFrame, store_id: str, product_id: str) -> DataFrame:

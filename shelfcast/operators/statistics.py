@@ -24,6 +24,7 @@ SKETCH_BITS = 14
 # Approximate percentiles are off by at most one part in this many, by rank.
 PERCENTILE_ACCURACY = 1000
 
+_AGGREGATES = {"n": "count", "mean": "avg", "std": "stddev", "min_value": "min", "max_value": "max"}
 _WHISKER_REACH = 1.5
 
 
@@ -43,15 +44,15 @@ def describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def describe_small_groups(rows: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """The same per group and ``column_name``, for groups that are known to fit in one task."""
-    figures = (
-        "struct(count({0}) AS n, avg({0}) AS mean, stddev({0}) AS std, min({0}) AS min_value, "
-        "max({0}) AS max_value, sort_array(collect_list({0})) AS ordered) AS {0}"
-    )
-    wide = rows.groupBy(*by).agg(*(F.expr(figures.format(f"`{name}`")) for name in cols))
-    long = wide.unpivot(list(by), list(cols), "column_name", "figures")
-    ordered = F.col("figures.ordered")
-    quartiles = _quartiles(F.col("figures.n"), lambda rank: F.get(ordered, rank.cast("int")))
-    described = long.select(*by, "column_name", "figures.*", *quartiles)
+
+    def figures(name: str) -> Column:
+        simple = [F.expr(f"{how}(`{name}`) AS {figure}") for figure, how in _AGGREGATES.items()]
+        ordered = F.sort_array(F.collect_list(name)).alias("ordered")
+        return F.struct(F.lit(name).alias("column_name"), *simple, ordered)
+
+    wide = rows.groupBy(*by).agg(F.array(*map(figures, cols)).alias("figures"))
+    quartiles = _quartiles(F.col("n"), lambda rank: F.get("ordered", rank.cast("int")))
+    described = wide.select(*by, F.inline("figures")).select("*", *quartiles)
     return described.select(*by, "column_name", *STATISTICS)
 
 

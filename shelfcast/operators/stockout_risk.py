@@ -98,7 +98,7 @@ def _with_past(rows: DataFrame) -> DataFrame:
         "lift": _log(weekday) - _log(overall),
     }
     calendar = {"day": epoch_day(), "weekday": F.weekday("date")}
-    return series.gather_series(rows).withColumns(calendar).withColumns(past).drop(SERIES_HASH)
+    return series.with_series_hash(rows).withColumns(calendar).withColumns(past).drop(SERIES_HASH)
 
 
 def _log(quantity: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from shelfcast.schema import SERIES, SERIES_DAY
 from shelfcast.sources.files import absolute
 
 
@@ -25,3 +26,10 @@ def publish_table(
         writer = writer.option("path", absolute(spark, location))
     writer.format("parquet").saveAsTable(name)
     return spark.table(name)
+
+
+def publish_by_series(rows: DataFrame, name: str, buckets: int) -> DataFrame:
+    """Replace a catalog table with one that is bucketed by series, one sorted file to a bucket."""
+    writer = rows.repartition(buckets, *SERIES).write.mode("overwrite").format("parquet")
+    writer.bucketBy(buckets, *SERIES).sortBy(*SERIES_DAY).saveAsTable(name)
+    return rows.sparkSession.table(name)

@@ -37,6 +37,8 @@ def forecast_error(run: StreamRun) -> DataFrame:
             first, last = new.agg(F.min("date"), F.max("date")).first()
             earlier = new.sparkSession.read.parquet(log).where(F.col("batch") < batch_id)
             earlier = earlier.where(F.col("date").between(first, last))
+            # Spark knows the size of the stored batch: if it is small, the log is not shuffled.
+            earlier = earlier.join(new, SERIES_DAY, "left_semi")
             pairs = pairs.union(_pairs(new, earlier)).union(_pairs(earlier, new))
         table.replace(_add_batch(table, pairs, batch_id))
 

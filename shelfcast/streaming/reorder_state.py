@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -57,7 +58,7 @@ def reorder_state(run: StreamRun, policy: ReorderPolicy = DEFAULT_POLICY) -> Dat
     reports = zero_missing_counts(run.read("store_days")).where(in_series())
     day = F.coalesce(epoch_day(), F.lit(_NO_DAY)).alias("day")
     reports = reports.select(*SERIES, "row_id", day, *COUNTS)
-    thinned = reports.mapInPandas(_thin, f"{reports.schema.toDDL()}, reports bigint")
+    thinned = reports.mapInArrow(_thin, f"{reports.schema.toDDL()}, reports bigint")
     shelves = thinned.groupBy(*SERIES).applyInPandasWithState(
         update,
         outputStructType=f"store_id string, product_id string, {_COUNTERS}",
@@ -78,18 +79,20 @@ def reorder_state(run: StreamRun, policy: ReorderPolicy = DEFAULT_POLICY) -> Dat
     return run.upsert(shelves, "reorder_state", SERIES)
 
 
-def _thin(frames: Frames) -> Frames:
+def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Before the shuffle, fold the reports that are sure to be skipped into one that is not.
 
     ``reports`` is the number that a row stands for, so a flood of repeats reaches its series' task
     as a few rows.
     """
-    for frame in frames:
-        frame = frame.sort_values("row_id")
-        series = frame.groupby(SERIES, sort=False).ngroup()
-        same_latest_day = frame.groupby([series, frame["day"].groupby(series).cummax()], sort=False)
-        counted = frame.assign(reports=same_latest_day["day"].transform("size"))
-        yield counted[same_latest_day.cumcount() == 0]
+    for batch in batches:
+        codes = np.array([batch[key].dictionary_encode().indices for key in SERIES])
+        order = np.lexsort([batch["row_id"].to_numpy(), *codes])
+        series = np.diff(codes[:, order], prepend=0).any(axis=0).cumsum()
+        # With the series in the high bits, the running maximum starts anew in each.
+        latest_day = np.maximum.accumulate((series << 32) + batch["day"].to_numpy()[order])
+        _, first, reports = np.unique(latest_day, return_index=True, return_counts=True)
+        yield batch.take(order[first]).append_column("reports", pa.array(reports))
 
 
 def _advance(shelf: Shelf, frames: Frames, policy: ReorderPolicy) -> Shelf:

@@ -21,6 +21,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
+        # Code that Spark cannot compile should fail a test instead of quietly running slowly.
+        "spark.sql.codegen.fallback": "false",
         # Small memory pages and a quick compiler suit many tiny jobs.
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "2g",

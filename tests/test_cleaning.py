@@ -93,7 +93,7 @@ def test_a_table_without_dates_is_refused(spark):
 def test_one_large_export_is_parsed_by_several_tasks(spark):
     body = "date,store,sku,units\n" + "".join(f"2024-01-01,S,P,{n}\n" for n in range(1, 9001))
     records = exports.export_records(frame(spark, [(1, body)], "file_id bigint, body string"))
-    clean = exports.clean_records(records).withColumn("task", F.spark_partition_id()).toPandas()
+    clean = exports.parse_records(records).withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(clean.record_no) == list(range(1, 9001))
     assert clean.record_no.equals(clean.units_sold)
     assert clean.task.nunique() > 1

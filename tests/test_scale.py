@@ -5,14 +5,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.jobs.explore import bucket_sales
+from shelfcast.jobs.io import read_sales
 from shelfcast.jobs.what_if import look_up_forecast
 from shelfcast.operators import cleaning, exports
+from shelfcast.operators.forecasting import forecast_ahead, forecast_series
+from shelfcast.operators.pairing import fill_forecast
 from shelfcast.operators.requests import answer_forecast_requests
-from shelfcast.operators.series import gather_series, require_history
+from shelfcast.operators.series import copartition_series, require_history
+from shelfcast.operators.stockout_risk import morning_features
 from shelfcast.plans import exploration, inventory, replenishment
 from shelfcast.schema import TABLES
 from shelfcast.skew import split_by_size
-from shelfcast.sources.tables import read_table, table_path
+from shelfcast.sources.tables import read_table, store_days, table_path
+from tests.compare import assert_same_rows
 from tests.helpers import day, frame, isolated_session, sales_frame, series_rows
 
 # The JVM interprets methods with more bytes than this.
@@ -50,6 +56,15 @@ def test_each_input_is_shuffled_once(spark, small_dir, plan_of, query, shuffles)
     assert not re.search("SinglePartition|Cartesian|Broadcast|BatchEvalPython", plan)
 
 
+def test_work_on_single_series_of_a_bucketed_table_needs_no_shuffle(spark, small_dir, plan_of):
+    bucket_sales(spark, table_path(small_dir, "store_days"), "bucketed")
+    bucketed = read_sales(spark, "table:bucketed")
+    for operator in (forecast_series, forecast_ahead, fill_forecast, morning_features):
+        assert count("Exchange", plan_of(operator(bucketed))) == 0
+        assert count("Exchange", plan_of(operator(store_days(spark, small_dir)))) == 1
+    assert_same_rows(fill_forecast(bucketed), fill_forecast(store_days(spark, small_dir)))
+
+
 def test_a_scan_reads_only_the_columns_that_are_used(spark, small_dir, plan_of):
     plan = plan_of(exploration.daily_units(spark, small_dir))
     assert "ReadSchema: struct<date:date,units_sold:bigint>" in plan
@@ -82,7 +97,7 @@ def test_a_join_to_a_summary_splits_a_hot_series(spark):
 
 def test_rows_without_ids_form_no_hot_key(splitting):
     strays = sales_frame(splitting, series_rows([1] * 800, None, None))
-    assert max(rows_per_task(gather_series(strays))) < 200
+    assert max(rows_per_task(copartition_series(strays))) < 200
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
@@ -100,7 +115,7 @@ def test_a_much_requested_series_is_answered_by_several_tasks(spark, monkeypatch
 def test_the_generated_cleaning_code_is_short_enough_to_be_compiled(spark, small_dir, capsys):
     session = isolated_session(spark, {"spark.sql.adaptive.enabled": "false"})
     feed, files = (read_table(session, small_dir, name) for name in ("feed_rows", "export_files"))
-    for clean in (cleaning.clean_sales(feed), exports.clean_records(exports.export_records(files))):
+    for clean in (cleaning.clean_sales(feed), exports.parse_records(exports.export_records(files))):
         clean.explain("codegen")
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
         assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.jobs.clean import CLEAN_SALES, CLEAN_TABLE, clean_feed
 from shelfcast.jobs.forecast import write_forecasts
-from shelfcast.jobs.kpis import write_kpi_tables
+from shelfcast.jobs.kpis import ALL_KPIS, write_kpi_tables
 from shelfcast.jobs.steps import log
 from shelfcast.operators.forecasting import with_fitted_demand
 from shelfcast.operators.pairing import fill_forecast
@@ -55,10 +55,14 @@ def run_all(
         outcome = with_fitted_demand(clean, min_points)
         write_forecasts(materialize(outcome, fitted_path), out_dir)
 
+    def kpis() -> None:
+        write_kpi_tables(_with_forecast(clean, spark.read.parquet(fitted_path)), out_dir)
+
     stage("clean", lambda: clean_feed(spark, source, out_dir, table))
     clean = spark.read.parquet(clean_path)
     stage("forecast", forecast)
-    return write_kpi_tables(_with_forecast(clean, spark.read.parquet(fitted_path)), out_dir)
+    stage("kpis", kpis)
+    return spark.read.parquet(child(out_dir, ALL_KPIS))
 
 
 def _with_forecast(clean: DataFrame, outcome: DataFrame) -> DataFrame:

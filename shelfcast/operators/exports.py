@@ -91,6 +91,7 @@ def _slices(files: DataFrame) -> DataFrame:
 
 
 def _records(slices: DataFrame) -> DataFrame:
+    """One row per ``record`` of the slices, numbered within its file."""
     lines = slices.select("*", F.posexplode("lines").alias("index", "record"))
     record_no = F.col("slice").cast("bigint") * _LINES_PER_SLICE + F.col("index") + 1
     return lines.withColumn("record_no", record_no).drop("slice", "lines", "index")
@@ -102,6 +103,7 @@ def _pick_cells(cells: Column) -> Column:
 
 
 def _by_role(picked: Column) -> Column:
+    """The picked cells as a struct, allowing for the columns that their file lacks."""
     index = {role: number for number, role in enumerate(HEADER_ALIASES)}
     cells = {role: F.get(picked, index[role]) for role in index}
     absent = {role: F.expr(f"places[{index[role]}] IS NULL") for role in (*LABELS, "price")}

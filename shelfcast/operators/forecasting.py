@@ -249,6 +249,8 @@ def _append_fit(table: pa.Table, min_points: int, model: DemandModel) -> pa.Tabl
 def _forecast_totals(
     totals: DataFrame, keys: Sequence[str], horizon: int, min_dates: int, model: DemandModel
 ) -> DataFrame:
+    """Fit and extend each key's daily totals, of which a task gets one row per date."""
+
     def extend(history: History) -> dict[str, np.ndarray]:
         curve = fit_curve(history, model)
         day = np.append(history.day, history.day[-1] + np.arange(1, horizon + 1))
@@ -265,4 +267,5 @@ def _forecast_totals(
     columns = (
         "date date, total_units bigint, forecast double, forecast_low double, forecast_high double"
     )
-    return map_histories(pool_by_day(totals, keys, "total_units"), keys, extend, columns, min_dates)
+    days = totals.withColumns({DAY: day_number(totals), "units_sold": F.col("total_units")})
+    return map_histories(days, keys, extend, columns, min_dates)

@@ -41,9 +41,9 @@ def as_dates(day: np.ndarray) -> np.ndarray:
     return np.floor(day).astype("int64").astype("datetime64[D]")
 
 
-def pool_by_day(rows: DataFrame, keys: Sequence[str], value: str = "units_sold") -> DataFrame:
-    """The sums that make up a ``History``, per key and point in time. A null value is 0."""
-    units = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
+def pool_by_day(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sums that make up a ``History``, per key and point in time. Missing units are 0."""
+    units = F.coalesce(F.col("units_sold").cast("double"), F.lit(0.0))
     sums = (F.count("*").cast("double"), F.sum(units), F.sum(units * units), F.max(F.abs(units)))
     by_day = rows.groupBy(*keys, day_number(rows).alias(DAY))
     return by_day.agg(*(column.alias(name) for name, column in zip(_SUMS, sums)))

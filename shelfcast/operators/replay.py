@@ -45,6 +45,7 @@ LEDGER_COLUMNS = [
 
 _PARALLEL_PASSES = 4
 
+# A plain table, or steps that are already numbered.
 Reports = DataFrame | SplitRows
 
 
@@ -69,7 +70,7 @@ def ledger_by_size(rows: Reports, policy: ReorderPolicy = DEFAULT_POLICY) -> Spl
     flows = {"demand": F.col("units_sold"), "sales": sales, "stockout_qty": lost}
 
     def walk(runs: DataFrame) -> DataFrame:
-        schema = _layout(runs, *(f"{name} bigint" for name in QUANTITIES))
+        schema = _schema_of(runs, *(f"{name} bigint" for name in QUANTITIES))
         ledger = runs.mapInArrow(partial(replay_tasks.ledger_rows, policy=policy), schema)
         ledger = ledger.withColumns({**flows, **costs, "total_cost": sum(costs.values())})
         return ledger.drop(BLOCK, ENTRY)
@@ -88,7 +89,7 @@ def replay_totals(rows: Reports, policies: Mapping[int, ReorderPolicy]) -> DataF
     keys = _run_keys(steps.ordinary)
     add_up = partial(replay_tasks.partial_totals, keys=keys, policies=dict(policies))
     added = ["policy bigint", *(f"{name} double" for name in SUMS)]
-    schema = _layout(steps.ordinary.select(*keys), *added)
+    schema = _schema_of(steps.ordinary.select(*keys), *added)
     runs = _lay_out(steps, list(policies.values()))
     totals = runs.map(lambda part: part.mapInArrow(add_up, schema)).union()
     counts = [F.sum(name).cast("bigint").alias(name) for name in SUMS[1:]]
@@ -147,7 +148,7 @@ def _entry_states(blocks: DataFrame, policies: Sequence[ReorderPolicy]) -> DataF
     walk = partial(replay_tasks.handovers, keys=keys, policies=policies)
     guess = {ENTRY: F.lit(None).cast("binary"), "stale": F.lit(True)}
     entries = materialize(blocks.select(*block).distinct().withColumns(guess))
-    schema = _layout(entries.drop("stale"))
+    schema = _schema_of(entries.drop("stale"))
 
     for passes in count():
         due = entries.where("stale")
@@ -174,5 +175,5 @@ def _starting_from(blocks: DataFrame, entries: DataFrame) -> DataFrame:
     return deal_blocks(rows, keys, number).drop(PARTITION).sortWithinPartitions(*block, "step")
 
 
-def _layout(rows: DataFrame, *added: str) -> str:
+def _schema_of(rows: DataFrame, *added: str) -> str:
     return ", ".join([rows.schema.toNullable().toDDL(), *added])

@@ -33,7 +33,8 @@ def morning_features(sales: DataFrame) -> DataFrame:
 
     def split(reports: DataFrame) -> DataFrame:
         sums = F.sum("units_sold").alias("units"), F.count("*").alias("reports")
-        return reports.join(_with_past(reports.groupBy(*SERIES_DAY).agg(*sums)), SERIES_DAY)
+        days = materialize(_with_past(reports.groupBy(*SERIES_DAY).agg(*sums)))
+        return reports.join(days, SERIES_DAY)
 
     stock, level = F.col("inventory_level"), F.col("level")
     values = [

@@ -71,12 +71,14 @@ def split_by_size(rows: DataFrame) -> SplitRows:
 def split_together(*tables: DataFrame) -> list[SplitRows]:
     """Split several tables alike, by the rows that a series has in all of them."""
     oversized = _oversized_series(tables)
-    if oversized.isEmpty():
+    listed = oversized.limit(MAX_BROADCAST_SERIES + 1).toArrow()
+    if listed.num_rows == 0:
         return [SplitRows(table) for table in tables]
-    # Stored, so that both parts of every table are cut by the very same list.
-    oversized = materialize(oversized)
-    if oversized.count() <= MAX_BROADCAST_SERIES:
-        oversized = F.broadcast(oversized)
+    # Either way the list is fixed, so that both parts of every table are cut by the very same one.
+    if listed.num_rows <= MAX_BROADCAST_SERIES:
+        oversized = F.broadcast(oversized.sparkSession.createDataFrame(listed))
+    else:
+        oversized = materialize(oversized)
 
     def part(table: DataFrame, how: str) -> DataFrame:
         return table.join(oversized, SERIES, how).select(*table.columns)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +72,8 @@ def stockout_alerts(run: StreamRun) -> DataFrame:
     """Append one alert per series and day with a stockout, however often it is reported."""
     stockouts = _reports(run).dropna(subset=SERIES_DAY).where(is_stockout())
     alerts = stockouts.select(*SERIES_DAY, "row_id", (-ending_stock()).alias("shortfall"))
+    # Spark's stateful step combines nothing before its shuffle, so a flood of repeats is cut here.
+    alerts = alerts.mapInArrow(_first_per_day, alerts.schema)
     return run.append(alerts=alerts.dropDuplicates(SERIES_DAY))
 
 
@@ -93,6 +99,13 @@ def region_kpis(run: StreamRun) -> DataFrame:
     return table.read(if_absent=_kpis_from_levels(no_levels).schema)
 
 
+def _first_per_day(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        numbered = pa.table(batch).append_column("index", pa.array(np.arange(batch.num_rows)))
+        firsts = numbered.group_by(SERIES_DAY, use_threads=False).aggregate([("index", "min")])
+        yield batch.take(firsts["index_min"].to_numpy())
+
+
 def _kpis_from_levels(levels: DataFrame) -> DataFrame:
     stock, reports = F.col("stock"), F.col("reports")
     threshold = levels.agg(F.sum("units") / F.sum(reports) * OVERSTOCK_MULTIPLE).scalar()

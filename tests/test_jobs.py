@@ -89,8 +89,11 @@ def test_a_run_stops_at_a_failed_stage_and_resumes_after_the_finished(
 
     monkeypatch.setattr(full_run, "clean_feed", fail)
     run("run", raw, tmp_path, "--resume")
-    pd.testing.assert_frame_equal(*(read_csv(run / "kpi_product.csv") for run in (tmp_path, out)))
+    resumed, unbroken = (read_csv(folder / "kpi_product.csv") for folder in (tmp_path, out))
+    pd.testing.assert_frame_equal(resumed, unbroken)
     assert (tmp_path / "notes.txt").exists()
+    progress = json.loads((tmp_path / "progress.json").read_text())
+    assert progress["finished"] == ["clean", "forecast", "kpis"]
 
 
 def test_a_forecast_rerun_replaces_the_output_unless_nothing_was_fitted(out, tmp_path):

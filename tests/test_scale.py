@@ -14,7 +14,7 @@ from shelfcast.operators.pairing import fill_forecast
 from shelfcast.operators.requests import answer_forecast_requests
 from shelfcast.operators.series import copartition_series, require_history
 from shelfcast.operators.stockout_risk import morning_features
-from shelfcast.plans import exploration, inventory, replenishment
+from shelfcast.plans import exploration, forecasting, inventory, replenishment
 from shelfcast.schema import TABLES
 from shelfcast.skew import split_by_size
 from shelfcast.sources.tables import read_table, store_days, table_path
@@ -48,9 +48,10 @@ def rows_per_task(rows) -> list[int]:
         (replenishment.reorder_ledger, 2),
         (replenishment.reorder_on_model_forecast, 1),
         (inventory.series_summary, 2),
+        (forecasting.forecast_gain_over_rolling_mean, 3),
     ],
 )
-def test_each_input_is_shuffled_once(spark, small_dir, plan_of, query, shuffles):
+def test_no_input_is_shuffled_twice(spark, small_dir, plan_of, query, shuffles):
     plan = plan_of(query(spark, small_dir))
     assert (count("Exchange", plan), count("Window", plan)) == (shuffles, 1)
     assert not re.search("SinglePartition|Cartesian|Broadcast|BatchEvalPython", plan)
@@ -76,7 +77,9 @@ def test_a_lookup_pushes_its_series_into_both_scans(spark, small_dir, plan_of):
     assert plan.count("EqualTo(store_id,S), EqualTo(product_id,P)") == 2
 
 
-def test_only_series_above_the_limit_are_set_apart(splitting):
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_only_series_above_the_limit_are_set_apart(splitting, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("shelfcast.skew.MAX_BROADCAST_SERIES", broadcast_limit)
     sizes = {"large": 41, "at the limit": 40, None: 99}
     sales = sales_frame(splitting, *(series_rows([1] * n, name) for name, n in sizes.items()))
     parts = split_by_size(sales)

@@ -1,7 +1,7 @@
 """Keep the stored sales, and the KPIs and forecasts made from them, in step with corrections.
 
 All tables live in one folder. Each step is a single commit that holds only what differs from the
-stored table, so a step can be stopped at any point and repeated any number of times.
+stored table, so any step can be stopped, and a merge or a refresh can be repeated at will.
 """
 
 from __future__ import annotations
@@ -42,10 +42,15 @@ def quarantine_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def store_sales(spark: SparkSession, source: str, folder: str) -> None:
-    """Start the stored table afresh from the last report of each series and day.
+    """Start the stored table from the last report of each series and day.
 
     Reports without a date, store or product go to ``quarantined_sales.parquet``.
+
+    Raises:
+        FileExistsError: If the folder has a sales table already, whose corrections would be lost.
     """
+    if sales_table(spark, folder).exists():
+        raise FileExistsError(f"{folder} already holds a sales table")
     sales = read_sales(spark, source)
     keyless = sales.where(restatements.lacks_key())
     run_together(

@@ -17,6 +17,7 @@ from shelfcast.operators.rolling import RECENT_REPORTS
 from shelfcast.operators.series import SERIES_HASH
 from shelfcast.schema import SERIES, SERIES_DAY
 from shelfcast.skew import SplitRows, split_by_size, split_together
+from shelfcast.sources.scratch import materialize
 
 
 def attach_forecast(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -53,10 +54,13 @@ def attach_by_size(sales: SplitRows, forecasts: SplitRows) -> SplitRows:
     """``attach_forecast`` that leaves each ordinary series in one partition, for what follows."""
 
     def whole(*tables: DataFrame) -> DataFrame:
-        reports, plans = map(series.copartition_series, tables)
-        return _join(reports, _usable(plans, SERIES_HASH), "left", SERIES_HASH)
+        return attach_forecast(*map(series.copartition_series, tables))
 
-    return sales.map(whole, attach_forecast, forecasts)
+    def split(reports: DataFrame, plans: DataFrame) -> DataFrame:
+        # Once stored, their size is known, and if it is small the reports need no shuffle at all.
+        return _join(reports, materialize(_usable(plans)), "left", may_broadcast=True)
+
+    return sales.map(whole, split, forecasts)
 
 
 def filled_steps(paired: SplitRows) -> SplitRows:
@@ -103,13 +107,12 @@ def forecast_coverage(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _join(sales: DataFrame, plans: DataFrame, how: str, *more_keys: str) -> DataFrame:
-    """Join on series and date, keeping the sales' own key columns."""
-    theirs = {key: f"_plan_{key}" for key in (*more_keys, *SERIES_DAY)}
+def _join(sales: DataFrame, plans: DataFrame, how: str, may_broadcast: bool = False) -> DataFrame:
+    """Join on series and date, by default by sort and merge as both sides grow with the data."""
+    theirs = {key: f"_plan_{key}" for key in (SERIES_HASH, *SERIES_DAY) if key in plans.columns}
     same = [F.col(key) == F.col(other) for key, other in theirs.items()]
     quick = _sort_key(*SERIES_DAY) == _sort_key(*map(theirs.get, SERIES_DAY))
-    # Both sides grow with the data, so neither is a candidate for a broadcast.
-    plans = plans.withColumnsRenamed(theirs).hint("merge")
+    plans = (plans if may_broadcast else plans.hint("merge")).withColumnsRenamed(theirs)
     return sales.join(plans, [quick, *same], how).drop(*theirs.values())
 
 
@@ -118,10 +121,10 @@ def _sort_key(store: str, product: str, day: str) -> Column:
     return F.expr(f"shiftleft(bigint(hash({store}, {product})), 32) ^ unix_date(date({day}))")
 
 
-def _usable(forecasts: DataFrame, *more_keys: str) -> DataFrame:
+def _usable(forecasts: DataFrame) -> DataFrame:
     """Keys and value only: a planner's own labels must not shadow those of the sales row."""
-    ids = ["forecast_id"] if "forecast_id" in forecasts.columns else []
-    return forecasts.select(*ids, *more_keys, *SERIES_DAY, finite("forecast").alias("forecast"))
+    ids = [name for name in ("forecast_id", SERIES_HASH) if name in forecasts.columns]
+    return forecasts.select(*ids, *SERIES_DAY, finite("forecast").alias("forecast"))
 
 
 def _use_stand_in(rows: DataFrame) -> DataFrame:

@@ -74,8 +74,11 @@ def copartition_series(rows: DataFrame) -> DataFrame:
     """Partition by ``SERIES_HASH`` so that one shuffle serves a join by day and a window by series.
 
     After a plain ``repartition`` Spark would shuffle again, as the join has more keys than the
-    hash. It does not if both sides name their partitions outright.
+    hash. It does not if both sides name their partitions outright. Rows that already have the hash
+    are left where they are.
     """
+    if SERIES_HASH in rows.columns:
+        return rows
     partitions = shuffle_partitions(rows.sparkSession)
     return with_series_hash(rows).repartitionById(partitions, SERIES_HASH)
 

@@ -56,3 +56,16 @@ def medium_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build())
+
+
+@pytest.fixture(scope="session")
+def long_dir(tmp_path_factory) -> str:
+    """The odd tables, and some series that are long enough for every model."""
+    tables = odd_tables.with_long_series(odd_tables.build())
+    return odd_tables.write(tmp_path_factory.mktemp("long"), tables)
+
+
+@pytest.fixture(params=["medium_dir", "long_dir"])
+def data_dir(request) -> str:
+    """The given tables and the made-up ones in turn."""
+    return request.getfixturevalue(request.param)

@@ -6,13 +6,15 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from shelfcast.schema import SERIES_DAY, TABLES
-from tests.helpers import arrow_table, day
+from tests.helpers import arrow_table, day, series_rows
 
 NAN, INF = float("nan"), float("inf")
+PEAK_DAY = 350
 
 _CATEGORIES = ["Toys", "toys", "Toys ", "", "Café", "Café", 'Bed, "Bath"', "a\nb", None]
 _REGIONS = ["North", "North", "South", " south", None]
@@ -88,6 +90,25 @@ def build(seed: int = 0) -> dict[str, pa.Table]:
     return {name: arrow_table(rows[name], layout) for name, layout in TABLES.items()}
 
 
+def with_long_series(tables: dict[str, pa.Table]) -> dict[str, pa.Table]:
+    """Add series of store LONG with enough history to learn from, and with gaps, repeats and nulls.
+
+    Product PEAKED turns from rising to fading on ``PEAK_DAY``; the others keep their trend.
+    """
+    pick, reports = np.random.default_rng(0), []
+    for shift, product in enumerate(["PEAKED", "A", "B", "C", "D"]):
+        ages = np.sort(np.append(pick.choice(700, 650, replace=False), [3, 3, 690]))
+        trend = 60 + 0.2 * ages - 0.4 * np.maximum(ages - PEAK_DAY, 0) * (product == "PEAKED")
+        units = pick.poisson(trend + 30 * np.sin(2 * np.pi * (ages + shift) / 7)).tolist()
+        units[100 + shift], units[-5 - shift], units[200] = None, None, -4
+        stock = pick.integers(-5, 3 * trend).tolist()
+        dates = [None if product == "D" else day(ages[0]), *map(day, ages[1:])]
+        reports += series_rows(units, product, "LONG", date=dates, inventory_level=stock)
+    numbered = [{"row_id": 1000 + number, **report} for number, report in enumerate(reports)]
+    added = arrow_table(numbered, TABLES["store_days"])
+    return {**tables, "store_days": pa.concat_tables([tables["store_days"], added])}
+
+
 def write(folder: Path, tables: dict[str, pa.Table]) -> str:
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.stockouts import stockout_reach
@@ -12,11 +11,6 @@ from tests.compare import assert_same_rows
 from tests.helpers import reports_in_pandas
 
 
-@pytest.fixture(params=["medium_dir", "odd_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def assert_quantile(estimate: float, values: pd.Series, fraction: float) -> None:
     assert (values < estimate).mean() <= fraction + 0.01
     assert (values <= estimate).mean() >= fraction - 0.01

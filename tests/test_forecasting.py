@@ -1,28 +1,25 @@
 """Forecasts on Spark, checked against least squares and on held-out days."""
 
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.kernels.demand_curve import DemandModel
-from shelfcast.operators import forecasting, trends
+from shelfcast.kernels.demand_curve import LOOK_AHEAD, DemandModel, History, fit_curve
+from shelfcast.operators import forecasting
 from shelfcast.plans import forecasting as plans
 from shelfcast.schema import SERIES, SERIES_DAY
 from shelfcast.sources.tables import store_days
 from tests.brute_force import assert_sound_fits, day_numbers, least_squares_rmse
 from tests.compare import assert_same_rows
 from tests.helpers import day, reports_in_pandas, sales_frame, series_rows
+from tests.odd_tables import PEAK_DAY
 
 
-@pytest.fixture(params=["medium_dir", "odd_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
-def fit_for_fitting(data_dir: str) -> pd.DataFrame:
+def fittable_reports(data_dir: str) -> pd.DataFrame:
     reports = reports_in_pandas(data_dir).groupby(SERIES)
     return reports.filter(lambda rows: len(rows) >= 30 and rows.date.notna().all())
 
@@ -33,7 +30,7 @@ def absolute_error(rows: pd.DataFrame, prediction: str) -> float:
 
 def test_every_long_and_dated_series_is_fitted(spark, data_dir):
     fitted = plans.forecast_series_demand(spark, data_dir).toPandas()
-    reports = fit_for_fitting(data_dir)
+    reports = fittable_reports(data_dir)
     assert len(fitted) == len(reports) == len(fitted.merge(reports))
     assert_sound_fits(fitted.merge(reports), SERIES)
 
@@ -69,7 +66,7 @@ def test_anomaly_scores_are_residuals_in_rmses(spark, odd_dir):
 
 def test_components_add_up_to_a_sound_fit(spark, data_dir):
     parts = plans.forecast_components(spark, data_dir).toPandas()
-    reports = fit_for_fitting(data_dir)
+    reports = fittable_reports(data_dir)
     assert len(parts) == len(reports.drop_duplicates(SERIES_DAY))
     np.testing.assert_allclose(parts.trend + parts.weekly + parts.yearly, parts.forecast)
     assert_sound_fits(reports.merge(parts), SERIES)
@@ -106,11 +103,11 @@ def test_category_bands_are_honest_and_tight(spark, data_dir):
         assert (days.forecast_high - days.forecast_low).mean() <= 0.01 + 4 * line_error
 
 
-def test_forecasts_ahead_beat_the_mean_on_removed_days(spark, medium_dir):
-    reports = reports_in_pandas(medium_dir).dropna(subset="date")
+def test_forecasts_ahead_beat_the_mean_on_removed_days(spark, data_dir):
+    reports = reports_in_pandas(data_dir).dropna(subset="date")
     cut = reports.date.max() - timedelta(30)
     known = reports[reports.date <= cut].groupby(SERIES).units_sold
-    sales = store_days(spark, medium_dir).where(F.col("date") <= cut)
+    sales = store_days(spark, data_dir).where(F.col("date") <= cut)
     ahead = forecasting.forecast_ahead(sales).toPandas()
     assert len(ahead) == 30 * (known.size() >= 30).sum()
     scored = reports[reports.date > cut].merge(ahead).join(known.mean().rename("usual"), SERIES)
@@ -125,26 +122,37 @@ def test_forecasts_ahead_start_after_each_series_own_last_date(spark, odd_dir):
     assert np.isfinite(ahead.forecast).all()
 
 
-def test_the_backtest_beats_its_baseline_without_seeing_the_future(spark, medium_dir):
-    rows = plans.forecast_rolling_backtest(spark, medium_dir).toPandas()
-    last = reports_in_pandas(medium_dir).date.dropna().max()
+def test_the_backtest_beats_its_baseline_without_seeing_the_future(spark, data_dir):
+    rows = plans.forecast_rolling_backtest(spark, data_dir).toPandas()
+    last = reports_in_pandas(data_dir).date.dropna().max()
     assert {(last - cutoff).days for cutoff in rows.cutoff_date} == {30, 60, 90}
     assert rows.row_id.is_unique
     assert absolute_error(rows, "forecast") <= 0.85 * absolute_error(rows, "baseline")
 
     cutoff = last - timedelta(60)
     altered = F.when(F.col("date") > cutoff, 999).otherwise(F.col("units_sold"))
-    sales = store_days(spark, medium_dir).withColumn("units_sold", altered)
+    sales = store_days(spark, data_dir).withColumn("units_sold", altered)
     again = forecasting.rolling_backtest(sales).toPandas().set_index("row_id")
     before = rows[rows.cutoff_date <= cutoff].set_index("row_id")[["baseline", "forecast"]]
     pd.testing.assert_frame_equal(again.loc[before.index, before.columns], before)
 
 
-def test_only_the_series_that_turned_has_a_changepoint(spark):
-    random, age = np.random.default_rng(0), np.arange(700)
-    peaked = random.poisson(60 + 0.2 * age - 0.4 * np.maximum(age - 350, 0))
-    rising = random.poisson(60 + 0.2 * age)
-    sales = sales_frame(spark, *map(series_rows, (peaked, rising, [3] * 200, [1]), "ABCD"))
-    (turn,) = trends.trend_turns(sales).collect()
-    assert turn.product_id == "A" and abs((turn.change_date - day(350)).days) <= 21
+def test_the_backtest_fits_exactly_the_reports_up_to_each_cutoff(spark, long_dir):
+    reports, expected = reports_in_pandas(long_dir).dropna(subset="date"), {}
+    reports["day"] = day_numbers(reports.date)
+    cutoffs = reports.day.max() - np.array([30, 60, 90])
+    for cutoff, (_, rows) in product(cutoffs, reports.groupby(SERIES)):
+        known, later = rows[rows.day <= cutoff], rows[rows.day.between(cutoff + 1, cutoff + 30)]
+        if len(known) >= 365:
+            history = History.from_reports(known.day.to_numpy(), known.units_sold.to_numpy())
+            forecast = fit_curve(history, LOOK_AHEAD).predict(later.day.to_numpy())
+            expected.update(zip(later.row_id, forecast))
+    found = plans.forecast_rolling_backtest(spark, long_dir).select("row_id", "forecast")
+    assert expected and dict(found.collect()) == pytest.approx(expected)
+
+
+def test_only_the_series_that_turned_has_a_changepoint(spark, long_dir):
+    (turn,) = plans.trend_changepoints(spark, long_dir).collect()
+    assert turn.product_id == "PEAKED" and abs((turn.change_date - day(PEAK_DAY)).days) <= 21
+    assert turn.earliest_date <= day(PEAK_DAY) <= turn.latest_date
     assert (turn.slope_before, turn.slope_after) == pytest.approx((0.2, -0.2), abs=0.03)

@@ -47,15 +47,17 @@ def test_restatements_may_come_late_in_batches_and_twice(spark, odd_dir, tmp_pat
     files = set(tmp_path.rglob("*"))
     corrections.merge_restatements(spark, everything, folder)
     corrections.refresh_kpis(spark, folder)
+    with pytest.raises(FileExistsError):
+        corrections.store_sales(spark, table_path(odd_dir, "store_days"), folder)
     assert set(tmp_path.rglob("*")) == files
 
 
-def test_refitting_restated_series_equals_fitting_everything_afresh(spark, small_dir):
-    merged = spark.createDataFrame(run_sql(small_dir, corrections_sql.MERGED_REPORTS))
-    restated = read_table(spark, small_dir, "restated_days").dropna(subset="date")
+def test_refitting_restated_series_equals_fitting_everything_afresh(spark, odd_dir):
+    merged = spark.createDataFrame(run_sql(odd_dir, corrections_sql.MERGED_REPORTS))
+    restated = read_table(spark, odd_dir, "restated_days").dropna(subset="date")
     restated = restated.select(*SERIES, F.lit(True).alias("refitted")).distinct()
     afresh = forecast_series(merged).join(restated, SERIES, "left").fillna(False)
-    refreshed = refit_restated_series(spark, small_dir)
+    refreshed = refit_restated_series(spark, odd_dir)
     assert_same_rows(refreshed, afresh.select(refreshed.columns))
 
 

@@ -9,10 +9,14 @@ from pyspark.errors import AnalysisException
 
 from shelfcast import cli
 from shelfcast.jobs import full_run, what_if
+from shelfcast.operators.inventory import KPI_LEVELS
 from shelfcast.operators.ordering import number_rows
 from shelfcast.plans import named_queries
-from shelfcast.schema import SERIES_DAY
+from shelfcast.plans.ingestion import feed_to_kpi_tables
+from shelfcast.plans.ingestion_sql import CLEAN_STORE_FEED
+from shelfcast.schema import SERIES, SERIES_DAY
 from shelfcast.sources.tables import table_path
+from tests.compare import run_sql
 from tests.helpers import day
 
 HEADER = "Date,Store ID,Product ID,Category,Region,Inventory Level,Units Sold,Holiday/Promotion"
@@ -75,6 +79,29 @@ def test_kpis_count_every_clean_row_once(out):
     assert read_csv(out / "kpi_region.csv").iloc[1].tolist() == ["South", 1, 0, 3, 0, -2]
 
 
+def test_the_whole_run_equals_a_plain_computation_on_the_clean_feed(spark, data_dir):
+    clean = run_sql(data_dir, CLEAN_STORE_FEED).to_pandas().sort_values(["date", "line_id"])
+    each, stock = clean.groupby(SERIES), clean.inventory_level - clean.units_sold
+    dated = each.date.transform("count")
+    is_fitted = (dated >= 30) & (dated == each.line_id.transform("count"))
+    recent = each.units_sold.transform(lambda units: units.rolling(7, 1).mean())
+    rows = {
+        "stockout_rate": (stock < 0, "mean"),
+        "overstock_rate": (stock > 2 * clean.units_sold.mean(), "mean"),
+        "total_sales": (clean.units_sold, "sum"),
+        "total_forecast": (recent.mask(is_fitted, clean.units_sold), "sum"),
+        "avg_inventory": (stock, "mean"),
+    }
+    kpis = feed_to_kpi_tables(spark, data_dir).toPandas()
+    for level, keys in KPI_LEVELS.items():
+        found = kpis[kpis.kpi_level == level].set_index(keys)
+        for name, (values, how) in rows.items():
+            # A fit adds up to its series' units, but not to those of each label within it.
+            if name != "total_forecast" or level == "product":
+                expected = values.groupby([clean[key] for key in keys]).agg(how).to_dict()
+                assert found[name].to_dict() == pytest.approx(expected, abs=1e-4)
+
+
 def test_a_run_stops_at_a_failed_stage_and_resumes_after_the_finished(
     spark, raw, out, tmp_path, monkeypatch
 ):

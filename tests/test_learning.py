@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators import model_selection, stockout_risk, weekday_clusters
@@ -27,9 +28,9 @@ def test_demand_effects_equal_a_ridge_regression_with_a_level_per_series(spark,
         np.testing.assert_allclose(found.loc[category].iloc[1:], effects, atol=1e-8)
 
 
-def test_stockout_risk_halves_the_error_of_the_base_rate(spark, medium_dir):
-    scores = learning.stockout_risk_scores(spark, medium_dir).toPandas()
-    reports = reports_in_pandas(medium_dir).dropna(subset="date")
+def test_stockout_risk_halves_the_error_of_the_base_rate(spark, data_dir):
+    scores = learning.stockout_risk_scores(spark, data_dir).toPandas()
+    reports = reports_in_pandas(data_dir).dropna(subset="date")
     later = reports.date > reports.date.max() - timedelta(90)
     assert sorted(scores.row_id) == sorted(reports.row_id[later])
     assert scores.risk.between(0, 1).all()
@@ -59,8 +60,8 @@ def test_risk_without_any_earlier_stockout_is_the_smoothed_rate(spark):
     assert column(stockout_risk.stockout_risk(sales, scored_days=2), "risk") == [0.1, 0.1]
 
 
-def test_weekday_clusters_are_stable(spark, medium_dir):
-    rows = learning.cluster_weekday_profiles(spark, medium_dir).toPandas()
+def test_weekday_clusters_are_stable(spark, data_dir):
+    rows = learning.cluster_weekday_profiles(spark, data_dir).toPandas()
     profiles, own = np.vstack(rows.profile), rows.cluster_id.to_numpy()
     assert set(own) == {0, 1, 2, 3}
     means = np.array([profiles[own == cluster].mean(axis=0) for cluster in range(4)])
@@ -68,7 +69,7 @@ def test_weekday_clusters_are_stable(spark, medium_dir):
     np.testing.assert_allclose(rows.distance, distances[np.arange(len(own)), own], atol=1e-9)
     assert (distances.argmin(axis=1) == own).mean() >= 0.99
 
-    reports = reports_in_pandas(medium_dir).dropna(subset="date").groupby(SERIES)
+    reports = reports_in_pandas(data_dir).dropna(subset="date").groupby(SERIES)
     for store, product, profile in zip(rows.store_id, rows.product_id, profiles):
         days = reports.get_group((store, product))
         weekdays = days.units_sold.groupby(pd.to_datetime(days.date).dt.weekday).mean()
@@ -101,3 +102,26 @@ def test_each_series_gets_the_model_that_suits_it(spark):
     assert set(chosen.scored_days) == {56}
     per_family = chosen[[f"{family}_mae" for family in model_selection.FAMILIES]]
     assert chosen.mae.equals(per_family.min(axis=1, skipna=False))
+
+
+def test_no_candidate_has_seen_the_days_that_it_is_scored_on(spark, long_dir):
+    # If predictions ignore these days, raising their units raises every error by just as much.
+    sales = store_days(spark, long_dir).where("store_id = 'LONG'")
+    is_scored = F.datediff(F.max("date").over(Window.partitionBy(*SERIES)), "date") < 28
+
+    def errors(units: int) -> pd.Series:
+        raised = F.when(is_scored, units).otherwise(F.col("units_sold"))
+        found = model_selection.candidate_errors(sales.withColumn("units_sold", raised), folds=1)
+        return found.toPandas().set_index([*SERIES, "model", "settings"]).mae
+
+    rises = errors(9000) - errors(8000)
+    assert len(rises) == 5 * (len(model_selection.SERIES_MODELS) + 1)
+    np.testing.assert_allclose(rises, 1000)
+
+
+def test_every_series_with_four_weeks_before_its_last_four_gets_a_model(spark, long_dir):
+    days = reports_in_pandas(long_dir).dropna(subset="date").groupby(SERIES).date
+    known = days.agg(lambda dates: dates[dates <= dates.max() - timedelta(28)].nunique())
+    chosen = learning.choose_forecast_model(spark, long_dir).toPandas().set_index(SERIES)
+    assert sorted(chosen.index) == sorted(known.index[known >= 28])
+    assert np.isfinite(chosen.filter(like="mae")).all(axis=None)

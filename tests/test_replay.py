@@ -96,10 +96,10 @@ def test_ledger_follows_from_the_fitted_demand(spark, odd_dir):
             np.testing.assert_allclose(rows.forecast, rows.units_sold.rolling(7, 1).mean())
 
 
-def test_held_out_costs_follow_from_the_backtest(spark, small_dir):
-    costs = reorder_on_held_out_forecast(spark, small_dir).toPandas().set_index(SERIES)
-    held_out = forecast_rolling_backtest(spark, small_dir).toPandas()
-    runs = held_out.merge(reports_in_pandas(small_dir)).sort_values(["date", "row_id"])
+def test_held_out_costs_follow_from_the_backtest(spark, long_dir):
+    costs = reorder_on_held_out_forecast(spark, long_dir).toPandas().set_index(SERIES)
+    held_out = forecast_rolling_backtest(spark, long_dir).toPandas()
+    runs = held_out.merge(reports_in_pandas(long_dir)).sort_values(["date", "row_id"])
     assert len(costs) == runs.groupby(SERIES).ngroups > 0
     for key, rows in runs.groupby(SERIES):
         expected = []

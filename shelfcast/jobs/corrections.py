@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from shelfcast.jobs.io import read_sales
 from shelfcast.jobs.steps import log, run_together
 from shelfcast.operators import forecasting, inventory, restatements
-from shelfcast.operators.series import MIN_POINTS
+from shelfcast.operators.series import MIN_POINTS, SERIES_HASH, zero_missing_counts
 from shelfcast.schema import SERIES, SERIES_DAY, TABLES
+from shelfcast.skew import SplitRows
 from shelfcast.sources.files import child
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.scratch import materialize
 
+_MAX_REFIT_COMMITS = 8
+
 
 def sales_table(spark: SparkSession, folder: str) -> KeyedTable:
     """One report per series and day, withdrawn days included and marked."""
@@ -75,7 +78,8 @@ def merge_restatements(spark: SparkSession, source: str, folder: str) -> DataFra
         quarantine.upsert_if_any(keyless.distinct())
 
     def apply_changes() -> None:
-        table.upsert_if_any(materialize(restatements.restated_reports(table.read(), issued)))
+        stored = table.read(matching=issued.select(*SERIES_DAY))
+        table.upsert_if_any(materialize(restatements.restated_reports(stored, issued)))
 
     run_together(spark, quarantine_keyless, apply_changes)
     return restatements.current_reports(table.read())
@@ -108,21 +112,28 @@ def refresh_forecasts(
 
     A forecast is stored with the ``revision`` of the series that it was fitted to, null for one
     never restated. Refits are saved in commits of about ``series_per_commit`` series, and a restart
-    finds the saved ones up to date.
+    finds the saved ones up to date. Each commit scans the sales, so a very large backlog gets
+    larger commits rather than more.
     """
-    table, stored_sales = forecast_table(spark, folder), sales_table(spark, folder).read()
-    current = restatements.current_reports(stored_sales).select("date", *SERIES, "units_sold")
-    revisions = restatements.series_revisions(stored_sales)
+    table, sales = forecast_table(spark, folder), sales_table(spark, folder)
+    revisions = restatements.series_revisions(sales.read())
+
+    def fit(stored: DataFrame, of_revision: DataFrame) -> DataFrame:
+        current = restatements.current_reports(stored).select("date", *SERIES, "units_sold")
+        # With one report per day no series is oversized, so they need not be measured.
+        rows = SplitRows(zero_missing_counts(current).join(of_revision, SERIES, "left"))
+        fitted = forecasting.fit_by_size(rows, min_points).union().drop(SERIES_HASH)
+        return forecasting.fitted_rows(fitted)
+
     if not table.exists():
-        every_series = current.join(materialize(revisions), SERIES, "left")
-        table.replace(forecasting.forecast_series(every_series, min_points))
+        table.replace(fit(sales.read(), materialize(revisions)))
         return table.read()
 
     saved = table.read().where(F.isnotnull("revision")).select(*revisions.columns).distinct()
     stale = materialize(revisions.join(saved, revisions.columns, "left_anti"))
-    commits = math.ceil(stale.count() / series_per_commit)
+    commits = min(math.ceil(stale.count() / series_per_commit), _MAX_REFIT_COMMITS)
     for commit in range(commits):
         log.info("refit: part %d of %d", commit + 1, commits)
         part = stale.where(F.pmod(F.xxhash64(*SERIES), F.lit(commits)) == commit)
-        table.upsert(forecasting.forecast_series(current.join(part, SERIES), min_points), part)
+        table.upsert(fit(sales.read(matching=part.select(*SERIES)), part), deleted_keys=part)
     return table.read()

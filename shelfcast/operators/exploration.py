@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import measures
 from shelfcast.functions.dates import month_start, weekday_name
-from shelfcast.functions.measures import share, total
+from shelfcast.functions.measures import all_known, share, total
 from shelfcast.operators import statistics
 from shelfcast.operators.ordering import forward_fill, rank_report
+from shelfcast.operators.series import source_order
 from shelfcast.schema import SERIES
 
 # A missing stock level means an empty shelf, and a missing flag an ordinary day.
@@ -48,13 +49,13 @@ def with_sell_through(rows: DataFrame) -> DataFrame:
     return rows.withColumn("sell_through_rate", measures.sell_through())
 
 
-def sales_features(sales: DataFrame, order_by: Sequence[str] = ("row_id",)) -> DataFrame:
+def sales_features(sales: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
     """Fill missing cells and add the calendar, empty-shelf and sell-through columns.
 
-    Weather is carried forward through the whole table in the given order, across stores.
+    Weather is carried forward through the whole table across stores, by default in file order.
     """
     if "weather" in sales.columns:
-        sales = forward_fill(sales, "weather", order_by)
+        sales = forward_fill(sales, "weather", order_by or source_order(sales))
     if "price" in sales.columns:
         sales = sales.withColumn("price", F.nanvl("price", F.lit(None)))
     return (
@@ -69,7 +70,7 @@ def fill_weather_by_store(sales: DataFrame) -> DataFrame:
     """Carry weather forward within each store, adding ``was_filled`` and the value's age."""
     sighting = F.when(F.isnotnull("weather"), F.struct("weather", "date"))
     sighted = sales.withColumn("sighting", sighting)
-    filled = forward_fill(sighted, "sighting", ["date", "row_id"], partition_by=["store_id"])
+    filled = forward_fill(sighted, "sighting", ["date", *source_order(sales)], ["store_id"])
     borrowed = F.isnull("weather") & F.isnotnull("sighting")
     columns = {
         "weather": F.col("sighting.weather"),
@@ -82,7 +83,8 @@ def fill_weather_by_store(sales: DataFrame) -> DataFrame:
 def daily_sales(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Total units per date and any further keys; rows with a null key are left out."""
     keys = ["date", *by]
-    return sales.dropna(subset=keys).groupBy(*keys).agg(total("units_sold").alias("total_units"))
+    days = sales.where(all_known(*keys)).groupBy(*keys)
+    return days.agg(total("units_sold").alias("total_units"))
 
 
 def promo_sales(sales: DataFrame, flag: str = "is_promo") -> DataFrame:
@@ -99,13 +101,14 @@ def sales_distribution(sales: DataFrame, by: str = "weather") -> DataFrame:
 def zero_stock_rate(sales: DataFrame, by: str = "region") -> DataFrame:
     """The share of days that began with an empty shelf per label, highest first."""
     rate = share(measures.is_shelf_empty()).alias("zero_stock_rate")
-    return rank_report(sales.dropna(subset=by).groupBy(by).agg(rate), F.desc("zero_stock_rate"), by)
+    rates = sales.where(all_known(by)).groupBy(by).agg(rate)
+    return rank_report(rates, F.desc("zero_stock_rate"), by)
 
 
 def demand_quantiles(sales: DataFrame, by: Sequence[str] = ("store_id", "category")) -> DataFrame:
     """The approximate median, 90th and 95th percentile of units per group."""
     fractions = list(_PEAK_FRACTIONS.values())
-    groups = sales.dropna(subset=[*by, "units_sold"]).groupBy(*by).agg(
+    groups = sales.where(all_known(*by, "units_sold")).groupBy(*by).agg(
         F.count("*").alias("n"),
         F.percentile_approx("units_sold", fractions, statistics.PERCENTILE_ACCURACY).alias("at"),
     )
@@ -119,7 +122,7 @@ def weekday_pattern(sales: DataFrame, by: str = "category") -> DataFrame:
 
     ``demand_index`` is the weekday's mean units relative to the label's overall mean.
     """
-    rows = fill_constants(sales).dropna(subset=["date", by, "units_sold"])
+    rows = fill_constants(sales).where(all_known("date", by, "units_sold"))
     days = rows.groupBy(by, F.weekday("date").alias("weekday")).agg(
         F.count("*").alias("reports"),
         F.sum("units_sold").alias("units"),
@@ -142,12 +145,12 @@ def weekday_pattern(sales: DataFrame, by: str = "category") -> DataFrame:
 def promo_lift(sales: DataFrame) -> DataFrame:
     """Per product, promoted units against what the same stores sell on other days."""
     promoted, units = measures.is_set("is_promo"), F.col("units_sold")
-    stores = sales.dropna(subset=[*SERIES, "units_sold"]).groupBy(*SERIES).agg(
+    stores = sales.where(all_known(*SERIES, "units_sold")).groupBy(*SERIES).agg(
         F.count_if(promoted).alias("promo_rows"),
         F.sum(F.when(promoted, units)).alias("promo_units"),
         F.avg(F.when(~promoted, units)).alias("baseline"),
     )
-    products = stores.dropna(subset=["promo_units", "baseline"]).groupBy("product_id").agg(
+    products = stores.where(all_known("promo_units", "baseline")).groupBy("product_id").agg(
         F.count("*").alias("store_count"),
         F.sum("promo_rows").alias("promo_rows"),
         F.sum("promo_units").alias("promo_units"),
@@ -162,7 +165,7 @@ def monthly_revenue(sales: DataFrame) -> DataFrame:
 
     Growth is null unless the earlier month's revenue rounds to at least one cent.
     """
-    dated = sales.dropna(subset=["store_id", "date"])
+    dated = sales.where(all_known("store_id", "date"))
     months = dated.groupBy("store_id", month_start().alias("month_start")).agg(
         total(F.col("units_sold") * measures.price_or_zero()).alias("revenue")
     )

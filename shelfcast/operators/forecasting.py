@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import epoch_day
+from shelfcast.functions.measures import all_known
 from shelfcast.kernels.demand_curve import IN_SAMPLE, LOOK_AHEAD, DemandModel, History, fit_curve
 from shelfcast.operators import series
 from shelfcast.operators.exploration import daily_sales
@@ -33,7 +34,8 @@ from shelfcast.sources.scratch import materialize
 
 HORIZON_DAYS = 30
 
-_FIT_COLUMNS = "forecast double, fit_rmse double, skip_reason string"
+_FIT_TYPES = {"forecast": "double", "fit_rmse": "double", "skip_reason": "string"}
+_FIT_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in _FIT_TYPES.items())
 
 # For group totals that may cover under a year: the slope is free, but the year has to be smooth.
 _SMOOTH_YEAR = DemandModel(yearly_scale=LOOK_AHEAD.yearly_scale)
@@ -48,7 +50,7 @@ def with_fitted_demand(
     instead, and does not stop the others. Fitted values are in-sample, so they look better than
     real predictions would; ``rolling_backtest`` measures those.
     """
-    rows = split_by_size(series.zero_missing_counts(sales))
+    rows = split_by_size(series.zero_missing_counts(sales).drop(*_FIT_TYPES))
     return fit_by_size(rows, min_points, model).map(lambda part: part.drop(SERIES_HASH)).union()
 
 
@@ -149,7 +151,7 @@ def forecast_ahead(
         return {"date": as_dates(day), "days_ahead": days_ahead, "forecast": forecast}
 
     columns = "date date, days_ahead int, forecast double"
-    return map_series(sales.dropna(subset="date"), ahead, columns, min_points)
+    return map_series(sales.where(all_known("date")), ahead, columns, min_points)
 
 
 def rolling_backtest(
@@ -177,7 +179,7 @@ def rolling_backtest(
         dates = {"cutoff_date": as_dates(cutoff), "date": as_dates(day)}
         return {**dates, "baseline": baseline, "forecast": forecast}
 
-    dated = series.zero_missing_counts(without_time_of_day(sales)).dropna(subset="date")
+    dated = series.zero_missing_counts(without_time_of_day(sales)).where(all_known("date"))
     last_day = dated.agg(F.max(epoch_day())).first()[0] or 0
     cutoffs = [last_day - horizon * fold for fold in range(1, folds + 1)]
     columns = "cutoff_date date, date date, baseline double, forecast double"
@@ -190,7 +192,7 @@ def forecast_calendar(
     rows: DataFrame, horizon: int = HORIZON_DAYS, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Per key, its distinct dates and the ``horizon`` days after the last; gaps stay gaps."""
-    dated = rows.select(*keys, "date").dropna()
+    dated = rows.select(*keys, "date").where(all_known(*keys, "date"))
     observed = dated.distinct().withColumn("is_future", F.lit(False))
     if horizon < 1:
         return observed

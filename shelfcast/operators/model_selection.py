@@ -17,6 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.functions.measures import all_known
 from shelfcast.kernels.autoregression import autoregressive_forecast
 from shelfcast.kernels.demand_curve import LOOK_AHEAD, History, fit_curve
 from shelfcast.operators.histories import DAY, map_series, mean_units, pool_by_day
@@ -57,7 +58,7 @@ def candidate_errors(
 
     A period is scored if the series has ``min_days`` reported days before it.
     """
-    dated = without_time_of_day(sales).dropna(subset=SERIES_DAY)
+    dated = without_time_of_day(sales).where(all_known(*SERIES_DAY))
 
     def score(history: History) -> dict[str, np.ndarray]:
         period = (history.day[-1] - history.day) // PERIOD_DAYS

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.measures import finite, total
+from shelfcast.functions.measures import all_known, finite, total
 from shelfcast.operators import rolling, series
 from shelfcast.operators.rolling import RECENT_REPORTS
 from shelfcast.operators.series import SERIES_HASH
@@ -21,7 +21,7 @@ from shelfcast.sources.scratch import materialize
 
 
 def attach_forecast(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """All sales rows, with ``forecast`` where there is one."""
+    """All sales rows, with ``forecast`` where there is one, in place of any that they had."""
     return _join(sales, _usable(forecasts), "left")
 
 
@@ -92,7 +92,7 @@ def forecast_coverage(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
     """
     planned = forecasts.select(*SERIES_DAY, finite("forecast").isNotNull().alias("usable"))
     both = sales.select(*SERIES_DAY).unionByName(planned, allowMissingColumns=True)
-    days = both.dropna(subset=SERIES_DAY).groupBy(*SERIES_DAY).agg(
+    days = both.where(all_known(*SERIES_DAY)).groupBy(*SERIES_DAY).agg(
         F.count_if(F.isnull("usable")).alias("reports"),
         F.count("usable").alias("plans"),
         (F.count_if("usable") > 0).alias("covered"),
@@ -113,7 +113,8 @@ def _join(sales: DataFrame, plans: DataFrame, how: str, may_broadcast: bool = Fa
     same = [F.col(key) == F.col(other) for key, other in theirs.items()]
     quick = _sort_key(*SERIES_DAY) == _sort_key(*map(theirs.get, SERIES_DAY))
     plans = (plans if may_broadcast else plans.hint("merge")).withColumnsRenamed(theirs)
-    return sales.join(plans, [quick, *same], how).drop(*theirs.values())
+    unplanned = sales.drop("forecast", "forecast_id")
+    return unplanned.join(plans, [quick, *same], how).drop(*theirs.values())
 
 
 def _sort_key(store: str, product: str, day: str) -> Column:

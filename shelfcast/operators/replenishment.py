@@ -201,6 +201,7 @@ def reorder_suggestions(
     """What the rule would order after each series' latest report, if no order is open.
 
     The forecast is the newest plan for the next day, or else the mean of the last seven reports.
+    Among plans without a ``forecast_id``, such as those of ``forecast_ahead``, the highest counts.
     """
     recent = series.latest_reports(series.zero_missing_counts(sales), n=rolling.RECENT_REPORTS)
     newest = F.struct("date", *series.position_columns(sales))
@@ -209,10 +210,11 @@ def reorder_suggestions(
         F.greatest(F.max_by(ending_stock(), newest), F.lit(0)).alias("on_hand"),
         F.avg("units_sold").alias("recent_mean"),
     )
+    version = "forecast_id" if "forecast_id" in forecasts.columns else "forecast"
     plans = forecasts.where(finite("forecast").isNotNull())
-    plans = plans.select(*SERIES_DAY, "forecast_id", "forecast")
+    plans = plans.select(*SERIES_DAY, "forecast", F.col(version).alias("version"))
     planned = shelves.withColumn("date", F.date_add("last_date", 1)).join(plans, SERIES_DAY, "left")
-    newest_plan = F.max_by("forecast", "forecast_id").alias("plan")
+    newest_plan = F.max_by("forecast", "version").alias("plan")
     planned = planned.groupBy(*shelves.columns).agg(newest_plan)
 
     forecast = F.coalesce("plan", "recent_mean")

@@ -42,6 +42,17 @@ def position_columns(rows: DataFrame) -> list[str]:
     return [name for name in POSITION_COLUMNS if name in rows.columns]
 
 
+def source_order(rows: DataFrame) -> list[str]:
+    """``position_columns`` for operators whose result depends on the order of the source.
+
+    Raises:
+        ValueError: If there is no such column.
+    """
+    if not position_columns(rows):
+        raise ValueError(f"The rows need one of {POSITION_COLUMNS} to say which came first")
+    return position_columns(rows)
+
+
 def report_order(rows: DataFrame) -> list[Column]:
     """The order within a series: by date, undated reports last, then by place in the source."""
     return [F.asc_nulls_last("date"), *map(F.asc, position_columns(rows))]
@@ -149,13 +160,14 @@ def last_rows(
 
 def one_report_per_day(sales: DataFrame) -> DataFrame:
     """The dated reports of all series; of those sent more than once, the last to be sent."""
-    dated = colocate_series(without_time_of_day(sales).dropna(subset=SERIES_DAY))
-    return last_rows(dated, SERIES_DAY, position_columns(sales))
+    dated = colocate_series(without_time_of_day(sales).where(all_known(*SERIES_DAY)))
+    return last_rows(dated, SERIES_DAY, source_order(sales))
 
 
 def latest_reports(sales: DataFrame, n: int = 1) -> DataFrame:
     """The last ``n`` dated reports of each series."""
-    return last_rows(sales.dropna(subset=SERIES_DAY), SERIES, ["date", *position_columns(sales)], n)
+    dated = sales.where(all_known(*SERIES_DAY))
+    return last_rows(dated, SERIES, ["date", *position_columns(sales)], n)
 
 
 def fill_calendar_gaps(sales: DataFrame) -> DataFrame:
@@ -218,7 +230,7 @@ def list_stores_and_products(sales: DataFrame) -> DataFrame:
 
     A store that has no known product appears once, without one.
     """
-    pairs = sales.select(*SERIES).dropna(subset="store_id").distinct()
+    pairs = sales.select(*SERIES).where(all_known("store_id")).distinct()
     pairs = ordering.sort_into_files(pairs, ["store_id", F.asc_nulls_last("product_id")])
     pairs = ordering.with_position(pairs, "place", by=["store_id"])
     opens_store, known = F.col("place") == 1, F.isnotnull("product_id")

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.measures import total
+from shelfcast.functions.measures import all_known, total
 from shelfcast.operators.ordering import sort_into_files, with_running_total
 from shelfcast.skew import join_summary
 
@@ -76,7 +76,7 @@ def box_plot(values: DataFrame, by: Sequence[str]) -> DataFrame:
 def _value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's distinct values in order, with their ``copies``; a null value has none."""
     value = F.col("value")
-    counts = values.dropna(subset=list(by)).groupBy(*by, value.cast("double").alias("value"))
+    counts = values.where(all_known(*by)).groupBy(*by, value.cast("double").alias("value"))
     return sort_into_files(counts.agg(F.count(value).alias("copies")), [*by, "value"])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import epoch_day
-from shelfcast.functions.measures import is_set, is_stockout, total
+from shelfcast.functions.measures import all_known, is_set, is_stockout, total
 from shelfcast.operators import series
 from shelfcast.operators.series import SERIES_HASH
 from shelfcast.schema import SERIES, SERIES_DAY
@@ -47,7 +47,7 @@ def morning_features(sales: DataFrame) -> DataFrame:
         level.isNull(),
     ]
     features = [value.cast("double").alias(name) for name, value in zip(FEATURES, values)]
-    dated = split_by_size(series.zero_missing_counts(sales).dropna(subset=SERIES_DAY))
+    dated = split_by_size(series.zero_missing_counts(sales).where(all_known(*SERIES_DAY)))
     keys = [*series.position_columns(sales), *SERIES_DAY]
     return dated.map(whole, split).union().select(*keys, is_stockout().alias("stockout"), *features)
 
@@ -58,7 +58,7 @@ def stockout_risk(sales: DataFrame, scored_days: int = 90) -> DataFrame:
     Training reports with equal features and outcome are merged into one weighted example. The
     model thus learns from every report, but its iterations never pass over the sales.
     """
-    last_day = sales.dropna(subset=SERIES_DAY).agg(F.max(epoch_day())).first()[0] or 0
+    last_day = sales.where(all_known(*SERIES_DAY)).agg(F.max(epoch_day())).first()[0] or 0
     keys = F.struct(*series.position_columns(sales), *SERIES_DAY)
     report = F.when(epoch_day() > last_day - scored_days, keys).alias("report")
     examples = materialize(morning_features(sales).groupBy(report, "stockout", *FEATURES).count())

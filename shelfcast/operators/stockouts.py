@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_start
-from shelfcast.functions.measures import ending_stock, is_stockout, share, total
+from shelfcast.functions.measures import all_known, ending_stock, is_stockout, share, total
 from shelfcast.operators import series
 from shelfcast.operators.ordering import preview, rank_report
 from shelfcast.operators.series import MIN_POINTS, zero_missing_counts
@@ -77,7 +77,7 @@ def stockout_reach(sales: DataFrame) -> DataFrame:
     Distinct counts cannot be added up, but HyperLogLog sketches can be merged, so the rows are
     sketched once per region and month and the subtotals come from those sketches.
     """
-    rows = zero_missing_counts(sales).dropna(subset=[*SERIES_DAY, "region"])
+    rows = zero_missing_counts(sales).where(all_known(*SERIES_DAY, "region"))
     key = F.xxhash64(*SERIES)
     sketches = rows.groupBy("region", month_start().alias("month_start")).agg(
         F.count("*").alias("row_count"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import epoch_day
-from shelfcast.functions.measures import is_set
+from shelfcast.functions.measures import all_known, is_set
 from shelfcast.kernels.demand_curve import History
 from shelfcast.kernels.trend_turns import find_turns
 from shelfcast.operators.histories import as_dates, map_series
@@ -63,7 +63,7 @@ def trend_turns(sales: DataFrame, min_days: int = 42, min_score: float = 4.0) ->
             "z_score": found.score,
         }
 
-    ordinary = sales.dropna(subset=["date", "units_sold"])
+    ordinary = sales.where(all_known("date", "units_sold"))
     for flag in FLAGS:
         ordinary = ordinary.where(~is_set(flag)) if flag in sales.columns else ordinary
     columns = (

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.measures import all_known
 from shelfcast.operators.series import MIN_POINTS, zero_missing_counts
 from shelfcast.schema import SERIES, SERIES_DAY
 from shelfcast.sources.scratch import materialize
@@ -23,7 +24,7 @@ def weekday_profiles(sales: DataFrame, min_points: int = MIN_POINTS) -> DataFram
 
     A series needs ``min_points`` dated reports, all seven weekdays and positive total units.
     """
-    rows = zero_missing_counts(sales).dropna(subset=SERIES_DAY)
+    rows = zero_missing_counts(sales).where(all_known(*SERIES_DAY))
     days = rows.groupBy(*SERIES, F.weekday("date").alias("weekday")).agg(
         F.sum("units_sold").cast("double").alias("units"), F.count("*").alias("reports")
     )

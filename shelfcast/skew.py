@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.measures import all_known
 from shelfcast.schema import SERIES
 from shelfcast.sources.scratch import materialize
 
@@ -128,7 +129,7 @@ def salt_by_demand(requests: DataFrame, *tables: DataFrame) -> list[DataFrame]:
     asked = requests.count()
     fair_share = max(asked / shuffle_partitions(requests.sparkSession), 1)
     needed = F.ceil(F.count("*") / fair_share).cast("int").alias("_copies")
-    demand, how = requests.dropna(subset=SERIES).groupBy(*SERIES).agg(needed), "inner"
+    demand, how = requests.where(all_known(*SERIES)).groupBy(*SERIES).agg(needed), "inner"
     if asked > MAX_BROADCAST_SERIES:
         demand, how = demand.where("_copies > 1"), "left"
 

@@ -54,21 +54,31 @@ class KeyedTable:
         live = self.commits()
         return [folder for folder in self._folders() if live and folder < live[0]]
 
-    def read(self, if_absent: StructType | str | None = None) -> DataFrame:
+    def read(
+        self, if_absent: StructType | str | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
         """The table as it is now; later commits do not alter the returned rows.
 
         A table that was never stored is an error, or else empty with the schema ``if_absent``.
+        ``matching`` has some of the key columns and keeps only the rows with those values. That
+        is done first, so the rest of the table is never joined to the change sets.
         """
+
+        def wanted(stored: DataFrame) -> DataFrame:
+            if matching is None:
+                return stored
+            return stored.join(matching, matching.columns, "left_semi").select(*stored.columns)
+
         commits = self.commits()
         if not commits:
             if if_absent:
                 return self.spark.createDataFrame([], if_absent)
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        rows = self.spark.read.parquet(commits[0])
+        rows = wanted(self.spark.read.parquet(commits[0]))
         if len(commits) == 1:
             return rows
         layout = StructType(list(rows.schema)).add(_DELETED, "boolean").add(_COMMIT, "long")
-        changes = self.spark.read.schema(layout).parquet(*commits[1:])
+        changes = wanted(self.spark.read.schema(layout).parquet(*commits[1:]))
         if len(commits) > 2:
             newest = changes.groupBy(*self.key).agg(F.max(_COMMIT).alias(_COMMIT))
             changes = join_summary(changes, newest, newest.columns, "left_semi")

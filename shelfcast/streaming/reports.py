@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.measures import ending_stock, is_stockout, share, total
+from shelfcast.functions.measures import all_known, ending_stock, is_stockout, share, total
 from shelfcast.operators import cleaning
 from shelfcast.operators.inventory import OVERSTOCK_MULTIPLE, with_ending_inventory
 from shelfcast.operators.series import zero_missing_counts
@@ -27,7 +27,7 @@ def clean_feed(run: StreamRun) -> DataFrame:
 def daily_units(run: StreamRun) -> DataFrame:
     """Keep units per date and category, counting reports that came after the next day as late."""
     keys = ["date", "category"]
-    totals = run.read("store_days").dropna(subset=keys).groupBy(*keys).agg(
+    totals = run.read("store_days").where(all_known(*keys)).groupBy(*keys).agg(
         F.count("*").alias("row_count"),
         total("units_sold").alias("total_units"),
         F.count_if(F.datediff("received_at", "date") > 1).alias("late_rows"),
@@ -37,7 +37,7 @@ def daily_units(run: StreamRun) -> DataFrame:
 
 def rolling_week_units(run: StreamRun) -> DataFrame:
     """Keep each store's units and stockout rate over seven-day windows that start every day."""
-    reports = _reports(run).dropna(subset=["date", "store_id"])
+    reports = _reports(run).where(all_known("date", "store_id"))
     week = F.window(F.col("date").cast("timestamp_ntz"), "7 days", "1 day")
     weeks = reports.groupBy("store_id", week).agg(
         F.count("*").alias("row_count"),
@@ -59,7 +59,7 @@ def rolling_week_units(run: StreamRun) -> DataFrame:
 def latest_stock(run: StreamRun) -> DataFrame:
     """Keep each series' newest report by date, so that a late one cannot overwrite it."""
     newest = F.max(F.struct("date", "row_id", "inventory_level", "units_sold"))
-    shelves = _reports(run).dropna(subset=SERIES_DAY).groupBy(*SERIES).agg(
+    shelves = _reports(run).where(all_known(*SERIES_DAY)).groupBy(*SERIES).agg(
         newest.alias("newest"), F.count("*").alias("report_count")
     )
     shelves = with_ending_inventory(shelves.select(*SERIES, "newest.*", "report_count"))
@@ -70,7 +70,7 @@ def latest_stock(run: StreamRun) -> DataFrame:
 
 def stockout_alerts(run: StreamRun) -> DataFrame:
     """Append one alert per series and day with a stockout, however often it is reported."""
-    stockouts = _reports(run).dropna(subset=SERIES_DAY).where(is_stockout())
+    stockouts = _reports(run).where(all_known(*SERIES_DAY)).where(is_stockout())
     alerts = stockouts.select(*SERIES_DAY, "row_id", (-ending_stock()).alias("shortfall"))
     # Spark's stateful step combines nothing before its shuffle, so a flood of repeats is cut here.
     alerts = alerts.mapInArrow(_first_per_day, alerts.schema)

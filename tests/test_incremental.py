@@ -20,11 +20,11 @@ def fail_on_upsert(patch: pytest.MonkeyPatch, number: int) -> None:
     """Make the job stop just before its upsert of this number."""
     upsert, calls = KeyedTable.upsert, []
 
-    def counted(*arguments):
+    def counted(*arguments, **named):
         calls.append(arguments)
         if len(calls) == number:
             raise OSError("stopped")
-        upsert(*arguments)
+        upsert(*arguments, **named)
 
     patch.setattr(KeyedTable, "upsert", counted)
 

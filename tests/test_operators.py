@@ -3,7 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import accuracy, exploration, inventory, pairing, profiling, series
+from shelfcast.operators import (
+    accuracy,
+    exploration,
+    forecasting,
+    inventory,
+    pairing,
+    profiling,
+    replenishment,
+    series,
+)
 from shelfcast.operators.ordering import forward_fill
 from shelfcast.sources.tables import sales_and_plans
 from tests.compare import assert_same_rows
@@ -85,3 +94,30 @@ def test_kpis_do_not_depend_on_the_order_or_partitioning_of_rows(spark, odd_dir)
         for given in (tables, shuffled)
     ]
     assert_same_rows(*kpis)
+
+
+def test_new_forecasts_replace_those_that_the_rows_had(spark):
+    sales = sales_frame(spark, series_rows([5] * 30)).withColumn("forecast", F.lit(99.0))
+    paired = pairing.attach_forecast(sales, forecasting.forecast_series(sales))
+    assert column(paired, "forecast") == [5] * 30
+
+
+def test_suggestions_can_be_made_from_the_forecast_ahead(spark):
+    sales = sales_frame(spark, series_rows([10] * 30, inventory_level=15))
+    row = replenishment.reorder_suggestions(sales, forecasting.forecast_ahead(sales)).first()
+    assert (row.from_plan, row.on_hand, row.order_qty) == (True, 5, 24)
+
+
+def test_file_order_comes_from_any_position_column_and_is_never_guessed(spark):
+    sales = sales_frame(spark, series_rows([1, 1], weather=["Sun", None]))
+    lines = sales.withColumnRenamed("row_id", "line_id")
+    for fill in (exploration.sales_features, exploration.fill_weather_by_store):
+        assert column(fill(lines), "weather", order_by="line_id") == ["Sun", "Sun"]
+    with pytest.raises(ValueError, match="which came first"):
+        series.one_report_per_day(sales.drop("row_id"))
+
+
+def test_a_calendar_without_a_horizon_is_the_observed_dates(spark):
+    sales = sales_frame(spark, series_rows([1, 1]), series_rows([1], "Q"))
+    calendar = forecasting.forecast_calendar(sales, horizon=0)
+    assert sorted(calendar.collect()) == [(day(0), False), (day(1), False)]

@@ -66,9 +66,10 @@ def test_work_on_single_series_of_a_bucketed_table_needs_no_shuffle(spark, small
     assert_same_rows(fill_forecast(bucketed), fill_forecast(store_days(spark, small_dir)))
 
 
-def test_a_scan_reads_only_the_columns_that_are_used(spark, small_dir, plan_of):
+def test_a_scan_reads_only_the_columns_and_rows_that_are_used(spark, small_dir, plan_of):
     plan = plan_of(exploration.daily_units(spark, small_dir))
     assert "ReadSchema: struct<date:date,units_sold:bigint>" in plan
+    assert "PushedFilters: [IsNotNull(date)]" in plan
 
 
 def test_a_lookup_pushes_its_series_into_both_scans(spark, small_dir, plan_of):

@@ -30,6 +30,28 @@ def forecast_pairs(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
     return _join(sales, _usable(forecasts).where(F.isnotnull("forecast")), "inner")
 
 
+def counted_pairs(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The keys, units and forecasts of ``forecast_pairs``, each row standing for ``copies`` pairs.
+
+    Equal rows of an oversized series are counted before the join, so they are not multiplied out.
+    """
+
+    def whole(reports: DataFrame, plans: DataFrame) -> DataFrame:
+        return forecast_pairs(reports, plans).withColumn("copies", F.lit(1))
+
+    def split(*tables: DataFrame) -> DataFrame:
+        reports, plans = (
+            table.groupBy(*table.columns).agg(F.count("*").alias(name))
+            for table, name in zip(tables, ("reports", "plans"))
+        )
+        pairs = _join(reports, plans, "inner")
+        return pairs.withColumn("copies", F.expr("reports * plans")).drop("reports", "plans")
+
+    usable = forecasts.select(*SERIES_DAY, "forecast").where(finite("forecast").isNotNull())
+    reports, plans = split_together(sales.select(*SERIES_DAY, "units_sold"), usable)
+    return reports.map(whole, split, plans).union()
+
+
 def fill_forecast(rows: DataFrame, window: int = RECENT_REPORTS) -> DataFrame:
     """Where ``forecast`` is missing, use the series' mean units over its last ``window`` rows.
 

@@ -74,12 +74,12 @@ def trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """MSE, RMSE and MAPE of the supplied forecasts, pooled over all pairs."""
-    return accuracy.forecast_accuracy(pairing.forecast_pairs(*sales_and_plans(spark, data_dir)))
+    return accuracy.forecast_accuracy(pairing.counted_pairs(*sales_and_plans(spark, data_dir)))
 
 
 def forecast_accuracy_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias, MAE, RMSE and WAPE of the supplied forecasts per series."""
-    return accuracy.error_by(pairing.forecast_pairs(*sales_and_plans(spark, data_dir)))
+    return accuracy.error_by(pairing.counted_pairs(*sales_and_plans(spark, data_dir)))
 
 
 def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

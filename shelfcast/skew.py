@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.measures import all_known
-from shelfcast.schema import SERIES
+from shelfcast.schema import SERIES, SERIES_DAY
 from shelfcast.sources.scratch import materialize
 
 SERIES_LIMIT_SETTING = "spark.shelfcast.maxRowsPerSeries"
@@ -66,25 +66,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def split_by_size(rows: DataFrame) -> SplitRows:
     """Set apart the series that have more rows than ``series_limit``."""
-    return split_together(rows)[0]
+    return _set_apart(_oversized(rows), rows)[0]
 
 
-def split_together(*tables: DataFrame) -> list[SplitRows]:
-    """Split several tables alike, by the rows that a series has in all of them."""
-    oversized = _oversized_series(tables)
-    listed = oversized.limit(MAX_BROADCAST_SERIES + 1).toArrow()
-    if listed.num_rows == 0:
-        return [SplitRows(table) for table in tables]
-    # Either way the list is fixed, so that both parts of every table are cut by the very same one.
-    if listed.num_rows <= MAX_BROADCAST_SERIES:
-        oversized = F.broadcast(oversized.sparkSession.createDataFrame(listed))
-    else:
-        oversized = materialize(oversized)
-
-    def part(table: DataFrame, how: str) -> DataFrame:
-        return table.join(oversized, SERIES, how).select(*table.columns)
-
-    return [SplitRows(part(table, "left_anti"), part(table, "left_semi")) for table in tables]
+def split_together(sales: DataFrame, forecasts: DataFrame) -> list[SplitRows]:
+    """Split both tables alike, by the rows that a series has once they are joined by date."""
+    return _set_apart(_oversized_when_paired(sales, forecasts), sales, forecasts)
 
 
 def colocate_series(rows: DataFrame) -> DataFrame:
@@ -93,7 +80,7 @@ def colocate_series(rows: DataFrame) -> DataFrame:
     If a series is oversized the rows stay as they are, and the grouping by day shrinks them
     before it shuffles.
     """
-    return rows.repartition(*SERIES) if _oversized_series([rows]).isEmpty() else rows
+    return rows.repartition(*SERIES) if _oversized(rows).isEmpty() else rows
 
 
 def deal_blocks(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
@@ -141,14 +128,50 @@ def salt_by_demand(requests: DataFrame, *tables: DataFrame) -> list[DataFrame]:
     return [salted(requests, one), *(salted(table, F.explode(each)) for table in tables)]
 
 
-def _oversized_series(tables: Sequence[DataFrame]) -> DataFrame:
-    """The series whose rows in these tables exceed the limit.
+def _set_apart(oversized: DataFrame, *tables: DataFrame) -> list[SplitRows]:
+    listed = oversized.limit(MAX_BROADCAST_SERIES + 1).toArrow()
+    if listed.num_rows == 0:
+        return [SplitRows(table) for table in tables]
+    # Either way the list is fixed, so that both parts of every table are cut by the very same one.
+    if listed.num_rows <= MAX_BROADCAST_SERIES:
+        oversized = F.broadcast(oversized.sparkSession.createDataFrame(listed))
+    else:
+        oversized = materialize(oversized)
+
+    def part(table: DataFrame, how: str) -> DataFrame:
+        return table.join(oversized, SERIES, how).select(*table.columns)
+
+    return [SplitRows(part(table, "left_anti"), part(table, "left_semi")) for table in tables]
+
 
-    Sizes are estimated from a thin sample of the two key columns. The estimate only decides which
-    of two equivalent plans a series takes; it has no bearing on any result.
+def _oversized(rows: DataFrame) -> DataFrame:
+    """The series whose rows exceed the limit.
+
+    Sizes are estimated from a thin sample of the key columns. The estimate only decides which of
+    two equivalent plans a series takes; it has no bearing on any result.
     """
-    limit = series_limit(tables[0].sparkSession)
+    limit = series_limit(rows.sparkSession)
     fraction = min(1.0, _ROWS_SEEN_AT_LIMIT / limit)
-    keys = reduce(DataFrame.union, (table.select(*SERIES) for table in tables))
-    sizes = keys.sample(fraction, seed=0).dropna().groupBy(*SERIES).count()
+    sizes = _sample(rows.select(*SERIES), fraction).groupBy(*SERIES).count()
     return sizes.where(F.col("count") > limit * fraction).select(*SERIES)
+
+
+def _oversized_when_paired(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """``_oversized`` allowing for repeated dates, whose rows multiply in the join."""
+    limit = series_limit(sales.sparkSession)
+    # A pair is only seen if both of its rows are.
+    fraction = min(1.0, math.sqrt(_ROWS_SEEN_AT_LIMIT / limit))
+    reports = _sample(sales.selectExpr(*SERIES_DAY, "true AS sold"), fraction)
+    plans = _sample(forecasts.selectExpr(*SERIES_DAY, "false AS sold"), fraction, seed=2**32)
+    days = reports.union(plans).groupBy(*SERIES_DAY).agg(
+        (F.count("*") / fraction).alias("rows"),
+        (F.expr("double(count_if(sold)) * count_if(NOT sold)") / fraction**2).alias("pairs"),
+    )
+    # The last term allows for a much repeated date having partners that the sample missed.
+    size = F.greatest(F.sum("rows"), F.sum("pairs"), F.max("rows") / fraction)
+    sizes = days.groupBy(*SERIES).agg(size.alias("size"))
+    return sizes.where(F.col("size") > limit).select(*SERIES)
+
+
+def _sample(keys: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
+    return keys.sample(fraction, seed=seed).where(all_known(*SERIES))

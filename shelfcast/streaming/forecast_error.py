@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.measures import finite
-from shelfcast.operators.pairing import forecast_pairs
 from shelfcast.operators.series import zero_missing_counts
 from shelfcast.schema import SERIES_DAY
 from shelfcast.sources.files import child
@@ -31,7 +30,8 @@ def forecast_error(run: StreamRun) -> DataFrame:
     table, log = run.table("daily_error", ["date"]), child(run.out_dir, "arrivals")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        new = materialize(batch, child(log, f"batch={batch_id}"))
+        # Equal rows are logged once with their number, so that copies are never multiplied out.
+        new = materialize(batch.groupBy(*batch.columns).count(), child(log, f"batch={batch_id}"))
         pairs = _pairs(new, new)
         if batch_id:
             first, last = new.agg(F.min("date"), F.max("date")).first()
@@ -47,15 +47,18 @@ def forecast_error(run: StreamRun) -> DataFrame:
 
 
 def _pairs(sales_from: DataFrame, plans_from: DataFrame) -> DataFrame:
-    sales = sales_from.where(F.isnotnull("units_sold")).select(*SERIES_DAY, "units_sold")
-    return forecast_pairs(sales, plans_from)
+    sales = sales_from.where(F.isnotnull("units_sold")).select(*SERIES_DAY, "units_sold", "count")
+    plans = plans_from.where(F.isnotnull("forecast"))
+    plans = plans.select(*SERIES_DAY, "forecast", F.col("count").alias("plans"))
+    return sales.join(plans.hint("merge"), SERIES_DAY).withColumn("copies", F.expr("count * plans"))
 
 
 def _add_batch(table: KeyedTable, pairs: DataFrame, batch_id: int) -> DataFrame:
     """The daily errors with a batch's pairs added, unless they were added before a restart."""
     error = F.col("forecast") - F.col("units_sold")
     terms = [F.lit(1), F.col("units_sold"), F.col("forecast"), F.abs(error), error * error]
-    days = pairs.groupBy("date").agg(*(F.sum(term).alias(name) for name, term in zip(_SUMS, terms)))
+    sums = [F.sum(term * F.col("copies")).alias(name) for name, term in zip(_SUMS, terms)]
+    days = pairs.groupBy("date").agg(*sums)
     if table.exists():
         stored = table.read()
         if not stored.where(F.col("last_batch") >= batch_id).isEmpty():

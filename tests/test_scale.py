@@ -1,22 +1,25 @@
 """The plans have the shape that large tables need."""
 
 import re
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.jobs.explore import bucket_sales
 from shelfcast.jobs.io import read_sales
 from shelfcast.jobs.what_if import look_up_forecast
 from shelfcast.operators import cleaning, exports
+from shelfcast.operators.accuracy import forecast_accuracy
 from shelfcast.operators.forecasting import forecast_ahead, forecast_series
-from shelfcast.operators.pairing import fill_forecast
+from shelfcast.operators.pairing import counted_pairs, fill_forecast
 from shelfcast.operators.requests import answer_forecast_requests
 from shelfcast.operators.series import copartition_series, require_history
 from shelfcast.operators.stockout_risk import morning_features
 from shelfcast.plans import exploration, forecasting, inventory, replenishment
 from shelfcast.schema import TABLES
-from shelfcast.skew import split_by_size
+from shelfcast.skew import split_by_size, split_together
 from shelfcast.sources.tables import read_table, store_days, table_path
 from tests.compare import assert_same_rows
 from tests.helpers import day, frame, isolated_session, sales_frame, series_rows
@@ -87,6 +90,30 @@ def test_only_series_above_the_limit_are_set_apart(splitting, monkeypatch, broad
     assert (parts.oversized.count(), parts.ordinary.count()) == (41, 139)
 
 
+def test_a_series_that_only_grows_large_by_pairing_is_set_apart(spark):
+    def table(**sizes: tuple[int, int]):
+        """So many rows, on so many dates, for each product."""
+        products = [
+            spark.range(rows, numPartitions=1).selectExpr(
+                "'S' store_id", f"'{name}' product_id", f"date_from_unix_date(id % {days}) date"
+            )
+            for name, (rows, days) in sizes.items()
+        ]
+        return reduce(DataFrame.union, products)
+
+    sales = table(usual=(760, 760), busy=(50_000, 760), both=(50_000, 760), copies=(20, 1))
+    plans = table(usual=(760, 760), busy=(760, 760), both=(20_000, 760), copies=(50_000, 1))
+    for parts in split_together(sales, plans):
+        assert set(parts.oversized.toPandas().product_id) == {"both", "copies"}
+
+
+def test_copies_on_both_sides_are_counted_and_not_multiplied_out(spark):
+    keys = "'S' store_id", "'P' product_id", "DATE '2024-01-01' date"
+    sales = spark.range(1_000_000).selectExpr(*keys, "10L units_sold")
+    plans = spark.range(1_000_000).selectExpr(*keys, "12D forecast")
+    assert tuple(forecast_accuracy(counted_pairs(sales, plans)).first()) == (10**12, 4, 2, 0.2)
+
+
 def test_a_join_to_a_summary_splits_a_hot_series(spark):
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -55,7 +55,7 @@ class SplitRows:
 
 
 def series_limit(spark: SparkSession) -> int:
-    """The most rows of one series that a single task should handle."""
+    """The most rows of one series that are handled in one piece."""
     return int(spark.conf.get(SERIES_LIMIT_SETTING, str(_DEFAULT_SERIES_LIMIT)))
 
 

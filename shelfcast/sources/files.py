@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-_temporary_folders: list[str] = []
+_temporary_folders: set[str] = set()
 
 
 def child(folder: str, *names: str) -> str:
@@ -66,14 +66,21 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
-    _temporary_folders.append(folder)
+    _temporary_folders.add(folder)
 
 
-def remove_temporary_folders(spark: SparkSession) -> None:
-    """Remove the folders that ``make_temporary_folder`` has made in this process."""
-    while _temporary_folders:
-        system, location = _locate(spark, _temporary_folders.pop())
+def temporary_folders() -> list[str]:
+    """The folders that ``make_temporary_folder`` has made in this process and that remain."""
+    return sorted(_temporary_folders)
+
+
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove one of the ``temporary_folders``; any other path is left alone."""
+    if folder in _temporary_folders:
+        system, location = _locate(spark, folder)
         system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+        _temporary_folders.discard(folder)
 
 
 def _locate(spark: SparkSession, path: str):

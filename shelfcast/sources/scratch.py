@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.files import child, make_temporary_folder, remove_temporary_folders
+from shelfcast.sources.files import (
+    child,
+    make_temporary_folder,
+    remove_temporary_folder,
+    temporary_folders,
+)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -21,15 +30,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made; results that read them stop working."""
-    remove_temporary_folders(spark)
+    for folder in temporary_folders():
+        remove_temporary_folder(spark, folder)
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute the rows once into a Parquet table, by default in scratch, and read them back."""
     spark = rows.sparkSession
-    path = path or child(scratch_folder(spark, "table"), "rows")
+    folder = None if path else scratch_folder(spark, "table")
+    path = path or child(folder, "rows")
     rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    if folder:
+        _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables, as ``materialize`` returned them, that nothing will read again."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            remove_temporary_folder(table.sparkSession, folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -37,7 +58,6 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()

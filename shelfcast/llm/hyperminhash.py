@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from shelfcast.llm.words import hash_strings, split_words
+from shelfcast.llm.words import hash_strings, scramble, split_words
 
 BUCKET_BITS, MANTISSA_BITS, MAX_ZEROS = 8, 10, 31
 BUCKETS = 1 << BUCKET_BITS
@@ -34,7 +34,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     room = words.offsets[1:][words.owners] - np.arange(len(hashes))
     runs = np.zeros(len(hashes), np.uint64)
     for step in range(width):
-        runs = _scramble(runs + np.roll(hashes, -step) * (room > step))
+        runs = scramble(runs + np.roll(hashes, -step) * (room > step))
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
     return [_distinct(runs[start : start + n]) for start, n in zip(words.offsets, counts)]
 
@@ -105,13 +105,6 @@ def _distinct(hashes: np.ndarray) -> np.ndarray:
     return ordered[first]
 
 
-def _scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser: a bijection in which every input bit stirs every output bit."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
 # Column b lists all buckets in the order in which bucket b tries to borrow from them.
-_LENDERS = _scramble(np.arange(BUCKETS**2, dtype=np.uint64)).reshape(BUCKETS, -1).argsort(axis=0)
+_LENDERS = scramble(np.arange(BUCKETS**2, dtype=np.uint64)).reshape(BUCKETS, -1).argsort(axis=0)
 _LENDERS = _LENDERS.astype(np.min_scalar_type(BUCKETS - 1))

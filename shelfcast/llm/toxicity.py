@@ -3,7 +3,8 @@
 Words are hashed to embeddings, filters of several widths slide over them, and the strongest
 response of each filter anywhere in the text feeds a logistic output (Kim, "Convolutional Neural
 Networks for Sentence Classification", 2014). A short insult therefore counts in full in a long
-text.
+text. A word's embedding is the sum of its own and those of its stems, so that what is learned of
+one inflection carries over to the others.
 """
 
 from __future__ import annotations
@@ -21,20 +22,20 @@ from shelfcast.llm.batches import (
     Columns,
     binary_array,
     bytes_and_offsets,
-    slices,
     whole_text,
     with_computed_columns,
 )
 from shelfcast.llm.groups import with_lookup
 from shelfcast.llm.samples import Sample, SampleLimit, binary_labels, draw_sample
 from shelfcast.llm.training import Adam, Weights, mini_batches, prior_shift, sigmoid, sole_label
-from shelfcast.llm.words import Words, hash_strings, split_words
+from shelfcast.llm.words import Words, hash_strings, scramble, split_words
 
 DEFAULT_THRESHOLD = 0.3
 FILTER_WIDTHS = (1, 2, 3)
+STEM_LETTERS = (3, 4, 5, 6, 7)
 
 # With this many buckets a harmless word all but never shares one with an insult. Only the buckets
-# met in training are stored; all others share row 0, which stays zero and also pads the text.
+# met in training are stored; all others share row 0, which stays zero.
 _BUCKETS = 1 << 32
 _DIMENSIONS, _FILTERS_PER_WIDTH = 12, 8
 _SPAN = max(FILTER_WIDTHS)
@@ -42,6 +43,9 @@ _WINDOWS_AT_ONCE = 8_192
 _STEPS, _BATCH, _EMBEDDING_RATE, _WORD_DROPOUT = 500, 32, 0.1, 0.1
 _THRESHOLD_STEPS = 100
 
+# Standard errors of doubt about a word's toxic share: many, because so many words are tried.
+_DOUBT = 4
+
 # Every filter is stored at the greatest width, with zeros beyond its own.
 _FILTER_MASK = np.arange(_SPAN * _DIMENSIONS) < _DIMENSIONS * np.repeat(
     FILTER_WIDTHS, _FILTERS_PER_WIDTH
@@ -55,12 +59,15 @@ _OUTER_MARKS = "¡¿«»‹›‘’‚“”„…–—"
 
 
 class ConvolutionPass:
-    """One pass of the network over texts given as embedding rows; it can be followed backwards."""
+    """One pass of the network over some texts, which can be followed backwards.
+
+    A text is a sequence of row numbers in ``vectors``, whose row 0 is zero and pads the text.
+    """
 
-    def __init__(self, embeddings: np.ndarray, weights: Weights, texts: list[np.ndarray]):
-        self._embeddings, self._weights = embeddings, weights
+    def __init__(self, vectors: np.ndarray, weights: Weights, texts: list[np.ndarray]):
+        self._vectors, self._weights = vectors, weights
         self.windows = np.stack([self._strongest_windows(rows) for rows in texts])
-        self._inputs = embeddings[self.windows].reshape(len(texts), *weights["filters"].shape)
+        self._inputs = vectors[self.windows].reshape(len(texts), *weights["filters"].shape)
         response = (self._inputs * weights["filters"]).sum(axis=2) + weights["filter_bias"]
         self._pooled = np.maximum(response, 0)
         self.logits = (self._pooled * weights["output"]).sum(axis=1) + weights["output_bias"]
@@ -84,7 +91,7 @@ class ConvolutionPass:
         peaks, places = np.full(len(filters), -np.inf), np.zeros(len(filters), int)
         for first in range(0, len(rows), _WINDOWS_AT_ONCE):
             starts = np.arange(first, min(first + _WINDOWS_AT_ONCE, len(rows)))
-            inputs = self._embeddings.take(padded[starts[:, None] + span], axis=0)
+            inputs = self._vectors.take(padded[starts[:, None] + span], axis=0)
             response = filters @ inputs.reshape(len(starts), -1).T
             highest = response.max(axis=1)
             places = np.where(highest > peaks, first + response.argmax(axis=1), places)
@@ -108,9 +115,9 @@ class ToxicityModel:
         words, buckets = _hashed_words(texts)
         scores = self.constant
         if scores is None:
-            rows = np.split(words.each(_rows_of(buckets, self.buckets)), words.offsets[1:-1])
-            logits = ConvolutionPass(self.embeddings, self.weights, rows).logits
-            scores = sigmoid(logits.astype(np.float64))
+            vectors = _word_vectors(self.embeddings, _rows_of(buckets, self.buckets))
+            rows = np.split(words.codes + 1, words.offsets[1:-1])
+            scores = sigmoid(ConvolutionPass(vectors, self.weights, rows).logits.astype(np.float64))
         return {"score": scores * (words.counts > 0)}
 
 
@@ -184,23 +191,24 @@ def fit_toxicity_model(sample: Sample, seed: int = 0) -> ToxicityModel:
     """Train the embeddings, the filters and the output together on the documents' labels."""
     if (constant := sole_label(sample, default=0)) is not None:
         return ToxicityModel(constant=constant)
-    hashed = [
-        text
-        for words, buckets in map(_hashed_words, slices(sample.texts))
-        for text in np.split(words.each(buckets), words.offsets[1:-1])
-    ]
+    words, forms = _hashed_words(sample.texts)
+    texts = np.split(words.codes, words.offsets[1:-1])
     random = np.random.default_rng(seed)
-    buckets, embeddings = _initial_embeddings(hashed, sample.labels, random)
-    texts = [_rows_of(text, buckets) for text in hashed]
+    buckets, embeddings = _initial_embeddings(texts, forms, sample.labels, random)
+    forms = _rows_of(forms, buckets)
     weights = initial_weights(random)
     optimiser = Adam(weights, rate=0.01, decay=0.01)
     for batch in mini_batches(len(texts), _BATCH, _STEPS, random):
+        rows = forms[np.concatenate([texts[i] for i in batch])]
         # Hiding some words makes the filters learn every insult, not only a text's strongest.
-        thinned = [texts[i] * (random.random(len(texts[i])) >= _WORD_DROPOUT) for i in batch]
-        found = ConvolutionPass(embeddings, weights, thinned)
+        shown = np.arange(1, len(rows) + 1) * (random.random(len(rows)) >= _WORD_DROPOUT)
+        thinned = np.split(shown, np.cumsum([len(texts[i]) for i in batch[:-1]]))
+        found = ConvolutionPass(_word_vectors(embeddings, rows), weights, thinned)
         for_weights, for_words = found.gradients(sample.labels[batch])
         optimiser.step(for_weights)
-        np.subtract.at(embeddings, found.windows, (_EMBEDDING_RATE * for_words).astype(np.float32))
+        real = found.windows > 0
+        change = (_EMBEDDING_RATE * for_words[real][:, None]).astype(np.float32)
+        np.subtract.at(embeddings, rows[found.windows[real] - 1], change)
         embeddings[0] = 0
     weights["output_bias"] += prior_shift(sample)
     return ToxicityModel(buckets, embeddings, weights)
@@ -220,37 +228,52 @@ def initial_weights(random: np.random.Generator) -> Weights:
 
 
 def _initial_embeddings(
-    texts: list[np.ndarray], labels: np.ndarray, random: np.random.Generator
+    texts: list[np.ndarray], forms: np.ndarray, labels: np.ndarray, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that two texts or more use, and their first embeddings.
 
     Max pooling teaches only the words that already win, so from a random start it memorises rare
     words. The first dimension therefore starts as the evidence that a word marks toxic texts: how
-    far the lower Wilson bound of its toxic share lies above that of all words.
+    far the lower Wilson bound of its toxic share lies above the share among all texts.
     """
-    present = [np.unique(text) for text in texts]
-    buckets, index, seen = np.unique(
-        np.concatenate(present), return_inverse=True, return_counts=True
-    )
-    toxic = np.bincount(index, np.repeat(labels, [len(text) for text in present]), len(buckets))
-    bound = (toxic + 2 - 2 * np.sqrt(toxic * (seen - toxic) / seen + 1)) / (seen + 4)
-    usual = toxic.sum() / (seen.sum() + 1)
-    shared = seen > 1
-    embeddings = random.normal(0, 0.01, (shared.sum() + 1, _DIMENSIONS)).astype(np.float32)
-    embeddings[1:, 0] = np.maximum(0, bound[shared] - usual) / (1 - usual)
-    embeddings[0] = 0
+    buckets, numbers = np.unique(forms, return_inverse=True)
+    counts = np.zeros((2, len(buckets)))
+    for text, label in zip(texts, labels):
+        counts[label, numbers[text]] += 1
+    # Bucket 0 stands for the stems that a short word lacks.
+    shared = (counts.sum(axis=0) > 1) & (buckets > 0)
+    (clean, toxic), usual = counts[:, shared], labels.mean()
+    reach = _DOUBT * np.sqrt(toxic * clean / (toxic + clean) + _DOUBT**2 / 4)
+    bound = (toxic + _DOUBT**2 / 2 - reach) / (toxic + clean + _DOUBT**2)
+    embeddings = random.normal(0, 0.01, (len(bound) + 1, _DIMENSIONS)).astype(np.float32)
+    embeddings[1:, 0], embeddings[0] = np.maximum(0, bound - usual) / (1 - usual), 0
     return buckets[shared], embeddings
 
 
 def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words without punctuation, and the bucket of each vocabulary entry in lower case."""
+    """The words without punctuation, and for each entry the buckets of it and of its stems."""
     data, offsets = bytes_and_offsets(texts)
     words = split_words(binary_array(_PUNCTUATION_TO_SPACE[data], offsets).cast(pa.string()))
     plain = pc.utf8_lower(pc.utf8_trim(words.vocabulary, _OUTER_MARKS))
-    return words, (hash_strings(plain) % _BUCKETS).astype(np.uint32)
+    beginnings = plain.to_numpy(zero_copy_only=False).astype(f"U{max(STEM_LETTERS)}")
+    letters = beginnings.view(np.uint32).reshape(len(plain), max(STEM_LETTERS))
+    forms, stem = [hash_strings(plain)], np.zeros(len(plain), np.uint64)
+    for length, letter in enumerate(letters.T, 1):
+        stem = scramble(stem + letter)
+        if length in STEM_LETTERS:
+            forms.append(stem * (letter > 0))
+    return words, (np.column_stack(forms) % _BUCKETS).astype(np.uint32)
 
 
 def _rows_of(buckets: np.ndarray, stored: np.ndarray) -> np.ndarray:
     """The embedding row of each bucket."""
-    rows = np.searchsorted(stored, buckets, side="right").astype(np.int32)
-    return rows * (stored[rows - 1] == buckets) if len(stored) else rows
+    found = pc.index_in(pa.array(buckets.ravel()), pa.array(stored))
+    return found.fill_null(-1).to_numpy().reshape(buckets.shape) + 1
+
+
+def _word_vectors(embeddings: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """A zero vector, and then the sum of the embedding rows of each word."""
+    vectors = np.zeros((len(rows) + 1, _DIMENSIONS), embeddings.dtype)
+    for form in rows.T:
+        vectors[1:] += embeddings.take(form, axis=0)
+    return vectors

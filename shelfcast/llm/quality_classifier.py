@@ -143,8 +143,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 def describe_passages(texts: pa.Array) -> Bags:
     """Cut each text into equal passages of at most ``PASSAGE_WORDS`` words and describe them.
 
-    The features are the shares of a passage's words by kind, length, repetition and hashed
-    spelling. A text without words is one passage of zeros.
+    The features are the shares of a passage's words by kind, length and repetition, and its
+    distinct words by hashed spelling. A text without words is one passage of zeros.
     """
     words = split_words(texts)
     counts = np.maximum(1, -(-words.counts // PASSAGE_WORDS))
@@ -153,6 +153,7 @@ def describe_passages(texts: pa.Array) -> Bags:
     passages = first[owners] + place * counts[owners] // words.counts[owners]
 
     entries, length = words.vocabulary, words.each(pc.utf8_length(words.vocabulary))
+    again = words.seen_before(passages)
     marks = [
         *(words.each(pc.match_substring_regex(entries, kind)) for kind in _WORD_KINDS),
         words.each(pc.utf8_is_upper(entries)),
@@ -160,14 +161,16 @@ def describe_passages(texts: pa.Array) -> Bags:
         length <= 3,
         length >= 12,
         np.minimum(length, 20) / 20,
-        words.seen_before(passages),
+        again,
+        again & (words.codes == np.roll(words.codes, 1)),
         words.in_repeated_window(3),
     ]
     buckets = words.each((hash_strings(pc.utf8_lower(entries)) % _WORD_BUCKETS).astype(np.int64))
-    spelling = np.bincount(passages * _WORD_BUCKETS + buckets, minlength=total * _WORD_BUCKETS)
-    sums = [*(np.bincount(passages, mark, total) for mark in marks), spelling.reshape(total, -1)]
+    spelling = np.bincount(passages * _WORD_BUCKETS + buckets, ~again, total * _WORD_BUCKETS)
     sizes = np.maximum(1, np.bincount(passages, minlength=total))
-    return Bags((np.column_stack(sums) / sizes[:, None]).astype(np.float32), counts)
+    shares = [np.bincount(passages, mark, total) / sizes for mark in marks]
+    features = np.column_stack([*shares, spelling.reshape(total, -1) / PASSAGE_WORDS])
+    return Bags(features.astype(np.float32), counts)
 
 
 def fit_quality_model(sample: Sample, seed: int = 0) -> QualityModel:

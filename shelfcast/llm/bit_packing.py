@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# At these widths the packed form is a plain array of little-endian integers.
+_MACHINE_WIDTHS = (8, 16, 32)
+
 
 def bits_for(vocabulary_size: int) -> int:
     """The fewest bits that hold every id below ``vocabulary_size``."""
@@ -20,6 +23,8 @@ def pack(values: np.ndarray, bits: int) -> bytes:
         raise ValueError("A width must be from 1 to 32 bits.")
     if len(values) and not 0 <= int(values.min()) <= int(values.max()) < 1 << bits:
         raise ValueError(f"A value does not fit in {bits} bits.")
+    if bits in _MACHINE_WIDTHS:
+        return values.astype(f"<u{bits // 8}").tobytes()
     groups = np.zeros((-(-len(values) // 8), bits), np.uint8)
     for place in range(8):
         first, shift = divmod(place * bits, 8)
@@ -36,6 +41,8 @@ def unpack(data: bytes | memoryview, bits: int, start: int, count: int) -> np.nd
     wanted = np.frombuffer(data, np.uint8)[first_group * bits : (first_group + n_groups) * bits]
     if start < 0 or 8 * len(wanted) < (skipped + count) * bits:
         raise ValueError("The packed data does not hold the values asked for.")
+    if bits in _MACHINE_WIDTHS:
+        return wanted.view(f"<u{bits // 8}")[skipped : skipped + count].astype("<u4")
     padded = np.concatenate([wanted, np.zeros(bits + 8, np.uint8)])
     values = np.empty((n_groups, 8), "<u4")
     for place in range(8):

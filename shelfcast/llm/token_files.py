@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from shelfcast.llm import bit_packing
 from shelfcast.llm.batches import list_array, offsets_of, slice_bounds, whole_text
-from shelfcast.llm.words import Encoded, WordEncoder, split_words
+from shelfcast.llm.text_encoder import TextEncoder
 from shelfcast.operators.ordering import MAX_SORTED_FILES
 from shelfcast.skew import shuffle_partitions
 from shelfcast.sources.files import child, read_json, write_json
@@ -48,40 +48,6 @@ _CONTAINER = {
     "parquet.page.size.row.check.min": "8",
 }
 
-# Words, marks and digits with every kind of gap between them.
-_SPACING_PROBE = " Isn't it\t3 , 14\n\nor  so ?\r\n(é)\x0b中\x0cend "
-
-
-class TextEncoder:
-    """Encodes texts exactly as its tokenizer does without added special tokens.
-
-    A tokenizer that marks word ends and drops white space sees each distinct word only once, which
-    is several times faster. Any other is given whole texts.
-    """
-
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._words = WordEncoder(self._encode_words)
-        whole = tokenizer.encode(_SPACING_PROBE, add_special_tokens=False).ids
-        by_word, _ = self._encode_words(pa.array(_SPACING_PROBE.split()))
-        marks_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
-        self._by_word = bool(marks_ends) and whole == by_word.tolist()
-
-    def encode(self, texts: pa.Array) -> Encoded:
-        if self._by_word:
-            return self._words.encode(split_words(texts))
-        found = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
-        ids = pa.array([each.ids for each in found], pa.list_(pa.int32()))
-        return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
-
-    def _encode_words(self, words: pa.Array) -> Encoded:
-        listed = words.to_numpy(zero_copy_only=False).tolist()
-        found = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-        return np.array(found.ids, np.int32), offsets_of(counts)
-
 
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_tokens: int = 1 << 15

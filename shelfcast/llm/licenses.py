@@ -60,14 +60,18 @@ def scan_licenses(
 
 
 def _legal_sentences(text: Column) -> Column:
-    def is_legal(part: Column) -> Column:
-        stems = F.lit(list(license_rules.LEGAL_STEMS))
-        return _bind(F.lower(part), lambda lower: F.exists(stems, lambda s: F.contains(lower, s)))
-
+    stems = list(license_rules.LEGAL_STEMS)
     uncommented = F.regexp_replace(text, _COMMENT_MARKS, "")
     parts = F.split(F.regexp_replace(uncommented, _STATEMENT_LINES, "\n$1\n"), _SENTENCE_END)
     unwrapped = F.transform(parts, lambda part: F.regexp_replace(part, r"\s+", " "))
-    return F.when(is_legal(text), F.filter(unwrapped, is_legal)).otherwise(F.array())
+    legal = F.filter(unwrapped, lambda sentence: _mentions(sentence, stems))
+    # Most texts need not be split at all. A phrase may be wrapped, so one word stands for it.
+    hints = [max(stem.split(), key=len) for stem in stems]
+    return F.when(_mentions(text, hints), legal).otherwise(F.array())
+
+
+def _mentions(text: Column, stems: list[str]) -> Column:
+    return _bind(F.lower(text), lambda lower: F.exists(F.lit(stems), lambda s: lower.contains(s)))
 
 
 def _normalise(sentence: Column) -> Column:

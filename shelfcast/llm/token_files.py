@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfcast.llm import bit_packing
-from shelfcast.llm.batches import list_array, offsets_of, slice_bounds, whole_text
+from shelfcast.llm.batches import list_array, slice_bounds, whole_text
 from shelfcast.llm.text_encoder import TextEncoder
 from shelfcast.operators.ordering import MAX_SORTED_FILES
 from shelfcast.skew import shuffle_partitions

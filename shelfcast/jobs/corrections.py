@@ -21,8 +21,6 @@ from shelfcast.sources.files import child
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.scratch import materialize
 
-_MAX_REFIT_COMMITS = 8
-
 
 def sales_table(spark: SparkSession, folder: str) -> KeyedTable:
     """One report per series and day, withdrawn days included and marked."""
@@ -112,8 +110,7 @@ def refresh_forecasts(
 
     A forecast is stored with the ``revision`` of the series that it was fitted to, null for one
     never restated. Refits are saved in commits of about ``series_per_commit`` series, and a restart
-    finds the saved ones up to date. Each commit scans the sales, so a very large backlog gets
-    larger commits rather than more.
+    finds the saved ones up to date. Each commit scans the sales, so small commits cost more.
     """
     table, sales = forecast_table(spark, folder), sales_table(spark, folder)
     revisions = restatements.series_revisions(sales.read())
@@ -131,7 +128,7 @@ def refresh_forecasts(
 
     saved = table.read().where(F.isnotnull("revision")).select(*revisions.columns).distinct()
     stale = materialize(revisions.join(saved, revisions.columns, "left_anti"))
-    commits = min(math.ceil(stale.count() / series_per_commit), _MAX_REFIT_COMMITS)
+    commits = math.ceil(stale.count() / series_per_commit)
     for commit in range(commits):
         log.info("refit: part %d of %d", commit + 1, commits)
         part = stale.where(F.pmod(F.xxhash64(*SERIES), F.lit(commits)) == commit)

@@ -6,8 +6,6 @@ import numpy as np
 
 from shelfcast.kernels.demand_curve import History
 
-_MEMORY_DAYS = 730
-
 
 def autoregressive_forecast(history: History, day: np.ndarray, lags: int) -> np.ndarray:
     """Predict later days from the ``lags`` days before each, feeding predictions back in.
@@ -16,7 +14,7 @@ def autoregressive_forecast(history: History, day: np.ndarray, lags: int) -> np.
     give a stable model, so a long forecast fades toward the mean instead of exploding.
     """
     last = history.day[-1]
-    calendar = np.arange(max(history.day[0], last - _MEMORY_DAYS), last + 1)
+    calendar = np.arange(history.day[0], last + 1)
     units = np.interp(calendar, history.day, history.mean)
     level = units.mean()
     path = np.concatenate([np.zeros(lags), units - level])
@@ -26,7 +24,7 @@ def autoregressive_forecast(history: History, day: np.ndarray, lags: int) -> np.
     weights = np.linalg.solve(covariance[apart] + 1e-9 * np.eye(lags), covariance[1:])[::-1]
 
     steps = (day - last).astype(int)
-    future = np.append(path[-lags:], np.zeros(min(steps.max(), _MEMORY_DAYS)))
+    future = np.append(path[-lags:], np.zeros(steps.max()))
     for step in range(lags, len(future)):
         future[step] = weights @ future[step - lags : step]
-    return level + future.take(lags + steps - 1, mode="clip")
+    return level + future[lags + steps - 1]

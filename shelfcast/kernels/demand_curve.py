@@ -6,6 +6,7 @@ posterior mode. Time is measured in days since 1970-01-01.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -13,10 +14,15 @@ import numpy as np
 
 PERIODS = {"yearly": 365.25, "weekly": 7.0, "daily": 1.0}
 
+# Times of day that differ by less than this part of a day count as one.
+SAME_TIME = 1e-6
+
 _BAND = 0.8
 _NOISE_SCALE = 0.5
 _VARIANCE_FLOOR = 1e-10
 _JITTER = 1e-12
+
+# A fit that is still moving after this many steps is returned as not converged.
 _MAX_NOISE_UPDATES = 25
 _MAX_LASSO_STEPS = 200
 
@@ -59,7 +65,8 @@ class History:
     """All that a fit needs to know of a series, with one entry per distinct point in time.
 
     An entry holds the number of reports, their mean units, their summed squared distance from that
-    mean (``scatter``) and their largest magnitude (``peak``).
+    mean (``scatter``), their largest magnitude (``peak``) and, in one column of ``flags`` for each
+    flag that was asked for, the share of them that carry it.
     """
 
     day: np.ndarray
@@ -67,21 +74,24 @@ class History:
     mean: np.ndarray
     scatter: np.ndarray
     peak: np.ndarray
+    flags: np.ndarray
 
     @classmethod
-    def from_sums(cls, day, reports, total, squares, peak) -> History:
+    def from_sums(cls, day, reports, total, squares, peak, *flagged) -> History:
         """Build it from sums of units per point in time, given in any order."""
         mean = total / reports
         scatter = np.maximum(squares - total * mean, 0.0)
-        return cls(day, reports, mean, scatter, peak).take(np.argsort(day))
+        flags = np.reshape(flagged, (len(flagged), len(day))).T / reports[:, None]
+        return cls(day, reports, mean, scatter, peak, flags).take(np.argsort(day))
 
     @classmethod
-    def from_reports(cls, day: np.ndarray, units: np.ndarray) -> History:
+    def from_reports(cls, day: np.ndarray, units: np.ndarray, *flags: np.ndarray) -> History:
         days, slot, reports = np.unique(day, return_inverse=True, return_counts=True)
         peak = np.zeros(len(days))
         np.maximum.at(peak, slot, np.abs(units))
         total, squares = np.bincount(slot, units), np.bincount(slot, units * units)
-        return cls.from_sums(days, reports.astype(float), total, squares, peak)
+        flagged = [np.bincount(slot, flag) for flag in flags]
+        return cls.from_sums(days, reports.astype(float), total, squares, peak, *flagged)
 
     def take(self, entries: np.ndarray) -> History:
         """The entries picked by an index or a mask."""
@@ -115,15 +125,11 @@ class Basis:
     bends: np.ndarray
 
     @classmethod
-    def supported_by(cls, history: History, model: DemandModel) -> Basis:
-        """Leave out the waves that the history is too short or too coarse to show."""
-        visible = {
-            "yearly": True,
-            "weekly": history.span >= 14 and np.ptp(history.day % 7.0) > 1e-6,
-            "daily": np.ptp(history.day % 1.0) > 1e-6,
-        }
-        harmonics = {wave: getattr(model, wave) if visible[wave] else 0 for wave in PERIODS}
-        return cls(history.day[0], history.span or 1.0, harmonics, _bend_days(history, model))
+    def of(cls, model: DemandModel, start: float, end: float, hourly: bool, bends) -> Basis:
+        """For a history between two times. Unless it is ``hourly``, a daily wave is a constant."""
+        harmonics = {wave: getattr(model, wave) * (hourly or wave != "daily") for wave in PERIODS}
+        inner = np.unique([day for day in bends if start < day < end])
+        return cls(start, end - start or 1.0, harmonics, inner)
 
     @property
     def components(self) -> np.ndarray:
@@ -151,6 +157,7 @@ class Curve:
     weights: np.ndarray
     fitted: np.ndarray
     rmse: float
+    converged: bool
 
     def predict(self, day: np.ndarray) -> np.ndarray:
         """The curve at the given times; equal times get the very same double."""
@@ -183,45 +190,64 @@ class Curve:
 
 
 def fit_curve(history: History, model: DemandModel) -> Curve:
-    """Find the posterior mode by alternating between the weights and the noise variance."""
-    basis = Basis.supported_by(history, model)
-    design = basis.design(history.day)
-    rows, level, scale = history.rows, history.level, history.peak.max() or 1.0
+    """The posterior mode for a history that is at hand as a whole."""
+    day, rows, level = history.day, history.rows, history.level
+    bends = day[np.searchsorted(np.cumsum(history.reports), bend_rows(rows, model), side="right")]
+    basis = Basis.of(model, day[0], day[-1], bool(np.ptp(day % 1.0) > SAME_TIME), bends)
+    design = basis.design(day)
     weighted = design * history.reports[:, None]
-    gram = design.T @ weighted + _JITTER * rows * np.eye(design.shape[1])
-    target = weighted.T @ (history.mean - level) / scale
-    precision = _prior_precision(basis, model)
+    weights, converged = posterior_mode(
+        basis,
+        model,
+        gram=design.T @ weighted,
+        target=weighted.T @ (history.mean - level),
+        peak=history.peak.max(),
+        squared_error=lambda weights: history.squared_error(level + design @ weights),
+    )
+    fitted = level + design @ weights
+    weights[0] += level
+    rmse = float(np.sqrt(history.squared_error(fitted) / rows))
+    return Curve(basis, weights, fitted, rmse, converged)
+
+
+def posterior_mode(
+    basis: Basis,
+    model: DemandModel,
+    gram: np.ndarray,
+    target: np.ndarray,
+    peak: float,
+    squared_error: Callable[[np.ndarray], float],
+) -> tuple[np.ndarray, bool]:
+    """The weights for the normal equations of the units less their mean, and if they converged.
 
-    def noise_variance(squared_error: float) -> float:
-        loss = squared_error / scale**2
+    The weights and the noise variance are updated in turn.
+    """
+    rows, scale = gram[0, 0], peak or 1.0
+    gram, precision = gram + _JITTER * rows * np.eye(len(gram)), _prior_precision(basis, model)
+
+    def noise_variance(weights: np.ndarray) -> float:
+        loss = squared_error(weights * scale) / scale**2
         mode = 2 * loss / (rows + np.sqrt(rows**2 + 4 * loss / _NOISE_SCALE**2))
         return max(mode, _VARIANCE_FLOOR)
 
-    weights = np.zeros(design.shape[1])
-    variance = noise_variance(history.squared_error(level))
+    weights, converged = np.zeros(len(gram)), False
+    variance = noise_variance(weights)
     for _ in range(_MAX_NOISE_UPDATES):
-        weights = _penalised_fit(
-            gram, target, variance * precision, variance / model.bend_scale, weights
+        weights, solved = _penalised_fit(
+            gram, target / scale, variance * precision, variance / model.bend_scale, weights
         )
-        fitted = level + scale * (design @ weights)
-        squared_error = history.squared_error(fitted)
-        previous, variance = variance, noise_variance(squared_error)
-        if abs(variance - previous) <= 1e-3 * previous:
+        previous, variance = variance, noise_variance(weights)
+        if converged := bool(solved and abs(variance - previous) <= 1e-3 * previous):
             break
-
-    weights = weights * scale
-    weights[0] += level
     if not np.isfinite(weights).all():
         raise FloatingPointError("the fit is not finite")
-    return Curve(basis, weights, fitted, float(np.sqrt(squared_error / rows)))
+    return weights * scale, converged
 
 
-def _bend_days(history: History, model: DemandModel) -> np.ndarray:
-    rows_so_far = np.cumsum(history.reports)
-    last_row = int(rows_so_far[-1] * model.bend_range) - 1
-    rows = np.linspace(0, last_row, max(min(model.bends, last_row), 0) + 1)[1:].round()
-    days = np.unique(history.day[np.searchsorted(rows_so_far, rows, side="right")])
-    return days[(days > history.day[0]) & (days < history.day[-1])]
+def bend_rows(rows: float, model: DemandModel) -> np.ndarray:
+    """The reports, counted from 0 in order of time, at which the trend may bend."""
+    last_row = int(rows * model.bend_range) - 1
+    return np.linspace(0, last_row, max(min(model.bends, last_row), 0) + 1)[1:].round()
 
 
 def _prior_precision(basis: Basis, model: DemandModel) -> np.ndarray:
@@ -234,7 +260,7 @@ def _prior_precision(basis: Basis, model: DemandModel) -> np.ndarray:
     return np.asarray(scales) ** -2.0
 
 
-def _penalised_fit(gram, target, ridge, penalty, start) -> np.ndarray:
+def _penalised_fit(gram, target, ridge, penalty, start) -> tuple[np.ndarray, bool]:
     """Least squares with a ridge on the leading terms and an absolute penalty on the others."""
     split = len(ridge)
     cross = gram[:split, split:]
@@ -242,14 +268,14 @@ def _penalised_fit(gram, target, ridge, penalty, start) -> np.ndarray:
         gram[:split, :split] + np.diag(ridge), np.column_stack([target[:split], cross])
     )
     alone, per_bend = solved[:, 0], solved[:, 1:]
-    bends = start[split:]
+    bends, finished = start[split:], True
     if len(bends):
         left_gram = gram[split:, split:] - cross.T @ per_bend
-        bends = _lasso(left_gram, target[split:] - cross.T @ alone, penalty, bends)
-    return np.concatenate([alone - per_bend @ bends, bends])
+        bends, finished = _lasso(left_gram, target[split:] - cross.T @ alone, penalty, bends)
+    return np.concatenate([alone - per_bend @ bends, bends]), finished
 
 
-def _lasso(gram, target, penalty, weights) -> np.ndarray:
+def _lasso(gram, target, penalty, weights) -> tuple[np.ndarray, bool]:
     """The active-set method of Osborne, Presnell and Turlach (2000), from a warm start."""
     sign = np.sign(weights)
     for _ in range(_MAX_LASSO_STEPS):
@@ -267,6 +293,6 @@ def _lasso(gram, target, penalty, weights) -> np.ndarray:
         pull = np.where(sign == 0, target - gram @ weights, 0.0)
         entering = np.abs(pull).argmax()
         if abs(pull[entering]) <= penalty * (1 + 1e-6):
-            break
+            return weights, True
         sign[entering] = np.sign(pull[entering])
-    return weights
+    return weights, False

@@ -17,8 +17,6 @@ from shelfcast.kernels.demand_curve import Basis, History
 _HARMONICS = {"yearly": 4, "weekly": 3}
 _YEARLY_SCALE = 0.25
 _CANDIDATE_SPACING = 7
-_MAX_CANDIDATES = 400
-_MAX_TURNS = 6
 _NOISE_BLOCK = 14
 _CHI_SQUARED_95 = 3.84
 _SPIKE_REACH = 10
@@ -37,18 +35,21 @@ class Turns(NamedTuple):
 
 
 def find_turns(history: History, min_days: int, min_score: float) -> Turns:
-    """Turns that lie at least ``min_days`` reported days from each other and from both ends."""
-    size = len(history.day)
-    spacing = max(_CANDIDATE_SPACING, size // _MAX_CANDIDATES)
-    places = np.arange(min_days, size - min_days, spacing)
+    """Turns that lie at least ``min_days`` reported days from each other and from both ends.
+
+    Each of the history's flags is fitted as a term of its own, so a campaign is not a turn.
+    """
+    places = np.arange(min_days, len(history.day) - min_days, _CANDIDATE_SPACING)
     units = _without_spikes(history.mean) if len(places) else np.zeros(1)
     if not np.ptp(units):
         return Turns(*np.empty((len(Turns._fields), 0)))
 
     basis = Basis(history.day[0], history.span, _HARMONICS, history.day[places])
     design = basis.design(history.day)
-    fixed, targets = design[:, : -len(places)], np.column_stack([design[:, -len(places) :], units])
-    explained = np.linalg.solve(fixed.T @ fixed + np.diag(_ridge(units)), fixed.T @ targets)
+    fixed = np.column_stack([design[:, : -len(places)], history.flags - history.flags.mean(axis=0)])
+    targets = np.column_stack([design[:, -len(places) :], units])
+    ridge = np.diag(_ridge(units, fixed.shape[1]))
+    explained = np.linalg.solve(fixed.T @ fixed + ridge, fixed.T @ targets)
     unexplained = targets - fixed @ explained
     moments = targets.T @ unexplained
 
@@ -74,15 +75,14 @@ def find_turns(history: History, min_days: int, min_score: float) -> Turns:
 def _placements(moments: np.ndarray, places: np.ndarray, min_days: int) -> list[list[int]]:
     """The best candidates for no turn, one turn and so on; each addition may move the others."""
     trials: list[list[int]] = [[]]
-    while len(trials) <= _MAX_TURNS:
+    while True:
         gain = _gains(moments, trials[-1], places, min_days)
         if np.isinf(gain.max()):
-            break
+            return trials
         chosen = [*trials[-1], gain.argmax()]
         for _ in trials:
             chosen = [*chosen[1:], _gains(moments, chosen[1:], places, min_days).argmax()]
         trials.append(sorted(chosen))
-    return trials
 
 
 def _without_spikes(units: np.ndarray) -> np.ndarray:
@@ -94,12 +94,12 @@ def _without_spikes(units: np.ndarray) -> np.ndarray:
     return np.clip(units, typical - reach, typical + reach)
 
 
-def _ridge(units: np.ndarray) -> np.ndarray:
+def _ridge(units: np.ndarray, terms: int) -> np.ndarray:
     """A prior that keeps the yearly wave plausible where the history is too short to pin it."""
     noise = np.diff(units).var() / 2
     harmonic = np.arange(1, _HARMONICS["yearly"] + 1).repeat(2)
     yearly = noise / (_YEARLY_SCALE * np.abs(units).mean() / harmonic**2) ** 2
-    return np.concatenate([[0.0, 0.0], yearly, np.zeros(2 * _HARMONICS["weekly"])]) + 1e-6
+    return np.concatenate([[0.0, 0.0], yearly, np.zeros(terms - 2 - len(yearly))]) + 1e-6
 
 
 def _gains(moments: np.ndarray, chosen: list[int], places: np.ndarray, min_days: int) -> np.ndarray:

@@ -1,11 +1,14 @@
 """Fit trend and seasonality to every series, or to daily totals, and predict from the fit.
 
-Only dates and units go into a fit, with missing units as 0, and predictions are not clipped.
+Only dates and units go into a fit, with missing units as 0, and predictions are not clipped. A
+series that cannot be fitted is left out and never stops the others. Where an operator takes
+``keep_skipped``, such a series can instead get one row that holds only its ``skip_reason``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +22,16 @@ from shelfcast.operators import series
 from shelfcast.operators.exploration import daily_sales
 from shelfcast.operators.histories import (
     DAY,
+    FIT_ERRORS,
     as_dates,
+    computed_rows,
     day_number,
     map_histories,
     map_series,
-    pool_by_day,
     read_history,
     reason_to_skip,
 )
+from shelfcast.operators.piecewise_fit import fit_in_pieces
 from shelfcast.operators.series import MIN_POINTS, SERIES_HASH, without_time_of_day
 from shelfcast.schema import SERIES, SERIES_DAY
 from shelfcast.skew import SplitRows, split_by_size
@@ -34,7 +39,8 @@ from shelfcast.sources.scratch import materialize
 
 HORIZON_DAYS = 30
 
-_FIT_TYPES = {"forecast": "double", "fit_rmse": "double", "skip_reason": "string"}
+_OUTCOME_TYPES = {"fit_rmse": "double", "converged": "boolean", "skip_reason": "string"}
+_FIT_TYPES = {"forecast": "double", **_OUTCOME_TYPES}
 _FIT_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in _FIT_TYPES.items())
 
 # For group totals that may cover under a year: the slope is free, but the year has to be smooth.
@@ -46,6 +52,7 @@ def with_fitted_demand(
 ) -> DataFrame:
     """Every row of every series, with its fitted ``forecast`` and the series' ``fit_rmse``.
 
+    ``converged`` is false if the solver ran out of steps; the fit is then the best that it reached.
     A series that is too short, has an undated report or fails to fit gets a ``skip_reason``
     instead, and does not stop the others. Fitted values are in-sample, so they look better than
     real predictions would; ``rolling_backtest`` measures those.
@@ -59,8 +66,8 @@ def fit_by_size(
 ) -> SplitRows:
     """``with_fitted_demand`` for rows that are split by size and have no missing units.
 
-    An ordinary series is fitted and labelled in one task. An oversized one is first pooled to one
-    row per point in time, which gives the same fit, and gets its values by a join.
+    An ordinary series is fitted and labelled in one task. An oversized one is fitted from sums over
+    its pieces, which gives the same fit, and gets its values by a join.
     """
 
     def fit(part: DataFrame) -> DataFrame:
@@ -70,8 +77,7 @@ def fit_by_size(
         return each_series.applyInArrow(lambda table: _append_fit(table, min_points, model), schema)
 
     def fit_pooled(part: DataFrame) -> DataFrame:
-        days = fit(pool_by_day(part, SERIES))
-        fitted = days.select(*SERIES, DAY, "forecast", "fit_rmse", "skip_reason")
+        fitted = fit_in_pieces(part, min_points, model).select(*SERIES, DAY, *_FIT_TYPES)
         # Once stored, its size is known, and if it is small the reports need no shuffle at all.
         return part.join(materialize(fitted), [*SERIES, DAY])
 
@@ -83,12 +89,12 @@ def fit_by_size(
 
 def fitted_rows(fitted: DataFrame) -> DataFrame:
     """The rows of ``with_fitted_demand`` that have a forecast."""
-    return fitted.where(F.isnull("skip_reason")).drop("fit_rmse", "skip_reason")
+    return fitted.where(F.isnull("skip_reason")).drop(*_OUTCOME_TYPES)
 
 
 def fit_report(fitted: DataFrame) -> DataFrame:
-    """One row per series of ``with_fitted_demand``: its size, and its RMSE or why it has none."""
-    outcomes = fitted.groupBy(*SERIES, "fit_rmse", "skip_reason")
+    """One row per series of ``with_fitted_demand``: its size, and how its fit went."""
+    outcomes = fitted.groupBy(*SERIES, *_OUTCOME_TYPES)
     return outcomes.agg(F.count("*").alias("row_count"))
 
 
@@ -119,20 +125,26 @@ def demand_anomalies(sales: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 
 def forecast_components(
-    sales: DataFrame, min_points: int = MIN_POINTS, model: DemandModel = IN_SAMPLE
+    sales: DataFrame,
+    min_points: int = MIN_POINTS,
+    model: DemandModel = IN_SAMPLE,
+    keep_skipped: bool = False,
 ) -> DataFrame:
     """The fit of each series and date as trend, weekly and yearly parts that add up to it.
 
-    With under a year of history, trend and yearly wave are only meaningful as a sum.
+    With under a year of dates a free yearly wave and the trend could cancel each other at any size,
+    so the wave is then kept small and smooth.
     """
 
     def parts(history: History) -> dict[str, np.ndarray]:
-        found = fit_curve(history, model).decompose(history.day)
+        suited = model if len(history.day) >= 365 else cautious
+        found = fit_curve(history, suited).decompose(history.day)
         return {"date": as_dates(history.day), **{name: found[name] for name in names}}
 
+    cautious = replace(model, yearly_scale=model.yearly_scale or LOOK_AHEAD.yearly_scale)
     names = ("trend", "weekly", "yearly")
     columns = "date date, trend double, weekly double, yearly double"
-    split = map_series(sales, parts, columns, min_points)
+    split = computed_rows(map_series(sales, parts, columns, min_points), keep_skipped)
     return split.withColumn("forecast", F.col("trend") + F.col("weekly") + F.col("yearly"))
 
 
@@ -141,6 +153,7 @@ def forecast_ahead(
     horizon: int = HORIZON_DAYS,
     min_points: int = MIN_POINTS,
     model: DemandModel = LOOK_AHEAD,
+    keep_skipped: bool = False,
 ) -> DataFrame:
     """Predict the ``horizon`` days after each series' own last date from its dated reports."""
 
@@ -151,7 +164,8 @@ def forecast_ahead(
         return {"date": as_dates(day), "days_ahead": days_ahead, "forecast": forecast}
 
     columns = "date date, days_ahead int, forecast double"
-    return map_series(sales.where(all_known("date")), ahead, columns, min_points)
+    outcome = map_series(sales.where(all_known("date")), ahead, columns, min_points)
+    return computed_rows(outcome, keep_skipped)
 
 
 def rolling_backtest(
@@ -160,6 +174,7 @@ def rolling_backtest(
     horizon: int = HORIZON_DAYS,
     min_points: int = 365,
     model: DemandModel = LOOK_AHEAD,
+    keep_skipped: bool = False,
 ) -> DataFrame:
     """Predict each of the table's last ``folds`` horizons from the reports before it.
 
@@ -185,7 +200,9 @@ def rolling_backtest(
     columns = "cutoff_date date, date date, baseline double, forecast double"
     predictions = map_series(dated, held_out, columns, min_points)
     recent = dated.where(F.col("date") > F.date_from_unix_date(F.lit(min(cutoffs))))
-    return recent.join(predictions, SERIES_DAY)
+    if keep_skipped:
+        return recent.join(predictions, SERIES_DAY, "right")
+    return recent.join(computed_rows(predictions), SERIES_DAY)
 
 
 def forecast_calendar(
@@ -208,12 +225,13 @@ def forecast_total(
     """The chain's daily ``total_units`` and their ``forecast``, for the history and the horizon.
 
     Raises:
-        ValueError: If the sales cover fewer than two dates.
+        ValueError: If the sales cover fewer than two dates, or the fit fails.
     """
     totals = daily_sales(without_time_of_day(sales)).withColumn("chain", F.lit("all"))
     forecast = materialize(_forecast_totals(totals, ["chain"], horizon, 2, model))
-    if forecast.isEmpty():
-        raise ValueError("Forecasting total demand needs sales on at least two dates")
+    (reason,) = forecast.select("skip_reason").first() or ["no dated report"]
+    if reason:
+        raise ValueError(f"Forecasting total demand needs a fit to at least two dates ({reason})")
     return forecast.select("date", "total_units", "forecast")
 
 
@@ -223,27 +241,29 @@ def forecast_totals_by(
     horizon: int = HORIZON_DAYS,
     min_dates: int = MIN_POINTS,
     model: DemandModel = _SMOOTH_YEAR,
+    keep_skipped: bool = False,
 ) -> DataFrame:
     """``forecast_total`` per group, inside an 80% band that widens over the horizon."""
     totals = daily_sales(without_time_of_day(sales), by)
-    return _forecast_totals(totals, by, horizon, min_dates, model)
+    return computed_rows(_forecast_totals(totals, by, horizon, min_dates, model), keep_skipped)
 
 
 def _append_fit(table: pa.Table, min_points: int, model: DemandModel) -> pa.Table:
     """Add the ``_FIT_COLUMNS`` to the rows of one series."""
     history, size = read_history(table), table.num_rows
-    forecast, rmse = pa.nulls(size, pa.float64()), None
+    forecast, rmse, converged = pa.nulls(size, pa.float64()), None, None
     reason = reason_to_skip(history, min_points)
     if reason is None:
         try:
             curve = fit_curve(history, model)
             entries = np.searchsorted(history.day, table[DAY].to_numpy())
-            forecast, rmse = pa.array(curve.fitted[entries]), curve.rmse
-        except (ArithmeticError, np.linalg.LinAlgError) as error:
+            forecast, rmse, converged = pa.array(curve.fitted[entries]), curve.rmse, curve.converged
+        except FIT_ERRORS as error:
             reason = f"fit failed: {error}"
     return (
         table.append_column("forecast", forecast)
         .append_column("fit_rmse", pa.repeat(pa.scalar(rmse, pa.float64()), size))
+        .append_column("converged", pa.repeat(pa.scalar(converged, pa.bool_()), size))
         .append_column("skip_reason", pa.repeat(pa.scalar(reason, pa.string()), size))
     )
 

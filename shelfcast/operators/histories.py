@@ -6,33 +6,39 @@ Spark computes those with partial aggregation, so what reaches the task is bound
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfcast.functions.dates import epoch_day
+from shelfcast.functions.measures import is_set
 from shelfcast.kernels.demand_curve import History
 from shelfcast.operators.series import in_series, without_time_of_day, zero_missing_counts
-from shelfcast.schema import SERIES
+from shelfcast.schema import FLAGS, SERIES
 from shelfcast.skew import split_by_size
 
 DAY = "_day"
 
 _SUMS = ("_reports", "_total", "_squares", "_peak")
-_MINUTES_PER_SLOT = 15
+
+# What a fit raises on numbers that it cannot handle.
+FIT_ERRORS = (ArithmeticError, np.linalg.LinAlgError)
 
 Computation = Callable[[History], Mapping[str, np.ndarray]]
 
 
 def day_number(rows: DataFrame) -> Column:
-    """``date`` in days since 1970-01-01, to the quarter of an hour; NaN where it is missing."""
+    """``date`` in days since 1970-01-01, with its exact time of day; NaN where it is missing."""
     day = epoch_day().cast("double")
     if dict(rows.dtypes)["date"] != "date":
-        minutes = F.hour("date") * 60 + F.minute("date")
-        day += (minutes - minutes % _MINUTES_PER_SLOT) / (24 * 60)
+        seconds = F.extract(F.lit("second"), "date").cast("double")
+        day += (F.hour("date") * 3600 + F.minute("date") * 60 + seconds) / (24 * 3600)
     return F.coalesce(day, F.lit(float("nan")))
 
 
@@ -41,12 +47,13 @@ def as_dates(day: np.ndarray) -> np.ndarray:
     return np.floor(day).astype("int64").astype("datetime64[D]")
 
 
-def pool_by_day(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def pool_by_day(rows: DataFrame, keys: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
     """The sums that make up a ``History``, per key and point in time. Missing units are 0."""
     units = F.coalesce(F.col("units_sold").cast("double"), F.lit(0.0))
     sums = (F.count("*").cast("double"), F.sum(units), F.sum(units * units), F.max(F.abs(units)))
     by_day = rows.groupBy(*keys, day_number(rows).alias(DAY))
-    return by_day.agg(*(column.alias(name) for name, column in zip(_SUMS, sums)))
+    flagged = [F.count_if(is_set(flag)).alias(flag) for flag in flags]
+    return by_day.agg(*(column.alias(name) for name, column in zip(_SUMS, sums)), *flagged)
 
 
 def mean_units() -> Column:
@@ -54,12 +61,12 @@ def mean_units() -> Column:
     return F.col("_total") / F.col("_reports")
 
 
-def read_history(table: pa.Table) -> History:
+def read_history(table: pa.Table, flags: Sequence[str] = ()) -> History:
     """The history in a group of pooled rows, or of reports that have a ``DAY`` column."""
-    day = table[DAY].to_numpy()
+    day, flagged = table[DAY].to_numpy(), [table[flag].to_numpy() for flag in flags]
     if _SUMS[0] in table.column_names:
-        return History.from_sums(day, *(table[name].to_numpy() for name in _SUMS))
-    return History.from_reports(day, table["units_sold"].to_numpy().astype(float))
+        return History.from_sums(day, *(table[name].to_numpy() for name in _SUMS), *flagged)
+    return History.from_reports(day, table["units_sold"].to_numpy().astype(float), *flagged)
 
 
 def reason_to_skip(history: History, min_points: int) -> str | None:
@@ -69,33 +76,51 @@ def reason_to_skip(history: History, min_points: int) -> str | None:
     return "undated report" if np.isnan(history.day).any() else None
 
 
-def map_series(sales: DataFrame, compute: Computation, columns: str, min_points: int) -> DataFrame:
+def map_series(
+    sales: DataFrame, compute: Computation, columns: str, min_points: int, flags: Sequence[str] = ()
+) -> DataFrame:
     """``map_histories`` for every series, by whole days and with missing units as 0."""
+
+    def whole(part: DataFrame) -> DataFrame:
+        marks = {flag: is_set(flag).cast("int") for flag in flags}
+        return part.withColumns({DAY: day_number(part), **marks}).drop("date")
+
     reports = without_time_of_day(zero_missing_counts(sales)).where(in_series())
-    parts = split_by_size(reports.select(*SERIES, "date", "units_sold")).map(
-        whole=lambda part: part.withColumn(DAY, day_number(part)).drop("date"),
-        split=lambda part: pool_by_day(part, SERIES),
-    )
+    parts = split_by_size(reports.select(*SERIES, "date", "units_sold", *flags))
+    parts = parts.map(whole, lambda part: pool_by_day(part, SERIES, flags))
     return parts.map(lambda part: map_histories(part, SERIES, compute, columns, min_points)).union()
 
 
 def map_histories(
     rows: DataFrame, keys: Sequence[str], compute: Computation, columns: str, min_points: int
 ) -> DataFrame:
-    """Rows computed from each history that is long enough and wholly dated, beside its keys.
+    """Rows computed from each history, beside its keys.
 
-    ``compute`` returns one array for each of ``columns``, or nothing if there are no rows.
+    ``compute`` returns one array for each of ``columns``, or nothing if there are no rows. A
+    history that is too short, has an undated report or fails to fit does not stop the others: it
+    gets one row of nulls with a ``skip_reason``, and a failure is logged as well.
     """
+    keys, flags = list(keys), [flag for flag in FLAGS if flag in rows.columns]
+    schema = f"{rows.select(*keys).schema.toNullable().toDDL()}, {columns}, skip_reason string"
+    layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(table: pa.Table) -> pa.Table:
-        history = read_history(table)
-        result = pa.table({} if reason_to_skip(history, min_points) else dict(compute(history)))
-        if result.num_rows == 0:
-            return pa.table({})
+        history, name = read_history(table, flags), {key: table[key][0].as_py() for key in keys}
+        try:
+            reason = reason_to_skip(history, min_points)
+            result = pa.table({} if reason else dict(compute(history)))
+        except FIT_ERRORS as error:
+            reason = f"fit failed: {error}"
+            logging.getLogger("shelfcast").warning("%s is skipped: %s", name, reason)
+        if reason or not result.num_rows:
+            return pa.Table.from_pylist([{**name, "skip_reason": reason}] * bool(reason), layout)
         for key in keys:
             result = result.append_column(key, pa.repeat(table[key][0], result.num_rows))
-        return result
+        return result.append_column("skip_reason", pa.nulls(result.num_rows, pa.string()))
 
-    keys = list(keys)
-    schema = f"{rows.select(*keys).schema.toNullable().toDDL()}, {columns}"
     return rows.groupBy(*keys).applyInArrow(run, schema)
+
+
+def computed_rows(outcome: DataFrame, keep_skipped: bool = False) -> DataFrame:
+    """An outcome of ``map_histories`` without the rows and the column that name skipped keys."""
+    return outcome if keep_skipped else outcome.where(F.isnull("skip_reason")).drop("skip_reason")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.measures import all_known
 from shelfcast.kernels.autoregression import autoregressive_forecast
 from shelfcast.kernels.demand_curve import LOOK_AHEAD, History, fit_curve
-from shelfcast.operators.histories import DAY, map_series, mean_units, pool_by_day
+from shelfcast.operators.histories import DAY, computed_rows, map_series, mean_units, pool_by_day
 from shelfcast.operators.series import without_time_of_day
 from shelfcast.schema import SERIES, SERIES_DAY
 from shelfcast.skew import colocate_series
@@ -53,10 +53,12 @@ def candidate_errors(
     folds: int = 2,
     min_days: int = PERIOD_DAYS,
     models: Mapping[tuple[str, str], Forecaster] = SERIES_MODELS,
+    keep_skipped: bool = False,
 ) -> DataFrame:
     """Per series and candidate: the days it was scored on and its mean absolute error there.
 
-    A period is scored if the series has ``min_days`` reported days before it.
+    A period is scored if the series has ``min_days`` reported days before it. With
+    ``keep_skipped``, a series that its own models could not be scored on gets a ``skip_reason``.
     """
     dated = without_time_of_day(sales).where(all_known(*SERIES_DAY))
 
@@ -81,7 +83,18 @@ def candidate_errors(
     columns = "model string, settings string, scored_days bigint, mae double"
     own_errors = map_series(dated, score, columns, min_days)
     days = pool_by_day(colocate_series(dated), SERIES)
-    return own_errors.unionByName(_pooled_errors(days, folds, min_days))
+    errors = own_errors.unionByName(_pooled_errors(days, folds, min_days), allowMissingColumns=True)
+    return computed_rows(errors, keep_skipped)
+
+
+def model_report(sales: DataFrame, **scoring) -> DataFrame:
+    """``choose_models`` for every series, with a ``skip_reason`` where models went unscored."""
+    errors = materialize(candidate_errors(sales, keep_skipped=True, **scoring))
+    every_series = sales.select(*SERIES).dropna().distinct()
+    report = every_series.join(choose_models(computed_rows(errors)), SERIES, "left")
+    report = report.join(errors.select(*SERIES, "skip_reason").dropna(), SERIES, "left")
+    unscored = F.when(F.isnull("model"), "too few dates before its last four weeks")
+    return report.withColumn("skip_reason", F.coalesce("skip_reason", unscored))
 
 
 def choose_models(errors: DataFrame) -> DataFrame:

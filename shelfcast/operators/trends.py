@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import epoch_day
-from shelfcast.functions.measures import all_known, is_set
+from shelfcast.functions.measures import all_known
 from shelfcast.kernels.demand_curve import History
 from shelfcast.kernels.trend_turns import find_turns
-from shelfcast.operators.histories import as_dates, map_series
+from shelfcast.operators.histories import as_dates, computed_rows, map_series
 from shelfcast.operators.series import MIN_POINTS, in_series, zero_missing_counts
 from shelfcast.schema import FLAGS, SERIES
 
@@ -18,37 +18,34 @@ from shelfcast.schema import FLAGS, SERIES
 def linear_trend(sales: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
     """The least-squares line through each long enough, wholly dated series.
 
-    ``slope`` is in units per day and ``intercept`` is the line's value on ``first_date``. The sums
-    behind them are of whole numbers, so they are exact and do not depend on the order of the rows.
+    ``slope`` is in units per day and ``intercept`` is the line's value on ``first_date``. Both come
+    from moments about the means, which stay accurate however large the units are.
     """
     day, units, n = epoch_day().cast("double"), F.col("units_sold").cast("double"), F.count("*")
-
-    def comoment(x: Column, y: Column) -> Column:
-        """The covariance times n squared."""
-        varying = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-        return F.when(varying, n * F.sum(x * y) - F.sum(x) * F.sum(y)).otherwise(0.0)
-
-    joint = comoment(day, units)
-    slope = F.coalesce(F.try_divide(joint, comoment(day, day)), F.lit(0.0))
-    unexplained = F.greatest(comoment(units, units) - slope * joint, F.lit(0.0))
+    joint = F.regr_sxy(units, day)
+    slope = F.coalesce(F.try_divide(joint, F.regr_sxx(units, day)), F.lit(0.0))
+    unexplained = F.greatest(F.regr_syy(units, day) - slope * joint, F.lit(0.0))
     lines = zero_missing_counts(sales).where(in_series()).groupBy(*SERIES).agg(
         n.alias("n"),
         F.min("date").alias("first_date"),
         slope.alias("slope"),
         (F.avg(units) - slope * (F.sum(day) - n * F.min(day)) / n).alias("intercept"),
-        (F.sqrt(unexplained) / n).alias("rmse"),
+        F.sqrt(unexplained / n).alias("rmse"),
         ((n >= min_points) & (F.count("date") == n)).alias("eligible"),
     )
     return lines.where("eligible").drop("eligible")
 
 
-def trend_turns(sales: DataFrame, min_days: int = 42, min_score: float = 4.0) -> DataFrame:
+def trend_turns(
+    sales: DataFrame, min_days: int = 42, min_score: float = 4.0, keep_skipped: bool = False
+) -> DataFrame:
     """The dates on which each series' trend turned, with its slope before and after.
 
-    Promotions, holidays and reports without units say nothing about the trend and are not used.
+    Promotions and holidays are fitted beside the trend; reports without units say nothing of it.
     A turn needs ``min_days`` reported days on both sides and a z-score of ``min_score``. With
     under two years of history a mild turn cannot be told from the seasons and is not reported.
     A turn is easier to see than to date, so the earliest and latest date that fit come with it.
+    With ``keep_skipped``, a series that cannot be analysed gets a row with its ``skip_reason``.
     """
 
     def turns(history: History) -> dict[str, np.ndarray]:
@@ -63,11 +60,10 @@ def trend_turns(sales: DataFrame, min_days: int = 42, min_score: float = 4.0) ->
             "z_score": found.score,
         }
 
-    ordinary = sales.where(all_known("date", "units_sold"))
-    for flag in FLAGS:
-        ordinary = ordinary.where(~is_set(flag)) if flag in sales.columns else ordinary
+    known = sales.where(all_known("date", "units_sold"))
+    flags = [flag for flag in FLAGS if flag in sales.columns]
     columns = (
         "change_date date, earliest_date date, latest_date date, slope_before double, "
         "slope_after double, slope_change double, z_score double"
     )
-    return map_series(ordinary, turns, columns, 2 * min_days)
+    return computed_rows(map_series(known, turns, columns, 2 * min_days, flags), keep_skipped)

@@ -27,6 +27,5 @@ def cluster_weekday_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def choose_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each active series, the model and settings that best predicted its last eight weeks."""
-    errors = model_selection.candidate_errors(store_days(spark, data_dir))
-    return model_selection.choose_models(errors)
+    """For each series, the model that best predicted its last eight weeks, or why it has none."""
+    return model_selection.model_report(store_days(spark, data_dir))

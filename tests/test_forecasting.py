@@ -1,6 +1,7 @@
 """Forecasts on Spark, checked against least squares and on held-out days."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -9,15 +10,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.kernels.demand_curve import LOOK_AHEAD, DemandModel, History, fit_curve
-from shelfcast.operators import forecasting
+from shelfcast.operators import forecasting, trends
 from shelfcast.plans import forecasting as plans
 from shelfcast.schema import SERIES, SERIES_DAY
 from shelfcast.sources.tables import store_days
 from tests.brute_force import assert_sound_fits, day_numbers, least_squares_rmse
 from tests.compare import assert_same_rows
-from tests.helpers import day, reports_in_pandas, sales_frame, series_rows
+from tests.helpers import column, day, frame, reports_in_pandas, sales_frame, series_rows
 from tests.odd_tables import PEAK_DAY
 
+# With this made-up prior a fit fails once its history is long enough for a bend.
+FAILS_AT_A_BEND = DemandModel(bend_scale=float("nan"))
+WOBBLE = np.arange(60) + np.arange(60) % 5
+LONG_AND_SHORT = series_rows(WOBBLE, "long"), series_rows(WOBBLE, "short")[-2:]
+
 
 def fittable_reports(data_dir: str) -> pd.DataFrame:
     reports = reports_in_pandas(data_dir).groupby(SERIES)
@@ -45,17 +51,76 @@ def test_the_fit_report_says_why_a_series_was_skipped(spark, odd_dir):
     assert report.skip_reason["S2", "P1"] == "too few reports"
     assert report.skip_reason["S2", "P2"] == "undated report"
     assert report.fit_rmse["S1", "STEADY"] == 0
+    assert report.converged.eq(True).equals(report.skip_reason.isna())
 
 
-def test_a_failing_fit_does_not_stop_the_others(spark):
-    # With this made-up prior a fit fails once its history is long enough for a weekly wave.
-    model = DemandModel(yearly=0, bends=0, wave_scale=float("nan"))
-    sales = sales_frame(spark, series_rows(range(20), "long"), series_rows(range(5), "short"))
-    report = forecasting.fit_report(forecasting.with_fitted_demand(sales, 2, model))
+@pytest.mark.parametrize("session", ["spark", "splitting"])
+def test_a_failing_fit_does_not_stop_the_others(request, session):
+    sales = sales_frame(request.getfixturevalue(session), *LONG_AND_SHORT)
+    report = forecasting.fit_report(forecasting.with_fitted_demand(sales, 2, FAILS_AT_A_BEND))
     reasons = dict(report.select("product_id", "skip_reason").collect())
     assert reasons["short"] is None and reasons["long"].startswith("fit failed")
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        partial(forecasting.forecast_ahead, min_points=2),
+        partial(forecasting.forecast_components, min_points=2),
+        partial(forecasting.rolling_backtest, folds=1, horizon=1, min_points=1),
+        partial(forecasting.forecast_totals_by, by=["product_id"], min_dates=2),
+    ],
+    ids=lambda operator: operator.func.__name__,
+)
+def test_every_fitting_operator_skips_and_reports_a_failing_series(spark, operator):
+    fit = partial(operator, sales_frame(spark, *LONG_AND_SHORT), model=FAILS_AT_A_BEND)
+    assert {row.product_id for row in fit().collect()} == {"short"}
+    (skipped,) = fit(keep_skipped=True).dropna(subset="skip_reason").collect()
+    assert skipped.product_id == "long" and skipped.skip_reason.startswith("fit failed")
+
+
+def test_times_minutes_apart_stay_apart_also_in_an_oversized_series(spark, splitting):
+    start = datetime(2024, 1, 1)
+    layout = "date timestamp_ntz, store_id string, product_id string, units_sold bigint"
+    rows = [(start + timedelta(minutes=5 * n), "S", "P", 3 * n + n % 2) for n in range(600)]
+    whole, pieces = (
+        column(forecasting.forecast_series(frame(session, rows, layout)), "forecast", "date")
+        for session in (spark, splitting)
+    )
+    np.testing.assert_allclose(np.diff(whole), 3, atol=0.1)
+    np.testing.assert_allclose(pieces, whole, atol=1e-4)
+
+
+def test_an_oversized_series_gets_the_same_prediction(spark, splitting, odd_dir):
+    sales = (store_days(session, odd_dir) for session in (spark, splitting))
+    assert_same_rows(*map(forecasting.forecast_ahead, sales))
+
+
+def test_the_yearly_part_of_a_short_series_stays_within_its_sales(spark, medium_dir):
+    parts = plans.forecast_components(spark, medium_dir).toPandas().groupby(SERIES).yearly
+    largest = reports_in_pandas(medium_dir).groupby(SERIES).units_sold.agg(lambda x: x.abs().max())
+    swings = parts.agg(lambda wave: wave.abs().max())[parts.size() < 365]
+    assert len(swings) > 10 and (swings <= largest[swings.index]).all()
+
+
+def test_a_straight_trend_keeps_its_error_at_huge_units(spark):
+    (line,) = trends.linear_trend(sales_frame(spark, series_rows(10**9 + WOBBLE))).collect()
+    assert line.rmse == pytest.approx(least_squares_rmse(np.arange(60.0), WOBBLE), rel=1e-6)
+
+
+@pytest.mark.parametrize("session", ["spark", "splitting"])
+def test_a_promotion_neither_hides_a_turn_nor_passes_for_one(request, session):
+    age, noise = np.arange(730), np.random.default_rng(0).normal(0, 3, 730)
+    campaign = (age >= 300) & (age < 500)
+    sales = sales_frame(
+        request.getfixturevalue(session),
+        series_rows(200 - 0.3 * abs(age - 400) + noise, "always", is_promo=1),
+        series_rows(100 + 60 * campaign + noise, "campaign", is_promo=(2 * campaign).tolist()),
+    )
+    (turn,) = trends.trend_turns(sales).collect()
+    assert turn.product_id == "always" and abs((turn.change_date - day(400)).days) <= 7
+
+
 def test_anomaly_scores_are_residuals_in_rmses(spark, odd_dir):
     rows = plans.demand_anomalies(spark, odd_dir).toPandas()
     residual = rows.units_sold - rows.forecast

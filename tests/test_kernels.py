@@ -92,3 +92,28 @@ def test_real_turns_are_found_and_noise_gives_none():
     assert sum(turns.earliest[0] <= DAY[400] <= turns.latest[0] for turns in found) >= 17
     straight = [noisy(100 + 0.1 * AGE + WEEKLY + YEARLY, seed) for seed in range(20)]
     assert not any(len(find_turns(history, 42, 4.0).day) for history in straight)
+
+
+def test_any_number_of_turns_is_found():
+    age, corners = np.arange(760.0), 76 * np.arange(11)
+    units = np.interp(age, corners, 200 + 150 * (np.arange(11) % 2))
+    history = History.from_reports(19_000 + age, np.random.default_rng(0).normal(units, 5))
+    assert find_turns(history, 42, 4.0).day == pytest.approx(19_000 + corners[1:-1], abs=7)
+
+
+def test_autoregression_uses_the_oldest_days_and_never_freezes():
+    day, later = 19_000 + np.arange(1_100.0), 21_000 + np.arange(7.0)
+    units = 50 + 12 * np.sin(2 * np.pi * day / 7)
+    usual, altered = (
+        autoregressive_forecast(History.from_reports(day, units + rise * (day < 19_100)), later, 7)
+        for rise in (0, 90)
+    )
+    assert np.ptp(usual) > 0.1 and abs(altered.mean() - usual.mean()) > 1
+
+
+@pytest.mark.parametrize("limit", ["_MAX_NOISE_UPDATES", "_MAX_LASSO_STEPS"])
+def test_a_fit_that_runs_out_of_steps_says_so(monkeypatch, limit):
+    history = noisy(BENT + WEEKLY + YEARLY)
+    assert fit_curve(history, IN_SAMPLE).converged
+    monkeypatch.setattr(f"shelfcast.kernels.demand_curve.{limit}", int("NOISE" in limit))
+    assert not fit_curve(history, IN_SAMPLE).converged

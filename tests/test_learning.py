@@ -122,6 +122,9 @@ def test_no_candidate_has_seen_the_days_that_it_is_scored_on(spark, long_dir):
 def test_every_series_with_four_weeks_before_its_last_four_gets_a_model(spark, long_dir):
     days = reports_in_pandas(long_dir).dropna(subset="date").groupby(SERIES).date
     known = days.agg(lambda dates: dates[dates <= dates.max() - timedelta(28)].nunique())
-    chosen = learning.choose_forecast_model(spark, long_dir).toPandas().set_index(SERIES)
+    report = learning.choose_forecast_model(spark, long_dir).toPandas().set_index(SERIES)
+    assert sorted(report.index) == sorted(reports_in_pandas(long_dir).groupby(SERIES).groups)
+    assert report.model.isna().equals(report.skip_reason.notna()) and report.model.isna().any()
+    chosen = report.dropna(subset="model")
     assert sorted(chosen.index) == sorted(known.index[known >= 28])
     assert np.isfinite(chosen.filter(like="mae")).all(axis=None)

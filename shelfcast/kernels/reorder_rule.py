@@ -41,7 +41,7 @@ def replay_runs(demand, forecast, starts, lead_time, factor, state) -> np.ndarra
         stock, on_order, wait = state[:, runs]
         lead, safety = lead_time[runs], factor[runs]
         for _ in range((ends[runs] - rows).min()):
-            point, size = _point_and_size(forecast[rows], lead, safety)
+            point, size = point_and_size(forecast[rows], lead, safety)
             left = np.maximum(stock - demand[rows, None], 0.0)
             placed = (wait == 0) & (left < point)
             ledger[0, rows] = stock
@@ -64,7 +64,7 @@ def replay_runs(demand, forecast, starts, lead_time, factor, state) -> np.ndarra
 
 def replay_run(demand, forecast, lead_time, factor, state) -> np.ndarray:
     """``replay_runs`` for a single run and rule: shapes (reports,) in, (3, reports) out."""
-    points, sizes = _point_and_size(forecast, lead_time, factor)
+    points, sizes = point_and_size(forecast, lead_time, factor)
     stock, on_order, wait = state.tolist()
     levels, orders = [stock], []
     for units, point, size in zip(demand.tolist(), points.tolist(), sizes.tolist()):
@@ -82,6 +82,7 @@ def replay_run(demand, forecast, lead_time, factor, state) -> np.ndarray:
     return np.array([levels[:-1], orders, levels[1:]])
 
 
-def _point_and_size(forecast, lead_time, factor):
+def point_and_size(forecast, lead_time, factor):
+    """The stock below which an order is placed, and the units that it is for."""
     point = np.trunc((factor * forecast) * lead_time)
     return point, np.maximum(np.trunc((forecast * lead_time) * factor), 1.0)

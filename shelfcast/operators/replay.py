@@ -14,17 +14,18 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators import replay_tasks, series
 from shelfcast.operators.reorder_policy import DEFAULT_POLICY, RUN_TERMS, ReorderPolicy
-from shelfcast.operators.replay_tasks import BLOCK, ENTRY, QUANTITIES, SUMS
+from shelfcast.operators.replay_tasks import BLOCK, CROSSINGS, ENTRY, QUANTITIES, SUMS
 from shelfcast.operators.rolling import number_steps
 from shelfcast.operators.series import SERIES_HASH
 from shelfcast.schema import COUNTS, SERIES
 from shelfcast.skew import PARTITION, SplitRows, deal_blocks, series_limit, split_by_size
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, release
 
 LEDGER_COLUMNS = [
     *SERIES,
@@ -43,8 +44,6 @@ LEDGER_COLUMNS = [
     "total_cost",
 ]
 
-_PARALLEL_PASSES = 4
-
 # A plain table, or steps that are already numbered.
 Reports = DataFrame | SplitRows
 
@@ -127,7 +126,7 @@ def _lay_out(
         blocks = part.withColumn(BLOCK, step - (step - 1) % series_limit(part.sparkSession))
         blocks = materialize(blocks.select(*columns, BLOCK))
         entries = _entry_states(blocks.select(*needed, BLOCK), policies)
-        return _starting_from(blocks, entries)
+        return _dealt(blocks, entries).drop(PARTITION).sortWithinPartitions(*keys, BLOCK, "step")
 
     return steps.map(whole, split)
 
@@ -135,44 +134,47 @@ def _lay_out(
 def _entry_states(blocks: DataFrame, policies: Sequence[ReorderPolicy]) -> DataFrame:
     """The exact state that each block starts from, without any task walking a whole run.
 
-    Every block is first walked from a guess. A block is then ``stale``, and is walked again, for
-    as long as the block before hands over another state than the one it was walked from. A run's
-    first block needs no guess, so once none is stale all are right.
-
-    Two passes usually do, because a shelf forgets how it began when it runs empty. Where it does
-    not, as under constant demand, later passes take only each run's earliest stale block, which
-    keeps the total work linear.
+    In each pass the blocks are walked side by side from the states asked of them, and the outcomes
+    are chained from each run's start to see which further states must be tried (see
+    ``kernels.block_chain``). Two passes do if the shelf forgets how it began, or never runs low;
+    three or four if it repeats a cycle. Every pass settles at least one more block of each run.
     """
     keys = _run_keys(blocks)
     block = [*keys, BLOCK]
-    walk = partial(replay_tasks.handovers, keys=keys, policies=policies)
-    guess = {ENTRY: F.lit(None).cast("binary"), "stale": F.lit(True)}
-    entries = materialize(blocks.select(*block).distinct().withColumns(guess))
-    schema = _schema_of(entries.drop("stale"))
-
-    for passes in count():
-        due = entries.where("stale")
-        if passes >= _PARALLEL_PASSES:
-            due = series.first_rows(due, keys, [F.col(BLOCK)])
-        first, last = due.agg(F.min(BLOCK), F.max(BLOCK)).first()
+    schema = _schema_of(blocks.select(*block), CROSSINGS)
+
+    def walk(rows: pa.Table) -> pa.Table:
+        return replay_tasks.cross_block(rows, keys, policies)
+
+    def per_block(rows: DataFrame, states: str) -> DataFrame:
+        by_policy = F.array_sort(F.collect_list(F.struct("policy", states)))[states]
+        return rows.groupBy(*block).agg(by_policy.alias(ENTRY))
+
+    unknown = F.lit(None).cast("array<array<double>>")
+    due, chained = blocks.select(*block).distinct().withColumn(ENTRY, unknown), None
+    nearby = blocks
+    for passes in count(1):
+        walked = _dealt(nearby, due).groupBy(PARTITION, *block).applyInArrow(walk, schema)
+        known = walked if chained is None else chained.unionByName(walked)
+        by_lane = known.groupBy(*keys, "policy")
+        rechained = by_lane.applyInArrow(lambda rows: replay_tasks.chain_run(rows, passes), schema)
+        chained, previous = materialize(rechained), chained
+        if previous is not None:
+            release(previous)
+        first, last = chained.where(F.size("asks") > 0).agg(F.min(BLOCK), F.max(BLOCK)).first()
         if first is None:
-            return entries
+            return per_block(chained, "entry")
+        due = per_block(chained, "asks").where(F.size(F.flatten(ENTRY)) > 0)
         nearby = blocks.where(F.col(BLOCK).between(first, last))
-        handed = _starting_from(nearby, due).mapInArrow(walk, schema)
-        news = entries.join(handed.withColumnRenamed(ENTRY, "handed"), block, "left")
-        news = news.join(due.select(*block, F.lit(True).alias("walked")), block, "left")
-        entry = F.coalesce("handed", ENTRY)
-        stale = ~entry.eqNullSafe(F.col(ENTRY)) | (F.col("stale") & F.isnull("walked"))
-        entries = materialize(news.select(*block, entry.alias(ENTRY), stale.alias("stale")))
 
 
-def _starting_from(blocks: DataFrame, entries: DataFrame) -> DataFrame:
-    """The blocks that ``entries`` names, laid out with the entry state on each one's first row."""
+def _dealt(blocks: DataFrame, entries: DataFrame) -> DataFrame:
+    """The blocks that ``entries`` names, dealt to tasks with their ``ENTRY`` on their first row."""
     keys = _run_keys(blocks)
     block, number = [*keys, BLOCK], F.expr(f"(step - 1) DIV {series_limit(blocks.sparkSession)}")
-    rows = blocks.join(entries.select(*block, ENTRY), block)
+    rows = blocks.join(materialize(entries), block)
     rows = rows.withColumn(ENTRY, F.when(F.col("step") == F.col(BLOCK), F.col(ENTRY)))
-    return deal_blocks(rows, keys, number).drop(PARTITION).sortWithinPartitions(*block, "step")
+    return deal_blocks(rows, keys, number)
 
 
 def _schema_of(rows: DataFrame, *added: str) -> str:

@@ -8,18 +8,25 @@ side, so memory does not depend on the size of the partition.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import fields
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from shelfcast.kernels.block_chain import Crossings, chain, cross
 from shelfcast.kernels.reorder_rule import opening_state, replay_runs
 from shelfcast.operators.reorder_policy import RUN_TERMS, ReorderPolicy
 from shelfcast.schema import SERIES
 
-# The step at which a block starts, and on that row the bytes of the state to start it from.
+# The step at which a block starts, and on that row, for each policy, the state to start it from.
 BLOCK, ENTRY = "_block", "_entry"
 
+# Per block and policy: its ``Crossings``, its likeliest entry and the states to try next.
+_KNOWLEDGE = [field.name for field in fields(Crossings)]
+_LISTS = [*_KNOWLEDGE, "entry", "asks"]
+CROSSINGS = ", ".join(["policy bigint", *(f"{name} array<double>" for name in _LISTS)])
+
 QUANTITIES = ["start_inventory", "order_qty", "ending_inventory"]
 SUMS = ["units_held", "total_stockout", "orders_placed", "total_demand"]
 
@@ -61,13 +68,39 @@ def partial_totals(
         yield from totals.to_batches()
 
 
-def handovers(batches: Batches, keys: list[str], policies: Sequence[ReorderPolicy]) -> Batches:
-    """The state that each stretch ends in, as the ``ENTRY`` of a block at the step after it."""
-    for rows, starts, _, state in _replay(batches, policies):
-        lasts = rows.take(np.append(starts[1:], rows.num_rows) - 1)
-        entries = [stretch.tobytes() for stretch in state.swapaxes(0, 1)]
-        following = lasts.select(keys).append_column(BLOCK, pa.array(lasts["step"].to_numpy() + 1))
-        yield from following.append_column(ENTRY, pa.array(entries)).to_batches()
+def cross_block(rows: pa.Table, keys: list[str], policies: Sequence[ReorderPolicy]) -> pa.Table:
+    """The ``CROSSINGS`` of one block from the states in its ``ENTRY``, or else from a guess."""
+    rows = rows.sort_by("step")
+    first, demand = rows.slice(0, 1), rows["units_sold"].to_numpy().astype(float)
+    asks = first[ENTRY][0].as_py() or _entry_state(first, policies)[:, 0].T
+    terms = zip(*(_term(first, policies, name)[0] for name in RUN_TERMS))
+    found = [
+        vars(cross(demand, forecast, *rule, np.reshape(states, (-1, 3))))
+        for forecast, rule, states in zip(_forecasts(rows, policies).T, terms, asks)
+    ]
+    names = first.select([*keys, BLOCK]).take([0] * len(policies))
+    return _with_lists(names.append_column("policy", pa.array(range(len(policies)))), found)
+
+
+def chain_run(rows: pa.Table, passes: int) -> pa.Table:
+    """Merge what is known of one run's blocks under one policy; renew ``entry`` and ``asks``."""
+    # Only rows of earlier passes have an entry, so this puts the newest walks of a block last.
+    rows = rows.take(np.lexsort([np.asarray(rows["entry"].is_null()), rows[BLOCK].to_numpy()]))
+    blocks: dict[int, Crossings] = {}
+    for block, *lists in zip(rows[BLOCK].to_pylist(), *(rows[name] for name in _KNOWLEDGE)):
+        found = Crossings(*(each.values.to_numpy() for each in lists))
+        blocks[block] = blocks[block].merge(found) if block in blocks else found
+    outcomes = zip(blocks.values(), chain(list(blocks.values()), passes))
+    found = [{**vars(known), "entry": entry, "asks": asks} for known, (entry, asks) in outcomes]
+    _, firsts = np.unique(rows[BLOCK].to_numpy(), return_index=True)
+    return _with_lists(rows.drop_columns(_LISTS).take(firsts), found)
+
+
+def _with_lists(names: pa.Table, rows: Sequence[Mapping]) -> pa.Table:
+    for name in _LISTS:
+        lists = [np.ravel(row[name]) if name in row else None for row in rows]
+        names = names.append_column(name, pa.array(lists, pa.list_(pa.float64())))
+    return names
 
 
 def _replay(batches: Batches, policies: Sequence[ReorderPolicy]) -> Iterator[_Replayed]:
@@ -110,7 +143,7 @@ def _entry_state(firsts: pa.Table, policies: Sequence[ReorderPolicy]) -> np.ndar
     if ENTRY in firsts.column_names:
         for stretch, entry in enumerate(firsts[ENTRY].to_pylist()):
             if entry:
-                state[:, stretch] = np.frombuffer(entry).reshape(len(state), -1)
+                state[:, stretch] = np.transpose(entry)
     return state
 
 

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from shelfcast.kernels import block_chain
 from shelfcast.kernels.reorder_rule import opening_state, replay_run, replay_runs
 from shelfcast.operators import replay_tasks, replenishment
 from shelfcast.operators.reorder_policy import ReorderPolicy
@@ -70,7 +71,7 @@ def test_a_run_carries_over_from_chunk_to_chunk(monkeypatch):
 
 
 def test_oversized_series_are_replayed_exactly_by_many_tasks(splitting):
-    # The steady series never runs low, so no block can be guessed and each waits for the last.
+    # The steady series never runs low, so it never forgets its opening stock.
     demand = {"noisy": np.random.default_rng(0).poisson(4, 250), "steady": np.full(250, 2)}
     opening = {"noisy": 10, "steady": 1000}
     reports = [series_rows(demand[name], name, inventory_level=opening[name]) for name in demand]
@@ -82,6 +83,58 @@ def test_oversized_series_are_replayed_exactly_by_many_tasks(splitting):
         assert rows.task.nunique() > 2
 
 
+def settle(demand, forecast, stock: float, terms: tuple, size: int) -> int:
+    """Chain blocks until none is asked for, check their entries, and count the passes."""
+    parts = [slice(start, start + size) for start in range(0, len(demand), size)]
+
+    def walk(part: slice, states):
+        return block_chain.cross(demand[part], forecast[part], *terms, np.reshape(states, (-1, 3)))
+
+    blocks = [walk(part, [stock, 0, 0]) for part in parts]
+    for passes in range(1, len(parts) + 1):
+        entries, asks = zip(*block_chain.chain(blocks, passes))
+        if not any(asks):
+            break
+        blocks = [known.merge(walk(*work)) for known, *work in zip(blocks, parts, asks)]
+    state = opening_state(np.float64(stock))
+    for part, entry in zip(parts, entries):
+        assert entry == tuple(state) and not any(asks)
+        replay_run(demand[part], forecast[part], *terms, state)
+    return passes
+
+
+@settings(max_examples=60, deadline=None, derandomize=True)
+@given(
+    size=st.integers(1, 60),
+    spread=st.sampled_from([0, 1, 12]),
+    stock=st.sampled_from([-5, 0, 40, 900]),
+    seed=st.integers(0, 2**16),
+)
+def test_chained_blocks_enter_in_exactly_the_states_of_one_walk(size, spread, stock, seed):
+    random = np.random.default_rng(seed)
+    demand, forecast = 9.0 + random.integers(-spread, spread + 1, (2, 9 * size))
+    settle(demand, forecast, stock, (float(random.integers(1, 9)), random.uniform(1, 3)), size)
+
+
+@pytest.mark.parametrize("stock, factor", [(20, 1.2), (10**9, 1.2), (300_000, 3.0), (50, 2.37)])
+def test_a_steady_run_settles_in_a_few_passes_however_long(stock, factor):
+    demand = np.full(20_000, 100.0)
+    assert settle(demand, demand, stock, (2.0, factor), size=500) <= 5
+
+
+def test_twice_the_blocks_of_a_steady_series_take_no_more_passes(splitting, monkeypatch):
+    passes, tables = [], []
+    monkeypatch.setattr("shelfcast.operators.replay.release", tables.append)
+    for blocks in (6, 12):
+        units = np.full(40 * blocks, 9)
+        ledger = reorder_ledger(sales_frame(splitting, series_rows(units, inventory_level=20)))
+        rows = ledger.toPandas().sort_values("step")
+        np.testing.assert_array_equal(rows[OUTCOME], reorder_steps(units, units, 20))
+        passes.append(len(tables) + 1)
+        tables.clear()
+    assert passes[0] == passes[1] <= 3
+
+
 def test_ledger_follows_from_the_fitted_demand(spark, odd_dir):
     ledger = reorder_on_model_forecast(spark, odd_dir).toPandas()
     reports = reports_in_pandas(odd_dir).set_index("row_id")

@@ -11,7 +11,7 @@ from shelfcast.functions import measures
 from shelfcast.functions.dates import month_start, weekday_name
 from shelfcast.functions.measures import all_known, share, total
 from shelfcast.operators import statistics
-from shelfcast.operators.ordering import forward_fill, rank_report
+from shelfcast.operators.ordering import forward_fill, number_rows
 from shelfcast.operators.series import source_order
 from shelfcast.schema import SERIES
 
@@ -102,7 +102,7 @@ def zero_stock_rate(sales: DataFrame, by: str = "region") -> DataFrame:
     """The share of days that began with an empty shelf per label, highest first."""
     rate = share(measures.is_shelf_empty()).alias("zero_stock_rate")
     rates = sales.where(all_known(by)).groupBy(by).agg(rate)
-    return rank_report(rates, F.desc("zero_stock_rate"), by)
+    return number_rows(rates, [F.desc("zero_stock_rate"), by])
 
 
 def demand_quantiles(sales: DataFrame, by: Sequence[str] = ("store_id", "category")) -> DataFrame:

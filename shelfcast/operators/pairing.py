@@ -2,11 +2,15 @@
 
 Rows pair on store, product and date. Null keys never match, and a key that occurs several times on
 both sides gives every combination. A forecast that is not finite counts as missing.
+
+Series that are large, or whose repeats multiply, are set apart first, and their much repeated days
+are shared among tasks. Adaptive execution would miss them: their skew lies in the join's output.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +20,25 @@ from shelfcast.operators import rolling, series
 from shelfcast.operators.rolling import RECENT_REPORTS
 from shelfcast.operators.series import SERIES_HASH
 from shelfcast.schema import SERIES, SERIES_DAY
-from shelfcast.skew import SplitRows, split_by_size, split_together
+from shelfcast.skew import (
+    SHARE,
+    SHARE_PARTITION,
+    SplitRows,
+    split_by_size,
+    split_together,
+    spread_repeats,
+)
 from shelfcast.sources.scratch import materialize
 
 
 def attach_forecast(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
     """All sales rows, with ``forecast`` where there is one, in place of any that they had."""
-    return _join(sales, _usable(forecasts), "left")
+    return _join_by_size(sales, _usable(forecasts), "left")
 
 
 def forecast_pairs(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Only the sales rows that have a forecast, with it."""
-    return _join(sales, _usable(forecasts).where(F.isnotnull("forecast")), "inner")
+    return _join_by_size(sales, _usable(forecasts).where(F.isnotnull("forecast")), "inner")
 
 
 def counted_pairs(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -37,14 +48,14 @@ def counted_pairs(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
     """
 
     def whole(reports: DataFrame, plans: DataFrame) -> DataFrame:
-        return forecast_pairs(reports, plans).withColumn("copies", F.lit(1))
+        return _join(reports, plans, "inner").withColumn("copies", F.lit(1))
 
     def split(*tables: DataFrame) -> DataFrame:
         reports, plans = (
             table.groupBy(*table.columns).agg(F.count("*").alias(name))
             for table, name in zip(tables, ("reports", "plans"))
         )
-        pairs = _join(reports, plans, "inner")
+        pairs = _join_oversized(reports, plans, "inner")
         return pairs.withColumn("copies", F.expr("reports * plans")).drop("reports", "plans")
 
     usable = forecasts.select(*SERIES_DAY, "forecast").where(finite("forecast").isNotNull())
@@ -76,11 +87,11 @@ def attach_by_size(sales: SplitRows, forecasts: SplitRows) -> SplitRows:
     """``attach_forecast`` that leaves each ordinary series in one partition, for what follows."""
 
     def whole(*tables: DataFrame) -> DataFrame:
-        return attach_forecast(*map(series.copartition_series, tables))
+        reports, plans = map(series.copartition_series, tables)
+        return _join(reports, _usable(plans), "left")
 
     def split(reports: DataFrame, plans: DataFrame) -> DataFrame:
-        # Once stored, their size is known, and if it is small the reports need no shuffle at all.
-        return _join(reports, materialize(_usable(plans)), "left", may_broadcast=True)
+        return _join_oversized(reports, _usable(plans), "left")
 
     return sales.map(whole, split, forecasts)
 
@@ -91,6 +102,19 @@ def filled_steps(paired: SplitRows) -> SplitRows:
     return rolling.add_recent_mean(steps, "_stand_in").map(_use_stand_in)
 
 
+def mean_paired_units(sales: DataFrame, forecasts: DataFrame) -> Column:
+    """The mean units of the rows of ``attach_forecast``, without making them.
+
+    A report counts once for each of its forecasts, so only the repeated forecast keys are joined.
+    """
+    keys = forecasts.where(all_known(*SERIES_DAY)).groupBy(*SERIES_DAY).count()
+    repeated = materialize(keys.where(F.col("count") > 1))
+    reports = sales.select(*SERIES_DAY, "units_sold").where(all_known("units_sold"))
+    copies = F.coalesce(F.col("count").cast("double"), F.lit(1.0))
+    mean = F.sum(copies * F.col("units_sold")) / F.sum(copies)
+    return reports.join(repeated, SERIES_DAY, "left").agg(mean).scalar()
+
+
 def forecast_lookup(
     rows: DataFrame,
     store_id: str,
@@ -129,14 +153,26 @@ def forecast_coverage(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _join_by_size(sales: DataFrame, plans: DataFrame, how: str) -> DataFrame:
+    reports, plans = split_together(sales, plans)
+    return reports.map(partial(_join, how=how), partial(_join_oversized, how=how), plans).union()
+
+
+def _join_oversized(reports: DataFrame, plans: DataFrame, how: str) -> DataFrame:
+    # Once stored, their size is known, and if it is small the reports may need no shuffle at all.
+    return _join(*spread_repeats(reports, materialize(plans)), how, may_broadcast=True)
+
+
 def _join(sales: DataFrame, plans: DataFrame, how: str, may_broadcast: bool = False) -> DataFrame:
     """Join on series and date, by default by sort and merge as both sides grow with the data."""
-    theirs = {key: f"_plan_{key}" for key in (SERIES_HASH, *SERIES_DAY) if key in plans.columns}
+    dealt = [key for key in (SHARE, SHARE_PARTITION) if key in plans.columns]
+    keys = [key for key in (SERIES_HASH, *dealt, *SERIES_DAY) if key in plans.columns]
+    theirs = {key: f"_plan_{key}" for key in keys}
     same = [F.col(key) == F.col(other) for key, other in theirs.items()]
     quick = _sort_key(*SERIES_DAY) == _sort_key(*map(theirs.get, SERIES_DAY))
     plans = (plans if may_broadcast else plans.hint("merge")).withColumnsRenamed(theirs)
     unplanned = sales.drop("forecast", "forecast_id")
-    return unplanned.join(plans, [quick, *same], how).drop(*theirs.values())
+    return unplanned.join(plans, [quick, *same], how).drop(*theirs.values(), *dealt)
 
 
 def _sort_key(store: str, product: str, day: str) -> Column:

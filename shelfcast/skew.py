@@ -16,6 +16,7 @@ from shelfcast.sources.scratch import materialize
 SERIES_LIMIT_SETTING = "spark.shelfcast.maxRowsPerSeries"
 MAX_BROADCAST_SERIES = 100_000
 PARTITION, SALT = "_partition", "_salt"
+SHARE, SHARE_PARTITION = "_share", "_share_partition"
 
 _DEFAULT_SERIES_LIMIT = 250_000
 
@@ -128,6 +129,36 @@ def salt_by_demand(requests: DataFrame, *tables: DataFrame) -> list[DataFrame]:
     return [salted(requests, one), *(salted(table, F.explode(each)) for table in tables)]
 
 
+def spread_repeats(sales: DataFrame, forecasts: DataFrame) -> list[DataFrame]:
+    """Both tables, dealt out so that no task pairs all the repeats of one series and day.
+
+    A day with more pairs than ``series_limit`` has its larger side divided into shares, and its
+    other side copied to each. ``SHARE`` and ``SHARE_PARTITION`` then belong among the join's keys.
+    If there is no such day, the tables are returned as they are.
+    """
+    partitions, limit = shuffle_partitions(sales.sparkSession), series_limit(sales.sparkSession)
+    sides = sales.selectExpr(*SERIES_DAY, "true AS sold")
+    sides = sides.union(forecasts.selectExpr(*SERIES_DAY, "false")).where(all_known(*SERIES_DAY))
+    reports, plans = F.count_if("sold"), F.count_if(~F.col("sold"))
+    shares = F.least(F.ceil(reports / limit * plans), F.lit(partitions)).cast("int")
+    days = sides.groupBy(*SERIES_DAY).agg(shares.alias("_shares"), (reports > plans).alias("_sold"))
+    crowded = materialize(days.where("_shares > 1"))
+    if crowded.isEmpty():
+        return [sales, forecasts]
+
+    def dealt(rows: DataFrame, is_divided: Column) -> DataFrame:
+        # Undated rows match nothing, so they can go anywhere.
+        shares = F.when(F.isnull("date"), partitions).otherwise(F.coalesce("_shares", F.lit(1)))
+        one, each = F.array(F.pmod(F.hash(*rows.columns), shares)), F.sequence(F.lit(0), shares - 1)
+        share = F.explode(F.when(~is_divided, each).otherwise(one)).alias(SHARE)
+        rows = rows.join(crowded, SERIES_DAY, "left").select(*rows.columns, share)
+        home = F.hash(*SERIES, F.to_date("date")).cast("bigint")
+        turn = F.pmod(home + F.col(SHARE), F.lit(partitions)).cast("int")
+        return rows.withColumn(SHARE_PARTITION, turn).repartitionById(partitions, SHARE_PARTITION)
+
+    return [dealt(sales, F.col("_sold")), dealt(forecasts, ~F.col("_sold"))]
+
+
 def _set_apart(oversized: DataFrame, *tables: DataFrame) -> list[SplitRows]:
     listed = oversized.limit(MAX_BROADCAST_SERIES + 1).toArrow()
     if listed.num_rows == 0:

@@ -14,6 +14,7 @@ from shelfcast.operators import (
     series,
 )
 from shelfcast.operators.ordering import forward_fill
+from shelfcast.schema import SERIES_DAY, TABLES
 from shelfcast.sources.tables import sales_and_plans
 from tests.compare import assert_same_rows
 from tests.helpers import column, day, frame, sales_frame, series_rows
@@ -121,3 +122,13 @@ def test_a_calendar_without_a_horizon_is_the_observed_dates(spark):
     sales = sales_frame(spark, series_rows([1, 1]), series_rows([1], "Q"))
     calendar = forecasting.forecast_calendar(sales, horizon=0)
     assert sorted(calendar.collect()) == [(day(0), False), (day(1), False)]
+
+
+def test_shared_out_repeats_pair_exactly_like_a_plain_join(splitting):
+    dates = [day(0)] * 30 + [day(1)] * 3 + [day(2)] + [None] * 20
+    sales = sales_frame(splitting, series_rows(range(54), date=dates))
+    planned = [day(0)] * 4 + [day(1)] * 50 + [day(3), None]
+    rows = [(n, date, "S", "P", None, None, n) for n, date in enumerate(planned)]
+    plans = frame(splitting, rows, TABLES["plan_forecasts"]).drop("category", "region")
+    paired = pairing.attach_forecast(sales, plans)
+    assert_same_rows(paired, sales.join(plans, SERIES_DAY, "left").select(*paired.columns))

@@ -13,7 +13,12 @@ from shelfcast.jobs.what_if import look_up_forecast
 from shelfcast.operators import cleaning, exports
 from shelfcast.operators.accuracy import forecast_accuracy
 from shelfcast.operators.forecasting import forecast_ahead, forecast_series
-from shelfcast.operators.pairing import counted_pairs, fill_forecast
+from shelfcast.operators.pairing import (
+    attach_by_size,
+    attach_forecast,
+    counted_pairs,
+    fill_forecast,
+)
 from shelfcast.operators.requests import answer_forecast_requests
 from shelfcast.operators.series import copartition_series, require_history
 from shelfcast.operators.stockout_risk import morning_features
@@ -45,6 +50,10 @@ def rows_per_task(rows) -> list[int]:
     return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def _attach_for_steps(sales, plans):
+    return attach_by_size(*split_together(sales, plans)).oversized
+
+
 @pytest.mark.parametrize(
     "query, shuffles",
     [
@@ -114,6 +123,24 @@ def test_copies_on_both_sides_are_counted_and_not_multiplied_out(spark):
     assert tuple(forecast_accuracy(counted_pairs(sales, plans)).first()) == (10**12, 4, 2, 0.2)
 
 
+@pytest.mark.parametrize("pair", [attach_forecast, _attach_for_steps])
+@pytest.mark.parametrize("reports, plans", [(4_000, 4_000), (40, 400_000)])
+def test_repeats_that_multiply_are_paired_by_many_tasks(spark, pair, reports, plans):
+    def table(copies: int, *columns: str):
+        keys = "'S' store_id", f"if(id < {copies}, 'P', string(id)) product_id", "current_date date"
+        return session.range(copies + 100, numPartitions=1).selectExpr(*keys, *columns)
+
+    session = isolated_session(spark, {"spark.sql.shuffle.partitions": "16"})
+    paired = pair(table(reports, "id row_id"), table(plans, "id forecast_id", "1D forecast"))
+    tasks = rows_per_task(paired.where("product_id = 'P' OR row_id < 0"))
+    assert sum(tasks) == 16_000_000 and max(tasks) < 2_000_000
+
+
+def test_positions_join_sales_to_forecasts_only_once(spark, small_dir, plan_of):
+    plan = plan_of(inventory.inventory_positions(spark, small_dir))
+    assert count("SortMergeJoin", plan) == plan.count("plan_forecasts.parquet") == 1
+
+
 def test_a_join_to_a_summary_splits_a_hot_series(spark):
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.headers import Aliases
 from shelfcast.jobs.io import read_raw
-from shelfcast.jobs.steps import report, run_together
+from shelfcast.jobs.steps import observed, report, run_together
 from shelfcast.operators import cleaning, exports
-from shelfcast.operators.profiling import table_overview
+from shelfcast.operators.profiling import overview_figures
 from shelfcast.operators.series import position_columns, sort_panel
 from shelfcast.sources.catalog import publish_table
 from shelfcast.sources.csv import read_whole_files, write_csv
@@ -18,6 +20,7 @@ from shelfcast.sources.files import child
 from shelfcast.sources.scratch import materialize
 
 CLEAN_TABLE = "retail_cleaned"
+EXPORTS_TABLE = "exports_cleaned"
 CLEAN_SALES = "clean_sales"
 
 
@@ -27,6 +30,9 @@ def clean_feed(
     out_dir: str,
     table: str = CLEAN_TABLE,
     jdbc_url: str | None = None,
+    date_formats: Sequence[str] | None = None,
+    aliases: Aliases | None = None,
+    splittable: bool = False,
 ) -> DataFrame:
     """Clean one raw sales table.
 
@@ -35,23 +41,25 @@ def clean_feed(
     also replaces the SQL table, whose files are ``clean_sales.parquet``, and with ``jdbc_url``
     copies it to that database. Returns the clean rows.
 
+    ``date_formats`` and ``aliases`` replace the accepted date layouts and some roles' headers.
+    ``splittable`` lets many tasks share a large CSV file that has no line break inside a cell.
+
     Raises:
         ValueError: If the source has no date, store or product column.
     """
-    raw = read_raw(spark, source)
-    headers = cleaning.chosen_headers(raw)
-    clean = cleaning.clean_sales(raw, keep=position_columns(raw))
-    clean, _ = run_together(
-        spark,
-        partial(_store, clean, out_dir, table, jdbc_url),
-        lambda: write_csv(cleaning.quarantined_lines(raw), child(out_dir, "quarantine.csv")),
-    )
-    overview, _ = run_together(
+    raw = read_raw(spark, source, splittable)
+    headers = cleaning.chosen_headers(raw, aliases)
+    clean = cleaning.clean_sales(raw, position_columns(raw), aliases, date_formats)
+    store = partial(_store, out_dir=out_dir, table=table, jdbc_url=jdbc_url)
+    figures = [*overview_figures(clean), F.avg("units_sold").alias("mean_units")]
+    quarantine = cleaning.quarantined_lines(raw, aliases)
+    (clean, overview), _ = run_together(
         spark,
-        table_overview(clean).first,
-        partial(write_csv, sort_panel(clean), child(out_dir, f"{CLEAN_SALES}.csv")),
+        partial(observed, clean, store, *figures),
+        partial(write_csv, quarantine, child(out_dir, "quarantine.csv")),
     )
-    report(spark, out_dir, "clean", headers=headers, **overview.asDict())
+    write_csv(sort_panel(clean), child(out_dir, f"{CLEAN_SALES}.csv"))
+    report(spark, out_dir, "clean", headers=headers, **overview)
     return clean
 
 
@@ -59,19 +67,17 @@ def clean_exports(
     spark: SparkSession,
     source: str,
     out_dir: str,
-    table: str = "exports_cleaned",
+    table: str = EXPORTS_TABLE,
     jdbc_url: str | None = None,
 ) -> DataFrame:
     """Clean CSV files whose header layouts differ and are not known in advance.
 
     The source is a folder of CSV files, or a ``*.parquet`` table of ``file_id`` and ``body``.
-    Writes ``clean_sales.csv``, ``header_roles.csv``, ``rejected_files.csv`` and ``quarantine.csv``,
-    and replaces the SQL table. Returns the clean rows.
+    Writes ``clean_sales.csv``, ``header_roles.csv``, ``rejected_files.csv``, ``quarantine.csv`` and
+    ``files.csv``, which names each ``file_id``, and replaces the SQL table. Returns the clean rows.
     """
-    if source.rstrip("/").endswith(".parquet"):
-        files, key = spark.read.parquet(source), "file_id"
-    else:
-        files, key = read_whole_files(spark, source), "file_name"
+    is_table = source.rstrip("/").endswith(".parquet")
+    files = spark.read.parquet(source) if is_table else read_whole_files(spark, source)
 
     def write(name: str, rows: DataFrame) -> None:
         write_csv(rows, child(out_dir, f"{name}.csv"))
@@ -79,16 +85,17 @@ def clean_exports(
     layouts, records = run_together(
         spark,
         lambda: materialize(exports.file_layouts(files)),
-        lambda: materialize(exports.parse_records(exports.export_records(files, key), key)),
+        lambda: materialize(exports.parse_records(exports.export_records(files))),
     )
     clean = records.where(F.isnull("quarantined")).drop("quarantined")
-    quarantine = records.select(key, "record_no", F.col("quarantined").alias("record")).dropna()
+    quarantine = records.selectExpr("file_id", "record_no", "quarantined AS record").dropna()
     stored, *_ = run_together(
         spark,
         partial(_store, clean, out_dir, table, jdbc_url),
         partial(write, CLEAN_SALES, clean),
         partial(write, "quarantine", quarantine),
-        partial(write, "header_roles", exports.header_roles(layouts, key)),
+        partial(write, "header_roles", exports.header_roles(layouts)),
+        partial(write, "files", layouts.select(*files.drop("body").columns)),
         partial(write, "rejected_files", exports.rejected_files(layouts)),
     )
     return stored

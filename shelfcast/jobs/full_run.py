@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.headers import Aliases
 from shelfcast.jobs.clean import CLEAN_SALES, CLEAN_TABLE, clean_feed
 from shelfcast.jobs.forecast import write_forecasts
 from shelfcast.jobs.kpis import ALL_KPIS, write_kpi_tables
@@ -25,18 +26,26 @@ def run_all(
     table: str = CLEAN_TABLE,
     min_points: int = MIN_POINTS,
     resume: bool = False,
+    date_formats: Sequence[str] | None = None,
+    aliases: Aliases | None = None,
+    splittable: bool = False,
 ) -> DataFrame:
     """Clean a raw sales table, fit every series, and write positions and KPIs.
 
     The stages run in this order and stop at the first that fails. Each reads what the one before
     saved in ``out_dir``, and ``progress.json`` lists those that finished. With ``resume``, a run
     with the same arguments carries on after them; otherwise it starts afresh and replaces every
-    output. Returns the KPIs of all three levels.
+    output. The last three arguments go to ``clean_feed``. Returns the KPIs of all three levels.
     """
     progress_path = child(out_dir, "progress.json")
     clean_path = child(out_dir, f"{CLEAN_SALES}.parquet")
     fitted_path = child(out_dir, "fitted_sales.parquet")
-    arguments = {"source": source, "table": table, "min_points": min_points}
+    layout = {
+        "date_formats": list(date_formats or []),
+        "aliases": {role: list(headers) for role, headers in (aliases or {}).items()},
+        "splittable": splittable,
+    }
+    arguments = {"source": source, "table": table, "min_points": min_points, **layout}
 
     progress = read_json(spark, progress_path) if resume else None
     if not progress or progress["arguments"] != arguments:
@@ -52,13 +61,14 @@ def run_all(
         write_json(spark, progress_path, progress)
 
     def forecast() -> None:
-        outcome = with_fitted_demand(clean, min_points)
-        write_forecasts(materialize(outcome, fitted_path), out_dir)
+        write_forecasts(with_fitted_demand(clean, min_points), out_dir, fitted_path)
 
     def kpis() -> None:
-        write_kpi_tables(_with_forecast(clean, spark.read.parquet(fitted_path)), out_dir)
+        rows = _with_forecast(clean, spark.read.parquet(fitted_path))
+        overview = read_json(spark, child(out_dir, "clean_report.json"))
+        write_kpi_tables(rows, out_dir, overview["mean_units"])
 
-    stage("clean", lambda: clean_feed(spark, source, out_dir, table))
+    stage("clean", lambda: clean_feed(spark, source, out_dir, table, **layout))
     clean = spark.read.parquet(clean_path)
     stage("forecast", forecast)
     stage("kpis", kpis)

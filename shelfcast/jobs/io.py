@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,35 +11,53 @@ from shelfcast.functions.cells import parse_number, present
 from shelfcast.operators import cleaning
 from shelfcast.operators.series import position_columns
 from shelfcast.schema import COLUMN_TYPES, DATE_TYPES, SERIES_DAY
-from shelfcast.sources.csv import is_csv, read_raw_csv, read_table_csv
+from shelfcast.sources.csv import (
+    is_csv,
+    read_inferred_csv,
+    read_raw_csv,
+    read_table_csv,
+    with_file_order,
+)
 
 # Roles that cleaning does not keep but that other jobs read from files with raw headers.
 _EXTRA_PARSERS = {"weather": present, "forecast": parse_number}
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table of any layout, CSV as text cells."""
-    rows = read_raw_csv(spark, path) if is_csv(path) else _read_stored(spark, path)
-    return _with_position(rows, "line_id")
+def read_raw(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
+    """Read a table of any layout, CSV as text cells. ``splittable`` is as in ``read_raw_csv``."""
+    rows = read_raw_csv(spark, path, splittable) if is_csv(path) else _read_stored(spark, path)
+    return _with_position(rows, "line_id", path, splittable)
+
+
+def read_any(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table of any layout as it is; the types of CSV columns are inferred from all rows."""
+    if is_csv(path):
+        return read_inferred_csv(spark, path)
+    return _read_stored(spark, path)
 
 
-def read_sales(spark: SparkSession, path: str) -> DataFrame:
+def read_sales(
+    spark: SparkSession, path: str, keys: Sequence[str] = tuple(SERIES_DAY)
+) -> DataFrame:
     """Read a sales table with the declared type of each column; missing cells stay null.
 
     Raises:
-        ValueError: If it has no date, store, product or units.
+        ValueError: If it lacks the units or one of the ``keys``.
     """
-    return _read_typed(spark, path, position="row_id", value="units_sold", extra="weather")
+    return _read_typed(spark, path, [*keys, "units_sold"], position="row_id", extra="weather")
 
 
 def read_forecasts(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_sales``, for a table with a ``forecast`` per date, store and product."""
-    return _read_typed(spark, path, position="forecast_id", value="forecast", extra="forecast")
+    needed = [*SERIES_DAY, "forecast"]
+    return _read_typed(spark, path, needed, position="forecast_id", extra="forecast")
 
 
-def _read_typed(spark: SparkSession, path: str, position: str, value: str, extra: str) -> DataFrame:
-    rows = _read_csv(spark, path, extra) if is_csv(path) else _read_stored(spark, path)
-    absent = [name for name in (*SERIES_DAY, value) if name not in rows.columns]
+def _read_typed(
+    spark: SparkSession, path: str, needed: list[str], position: str, extra: str
+) -> DataFrame:
+    rows = _read_csv(spark, path, needed, extra) if is_csv(path) else _read_stored(spark, path)
+    absent = [name for name in needed if name not in rows.columns]
     if absent:
         raise ValueError(f"{path} has no column {', '.join(absent)}")
     casts = {
@@ -45,7 +65,7 @@ def _read_typed(spark: SparkSession, path: str, position: str, value: str, extra
         for name, kind in rows.dtypes
         if COLUMN_TYPES.get(name, kind) != kind and kind not in DATE_TYPES
     }
-    return _with_position(rows.withColumns(casts), position)
+    return _with_position(rows.withColumns(casts), position, path)
 
 
 def _read_stored(spark: SparkSession, path: str) -> DataFrame:
@@ -53,20 +73,22 @@ def _read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.table(name) if scheme == "table" else spark.read.parquet(path)
 
 
-def _read_csv(spark: SparkSession, path: str, extra: str) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, needed: list[str], extra: str) -> DataFrame:
     """Files with the library's own headers are read strictly, others by the role of each header."""
     text = read_raw_csv(spark, path)
     if set(SERIES_DAY) <= set(text.columns):
         return read_table_csv(spark, path)
-    text = cleaning.conform_columns(text, {extra: [extra]}, keep=position_columns(text))
+    text = cleaning.conform_columns(text, {extra: [extra]}, position_columns(text), needed)
     parsers = {**cleaning.PARSERS, **_EXTRA_PARSERS}
     typed = {name: parsers[name](F.col(name)) for name in text.columns if name in parsers}
     return text.withColumns(typed)
 
 
-def _with_position(rows: DataFrame, name: str) -> DataFrame:
-    """Give rows that bring no position column one that rises through each file."""
+def _with_position(rows: DataFrame, name: str, path: str, splittable: bool = False) -> DataFrame:
+    """Give rows without a position column one that follows each file, and CSV files by name."""
     positions = {column: F.col(column).cast("bigint") for column in position_columns(rows)}
     if positions:
         return rows.withColumns(positions)
+    if is_csv(path):
+        return with_file_order(rows, name, splittable)
     return rows.select(F.monotonically_increasing_id().alias(name), "*")

@@ -17,6 +17,8 @@ from shelfcast.sources.catalog import publish_table
 from shelfcast.sources.csv import read_table_csv, write_csv
 from shelfcast.sources.files import child
 
+CUBE_TABLE = "monthly_kpis"
+
 # For each SQL table: the CSV output that it is loaded from, and the column that is totalled.
 BI_TABLES = {
     "inventory_clean": (f"{CLEAN_SALES}.csv", "units_sold"),
@@ -61,7 +63,7 @@ def publish_bi_tables(
 
 
 def publish_kpi_cube(
-    spark: SparkSession, source: str, table: str = "monthly_kpis", tables_dir: str | None = None
+    spark: SparkSession, source: str, table: str = CUBE_TABLE, tables_dir: str | None = None
 ) -> DataFrame:
     """Replace a SQL table with the KPIs by month, region and category, subtotals included."""
     cube = monthly_kpi_cube(read_sales(spark, source))

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shelfcast.sources.files import child, write_json
 
@@ -25,6 +25,14 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
+def observed(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame], *figures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store the rows, and take some named aggregates of them in the same pass."""
+    observation = Observation()
+    return store(rows.observe(observation, *figures)), observation.get
+
+
 def report(spark: SparkSession, out_dir: str, job: str, **findings: Any) -> None:
     """Log a job's findings and keep them beside its outputs as ``<job>_report.json``."""
     log.info("%s: %s", job, findings)

@@ -31,26 +31,31 @@ PARSERS: dict[str, Parser] = {
 }
 
 
-def chosen_headers(raw: DataFrame, aliases: Aliases | None = None) -> dict[str, str]:
+def chosen_headers(
+    raw: DataFrame, aliases: Aliases | None = None, required: Sequence[str] = REQUIRED_ROLES
+) -> dict[str, str]:
     """The header that plays each role, for the roles that have one.
 
     ``aliases`` replaces the accepted spellings of the roles it names, or adds roles.
 
     Raises:
-        ValueError: If there is no date, store or product column.
+        ValueError: If a ``required`` role, by default date, store or product, has no column.
     """
     roles = resolve_roles(raw.columns, {**HEADER_ALIASES, **(aliases or {})})
-    absent = [role for role in REQUIRED_ROLES if role not in roles]
+    absent = [role for role in required if role not in roles]
     if absent:
         raise ValueError(f"No column for {', '.join(absent)} among the headers {raw.columns}")
     return {role: raw.columns[index] for role, index in roles.items()}
 
 
 def conform_columns(
-    raw: DataFrame, aliases: Aliases | None = None, keep: Sequence[str] = ()
+    raw: DataFrame,
+    aliases: Aliases | None = None,
+    keep: Sequence[str] = (),
+    required: Sequence[str] = REQUIRED_ROLES,
 ) -> DataFrame:
     """The ``keep`` columns, and each role's column as text under the role's name."""
-    headers = chosen_headers(raw, aliases)
+    headers = chosen_headers(raw, aliases, required)
     roles = [_column(header).cast("string").alias(role) for role, header in headers.items()]
     return raw.select(*map(_column, keep), *roles)
 

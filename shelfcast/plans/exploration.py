@@ -47,6 +47,11 @@ def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_text(store_days(spark, data_dir), _TEXT_COLUMNS)
 
 
+def profile_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile of every column, each with the statistics that suit its type."""
+    return profiling.profile_columns(store_days(spark, data_dir))
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass profile with estimated distinct counts and quartiles."""
     columns = ["date", *_TEXT_COLUMNS, *COUNTS, "price"]

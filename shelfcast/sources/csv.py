@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.cells import MISSING_TOKENS
 from shelfcast.schema import COLUMN_TYPES
+from shelfcast.sources.files import child, read_json, write_json
+
+_TYPES_NOTE = "_types.json"
+
+# The low bits of Spark's increasing ids, which count the rows of one task.
+_INDEX_BITS = 33
 
 _DIALECT = {
     "header": True,
@@ -22,12 +29,18 @@ def is_csv(path: str) -> bool:
     return str(path).rstrip("/").lower().endswith((".csv", ".csv.gz", ".csv.bz2"))
 
 
-def read_raw_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
     """Read CSV of an unknown layout as text cells; those that spell a missing value are null.
 
-    Set ``multiline`` if quoted cells may hold line breaks; a file is then read by one task.
+    A file whose header differs from the others' is an error. Quoted cells may hold line breaks, so
+    each file is read by one task. ``splittable`` lets many tasks share a large file that has none;
+    a record with too few or too many cells, as such a break would leave, is then an error.
     """
-    text = spark.read.options(**_DIALECT, multiLine=multiline).csv(path)
+    strict = {"mode": "FAILFAST", "columnPruning": False} if splittable else {}
+    reader = spark.read.options(**_DIALECT, **strict, multiLine=not splittable)
+    text = reader.csv(path)
+    if len(text.inputFiles()) > 1:
+        text = reader.csv(path, schema=text.schema, enforceSchema=False)
     return text.replace(list(MISSING_TOKENS), None)
 
 
@@ -36,38 +49,66 @@ def read_table_csv(
 ) -> DataFrame:
     """Read CSV of a known layout, failing on a header or a value that does not fit the schema.
 
-    By default each column has the type that ``COLUMN_TYPES`` declares for its name. Cells may hold
-    line breaks, so a large table should come in many files, as ``write_csv`` leaves it.
+    Types are declared, never guessed: by default they are those that ``write_csv`` noted beside its
+    files, or else those of ``COLUMN_TYPES`` with ``date`` as a timestamp, which loses no time of
+    day. Cells may hold line breaks, so a large table should come in many files.
     """
     reader = spark.read.options(**_DIALECT, multiLine=True)
-    schema = schema or _declared_schema(reader.csv(path))
+    if not schema:
+        noted = read_json(spark, child(path, _TYPES_NOTE))
+        types = noted or {**COLUMN_TYPES, "date": "timestamp_ntz"}
+        headers = reader.csv(path).columns
+        schema = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in headers)
     return reader.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST")
 
 
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per CSV file under a folder: ``file_name`` (its full path) and ``body``.
+def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV of an unknown layout with the types that one more pass over all its rows finds."""
+    return spark.read.csv(path, **_DIALECT, multiLine=True, inferSchema=True, enforceSchema=False)
+
 
-    Spark does not scan files of zero bytes, so they do not appear.
+def with_file_order(rows: DataFrame, name: str, splittable: bool = False) -> DataFrame:
+    """Put before freshly read rows an id that rises through each file, and from path to path.
+
+    Spark's own ids rise through a file too, but take large files first. The pieces of a
+    ``splittable`` file need all their bits, so there the file's number is a column, ``file_id``.
     """
-    options = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
-    files = spark.read.text(folder, **options)
-    return files.select(
-        F.col("_metadata.file_path").alias("file_name"), F.make_valid_utf8("value").alias("body")
-    )
+    placed = rows.select(F.monotonically_increasing_id().alias(name), "*")
+    if len(rows.inputFiles()) < 2:
+        return placed
+    files = _numbered_files(rows).toDF("file_id", "_file")
+    placed = placed.withColumn("_file", F.input_file_name()).join(files, "_file").drop("_file")
+    if splittable:
+        return placed
+    index = F.col(name).bitwiseAND((1 << _INDEX_BITS) - 1)
+    return placed.withColumn(name, F.shiftleft("file_id", _INDEX_BITS) + index).drop("file_id")
+
+
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per CSV file under a folder: ``file_id`` by path, ``file_name`` and ``body``."""
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
+    path = F.input_file_name().alias("file_name")
+    texts = spark.read.text(folder, wholetext=True, **options)
+    listed = _numbered_files(texts)
+    filled = texts.select(path, F.make_valid_utf8("value").alias("body")).join(listed, "file_name")
+    # Spark lists files of zero bytes but does not scan them. This scan opens no file.
+    scanned = spark.read.load(folder, "binaryFile", **options).select(path)
+    empty = listed.join(scanned, "file_name", "left_anti").withColumn("body", F.lit(""))
+    return filled.unionByName(empty).select("file_id", "file_name", "body")
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the rows, by default replacing what an earlier run wrote to the same path."""
+    types = dict(rows.dtypes)
     # A cast keeps microseconds and leaves out a zero fraction; no pattern does both.
-    times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    times = [name for name, kind in types.items() if kind == "timestamp_ntz"]
     rows = rows.withColumns({name: F.col(f"`{name}`").cast("string") for name in times})
     rows.write.mode(mode).options(**_DIALECT).csv(path)
+    write_json(rows.sparkSession, child(path, _TYPES_NOTE), types)
 
 
-def _declared_schema(text: DataFrame) -> str:
-    types = {name: COLUMN_TYPES.get(name, "string") for name in text.columns}
-    # A column is written in one form, so any date tells whether there is a time of day.
-    example = text.select("date").dropna().first() if "date" in types else None
-    if example and ":" in example.date:
-        types["date"] = "timestamp_ntz"
-    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+def _numbered_files(rows: DataFrame) -> DataFrame:
+    """``file_id`` from 1 and ``file_name`` of the files that Spark has listed for these rows."""
+    paths = pa.array(sorted(rows.inputFiles()), pa.string())
+    numbers = pa.array(range(1, len(paths) + 1), pa.int64())
+    return rows.sparkSession.createDataFrame(pa.table({"file_id": numbers, "file_name": paths}))

@@ -77,12 +77,17 @@ def temporary_folders() -> list[str]:
 def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Remove one of the ``temporary_folders``; any other path is left alone."""
     if folder in _temporary_folders:
-        system, location = _locate(spark, folder)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
+        remove_folder(spark, folder)
         _temporary_folders.discard(folder)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with its content. Callers pass only folders that they made in this run."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

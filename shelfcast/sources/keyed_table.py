@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.skew import join_summary
-from shelfcast.sources.files import child, is_file, list_names
+from shelfcast.sources.files import child, is_file, list_names, remove_folder
 
 _FULL, _CHANGES = "-full", "-changes"
 _DELETED, _COMMIT = "_deleted", "_commit"
@@ -22,12 +22,14 @@ class KeyedTable:
 
     A commit counts once Spark has marked it ``_SUCCESS`` and is never touched again, so a writer
     that stops half way leaves the previous table readable. There must be one writer at a time.
-    Nothing is ever removed here: ``superseded`` names the folders that retention may take.
+    By default nothing is removed: ``superseded`` names the folders that retention may take.
 
     Attributes:
         key: The columns by which rows are replaced; they must not be null.
         unique: False if a key may own several rows, which are then replaced together.
         max_change_sets: After this many the next commit is a full copy, which keeps reads cheap.
+        keep_copies: If set, this writer removes its own commits from before the newest so many
+            full copies. Commits of earlier runs are never removed.
     """
 
     spark: SparkSession
@@ -35,6 +37,12 @@ class KeyedTable:
     key: Sequence[str]
     unique: bool = True
     max_change_sets: int = 16
+    keep_copies: int | None = None
+    _written: list[str] = field(default_factory=list, init=False, repr=False, compare=False)
+
+    def __post_init__(self) -> None:
+        if self.keep_copies is not None and self.keep_copies < 1:
+            raise ValueError("At least the current copy of a table must be kept")
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -128,4 +136,13 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(child(self.path, f"{number:010d}{kind}"))
+        # The write fails if the folder exists, so what is recorded here was made by this writer.
+        writer.parquet(folder := child(self.path, f"{number:010d}{kind}"))
+        if self.keep_copies:
+            self._written.append(folder)
+            self._retire_old_commits()
+
+    def _retire_old_commits(self) -> None:
+        copies = [folder for folder in self._written if folder.endswith(_FULL)]
+        while len(copies) >= self.keep_copies and self._written[0] < copies[-self.keep_copies]:
+            remove_folder(self.spark, self._written.pop(0))

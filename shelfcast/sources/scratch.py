@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
 import uuid
@@ -10,6 +11,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.files import (
+    absolute,
     child,
     make_temporary_folder,
     remove_temporary_folder,
@@ -19,6 +21,7 @@ from shelfcast.sources.files import (
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_databases: list[str] = []
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -28,8 +31,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def scratch_database(spark: SparkSession) -> str:
+    """A new catalog database for tables whose files are in scratch, and that goes when they do."""
+    name, folder = f"shelfcast_{uuid.uuid4().hex}", absolute(spark, scratch_folder(spark, "sql"))
+    spark.sql(f"CREATE DATABASE {name} LOCATION {{folder}}", folder=folder)
+    if not _databases:
+        atexit.register(_drop_databases, spark)
+    _databases.append(name)
+    return name
+
+
+def scratch_table(spark: SparkSession, name: str) -> str:
+    """The full name of a SQL table in a new ``scratch_database``."""
+    return f"{scratch_database(spark)}.{name}"
+
+
 def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made; results that read them stop working."""
+    """Remove what this process made in scratch; results that read it stop working."""
+    _drop_databases(spark)
     for folder in temporary_folders():
         remove_temporary_folder(spark, folder)
 
@@ -53,6 +72,11 @@ def release(*tables: DataFrame) -> None:
             remove_temporary_folder(table.sparkSession, folder)
 
 
+def _drop_databases(spark: SparkSession) -> None:
+    while _databases and spark.sparkContext._jsc is not None:
+        spark.sql(f"DROP DATABASE IF EXISTS {_databases.pop()} CASCADE")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

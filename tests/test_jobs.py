@@ -177,6 +177,58 @@ def test_a_folder_of_exports_is_cleaned_and_a_rerun_replaces_the_outputs(spark,
     assert read_csv(out / "quarantine.csv").record.tolist() == ["2024-01-02,007,P,maybe"]
 
 
+def test_empty_exports_are_rejected_and_records_have_a_unique_position(spark, tmp_path):
+    inbox, out = tmp_path / "in box", tmp_path / "out"
+    inbox.mkdir()
+    for name, lines in {"a": 1, "b": 0, "c": 2}.items():
+        body = "day,store,sku" * bool(lines) + "\n2024-01-01,S,P" * lines
+        (inbox / f"{name}.csv").write_text(body)
+    run("clean-exports", inbox, out)
+    positions = read_csv(out / "clean_sales.csv")[["file_id", "record_no"]]
+    assert sorted(positions.values.tolist()) == [[1, 1], [3, 1], [3, 2]]
+    (rejected,) = read_csv(out / "rejected_files.csv").itertuples()
+    assert rejected.file_name.endswith("b.csv") and rejected.reason == "empty file"
+    assert len(read_csv(out / "files.csv")) == 3
+
+
+def test_a_run_takes_other_date_layouts_and_headers(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text("When,Shop,SKU,Qty\n3/5/2024,S,P,4\n2024/03/06,S,P,6\n")
+    aliases = "--aliases", "date=When", "store_id=Shop", "units_sold=Amount", "units_sold=Qty"
+    formats = "--date-formats", "M/d/yyyy", "yyyy/MM/dd"
+    run("run", tmp_path / "raw.csv", tmp_path / "out", "--min-points", 2, *aliases, *formats)
+    fitted = read_csv(tmp_path / "out" / "series_forecast.csv").sort_values("date")
+    assert fitted.date.tolist() == ["2024-03-05 00:00:00", "2024-03-06 00:00:00"]
+    assert fitted.forecast.tolist() == pytest.approx([4, 6], abs=0.01)
+
+
+def test_the_total_forecast_needs_only_dates_and_units(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text("Date,Units Sold\n2024-01-01,7\n2024-01-02,3\n2024-01-02,4\n")
+    run("forecast-total", tmp_path / "raw.csv", tmp_path, "--horizon", 1)
+    assert read_csv(tmp_path / "total_forecast.csv").forecast.tolist() == [7, 7, 7]
+
+
+def test_forecasts_can_carry_the_labels_of_the_earliest_report(spark, tmp_path):
+    lines = ["Date,Store,SKU,Category,Units", "2024-01-02,S,P,Food,1", "2024-01-01,S,P,Toys,1"]
+    (tmp_path / "raw.csv").write_text("\n".join(lines))
+    run("forecast", tmp_path / "raw.csv", tmp_path, "--min-points", 2, "--first-labels")
+    assert read_csv(tmp_path / "series_forecast.csv").category.tolist() == ["Toys", "Toys"]
+
+
+def test_looking_ahead_lists_the_series_that_it_skipped(out, tmp_path):
+    run("forecast-ahead", out / "clean_sales.csv", tmp_path)
+    skipped = read_csv(tmp_path / "forecast_ahead_skipped.csv")
+    assert skipped.values.tolist() == [["S1", "SHORT", "too few reports"]]
+
+
+def test_a_profile_types_every_column_of_any_table(spark, tmp_path):
+    table = spark.range(4).selectExpr("cast(id / 2 AS decimal(5,2)) cost", "id > 0 open", "'x' tag")
+    table.write.parquet(str(tmp_path / "table"))
+    run("profile", tmp_path / "table", "--save", tmp_path / "profile.csv")
+    profile = read_csv(tmp_path / "profile.csv").set_index("column_name")
+    assert dict(profile.data_type) == {"cost": "decimal(5,2)", "open": "boolean", "tag": "string"}
+    assert (profile["mean"]["cost"], profile.top_count["open"]) == (0.75, 3)
+
+
 def test_forecast_answers_are_json_records_in_date_order(spark, odd_dir, tmp_path):
     tables = ("store_days", "plan_forecasts", "forecast_requests")
     paths = [table_path(odd_dir, name) for name in tables]

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.functions.headers import HEADER_ALIASES, Aliases
 from shelfcast.jobs import (
     clean,
     corrections,
@@ -49,9 +50,10 @@ def run_stream(
     out_dir: str,
     every: str | None = None,
     files_per_batch: int | None = None,
+    keep_copies: int | None = None,
 ) -> DataFrame:
     """Start a streaming job, or resume it from its checkpoint."""
-    return STREAMS[stream](StreamRun(spark, data_dir, out_dir, every, files_per_batch))
+    return STREAMS[stream](StreamRun(spark, data_dir, out_dir, every, files_per_batch, keep_copies))
 
 
 def run_query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
@@ -66,6 +68,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "clean-exports": clean.clean_exports,
     "land-exports": landing.load_backlog,
     "explore": explore.build_exploration_table,
+    "profile": explore.profile_table,
     "sort": explore.sort_sales,
     "bucket": explore.bucket_sales,
     "forecast": forecast.forecast_series,
@@ -101,6 +104,10 @@ _HELP = {
     "table": "SQL table to replace",
     "database": "catalog database or JDBC URL",
     "jdbc_url": "also copy the table to this database",
+    "date_formats": "Spark date patterns to try in turn, such as M/d/yyyy",
+    "aliases": "headers to accept for a role, such as units_sold=Qty",
+    "splittable": "share large CSV files among tasks; no cell may hold a line break",
+    "first_labels": "label all forecasts of a series like its earliest report",
     "min_points": "fewest reports that a series needs to be fitted",
     "limit_groups": "for a trial, take only this many series in key order",
     "horizon": "days to predict",
@@ -122,11 +129,31 @@ _HELP = {
     "forecast_column": "column that the rule takes as expected demand",
     "every": "keep running and look for files at this interval, such as '5 minutes'",
     "files_per_batch": "most input files per micro-batch",
+    "keep_copies": "remove this run's commits from before a table's newest so many full copies",
     "stream": "one of: %(choices)s",
     "query": "one of: %(choices)s",
 }
 
 
+class _CollectAliases(argparse.Action):
+    """Gathers role=header arguments into the headers of each role."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        aliases: dict[str, list[str]] = {}
+        for role, _, header in (text.partition("=") for text in values):
+            if role not in HEADER_ALIASES or not header:
+                parser.error(f"an alias is role=header, with a role of {', '.join(HEADER_ALIASES)}")
+            aliases.setdefault(role, []).append(header)
+        setattr(namespace, self.dest, aliases)
+
+
+_OPTION_STYLES = {
+    bool: {"action": argparse.BooleanOptionalAction},
+    Sequence[str]: {"nargs": "+"},
+    Aliases: {"nargs": "+", "action": _CollectAliases},
+}
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's own docstring."""
     parser = argparse.ArgumentParser(prog="shelfcast", description=__doc__)
@@ -173,7 +200,7 @@ def _add_parameters(command: argparse.ArgumentParser, target: Callable) -> None:
             choices = {"stream": STREAMS, "query": named_queries()}.get(name)
             command.add_argument(name, choices=choices, metavar=name, help=_HELP[name])
         else:
-            how = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+            how = _OPTION_STYLES.get(kind, {"type": kind})
             about = _HELP[name] if default is None else f"{_HELP[name]} (default: {default})"
             command.add_argument(f"--{name.replace('_', '-')}", default=default, help=about, **how)
 

@@ -2,7 +2,7 @@
 
 Either side of a pair may come any time before the other, so every row has to be remembered for
 good. A stream-stream join would keep both tables in the state store; here each batch is appended to
-a Parquet log instead, and only the batch is joined to the part of the log that shares its dates.
+a Parquet log that is partitioned by date, and is joined only to the partitions of its own dates.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.measures import finite
 from shelfcast.operators.series import zero_missing_counts
 from shelfcast.schema import SERIES_DAY
-from shelfcast.sources.files import child
+from shelfcast.sources.files import child, list_names
 from shelfcast.sources.keyed_table import KeyedTable
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, release
 from shelfcast.streaming.runner import StreamRun
 
 _SUMS = ["n", "total_units", "total_forecast", "absolute_error", "squared_error"]
@@ -31,21 +31,36 @@ def forecast_error(run: StreamRun) -> DataFrame:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # Equal rows are logged once with their number, so that copies are never multiplied out.
-        new = materialize(batch.groupBy(*batch.columns).count(), child(log, f"batch={batch_id}"))
+        new = materialize(batch.groupBy(*batch.columns).count())
         pairs = _pairs(new, new)
-        if batch_id:
-            first, last = new.agg(F.min("date"), F.max("date")).first()
-            earlier = new.sparkSession.read.parquet(log).where(F.col("batch") < batch_id)
-            earlier = earlier.where(F.col("date").between(first, last))
+        if (logged := logged_on_dates_of(new, log)) is not None:
             # Spark knows the size of the stored batch: if it is small, the log is not shuffled.
-            earlier = earlier.join(new, SERIES_DAY, "left_semi")
+            earlier = logged.where(F.col("batch") < batch_id).join(new, SERIES_DAY, "left_semi")
             pairs = pairs.union(_pairs(new, earlier)).union(_pairs(earlier, new))
         table.replace(_add_batch(table, pairs, batch_id))
+        _log_batch(new, log, batch_id)
+        release(new)
 
     run.for_each_batch(arrivals, "daily_error", "append", store)
     return table.read(if_absent=_LAYOUT).select("date", *_SUMS[:3], "mae", "rmse")
 
 
+def logged_on_dates_of(new: DataFrame, log: str) -> DataFrame | None:
+    """The log's rows for the dates of these rows, if any. No other date's files are listed."""
+    spark = new.sparkSession
+    dates = new.select(F.col("date").cast("string")).distinct().collect()
+    folders = sorted({f"date={row.date}" for row in dates}.intersection(list_names(spark, log)))
+    reader = spark.read.schema(f"{new.schema.toDDL()}, batch bigint").option("basePath", log)
+    return reader.parquet(*(child(log, folder) for folder in folders)) if folders else None
+
+
+def _log_batch(new: DataFrame, log: str, batch_id: int) -> None:
+    """Add a folder for the batch under each of its dates; a repeated batch replaces its own."""
+    by_date = new.withColumn("batch", F.lit(batch_id)).hint("rebalance", "date")
+    writer = by_date.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("date", "batch").parquet(log)
+
+
 def _pairs(sales_from: DataFrame, plans_from: DataFrame) -> DataFrame:
     sales = sales_from.where(F.isnotnull("units_sold")).select(*SERIES_DAY, "units_sold", "count")
     plans = plans_from.where(F.isnotnull("forecast"))

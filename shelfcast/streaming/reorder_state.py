@@ -1,12 +1,14 @@
 """Run the reorder rule live, carrying each series' stock and open order from report to report.
 
-Files must arrive in ``row_id`` order; within a micro-batch the order is free. A report is replayed
-if its date is after every date seen before it in the series, and is skipped otherwise.
+A report is replayed if its date is after every date before it in the series, by ``row_id``, and is
+skipped otherwise. The files that wait when the job starts may be in any order. A later one that
+goes back in ``row_id`` for some series stops the job, since the rule cannot be run backwards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfcast.functions.dates import epoch_day
+from shelfcast.jobs.steps import log
 from shelfcast.kernels.reorder_rule import replay_run
 from shelfcast.operators.reorder_policy import DEFAULT_POLICY, ReorderPolicy
 from shelfcast.operators.rolling import RECENT_REPORTS
@@ -40,6 +43,7 @@ class Shelf(NamedTuple):
     total_stockout: int = 0
     orders_placed: int = 0
     skipped_rows: int = 0
+    last_row_id: int = -(2**63)
     recent_units: tuple[int, ...] = ()
 
 
@@ -47,8 +51,18 @@ _COUNTERS = ", ".join(f"{name} bigint" for name in Shelf._fields[:-1])
 
 
 def reorder_state(run: StreamRun, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Keep each series' stock, open order and running totals in ``reorder_state``."""
+    """Keep each series' stock, open order and running totals in ``reorder_state``.
 
+    Spark takes files by age. If that is not their ``row_id`` order, the waiting ones are taken as
+    one batch, within which the order is free; ``files_per_batch`` then holds for later ones.
+    """
+    if run.files_per_batch and not run.files_follow("store_days", "row_id"):
+        log.info("reorder state: file times do not follow row_id; catching up in one batch")
+        _run_rule(replace(run, every=None, files_per_batch=None), policy)
+    return _run_rule(run, policy)
+
+
+def _run_rule(run: StreamRun, policy: ReorderPolicy) -> DataFrame:
     def update(key: tuple, frames: Frames, state: GroupState) -> Frames:
         shelf = _advance(Shelf(*state.get) if state.exists else Shelf(), frames, policy)
         state.update((*shelf[:-1], list(shelf.recent_units)))
@@ -58,7 +72,7 @@ def reorder_state(run: StreamRun, policy: ReorderPolicy = DEFAULT_POLICY) -> Dat
     reports = zero_missing_counts(run.read("store_days")).where(in_series())
     day = F.coalesce(epoch_day(), F.lit(_NO_DAY)).alias("day")
     reports = reports.select(*SERIES, "row_id", day, *COUNTS)
-    thinned = reports.mapInArrow(_thin, f"{reports.schema.toDDL()}, reports bigint")
+    thinned = reports.mapInArrow(_thin, f"{reports.schema.toDDL()}, reports long, last_id long")
     shelves = thinned.groupBy(*SERIES).applyInPandasWithState(
         update,
         outputStructType=f"store_id string, product_id string, {_COUNTERS}",
@@ -82,8 +96,8 @@ def reorder_state(run: StreamRun, policy: ReorderPolicy = DEFAULT_POLICY) -> Dat
 def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Before the shuffle, fold the reports that are sure to be skipped into one that is not.
 
-    ``reports`` is the number that a row stands for, so a flood of repeats reaches its series' task
-    as a few rows.
+    ``reports`` is the number that a row stands for and ``last_id`` the highest of their ids, so a
+    flood of repeats reaches its series' task as a few rows.
     """
     for batch in batches:
         codes = np.array([batch[key].dictionary_encode().indices for key in SERIES])
@@ -92,12 +106,12 @@ def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # With the series in the high bits, the running maximum starts anew in each.
         latest_day = np.maximum.accumulate((series << 32) + batch["day"].to_numpy()[order])
         _, first, reports = np.unique(latest_day, return_index=True, return_counts=True)
-        yield batch.take(order[first]).append_column("reports", pa.array(reports))
+        thinned = batch.take(order[first]).append_column("reports", pa.array(reports))
+        yield thinned.append_column("last_id", batch["row_id"].take(order[first + reports - 1]))
 
 
 def _advance(shelf: Shelf, frames: Frames, policy: ReorderPolicy) -> Shelf:
-    received, (_, day, units, stock) = _replayable(frames, shelf.last_day)
-    shelf = shelf._replace(skipped_rows=shelf.skipped_rows + received - len(day))
+    shelf, (_, day, units, stock) = _replayable(frames, shelf)
     if not len(day):
         return shelf
 
@@ -116,21 +130,30 @@ def _advance(shelf: Shelf, frames: Frames, policy: ReorderPolicy) -> Shelf:
         total_stockout=shelf.total_stockout + int(np.maximum(units - opening, 0).sum()),
         orders_placed=shelf.orders_placed + int(np.count_nonzero(ordered)),
         skipped_rows=shelf.skipped_rows,
+        last_row_id=shelf.last_row_id,
         recent_units=tuple(seen[1 - RECENT_REPORTS :].tolist()),
     )
 
 
-def _replayable(frames: Frames, last_day: int) -> tuple[int, np.ndarray]:
-    """Count the reports, and pick in order those that are dated after all before them.
+def _replayable(frames: Frames, shelf: Shelf) -> tuple[Shelf, np.ndarray]:
+    """Pick in order the reports that are dated after all before them, and count the others.
 
     A report that fails this among some of the rows fails among all, so each frame is thinned as it
     comes and at most one report per date is ever held.
     """
-    received, kept = 0, np.empty((4, 0), "int64")
+    received, last_id, kept = 0, shelf.last_row_id, np.empty((4, 0), "int64")
     for frame in frames:
+        if (first_id := frame["row_id"].min()) < shelf.last_row_id:
+            store, product = frame[SERIES].iloc[0]
+            raise ValueError(
+                f"Row {first_id} of store {store}, product {product} arrived out of order,"
+                f" after row {shelf.last_row_id}"
+            )
+        last_id = max(last_id, int(frame["last_id"].max()))
         received += int(frame["reports"].sum())
         kept = np.hstack([kept, [frame[name].to_numpy() for name in ("row_id", "day", *COUNTS)]])
         kept = kept[:, np.argsort(kept[0])]
-        latest_before = np.maximum.accumulate(np.append(last_day, kept[1]))[:-1]
+        latest_before = np.maximum.accumulate(np.append(shelf.last_day, kept[1]))[:-1]
         kept = kept[:, kept[1] > latest_before]
-    return received, kept
+    skipped = shelf.skipped_rows + received - kept.shape[1]
+    return shelf._replace(skipped_rows=skipped, last_row_id=last_id), kept

@@ -6,14 +6,15 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfcast.schema import TABLES
 from shelfcast.session import set_where_unset
 from shelfcast.sources.files import child, is_file
 from shelfcast.sources.keyed_table import KeyedTable
-from shelfcast.sources.tables import table_path
+from shelfcast.sources.tables import read_table, table_path
 
 # Without a watermark state is kept for good, so it belongs on disk and not on the heap.
 _STATE_SETTINGS = {
@@ -37,6 +38,8 @@ class StreamRun:
         every: Interval such as "5 minutes" at which to look for files until stopped. By default
             the job takes what has arrived and ends.
         files_per_batch: Most input files per micro-batch and table; by default no limit.
+        keep_copies: If set, the job removes its own commits from before its tables' newest so many
+            full copies. Keep two or more if others read the tables meanwhile.
     """
 
     spark: SparkSession
@@ -44,6 +47,7 @@ class StreamRun:
     out_dir: str
     every: str | None = None
     files_per_batch: int | None = None
+    keep_copies: int | None = None
 
     def read(self, table: str) -> DataFrame:
         """An input table as a stream with its declared schema, oldest file first."""
@@ -56,8 +60,19 @@ class StreamRun:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(path)
 
+    def files_follow(self, table: str, position: str) -> bool:
+        """Whether the files of an input table, taken oldest first, are in ``position`` order."""
+        rows = read_table(self.spark, self.data_dir, table)
+        files = rows.groupBy("_metadata.file_path", "_metadata.file_modification_time").agg(
+            F.min(position).alias("first"), F.max(position).alias("last")
+        )
+        # One row per listed file. Files of the same age may be taken in any order.
+        older = Window.orderBy("file_modification_time", F.desc("first"))
+        overtaken = F.max("last").over(older.rowsBetween(Window.unboundedPreceding, -1))
+        return files.select((overtaken > F.col("first")).alias("late")).where("late").isEmpty()
+
     def table(self, name: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, child(self.out_dir, name), key)
+        return KeyedTable(self.spark, child(self.out_dir, name), key, keep_copies=self.keep_copies)
 
     def append(self, **streams: DataFrame) -> DataFrame:
         """Append each stream exactly once to the Parquet table of its name; return the first."""

@@ -71,8 +71,9 @@ def best_safety_factor(
     factors: Sequence[float] = SAFETY_FACTORS,
     policy: ReorderPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Each series' cheapest safety factor, ties to the smallest, and the policy's own cost."""
-    factors = sorted({*map(float, factors), float(policy.safety_stock_factor)})
+    """Each series' cheapest of the ``factors``, ties to the smallest, and the policy's own cost."""
+    offered = list(map(float, factors))
+    factors = sorted({*offered, float(policy.safety_stock_factor)})
     trials = {index: replace(policy, safety_stock_factor=s) for index, s in enumerate(factors)}
     factor = F.get(F.lit(factors), F.col("policy").cast("int"))
     totals = replay_totals(rows, trials).withColumns(
@@ -82,7 +83,7 @@ def best_safety_factor(
     ranked = F.struct(F.round("total_cost", 4), "safety_stock_factor", *TOTALS)
     is_default = F.col("safety_stock_factor") == policy.safety_stock_factor
     best = totals.groupBy(*SERIES).agg(
-        F.min(ranked).alias("best"),
+        F.min(F.when(F.col("safety_stock_factor").isin(offered), ranked)).alias("best"),
         F.max(F.when(is_default, F.col("total_cost"))).alias("default_cost"),
     )
     chosen = [f"best.{name}" for name in ("safety_stock_factor", *TOTALS)]

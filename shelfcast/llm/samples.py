@@ -56,9 +56,11 @@ def draw_sample(docs: DataFrame, labelled: DataFrame, limit: SampleLimit, seed:
         return Sample(pa.array([], pa.string()), np.array([], int), population)
 
     sizes = F.create_map(*(F.lit(part) for entry in population.items() for part in entry))
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11).cast("double")
-    ordered = labelled.orderBy(draw * sizes[F.col("label")], "doc_id", "label")
-    chosen = ordered.limit(limit.documents).toArrow()
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2.0**53
+    place = draw * sizes[F.col("label")]
+    # A label has about one document per unit of place, so this spares the limit only sure losers.
+    likely = labelled.where(place <= 2 * limit.documents + 100).distinct()
+    chosen = likely.orderBy(place, "doc_id", "label").limit(limit.documents).toArrow()
     ranks = pa.table({"doc_id": chosen["doc_id"], "rank": np.arange(chosen.num_rows)})
     found = _fetch_texts(docs, docs.sparkSession.createDataFrame(ranks), limit.text_bytes)
     distinct = found.group_by("text").aggregate([("rank", "min")]).sort_by("rank_min")

@@ -55,7 +55,7 @@ def write_token_files(
     """Encode every text, append ``end_id`` to it, and save all ids in ascending ``doc_id`` order.
 
     A null or empty text is stored as its end id alone, and a text longer than a block enlarges its
-    block. Rows with the same id are all stored, ordered by text; rows without an id come last.
+    block. Rows with the same id are all stored, by a hash of their text; null ids come last.
     Other columns are not stored. An empty table gives a valid folder without tokens. There are at
     most as many shards as shuffle partitions. Earlier token files in the folder are replaced.
     """
@@ -74,10 +74,13 @@ def write_token_files(
             written += len(ids)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    order = F.col("doc_id").asc_nulls_last()
+    # Only rows that are equal in id and text tie on the hash, and their order makes no difference.
+    texts = texts.withColumns({"hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    order = [F.col("doc_id").asc_nulls_last(), "hash", "origin"]
     limit = [MAX_SORTED_FILES] if shuffle_partitions(spark) > MAX_SORTED_FILES else []
-    ordered = texts.repartitionByRange(*limit, order).sortWithinPartitions(order, "text")
-    blocks = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode_shard, _BLOCKS)
+    ordered = texts.repartitionByRange(*limit, *order).sortWithinPartitions(*order)
+    shards = ordered.select("doc_id", "text", F.spark_partition_id().alias("shard"))
+    blocks = shards.mapInArrow(encode_shard, _BLOCKS)
     write_json(spark, child(folder, "format.json"), {})
     blocks.write.options(**_CONTAINER).mode("overwrite").parquet(child(folder, "blocks"))
     tokens = _write_shard_index(spark, folder)

@@ -7,6 +7,9 @@ first stage; of repeated rows one survives deduplication; an empty table passes
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,7 @@ from shelfcast.llm.queries import (
     tokenizer_path,
     training_labels,
 )
+from shelfcast.session import build_session
 from shelfcast.sources.scratch import materialize, release
 
 
@@ -89,6 +93,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line and save its result."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the Parquet table of token ids")
+    given = parser.parse_args(argv)
+    run(build_session(), given.data_dir).write.parquet(given.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What the operators read, and the whole row where no column that they add can replace it."""
     return docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
@@ -96,3 +109,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _unwrapped(rows: DataFrame) -> DataFrame:
     return rows.select("row.*")
+
+
+if __name__ == "__main__":
+    main()

@@ -5,7 +5,7 @@
 3. A bucket's members are compared with its most central one only, the **pivot**. This settles a
    group of copies in work that follows its size, not its number of pairs.
 4. Members that are still outside their pivot's component are compared with the rest, unless a count
-   of their unshared shingles proves that they can match no one. No bucket is capped.
+   of their shared shingles proves that they can match no one. No bucket is capped.
 
 A comparison first estimates the similarity from the sketches, and intersects the full sets only if
 the estimate comes near the threshold.
@@ -159,9 +159,7 @@ def _full_sets(texts: DataFrame, stars: DataFrame, similarity: Similarity) -> Da
     """The sketch and the ``shingles`` of every text that shares a bucket."""
     wanted = broadcast_if_small(stars.select("doc_id"))
     candidates = texts.join(wanted, "doc_id", "semi").distinct()
-    sole = F.count("*").over(Window.partitionBy("doc_id")) == 1
-    layout = f"{_SKETCH}, shingles array<bigint>"
-    return _sketch(candidates.withColumn("sole_text", sole), similarity, layout)
+    return _sketch(candidates, similarity, f"{_SKETCH}, shingles array<bigint>")
 
 
 def _pivots_as_probes(stars: DataFrame) -> DataFrame:
@@ -189,21 +187,23 @@ def _outsiders_as_probes(stars: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _without_hopeless(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Leave out members with so many shingles of their own that none of their arena can match.
+    """Leave out members that share too few shingles with all other components of their arena.
 
     These are most of the texts that merely share a long passage, and the heavily edited copies.
     """
-    held = members.select("arena", "doc_id").join(sets, "doc_id")
-    owner = F.when(F.col("sole_text"), F.col("doc_id")).alias("doc_id")
-    uses = held.select("arena", owner, F.explode("shingles").alias("shingle"))
-    users = uses.groupBy("arena", "shingle").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("users")
+    held = members.join(sets.select("doc_id", "shingles"), "doc_id")
+    uses = held.select(*members.columns, F.explode("shingles").alias("shingle"))
+    crossing = with_group_summary(
+        uses.withColumn("shingle", F.xxhash64("arena", "shingle")),
+        key="shingle",
+        spread_by="doc_id",
+        summary={},
+        having=F.min("component_id") != F.max("component_id"),
     )
-    own = users.where("users = 1").dropna().groupBy("arena", "doc_id").count()
     sized = with_group_summary(members, "arena", "doc_id", {"fewest": F.min("n_shingles")})
-    shared = F.col("n_shingles") - F.coalesce("count", F.lit(0))
+    counted = sized.join(crossing.groupBy("arena", "doc_id").count(), ["arena", "doc_id"])
+    shared = F.col("count")
     least_union = F.col("n_shingles") + F.greatest(F.col("fewest") - shared, F.lit(0))
-    counted = sized.join(own, ["arena", "doc_id"], "left")
     return counted.where(shared >= F.floor(threshold * least_union)).select(*members.columns)
 
 

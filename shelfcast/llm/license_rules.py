@@ -53,6 +53,7 @@ WORDINGS = (
     (r"\bspdx license identifier\b|^license(?= )", "licensed under"),
     (r"\b(?:released|distributed|published|available|provided) under\b", "licensed under"),
     (r"\b(?:under|subject to) the terms (?:and conditions )?of\b", "under"),
+    (r"\bcontents of this file are subject to\b", "licensed under"),
     (r"\bunder (?:the|an?)\b", "under"),
 )
 
@@ -125,6 +126,8 @@ SENTENCES = (
     ("unlicense-grant", "free and unencumbered software released into the public domain"),
     ("gnu-warranty", "distributed in the hope that it will be useful but without any warranty"),
     ("gnu-copy", "should have received a copy of the [al]?gpl"),
+    ("lgpl-title", "^lgpl 3 29 june 2007"),
+    ("apache-title", "^apache 2 january 2004"),
     ("apache-copy", "may obtain a copy of the license at"),
     ("apache-warranty", "distributed on an as is basis without warranties or conditions"),
     ("apache-terms", "see the license for the specific language governing"),
@@ -153,6 +156,8 @@ RULES = (
     ("MIT", _MIT),
     ("MIT-0", ("mit-grant", "mit-warranty")),
     ("ISC", ("isc-grant", "isc-warranty")),
+    ("Apache-2.0", ("apache-title",)),
+    ("LGPL-3.0-only", ("lgpl-title", "copyright")),
     ("Zlib", ("zlib-grant",)),
     ("Unlicense", ("unlicense-grant",)),
     *((spdx, (f"under-{spdx}",)) for spdx in _NAMED.values()),

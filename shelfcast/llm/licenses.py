@@ -19,9 +19,10 @@ UNKNOWN_SENTENCE = "unknown"
 
 _COMMENT_MARKS = r"(?m)^[ \t]*+(?:[#*;%]++|/[/*]++|--)"
 
-# Lines that are a statement of their own, although no full stop ends them.
+# Lines that are a statement of their own, although no full stop ends them, unless they run on.
 _STATEMENT_LINES = (
     r"(?im)^[ \t]*+((?:copyright (?:\(c\)|©|\d{4})|©|spdx-license-identifier|licen[cs]e:).*+)"
+    r"(?!\r?\n[ \t]*+(?-i:[a-z]))"
 )
 
 # A blank line, or a closing mark before white space unless it ends an abbreviation or a field name.

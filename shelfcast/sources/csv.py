@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.functions.cells import MISSING_TOKENS
 from shelfcast.schema import COLUMN_TYPES
@@ -39,8 +39,11 @@ def read_raw_csv(spark: SparkSession, path: str, splittable: bool = False) -> Da
     strict = {"mode": "FAILFAST", "columnPruning": False} if splittable else {}
     reader = spark.read.options(**_DIALECT, **strict, multiLine=not splittable)
     text = reader.csv(path)
-    if len(text.inputFiles()) > 1:
-        text = reader.csv(path, schema=text.schema, enforceSchema=False)
+    if text.columns and len(text.inputFiles()) > 1:
+        # Spark compares each header with the schema, so that needs the names as they are written.
+        written = reader.csv(path, schema=text.schema, header=False).first()
+        schema = StructType([StructField(name or "", StringType()) for name in written])
+        text = reader.csv(path, schema=schema, header=True, enforceSchema=False).toDF(*text.columns)
     return text.replace(list(MISSING_TOKENS), None)
 
 

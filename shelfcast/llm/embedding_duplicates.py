@@ -26,12 +26,14 @@ from shelfcast.llm.batches import Columns, list_array, offsets_of, slices, with_
 from shelfcast.llm.components import connected_components, merge_links, with_component
 from shelfcast.llm.groups import with_group_summary
 from shelfcast.operators.ordering import number_rows
+from shelfcast.skew import shuffle_partitions
 from shelfcast.sources.scratch import materialize, release
 
 # The axes are sought among this many components. Any axes keep the join exact.
 _MAX_BASIS_WIDTH = 1_024
 _BRANCH_BITS = 4
 _LEAF_ROWS = 256
+_MAX_BLOCK_VALUES = 1 << 21
 
 # Added to epsilon squared, so that rounding never skips a pair right at the threshold.
 _SLACK = 1e-9
@@ -41,14 +43,18 @@ _FOUND = "fingerprint string, links bigint, node bigint, root bigint"
 
 @dataclass(frozen=True)
 class GridOrder:
-    """The least cosine of a link, the number of principal axes, and the vectors in a block."""
+    """The least cosine of a link, the number of principal axes, and the vectors in a block.
+
+    A vector is shuffled once for each block that its own is paired with. By default, blocks are
+    therefore as large as a task's memory allows while every shuffle partition still gets one.
+    """
 
     threshold: float = 0.93
     axes: int = 8
-    block_rows: int = 2_048
+    block_rows: int | None = None
 
     def __post_init__(self) -> None:
-        if not -1 <= self.threshold <= 1 or self.axes < 1 or self.block_rows < 1:
+        if not -1 <= self.threshold <= 1 or self.axes < 1 or (self.block_rows or 1) < 1:
             raise ValueError("Give a cosine from -1 to 1, an axis and a row for each block.")
 
     @property
@@ -197,7 +203,14 @@ def _in_grid_order(vectors: DataFrame, grid: GridOrder) -> DataFrame:
     layout = "place array<double>, cell array<int>"
     placed = with_computed_columns(vectors, F.col("embedding"), layout, project)
     ordered = number_rows(placed, ["group", "cell", "fingerprint"])
-    return ordered.withColumn("block", F.expr(f"(position - 1) DIV {grid.block_rows}")).drop("cell")
+    size = grid.block_rows or _block_rows(vectors)
+    return ordered.withColumn("block", F.expr(f"(position - 1) DIV {size}")).drop("cell")
+
+
+def _block_rows(vectors: DataFrame) -> int:
+    count, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    per_partition = count // shuffle_partitions(vectors.sparkSession)
+    return max(_LEAF_ROWS, min(per_partition, _MAX_BLOCK_VALUES // (width or 1)))
 
 
 def _self_join(ordered: DataFrame, grid: GridOrder) -> DataFrame:

@@ -44,6 +44,9 @@ _ESTIMATE_MARGIN = 5
 # Few probes are sent to blocks only this many times their own size, for even tasks at little cost.
 _BLOCK_PER_PROBE = 16
 
+# Up to this many outsiders are compared with their arena at once, without a bound to rule them out.
+_FEW_OUTSIDERS = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -62,6 +65,10 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("A shingle needs a word, and the threshold must lie in (0, 1].")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator()
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -80,13 +87,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     direct = _compare(_pivots_as_probes(stars), sets, similarity)
     components = connected_components(direct.unionByName(_equal_sets(linkable)))
-    unsettled = materialize(_outsiders_as_probes(stars, components))
-    possible = materialize(_without_hopeless(unsettled, sets, similarity.threshold))
-    further = materialize(_compare(possible, sets, similarity))
+    further = _links_of_outsiders(stars, components, sets, similarity)
     if not further.isEmpty():
         components, partial = connected_components(components.union(further)), components
         release(partial)
-    release(stars, sets, unsettled, possible, further)
+    release(stars, sets, further)
     return with_component(sketches.select("doc_id", "n_shingles"), components, "doc_id")
 
 
@@ -172,6 +177,19 @@ def _pivots_as_probes(stars: DataFrame) -> DataFrame:
     )
 
 
+def _links_of_outsiders(
+    stars: DataFrame, components: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """A scratch table of the links between components that their pivots did not reveal."""
+    may_match = _may_match(similarity.exact_threshold)
+    members = materialize(_with_arena_sizes(_outsiders_as_probes(stars, components)))
+    hopeful = materialize(_with_overlap_bound(members, sets).where(may_match))
+    # The smallest sets are often among those that went, which tightens the bound for the rest.
+    links = materialize(_compare(_with_arena_sizes(hopeful).where(may_match), sets, similarity))
+    release(members, hopeful)
+    return links
+
+
 def _outsiders_as_probes(stars: DataFrame, components: DataFrame) -> DataFrame:
     """Stars that span several components, merged into one arena for each pivot's component."""
     component = F.col("component_id")
@@ -186,12 +204,14 @@ def _outsiders_as_probes(stars: DataFrame, components: DataFrame) -> DataFrame:
     return mixed.select("arena", "doc_id", "n_shingles", component, outside).distinct()
 
 
-def _without_hopeless(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Leave out members that share too few shingles with all other components of their arena.
+def _with_overlap_bound(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``shared``: the most shingles that a member can have in common with another component.
 
-    These are most of the texts that merely share a long passage, and the heavily edited copies.
+    This is small for texts that merely share a long passage, and for heavily edited copies. With
+    only a few outsiders, comparing them costs less than counting, so all shingles are assumed.
     """
-    held = members.join(sets.select("doc_id", "shingles"), "doc_id")
+    crowded = F.col("outsiders") > _FEW_OUTSIDERS
+    held = members.where(crowded).join(sets.select("doc_id", "shingles"), "doc_id")
     uses = held.select(*members.columns, F.explode("shingles").alias("shingle"))
     crossing = with_group_summary(
         uses.withColumn("shingle", F.xxhash64("arena", "shingle")),
@@ -200,11 +220,21 @@ def _without_hopeless(members: DataFrame, sets: DataFrame, threshold: float) ->
         summary={},
         having=F.min("component_id") != F.max("component_id"),
     )
-    sized = with_group_summary(members, "arena", "doc_id", {"fewest": F.min("n_shingles")})
-    counted = sized.join(crossing.groupBy("arena", "doc_id").count(), ["arena", "doc_id"])
-    shared = F.col("count")
+    counted = members.join(crossing.groupBy("arena", "doc_id").count(), ["arena", "doc_id"], "left")
+    shared = F.when(crowded, F.coalesce("count", F.lit(0))).otherwise(F.col("n_shingles"))
+    return counted.select(*members.columns, shared.alias("shared"))
+
+
+def _with_arena_sizes(members: DataFrame) -> DataFrame:
+    sizes = {"outsiders": F.count_if("probe"), "fewest": F.min("n_shingles")}
+    return with_group_summary(members.drop(*sizes), "arena", "doc_id", sizes)
+
+
+def _may_match(threshold: Fraction) -> Column:
+    """Whether a member's ``shared`` shingles could suffice, with the arena's smallest set."""
+    shared = F.col("shared")
     least_union = F.col("n_shingles") + F.greatest(F.col("fewest") - shared, F.lit(0))
-    return counted.where(shared >= F.floor(threshold * least_union)).select(*members.columns)
+    return shared * threshold.denominator >= least_union * threshold.numerator
 
 
 def _compare(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -244,9 +274,8 @@ def _compare(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
         "sketch",
         "shingles",
     )
-    threshold = Fraction(similarity.threshold).limit_denominator()
     by_tile = tiles.groupBy("arena", "row", "column")
-    return by_tile.applyInArrow(lambda tile: _link_tile(tile, threshold), LINKS)
+    return by_tile.applyInArrow(lambda tile: _link_tile(tile, similarity.exact_threshold), LINKS)
 
 
 def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:

@@ -1,6 +1,6 @@
 """Connected components of a graph of integer ids, of any size and shape.
 
-The rounds follow Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), with a
+The passes follow Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), with a
 union-find over each partition in place of the small-star step.
 """
 
@@ -31,10 +31,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = ("node", "root")
     forest = _merge(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")))
-    while not _is_flat(forest):
-        forest, previous = _merge(_skip_to_grandparents(forest)), forest
+    if _is_flat(forest):
+        return forest
+    # Most copies hang on by a single link. They sit out the passes and follow their parent after.
+    marked = materialize(_with_leaves_marked(forest))
+    core = _merge(marked.where(~F.col("leaf")).drop("leaf"))
+    while not _is_flat(core):
+        core, previous = _merge(_skip_to_grandparents(core)), core
         release(previous)
-    return forest
+    flat = materialize(_skip_to_grandparents(core.union(marked.where("leaf").drop("leaf"))))
+    release(forest, marked, core)
+    return flat
 
 
 def with_component(rows: DataFrame, components: DataFrame, id_column: str) -> DataFrame:
@@ -93,6 +100,11 @@ def _skip_to_grandparents(forest: DataFrame) -> DataFrame:
     return children.select(F.col("other").alias("node"), F.least("hub", "least").alias("root"))
 
 
+def _with_leaves_marked(forest: DataFrame) -> DataFrame:
+    around = with_group_summary(_from_both_ends(forest), "hub", "other", {"links": F.count("*")})
+    return around.where("other < hub").selectExpr("hub node", "other root", "links = 1 leaf")
+
+
 def _is_flat(forest: DataFrame) -> bool:
     """Whether every id with a link to a smaller one has no other link."""
     hubs = _from_both_ends(forest).groupBy("hub")

@@ -70,7 +70,7 @@ def embedding_groups(embeddings: DataFrame, grid: GridOrder = GridOrder()) -> Da
     named after, and keeps, the smallest id that links reach. A row links with nothing if its id,
     label or vector is null, or its vector is empty, zero or has a null or non-finite component.
     Rows that share an id count as separate vectors of one component. Other columns are not read or
-    returned.
+    returned, and an empty table gives an empty result.
     """
     rows = _with_fingerprint(embeddings)
     usable = rows.where(F.isnotnull("fingerprint"))

@@ -71,7 +71,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, and its ``score``: its share of all languages' positive outputs.
 
     Only the text is read, all of it, so repeated texts get the same answer. A text that is null or
-    has no letter is ``und`` with score 0. A tie goes to the language that sorts first.
+    has no letter is ``und`` with score 0. A tie goes to the language that sorts first. An empty
+    table stays empty, and input columns with the added names are replaced.
     """
     layout = "lang_pred string, score double"
     return with_computed_columns(docs, whole_text(), layout, model.predict)

@@ -47,10 +47,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the ``licenses`` that each text states, and the ``sentence_ids`` that they rest on.
 
-    Licences are listed once each in the order of the text, by SPDX identifier where there is one.
-    A legal sentence that is not known is listed as ``unknown``, and no rule matches across it. Null
+    Licences are listed once each in the order of the text, by SPDX identifier where there is one. A
+    legal sentence that is not known is listed as ``unknown``, and no rule matches across it. Null
     and empty texts give empty lists; a licence counts wherever it stands in a long text; repeated
-    rows are scanned one by one. Identifiers and licence names must not hold brackets.
+    rows are scanned one by one. Identifiers and licence names must not hold brackets. An empty
+    table stays empty, and input columns with the added names are replaced.
     """
     identifiers = F.transform(
         _legal_sentences(whole_text()),

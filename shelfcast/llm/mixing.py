@@ -63,7 +63,8 @@ def mix_sources(
     Rows gain their source's columns from ``rates``, their number of ``copies`` and which ``copy``
     they are, from 1. With ``list_unused``, a row without copies is listed once with a null copy. A
     source without a rate is not used. The draw depends only on the seed and ``doc_id``, so rows
-    with the same id, or with none, share it.
+    with the same id, or with none, share it. Texts are not read, so any text is copied as it is. An
+    empty table stays empty, and input columns with the added names are replaced.
     """
     name = F.concat_ws(":", F.lit(str(seed)), F.col("doc_id").cast("string"))
     digits = F.conv(F.substring(F.md5(name), 1, _DRAW_DIGITS), 16, 10).cast("bigint")

@@ -134,7 +134,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add the ``score`` from 0 to 1 that a text is good, and the ``attention`` on each passage.
 
     Only the text is read, so repeated texts score alike. A longer text has more passages, and a
-    null or wordless one scores 0.
+    null or wordless one scores 0. An empty table stays empty, and input columns with the added
+    names are replaced.
     """
     layout = "score double, attention array<float>"
     return with_computed_columns(docs, whole_text(), layout, model.score)

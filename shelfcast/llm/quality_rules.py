@@ -119,7 +119,8 @@ def apply_quality_rules(
     Reported measures are computed for every document, others only for those that reach a rule that
     needs them. The sample decides nothing but the order. As that rests on timings, a document that
     fails several rules may name another of them in another run. Null and empty texts measure 0 and
-    fail for too few words; no text is too long. Repeated rows are judged one by one.
+    fail for too few words; no text is too long. Repeated rows are judged one by one. An empty table
+    stays empty, and input columns with the added names are replaced.
     """
     texts = draw_sample(docs, docs.select("doc_id", F.lit(0).alias("label")), sample).texts
     return run_cascade(docs, order_rules(profile_rules(texts, rules)), report)
@@ -153,7 +154,7 @@ def run_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str] =
     """Like ``apply_quality_rules``, with the rules in the order given."""
     names = pa.array([rule.name for rule in rules], pa.string())
 
-    def judge(texts: pa.Array) -> Columns:
+    def cascade(texts: pa.Array) -> Columns:
         measures, remaining = Measures(texts), np.arange(len(texts))
         reported = {name: measures[name] for name in report}
         failed = np.full(len(texts), -1)
@@ -165,4 +166,4 @@ def run_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str] =
         return {**reported, "kept": kept, "rejected_by": names.take(pa.array(failed, mask=kept))}
 
     layout = [*(f"{name} bigint" for name in report), "kept boolean", "rejected_by string"]
-    return with_computed_columns(docs, whole_text(), ", ".join(layout), judge)
+    return with_computed_columns(docs, whole_text(), ", ".join(layout), cascade)

@@ -32,13 +32,17 @@ class Sample:
     population: dict
 
 
-def binary_labels(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    """``doc_id`` and ``label`` of the documents that are marked 0 or 1, and never both."""
+def clear_labels(labels: DataFrame, column: str) -> DataFrame:
+    """``doc_id`` and ``label`` of the ids that are marked 0 or 1, and never both."""
     marks = labels.select("doc_id", F.col(column).cast("int").alias("label"))
     marked = marks.where(F.col("label").isin(0, 1)).groupBy("doc_id")
     ranges = marked.agg(F.min("label").alias("label"), F.max("label").alias("highest"))
-    agreed = ranges.where(F.col("label") == F.col("highest")).drop("highest")
-    return agreed.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    return ranges.where(F.col("label") == F.col("highest")).drop("highest")
+
+
+def binary_labels(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """The ``clear_labels`` that belong to one of these documents."""
+    return clear_labels(labels, column).join(docs.select("doc_id").distinct(), "doc_id", "semi")
 
 
 def draw_sample(docs: DataFrame, labelled: DataFrame, limit: SampleLimit, seed: int = 0) -> Sample:

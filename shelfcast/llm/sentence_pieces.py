@@ -121,6 +121,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, verify: bool = False) -> D
     A null or empty text has no ids. A character without a piece becomes its UTF-8 bytes, and so
     does a literal space marker, which keeps it apart from a space. Repeated texts encode alike.
     With ``verify``, the ids are decoded again, and ``round_trip`` says whether they give the text.
+    An empty table stays empty, and input columns with the added names are replaced.
     """
     encoder = WordEncoder(model.segment)
 
@@ -140,7 +141,8 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``decoded`` text of each row's ``token_ids``.
 
     Markers become spaces and byte pieces join into characters. A null list gives the empty text,
-    control ids give nothing, null and unknown ids give " ⁇ ", and stray bytes give U+FFFD.
+    control ids give nothing, null and unknown ids give " ⁇ ", and stray bytes give U+FFFD. An empty
+    table stays empty, and input columns with the added names are replaced.
     """
     raw = with_computed_columns(
         encoded, F.col("token_ids"), "decoded binary", lambda ids: {"decoded": model.decode(ids)}

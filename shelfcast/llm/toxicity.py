@@ -26,7 +26,7 @@ from shelfcast.llm.batches import (
     with_computed_columns,
 )
 from shelfcast.llm.groups import with_lookup
-from shelfcast.llm.samples import Sample, SampleLimit, binary_labels, draw_sample
+from shelfcast.llm.samples import Sample, SampleLimit, binary_labels, clear_labels, draw_sample
 from shelfcast.llm.training import Adam, Weights, mini_batches, prior_shift, sigmoid, sole_label
 from shelfcast.llm.words import Words, hash_strings, scramble, split_words
 
@@ -47,9 +47,8 @@ _THRESHOLD_STEPS = 100
 _DOUBT = 4
 
 # Every filter is stored at the greatest width, with zeros beyond its own.
-_FILTER_MASK = np.arange(_SPAN * _DIMENSIONS) < _DIMENSIONS * np.repeat(
-    FILTER_WIDTHS, _FILTERS_PER_WIDTH
-).reshape(-1, 1)
+_WIDTHS = np.repeat(FILTER_WIDTHS, _FILTERS_PER_WIDTH)
+_FILTER_MASK = np.arange(_SPAN * _DIMENSIONS) < _DIMENSIONS * _WIDTHS[:, None]
 
 # ASCII punctuation separates words; these other marks are trimmed from their ends.
 _PUNCTUATION_TO_SPACE = np.frombuffer(
@@ -141,7 +140,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the ``score`` from 0 to 1 that a text is toxic.
 
     Only the text is read, all of it, so repeated texts score alike. A null text, or one of nothing
-    but spaces and ASCII punctuation, scores 0.
+    but spaces and ASCII punctuation, scores 0. An empty table stays empty, and input columns with
+    the added names are replaced.
     """
     return with_computed_columns(docs, whole_text(), "score double", model.score)
 
@@ -158,9 +158,7 @@ def language_thresholds(
     Of equally good thresholds the nearest to ``default`` wins, then the lower. Null is a language
     of its own. A language with fewer than ``min_examples`` of either label gets no row.
     """
-    known = scored.select("doc_id", "lang", "score").join(
-        binary_labels(scored, labels, label), "doc_id"
-    )
+    known = scored.select("doc_id", "lang", "score").join(clear_labels(labels, label), "doc_id")
     levels = known.groupBy("lang", F.floor(F.col("score") * _THRESHOLD_STEPS).alias("level")).agg(
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
     )

@@ -108,6 +108,7 @@ _HELP = {
     "aliases": "headers to accept for a role, such as units_sold=Qty",
     "splittable": "share large CSV files among tasks; no cell may hold a line break",
     "first_labels": "label all forecasts of a series like its earliest report",
+    "parquet": "also save the table as Parquet",
     "min_points": "fewest reports that a series needs to be fitted",
     "limit_groups": "for a trial, take only this many series in key order",
     "horizon": "days to predict",

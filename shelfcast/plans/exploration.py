@@ -16,8 +16,8 @@ _TEXT_COLUMNS = [*SERIES, *LABELS, "weather"]
 
 def build_exploration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table with missing cells filled and calendar, shelf and sell-through columns."""
-    source = table_path(data_dir, "store_days")
-    return explore.build_exploration_table(spark, source, scratch_folder(spark, "exploration"))
+    source, folder = table_path(data_dir, "store_days"), scratch_folder(spark, "exploration")
+    return explore.build_exploration_table(spark, source, folder, parquet=True)
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.functions.cells import MISSING_TOKENS
 from shelfcast.schema import COLUMN_TYPES
-from shelfcast.sources.files import child, read_json, write_json
+from shelfcast.sources.files import child, is_file, read_json, write_json
 
 _TYPES_NOTE = "_types.json"
 
@@ -58,7 +58,7 @@ def read_table_csv(
     """
     reader = spark.read.options(**_DIALECT, multiLine=True)
     if not schema:
-        noted = read_json(spark, child(path, _TYPES_NOTE))
+        noted = None if is_file(spark, path) else read_json(spark, child(path, _TYPES_NOTE))
         types = noted or {**COLUMN_TYPES, "date": "timestamp_ntz"}
         headers = reader.csv(path).columns
         schema = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in headers)

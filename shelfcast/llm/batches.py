@@ -9,11 +9,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from shelfcast.session import set_where_unset
+
 Columns = Mapping[str, np.ndarray | pa.Array]
 
 # Bytes of text, or items of lists, in a slice. Each row counts a little extra, so that a slice of
@@ -22,6 +24,15 @@ _SLICE_SIZE = 1 << 20
 _ROW_OVERHEAD = 256
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to a few slices, unless it has a limit of its own.
+
+    Texts fill Spark's default of 64 MB, and every task holds several copies of a batch outside the
+    executor's heap. The limit changes no result.
+    """
+    set_where_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * _SLICE_SIZE)})
+
+
 def whole_text() -> Column:
     """The ``text`` column as valid UTF-8, with null as the empty text."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
@@ -72,6 +83,7 @@ def with_computed_columns(
 
     Only the source travels to Python. Every task works with its own copy of ``compute``.
     """
+    keep_batches_small(rows.sparkSession)
     schema = StructType.fromDDL(layout)
     fields = list(to_arrow_type(schema))
 
@@ -81,6 +93,8 @@ def with_computed_columns(
             for columns in map(compute, slices(batch)):
                 arrays = [pa.array(columns[field.name]).cast(field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # The worker outlives the task, and would go on holding the memory of its largest slice.
+        pa.default_memory_pool().release_unused()
 
     return with_fields(rows, computed(source), schema.names)
 

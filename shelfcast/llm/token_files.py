@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfcast.llm import bit_packing
-from shelfcast.llm.batches import list_array, slice_bounds, whole_text
+from shelfcast.llm.batches import keep_batches_small, list_array, slice_bounds, whole_text
 from shelfcast.llm.text_encoder import TextEncoder
 from shelfcast.operators.ordering import MAX_SORTED_FILES
 from shelfcast.skew import shuffle_partitions
@@ -64,6 +64,7 @@ def write_token_files(
         raise ValueError("The end id must not be negative, and a block must hold a token.")
     bits = bit_packing.bits_for(max(end_id, *tokenizer.get_vocab().values()) + 1)
     encoder = TextEncoder(tokenizer)
+    keep_batches_small(spark)
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
@@ -96,6 +97,7 @@ class TokenFiles:
         description = read_json(spark, child(folder, "format.json"))
         if not description:
             raise FileNotFoundError(f"{folder} holds no finished token files.")
+        keep_batches_small(spark)
         self.bits: int = description["bits"]
         self.tokens: int = description["tokens"]
         self._blocks = spark.read.schema(_BLOCKS).parquet(child(folder, "blocks"))

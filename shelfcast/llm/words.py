@@ -18,8 +18,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Token ids of several inputs laid end to end, and the offsets at which each input's ids start.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-_CACHE_BYTES = 96 << 20
-_CACHE_ENTRY_BYTES = 150
+_CACHE_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -109,28 +108,30 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts word by word, and remembers the ids of recent words within a fixed memory."""
+    """Encodes texts word by word, and remembers the ids of earlier words within a fixed memory."""
 
     def __init__(self, encode_words: Callable[[pa.Array], Encoded]):
         self._encode_words = encode_words
-        self._known: dict[str | bytes, bytes] = {}
-        self._bytes = 0
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, words: Words) -> Encoded:
         """The ids of each text's words."""
-        if self._bytes > _CACHE_BYTES:
-            self._known, self._bytes = {}, 0
-        entries = words.vocabulary.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, entries), object, len(entries))
-        new = np.flatnonzero(np.equal(found, None))
+        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            # The words that were met first tend to be the common ones.
+            kept = slice(len(self._words) // 4)
+            self._words, self._ids = self._words[kept], self._ids[kept]
+        vocabulary = words.vocabulary.cast(pa.large_binary())
+        entries = pc.index_in(self._words, vocabulary)
+        places = np.full(len(vocabulary), -1)
+        places[entries.drop_null().to_numpy()] = np.flatnonzero(entries.is_valid())
+        new = np.flatnonzero(places < 0)
         if len(new):
-            new_words = words.vocabulary.take(new)
-            ids, offsets = self._encode_words(new_words)
+            ids, offsets = self._encode_words(words.vocabulary.take(new))
+            places[new] = len(self._words) + np.arange(len(new))
             packed = binary_array(ids.astype(np.int32), 4 * offsets)
-            found[new] = packed.to_numpy(zero_copy_only=False)
-            self._known.update(zip(entries[new], found[new]))
-            self._bytes += new_words.nbytes + packed.nbytes + _CACHE_ENTRY_BYTES * len(new)
-        data, starts = bytes_and_offsets(pa.array(found, pa.large_binary()).take(words.codes))
+            self._words = pa.concat_arrays([self._words, vocabulary.take(new)])
+            self._ids = pa.concat_arrays([self._ids, packed])
+        data, starts = bytes_and_offsets(self._ids.take(words.each(places)))
         return data.view(np.int32), starts[words.offsets] // 4
 
 

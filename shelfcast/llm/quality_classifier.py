@@ -44,6 +44,11 @@ class Bags:
     features: np.ndarray
     counts: np.ndarray
 
+    @classmethod
+    def concatenate(cls, parts: list[Bags]) -> Bags:
+        features, counts = zip(*((part.features, part.counts) for part in parts))
+        return cls(np.concatenate(features), np.concatenate(counts))
+
     @cached_property
     def offsets(self) -> np.ndarray:
         return offsets_of(self.counts)
@@ -178,11 +183,11 @@ def fit_quality_model(sample: Sample, seed: int = 0) -> QualityModel:
     """Train the encoder, the attention and the output together on the documents' labels."""
     if (constant := sole_label(sample, default=1)) is not None:
         return QualityModel(None, constant)
-    parts = [describe_passages(part) for part in slices(sample.texts)]
-    features = np.concatenate([part.features for part in parts])
+    bags = Bags.concatenate([describe_passages(part) for part in slices(sample.texts)])
     # The floor on the scale keeps features that hardly vary from being blown up into noise.
-    center, scale = features.mean(axis=0), features.std(axis=0) + 0.1
-    bags = Bags((features - center) / scale, np.concatenate([part.counts for part in parts]))
+    center, scale = bags.features.mean(axis=0), np.array([c.std() for c in bags.features.T]) + 0.1
+    bags.features[:] -= center
+    bags.features[:] /= scale
 
     random = np.random.default_rng(seed)
     weights = initial_weights(len(center), random)

@@ -67,13 +67,12 @@ def draw_sample(docs: DataFrame, labelled: DataFrame, limit: SampleLimit, seed:
     chosen = likely.orderBy(place, "doc_id", "label").limit(limit.documents).toArrow()
     ranks = pa.table({"doc_id": chosen["doc_id"], "rank": np.arange(chosen.num_rows)})
     found = _fetch_texts(docs, docs.sparkSession.createDataFrame(ranks), limit.text_bytes)
-    distinct = found.group_by("text").aggregate([("rank", "min")]).sort_by("rank_min")
-    labels = chosen["label"].take(distinct["rank_min"]).to_numpy()
-    return Sample(distinct["text"].combine_chunks(), labels, population)
+    texts, labels = found["text"].combine_chunks(), chosen["label"].take(found["rank"]).to_numpy()
+    return Sample(texts, labels, population)
 
 
 def _fetch_texts(docs: DataFrame, ranks: DataFrame, room: int) -> pa.Table:
-    """The texts of the ranked ids that fit into ``room`` bytes, lower ranks first."""
+    """The distinct texts of the ranked ids that fit into ``room`` bytes, lower ranks first."""
     matches = docs.select("doc_id", "text").join(F.broadcast(ranks), "doc_id")
     texts = materialize(matches.groupBy("rank").agg(F.min(whole_text()).alias("text")))
     passed_over = []
@@ -84,6 +83,6 @@ def _fetch_texts(docs: DataFrame, ranks: DataFrame, room: int) -> pa.Table:
             passed_over.append(rank)
     unwanted = pa.table({"rank": pa.array(passed_over, pa.int64())})
     wanted = texts.join(F.broadcast(docs.sparkSession.createDataFrame(unwanted)), "rank", "anti")
-    found = wanted.toArrow()
+    found = wanted.groupBy("text").agg(F.min("rank").alias("rank")).orderBy("rank").toArrow()
     release(texts)
     return found

@@ -28,7 +28,7 @@ from shelfcast.llm.batches import keep_batches_small, list_array, slice_bounds,
 from shelfcast.llm.text_encoder import TextEncoder
 from shelfcast.operators.ordering import MAX_SORTED_FILES
 from shelfcast.skew import shuffle_partitions
-from shelfcast.sources.files import child, read_json, write_json
+from shelfcast.sources.files import child, list_names, read_json, write_json
 from shelfcast.sources.scratch import materialize
 
 # Turns the ids of a block's documents, and the offsets at which they start, into a value for each.
@@ -57,11 +57,16 @@ def write_token_files(
     A null or empty text is stored as its end id alone, and a text longer than a block enlarges its
     block. Rows with the same id are all stored, by a hash of their text; null ids come last.
     Other columns are not stored. An empty table gives a valid folder without tokens. There are at
-    most as many shards as shuffle partitions. Earlier token files in the folder are replaced.
+    most as many shards as shuffle partitions.
+
+    Raises:
+        FileExistsError: If the folder holds anything already. Nothing in it is changed.
     """
     spark, tokenizer = docs.sparkSession, Tokenizer.from_file(tokenizer_file)
     if end_id < 0 or block_tokens < 1:
         raise ValueError("The end id must not be negative, and a block must hold a token.")
+    if list_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty; token files need a folder of their own.")
     bits = bit_packing.bits_for(max(end_id, *tokenizer.get_vocab().values()) + 1)
     encoder = TextEncoder(tokenizer)
     keep_batches_small(spark)
@@ -82,8 +87,7 @@ def write_token_files(
     ordered = texts.repartitionByRange(*limit, *order).sortWithinPartitions(*order)
     shards = ordered.select("doc_id", "text", F.spark_partition_id().alias("shard"))
     blocks = shards.mapInArrow(encode_shard, _BLOCKS)
-    write_json(spark, child(folder, "format.json"), {})
-    blocks.write.options(**_CONTAINER).mode("overwrite").parquet(child(folder, "blocks"))
+    blocks.write.options(**_CONTAINER).parquet(child(folder, "blocks"))
     tokens = _write_shard_index(spark, folder)
     description = {"bits": bits, "end_id": end_id, "tokens": tokens}
     write_json(spark, child(folder, "format.json"), description)

@@ -106,11 +106,22 @@ def test_any_range_of_a_narrow_stream_can_be_read(scattered, tmp_path, five_bit_
     assert all(len(block["payload"]) == -(-5 * block["n_tokens"] // 8) for block in blocks)
 
 
-def test_a_rerun_replaces_and_a_failed_run_is_not_read(spark, tmp_path, five_bit_tokenizer):
+def test_earlier_files_are_never_replaced(spark, tmp_path, five_bit_tokenizer):
+    folder = str(tmp_path / "out")
+    write_token_files(numbered(spark, ["1 2"]), folder, five_bit_tokenizer, end_id=40)
+    with pytest.raises(FileExistsError):
+        write_token_files(numbered(spark, ["3"]), folder, five_bit_tokenizer, end_id=40)
+    assert TokenFiles(spark, folder).read_range(0, 3).tolist() == [1, 2, 40]
+
+
+def test_an_empty_table_gives_a_folder_without_tokens(spark, tmp_path, five_bit_tokenizer):
     folder, docs = str(tmp_path / "out"), numbered(spark, [prose(1)])
-    write_token_files(docs, folder, five_bit_tokenizer, end_id=40)
     files = write_token_files(docs.limit(0), folder, five_bit_tokenizer, end_id=40)
     assert (files.bits, files.tokens, files.documents().collect()) == (6, 0, [])
+
+
+def test_a_failed_run_is_not_read(spark, tmp_path, five_bit_tokenizer):
+    folder = str(tmp_path / "out")
     failing = spark.range(2).selectExpr("id doc_id", "if(id = 1, raise_error('lost'), '1') text")
     with pytest.raises(PySparkException, match="lost"):
         write_token_files(failing, folder, five_bit_tokenizer, end_id=40)

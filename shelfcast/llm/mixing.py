@@ -26,6 +26,11 @@ def word_count() -> Column:
     return F.regexp_count(whole_text(), F.lit(WORD_PATTERN)).cast("bigint")
 
 
+def id_or_content() -> Column:
+    """A key for a document's draw: its ``doc_id``, or a hash of its text if it has no id."""
+    return F.coalesce(F.col("doc_id").cast("string"), F.md5(whole_text()))
+
+
 def source_rates(
     docs: DataFrame,
     size: Column,
@@ -56,17 +61,22 @@ def source_rates(
 
 
 def mix_sources(
-    docs: DataFrame, rates: DataFrame, seed: int = 0, list_unused: bool = False
+    docs: DataFrame,
+    rates: DataFrame,
+    seed: int = 0,
+    list_unused: bool = False,
+    key: Column | str = "doc_id",
 ) -> DataFrame:
     """Emit each row ``floor(rate)`` times, and once more with the probability of the fraction.
 
     Rows gain their source's columns from ``rates``, their number of ``copies`` and which ``copy``
     they are, from 1. With ``list_unused``, a row without copies is listed once with a null copy. A
-    source without a rate is not used. The draw depends only on the seed and ``doc_id``, so rows
-    with the same id, or with none, share it. Texts are not read, so any text is copied as it is. An
-    empty table stays empty, and input columns with the added names are replaced.
+    source without a rate is not used. The draw depends only on the seed and the ``key``, so rows
+    with the same key, or with none, share it; ``id_or_content`` suits a table where ids may be
+    missing. Any text is copied as it is. An empty table stays empty, and input columns with the
+    added names are replaced.
     """
-    name = F.concat_ws(":", F.lit(str(seed)), F.col("doc_id").cast("string"))
+    name = F.concat_ws(":", F.lit(str(seed)), key)
     digits = F.conv(F.substring(F.md5(name), 1, _DRAW_DIGITS), 16, 10).cast("bigint")
     rate = F.coalesce("rate", F.lit(0.0))
     extra = digits / float(16**_DRAW_DIGITS) < rate - F.floor(rate)

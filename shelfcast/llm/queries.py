@@ -90,9 +90,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the corpus's own size takes from each document, repeats counted."""
     docs = read_corpus_table(spark, data_dir)
-    sized = materialize(docs.select("doc_id", "source", mixing.word_count().alias("size")))
+    size, key = mixing.word_count().alias("size"), mixing.id_or_content().alias("key")
+    sized = materialize(docs.select("doc_id", "source", size, key))
     rates = mixing.source_rates(sized, F.col("size"), SOURCE_WEIGHTS)
-    emitted = mixing.mix_sources(sized, rates, list_unused=True).fillna({"copy": 0})
+    emitted = mixing.mix_sources(sized, rates, list_unused=True, key="key").fillna({"copy": 0})
     last_copies = emitted.where(F.col("copy") == F.col("copies"))
     taken = (F.col("size") * F.col("copy")).alias("taken")
     return last_copies.select("doc_id", "size", "source_size", "target", taken)

@@ -71,7 +71,8 @@ SOURCE_MIX = f"""
 WITH
 sized AS (
     SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), {_WORD})) AS size,
-        ('0x' || left(md5(concat_ws(':', '0', doc_id)), 13))::BIGINT / pow(16, 13) AS draw
+        coalesce(doc_id::VARCHAR, md5(coalesce(text, ''))) AS key,
+        ('0x' || left(md5('0:' || key), 13))::BIGINT / pow(16, 13) AS draw
     FROM documents
 ),
 sources AS (

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm.mixing import mix_sources, source_rates, word_count
+from shelfcast.llm.mixing import id_or_content, mix_sources, source_rates, word_count
 from tests.helpers import frame
 from tests.llm.helpers import ODD_ROWS, assert_passes_through, odd_documents, words_of
 
@@ -50,6 +50,15 @@ def test_copies_are_the_whole_rate_and_a_repeatable_draw_for_the_rest(spark):
     assert Counter(again.doc_id) == Counter(emitted.doc_id) != Counter(reseeded.doc_id)
 
 
+def test_documents_without_ids_are_drawn_one_by_one(spark):
+    columns = "if(id % 3 > 0, id, NULL) doc_id", "string(id) text", "'web' source"
+    docs = spark.range(9_000).selectExpr(*columns)
+    rates = frame(spark, [("web", 0.4)], "source string, rate double")
+    emitted = mix_sources(docs, rates, key=id_or_content()).toPandas().doc_id
+    assert emitted.isna().sum() == pytest.approx(1_200, abs=100)
+    assert set(emitted.dropna()) == set(mix_sources(docs, rates).toPandas().doc_id.dropna())
+
+
 def test_odd_rows_are_all_counted_and_an_empty_table_stays_empty(spark):
     docs, sizes = odd_documents(spark), Counter()
     for _, text, _, source in ODD_ROWS:

@@ -74,6 +74,13 @@ def test_a_query_equals_its_sql(spark, request, folder, query):
     assert_same_rows(query(spark, data_dir), expected)
 
 
+def test_a_mix_meets_its_targets_when_no_document_has_an_id(spark, tmp_path):
+    docs = [(None, f"word {number}", "aa", "ab"[number % 2]) for number in range(3_000)]
+    mixed = queries.source_mix(spark, write_tables(tmp_path, documents=docs)).toPandas()
+    taken = mixed.groupby("target").taken.sum()
+    assert taken.tolist() == pytest.approx([2_000, 4_000], rel=0.05)
+
+
 @pytest.mark.parametrize("query", [*DEFINITIONS, *LEARNED, *OTHERS], ids=lambda q: q.__name__)
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     folder = write_tables(tmp_path, documents=[], labels=[], embeddings=embedding_table([], []))

@@ -60,10 +60,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin the documents until the sources' words follow ``SOURCE_WEIGHTS``.
 
-    Copies keep their ``doc_id``. Documents without a source form a source of their own.
+    Copies keep their ``doc_id``. Documents without a source form a source of their own, and those
+    without an id are drawn by their text.
     """
     rates = mixing.source_rates(docs, mixing.word_count(), SOURCE_WEIGHTS)
-    return _unwrapped(mixing.mix_sources(_wrapped(docs), rates))
+    return _unwrapped(mixing.mix_sources(_wrapped(docs), rates, key=mixing.id_or_content()))
 
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

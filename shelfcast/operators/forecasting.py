@@ -34,7 +34,7 @@ from shelfcast.operators.histories import (
 from shelfcast.operators.piecewise_fit import fit_in_pieces
 from shelfcast.operators.series import MIN_POINTS, SERIES_HASH, without_time_of_day
 from shelfcast.schema import SERIES, SERIES_DAY
-from shelfcast.skew import SplitRows, split_by_size
+from shelfcast.skew import SHARE, SHARE_PARTITION, SplitRows, split_by_size, spread_repeats
 from shelfcast.sources.scratch import materialize
 
 HORIZON_DAYS = 30
@@ -200,6 +200,8 @@ def rolling_backtest(
     columns = "cutoff_date date, date date, baseline double, forecast double"
     predictions = map_series(dated, held_out, columns, min_points)
     recent = dated.where(F.col("date") > F.date_from_unix_date(F.lit(min(cutoffs))))
+    if split_by_size(recent).oversized is not None:
+        return computed_rows(_join_in_shares(recent, materialize(predictions)), keep_skipped)
     if keep_skipped:
         return recent.join(predictions, SERIES_DAY, "right")
     return recent.join(computed_rows(predictions), SERIES_DAY)
@@ -248,6 +250,15 @@ def forecast_totals_by(
     return computed_rows(_forecast_totals(totals, by, horizon, min_dates, model), keep_skipped)
 
 
+def _join_in_shares(reports: DataFrame, outcome: DataFrame) -> DataFrame:
+    """Reports with their day's prediction, and the skipped series. Tasks share a crowded day."""
+    skipped = F.isnotnull("skip_reason")
+    reports, predictions = spread_repeats(reports, outcome.where(~skipped))
+    dealt = [key for key in (SHARE, SHARE_PARTITION) if key in predictions.columns]
+    joined = reports.join(predictions, [*SERIES_DAY, *dealt]).drop(*dealt)
+    return joined.unionByName(outcome.where(skipped), allowMissingColumns=True)
+
+
 def _append_fit(table: pa.Table, min_points: int, model: DemandModel) -> pa.Table:
     """Add the ``_FIT_COLUMNS`` to the rows of one series."""
     history, size = read_history(table), table.num_rows

@@ -12,7 +12,7 @@ from shelfcast.jobs.io import read_sales
 from shelfcast.jobs.what_if import look_up_forecast
 from shelfcast.operators import cleaning, exports
 from shelfcast.operators.accuracy import forecast_accuracy
-from shelfcast.operators.forecasting import forecast_ahead, forecast_series
+from shelfcast.operators.forecasting import forecast_ahead, forecast_series, rolling_backtest
 from shelfcast.operators.pairing import (
     attach_by_size,
     attach_forecast,
@@ -136,6 +136,20 @@ def test_repeats_that_multiply_are_paired_by_many_tasks(spark, pair, reports, pl
     assert sum(tasks) == 16_000_000 and max(tasks) < 2_000_000
 
 
+@pytest.mark.parametrize("keep_skipped", [False, True])
+def test_a_much_repeated_day_is_backtested_by_many_tasks(spark, splitting, keep_skipped):
+    def backtest(session):
+        sales = sales_frame(session, history, history[-1:] * 2_000, series_rows([1], "short"))
+        return rolling_backtest(sales, folds=1, horizon=5, min_points=20, keep_skipped=keep_skipped)
+
+    splitting.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    history = series_rows([n % 7 for n in range(35)])
+    shared = backtest(splitting)
+    tasks = rows_per_task(shared)
+    assert sum(tasks) == 2_005 + keep_skipped and max(tasks) < 500
+    assert_same_rows(shared, backtest(spark))
+
+
 def test_positions_join_sales_to_forecasts_only_once(spark, small_dir, plan_of):
     plan = plan_of(inventory.inventory_positions(spark, small_dir))
     assert count("SortMergeJoin", plan) == plan.count("plan_forecasts.parquet") == 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from shelfcast.jobs.clean import CLEAN_SALES, CLEAN_TABLE, clean_feed
 from shelfcast.jobs.forecast import write_forecasts
 from shelfcast.jobs.kpis import ALL_KPIS, write_kpi_tables
 from shelfcast.jobs.steps import log
-from shelfcast.operators.forecasting import with_fitted_demand
-from shelfcast.operators.pairing import fill_forecast
-from shelfcast.operators.series import MIN_POINTS, in_series
+from shelfcast.operators.forecasting import fit_by_size
+from shelfcast.operators.pairing import filled_steps
+from shelfcast.operators.rolling import without_steps
+from shelfcast.operators.series import MIN_POINTS, SERIES_HASH, in_series, zero_missing_counts
+from shelfcast.skew import SplitRows, split_by_size
 from shelfcast.sources.files import child, read_json, write_json
 from shelfcast.sources.scratch import materialize
 
@@ -60,11 +63,17 @@ def run_all(
         progress["finished"].append(name)
         write_json(spark, progress_path, progress)
 
+    @cache
+    def by_size() -> SplitRows:
+        return split_by_size(zero_missing_counts(clean))
+
     def forecast() -> None:
-        write_forecasts(with_fitted_demand(clean, min_points), out_dir, fitted_path)
+        fitted = fit_by_size(by_size(), min_points).map(lambda part: part.drop(SERIES_HASH))
+        write_forecasts(fitted.union(), out_dir, fitted_path)
 
     def kpis() -> None:
-        rows = _with_forecast(clean, spark.read.parquet(fitted_path))
+        all_small = by_size().oversized is None
+        rows = _with_forecast(clean, spark.read.parquet(fitted_path), all_small)
         overview = read_json(spark, child(out_dir, "clean_report.json"))
         write_kpi_tables(rows, out_dir, overview["mean_units"])
 
@@ -75,13 +84,15 @@ def run_all(
     return spark.read.parquet(child(out_dir, ALL_KPIS))
 
 
-def _with_forecast(clean: DataFrame, outcome: DataFrame) -> DataFrame:
+def _with_forecast(clean: DataFrame, outcome: DataFrame, all_small: bool) -> DataFrame:
     """Every clean row with its fitted value, its series' recent mean or, outside a series, none.
 
     The fit left its values on the rows themselves, so nothing is joined, repeated reports cannot
-    multiply, and only the series that were not fitted are shuffled.
+    multiply, and only the series that were not fitted are shuffled. Their sizes need not be
+    measured again if the fit found them ``all_small``.
     """
     outcome, is_fitted = outcome.select(*clean.columns, "forecast"), F.isnotnull("forecast")
-    unfitted = materialize(fill_forecast(outcome.where(~is_fitted)))
-    rows = outcome.where(is_fitted).unionByName(unfitted)
+    unfitted = outcome.where(~is_fitted)
+    steps = filled_steps(SplitRows(unfitted) if all_small else split_by_size(unfitted))
+    rows = outcome.where(is_fitted).unionByName(materialize(without_steps(steps)))
     return rows.unionByName(clean.where(~in_series()), allowMissingColumns=True)

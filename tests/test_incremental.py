@@ -1,5 +1,7 @@
 """Corrections and deliveries give the same tables however they are divided, repeated or stopped."""
 
+from itertools import chain
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -85,6 +87,26 @@ def test_a_stopped_refit_goes_on_with_the_unsaved_series(spark, tmp_path, monkey
     assert before and after and sorted([*before, *after]) == list("ABCDEF")
 
 
+def test_a_refit_is_saved_in_as_many_parts_as_were_asked_for(spark, tmp_path, monkeypatch):
+    folder, sales, issued = (str(tmp_path / name) for name in ("stored", "sales", "issued"))
+    reports = [series_rows([5], f"P{number:02}")[0] for number in range(24)]
+    sales_frame(spark, reports).write.parquet(sales)
+    changes = [{"restatement_id": number, **report} for number, report in enumerate(reports)]
+    pq.write_table(arrow_table(changes, TABLES["restated_days"]), issued)
+    corrections.store_sales(spark, sales, folder)
+    corrections.refresh_forecasts(spark, folder)
+    corrections.merge_restatements(spark, issued, folder)
+
+    def record(table, rows, deleted_keys):
+        parts.append([row.product_id for row in deleted_keys.collect()])
+
+    parts = []
+    monkeypatch.setattr(KeyedTable, "upsert", record)
+    corrections.refresh_forecasts(spark, folder, series_per_commit=2)
+    assert len(parts) == 12
+    assert sorted(chain(*parts)) == [report["product_id"] for report in reports]
+
+
 def test_deliveries_land_once_in_any_order_and_across_a_stop(spark, odd_dir, tmp_path, monkeypatch):
     files, folder = read_table(spark, odd_dir, "export_files"), str(tmp_path)
     assert landing.load_deliveries(files.where("file_id IN (0, 9, 27)"), folder) == 3

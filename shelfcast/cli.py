@@ -17,6 +17,7 @@ from shelfcast.jobs import (
     explore,
     forecast,
     full_run,
+    io,
     kpis,
     landing,
     publish,
@@ -66,6 +67,8 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "run": full_run.run_all,
     "clean": clean.clean_feed,
     "clean-exports": clean.clean_exports,
+    "repair-exports": clean.repair_exports,
+    "read-csv": io.read_numbered_csv,
     "land-exports": landing.load_backlog,
     "explore": explore.build_exploration_table,
     "profile": explore.profile_table,
@@ -73,6 +76,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "bucket": explore.bucket_sales,
     "forecast": forecast.forecast_series,
     "forecast-total": forecast.forecast_total,
+    "forecast-exports": forecast.forecast_exports_total,
     "forecast-ahead": forecast.forecast_ahead,
     "backtest": forecast.backtest,
     "kpis": kpis.kpi_tables,
@@ -106,6 +110,8 @@ _HELP = {
     "jdbc_url": "also copy the table to this database",
     "date_formats": "Spark date patterns to try in turn, such as M/d/yyyy",
     "aliases": "headers to accept for a role, such as units_sold=Qty",
+    "more_aliases": "headers to try for a role after the usual ones, such as store_id=Branch",
+    "date_layouts": "layouts of yyyy, M and d to try on unreadable dates, such as d.M.yyyy",
     "splittable": "share large CSV files among tasks; no cell may hold a line break",
     "first_labels": "label all forecasts of a series like its earliest report",
     "parquet": "also save the table as Parquet",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,15 @@ _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]
 _MONTH_FIRST_DATE = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 _FALSE, _TRUE = r"\A(?i:0|false)\z", r"\A(?i:1|true)\z"
 
+# What each field of a date layout matches.
+_DATE_FIELDS = {
+    "yyyy": "(?<year>(?!0000)[0-9]{4})",
+    "MM": "(?<month>[0-9]{2})",
+    "M": "(?<month>[0-9]{1,2})",
+    "dd": "(?<day>[0-9]{2})",
+    "d": "(?<day>[0-9]{1,2})",
+}
+
 
 def present(cell: Column) -> Column:
     """The cell as written, or null if it is one of the spellings of a missing value."""
@@ -56,6 +67,22 @@ def parse_timestamp(cell: Column) -> Column:
     return iso.try_cast("timestamp_ntz")
 
 
+def parse_date_layout(cell: Column, layout: str) -> Column:
+    """Midnight of a real date in a layout such as d.M.yyyy, where M and d take one or two digits.
+
+    Raises:
+        ValueError: Unless the layout is one year, one month and one day, with any punctuation.
+    """
+    parts = re.findall("y+|M+|d+|.", layout)
+    fields = [part for part in parts if part.isalpha()]
+    if sorted(field[0] for field in fields) != ["M", "d", "y"] or set(fields) - set(_DATE_FIELDS):
+        raise ValueError(f"A date layout needs yyyy, M or MM, and d or dd, unlike {layout!r}")
+    shape = rf"\A{''.join(_DATE_FIELDS.get(part, re.escape(part)) for part in parts)}\z"
+    text = F.trim(cell)
+    iso = F.regexp_replace(text, shape, "${year}-${month}-${day}")
+    return F.when(text.rlike(shape), iso).try_cast("timestamp_ntz")
+
+
 def is_unreadable(cell: Column, parsed: Column) -> Column:
     """Whether a cell holds something that its parser could not read."""
     return present(cell).isNotNull() & parsed.isNull()

@@ -7,12 +7,24 @@ from pyspark.sql import functions as F
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
+_SECONDS_PER_DAY = 24 * 3600
+
 
 def epoch_day(name: str = "date") -> Column:
     """Whole days since 1970-01-01."""
     return F.unix_date(F.to_date(name))
 
 
+def exact_epoch_day(name: str, kind: str) -> Column:
+    """Days since 1970-01-01 of a column of this type, with the time of day as a fraction."""
+    if kind == "date":
+        return epoch_day(name)
+    if kind == "timestamp":
+        return F.unix_micros(name) / (_SECONDS_PER_DAY * 1e6)
+    seconds = (F.col(name) - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(24, 6)")
+    return seconds.cast("double") / _SECONDS_PER_DAY
+
+
 def month_start() -> Column:
     """The first day of the month."""
     return F.trunc("date", "month")

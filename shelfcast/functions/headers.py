@@ -40,6 +40,18 @@ HEADER_ALIASES: Aliases = {
 REQUIRED_ROLES = ("date", "store_id", "product_id")
 
 
+def extended_aliases(more: Aliases) -> Aliases:
+    """The usual aliases of every role, followed by these.
+
+    Raises:
+        ValueError: If a role is unknown, or an alias is blank and so would match any header.
+    """
+    for role, spellings in more.items():
+        if role not in HEADER_ALIASES or not all(map(str.strip, spellings)):
+            raise ValueError(f"Aliases need a known role and some text, not {role}={spellings}")
+    return {role: (*usual, *more.get(role, ())) for role, usual in HEADER_ALIASES.items()}
+
+
 def resolve_roles(headers: Sequence[str], aliases: Aliases = HEADER_ALIASES) -> dict[str, int]:
     """For headers known up front: the index of the header of each role that has one."""
     names = [header.strip().lower() for header in headers]
@@ -56,7 +68,7 @@ def resolve_roles(headers: Sequence[str], aliases: Aliases = HEADER_ALIASES) ->
     return roles
 
 
-def role_positions(headers: Column) -> Column:
+def role_positions(headers: Column, aliases: Aliases = HEADER_ALIASES) -> Column:
     """For an array column of trimmed headers: a map from role to position (from 1) or null."""
 
     def resolve(header: Column) -> Column:
@@ -76,11 +88,12 @@ def role_positions(headers: Column) -> Column:
 
     space = F.lit(" ")
     names = F.transform(headers, lambda text: F.translate(text, ascii_uppercase, ascii_lowercase))
-    spellings = F.from_json(F.lit(json.dumps([*HEADER_ALIASES.values()])), "array<array<string>>")
+    # JSON escapes all but ASCII, so the aliases are lowered just as the headers are.
+    spellings = F.from_json(F.lit(json.dumps([*aliases.values()]).lower()), "array<array<string>>")
     # With one header to a line, the line of an alias's first occurrence is the leftmost header.
     lines = F.replace(F.array_join(names, "\n"), space)
     forms = F.array(F.struct(names.alias("names"), lines.alias("lines")))
-    return F.map_from_arrays(F.lit(list(HEADER_ALIASES)), F.transform(forms, resolve)[0])
+    return F.map_from_arrays(F.lit(list(aliases)), F.transform(forms, resolve)[0])
 
 
 def _squeezed(text: str) -> str:

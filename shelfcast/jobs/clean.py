@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.headers import Aliases
-from shelfcast.jobs.io import read_raw
+from shelfcast.jobs.io import read_exports, read_raw
 from shelfcast.jobs.steps import observed, report, run_together
 from shelfcast.operators import cleaning, exports
 from shelfcast.operators.profiling import overview_figures
 from shelfcast.operators.series import position_columns, sort_panel
 from shelfcast.sources.catalog import publish_table
-from shelfcast.sources.csv import read_whole_files, write_csv
+from shelfcast.sources.csv import write_csv
 from shelfcast.sources.files import child
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.keyed_table import KeyedTable
+from shelfcast.sources.scratch import materialize, release
 
 CLEAN_TABLE = "retail_cleaned"
 EXPORTS_TABLE = "exports_cleaned"
@@ -76,8 +77,7 @@ def clean_exports(
     Writes ``clean_sales.csv``, ``header_roles.csv``, ``rejected_files.csv``, ``quarantine.csv`` and
     ``files.csv``, which names each ``file_id``, and replaces the SQL table. Returns the clean rows.
     """
-    is_table = source.rstrip("/").endswith(".parquet")
-    files = spark.read.parquet(source) if is_table else read_whole_files(spark, source)
+    files = read_exports(spark, source)
 
     def write(name: str, rows: DataFrame) -> None:
         write_csv(rows, child(out_dir, f"{name}.csv"))
@@ -87,7 +87,7 @@ def clean_exports(
         lambda: materialize(exports.file_layouts(files)),
         lambda: materialize(exports.parse_records(exports.export_records(files))),
     )
-    clean = records.where(F.isnull("quarantined")).drop("quarantined")
+    clean = exports.accepted_records(records)
     quarantine = records.selectExpr("file_id", "record_no", "quarantined AS record").dropna()
     stored, *_ = run_together(
         spark,
@@ -101,6 +101,46 @@ def clean_exports(
     return stored
 
 
+def repair_exports(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    more_aliases: Aliases | None = None,
+    date_layouts: Sequence[str] | None = None,
+) -> DataFrame:
+    """Repair the stored clean records of export files with further headers and date layouts.
+
+    The source is as for ``clean_exports``. The keyed table ``clean_records`` is first stored under
+    the usual rules if the folder has none. Records that now read differently are then upserted in
+    one commit, which also drops any whose flag is now unreadable, and ``rejected_files.csv`` lists
+    the files that still cannot be cleaned. Returns the upserted records with their ``origin``; the
+    same repair again returns none and commits nothing.
+    """
+    files = read_exports(spark, source)
+    rules = exports.ExportRules(more_aliases=more_aliases or {}, date_layouts=date_layouts or ())
+    reread = exports.parse_records(exports.export_records(files, rules=rules), rules=rules)
+    rejected = exports.rejected_files(exports.file_layouts(files, rules))
+    table = KeyedTable(spark, child(folder, "clean_records"), exports.RECORD_KEY)
+
+    def stored_records() -> DataFrame:
+        if not table.exists():
+            usual = exports.parse_records(exports.export_records(files))
+            table.replace(exports.accepted_records(usual))
+        return table.read()
+
+    stored, reread, _ = run_together(
+        spark,
+        stored_records,
+        partial(materialize, reread),
+        partial(write_csv, rejected, child(folder, "rejected_files.csv")),
+    )
+    recovered = materialize(exports.changed_records(exports.accepted_records(reread), stored))
+    withdrawn = reread.where(F.isnotnull("quarantined")).join(stored, table.key, "left_semi")
+    table.upsert_if_any(recovered.drop("origin"), withdrawn)
+    release(reread)
+    return recovered
+
+
 def _store(clean: DataFrame, out_dir: str, table: str, jdbc_url: str | None) -> DataFrame:
     location = child(out_dir, f"{CLEAN_SALES}.parquet")
     stored = publish_table(clean, table, location)

@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.cells import parse_number, present
 from shelfcast.operators import cleaning
+from shelfcast.operators.ordering import FILE, INDEX, with_position
 from shelfcast.operators.series import position_columns
 from shelfcast.schema import COLUMN_TYPES, DATE_TYPES, SERIES_DAY
 from shelfcast.sources.csv import (
+    csv_headers,
     is_csv,
     read_inferred_csv,
     read_raw_csv,
     read_table_csv,
+    read_whole_files,
     with_file_order,
 )
+from shelfcast.sources.scratch import materialize
 
 # Roles that cleaning does not keep but that other jobs read from files with raw headers.
 _EXTRA_PARSERS = {"weather": present, "forecast": parse_number}
@@ -36,6 +40,27 @@ def read_any(spark: SparkSession, path: str) -> DataFrame:
     return _read_stored(spark, path)
 
 
+def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    """``file_id`` and ``body`` of a CSV file, of those in a folder, or from a ``*.parquet`` table."""
+    is_table = path.rstrip("/").endswith(".parquet")
+    return spark.read.parquet(path) if is_table else read_whole_files(spark, path)
+
+
+def read_numbered_csv(spark: SparkSession, source: str, splittable: bool = False) -> DataFrame:
+    """Read a CSV file or folder of any layouts as text, and number its records.
+
+    ``position`` counts from 1 without gaps, by file name and then by place in the file, and
+    replaces a column of that name. Only one count per file or split is shuffled.
+    """
+    text = read_raw_csv(spark, source, splittable).drop("position")
+    name = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
+    split = F.struct(name.alias("name"), F.input_file_block_start().alias("start"))
+    place = [split.alias(FILE), F.monotonically_increasing_id().alias(INDEX)]
+    # Once stored, the rows keep the ids that they were counted with.
+    placed = materialize(text.select(F.struct("*").alias("cells"), *place))
+    return with_position(placed).select("position", "cells.*")
+
+
 def read_sales(
     spark: SparkSession, path: str, keys: Sequence[str] = tuple(SERIES_DAY)
 ) -> DataFrame:
@@ -75,9 +100,9 @@ def _read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_csv(spark: SparkSession, path: str, needed: list[str], extra: str) -> DataFrame:
     """Files with the library's own headers are read strictly, others by the role of each header."""
-    text = read_raw_csv(spark, path)
-    if set(SERIES_DAY) <= set(text.columns):
+    if set(SERIES_DAY) <= set(csv_headers(spark, path)):
         return read_table_csv(spark, path)
+    text = read_raw_csv(spark, path)
     text = cleaning.conform_columns(text, {extra: [extra]}, position_columns(text), needed)
     parsers = {**cleaning.PARSERS, **_EXTRA_PARSERS}
     typed = {name: parsers[name](F.col(name)) for name in text.columns if name in parsers}

@@ -6,23 +6,54 @@ travel with its records, so any number of layouts is cleaned in one pass.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.cells import parse_date_layout
 from shelfcast.functions.csv_text import header_line, record_lines, split_cells, unquote
-from shelfcast.functions.headers import HEADER_ALIASES, REQUIRED_ROLES, role_positions
+from shelfcast.functions.headers import (
+    HEADER_ALIASES,
+    REQUIRED_ROLES,
+    Aliases,
+    extended_aliases,
+    role_positions,
+)
 from shelfcast.functions.measures import all_known
 from shelfcast.operators import cleaning
 from shelfcast.schema import CLEAN_COLUMNS, FLAGS, LABELS
 from shelfcast.skew import shuffle_partitions
 
+RECORD_KEY = ["file_id", "record_no"]
+
 _LINES_PER_SLICE = 1000
 
 
-def file_layouts(files: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class ExportRules:
+    """What a file needs, and what is accepted beyond the usual headers and dates.
+
+    Attributes:
+        required: The roles without which a file is rejected.
+        more_aliases: Headers to try for a role after its usual ones.
+        date_layouts: Layouts, as in ``parse_date_layout``, to try in turn on an unreadable date.
+    """
+
+    required: Sequence[str] = REQUIRED_ROLES
+    more_aliases: Aliases = field(default_factory=dict)
+    date_layouts: Sequence[str] = ()
+
+
+USUAL_RULES = ExportRules()
+TOTALS_RULES = ExportRules(required=("date", "units_sold"))
+
+
+def file_layouts(files: DataFrame, rules: ExportRules = USUAL_RULES) -> DataFrame:
     """Each file without its body, and with what its header line says, for the two reports below."""
     is_empty = F.coalesce(F.col("body") == "", F.lit(True))
-    return _with_layout(files.withColumn("is_empty", is_empty)).drop("body")
+    return _with_layout(files.withColumn("is_empty", is_empty), rules).drop("body")
 
 
 def header_roles(layouts: DataFrame, file_key: str = "file_id") -> DataFrame:
@@ -44,14 +75,16 @@ def rejected_files(layouts: DataFrame) -> DataFrame:
     return rejected.drop("is_empty", "headers", "positions", "absent_roles")
 
 
-def export_records(files: DataFrame, file_key: str = "file_id") -> DataFrame:
+def export_records(
+    files: DataFrame, file_key: str = "file_id", rules: ExportRules = USUAL_RULES
+) -> DataFrame:
     """One row per record of the usable files, with each role's cell as text.
 
     Finding the lines of a file is cheap and reading their cells is not, so the lines are dealt
     out in slices first. One large file is then parsed by many tasks.
     """
     tasks = shuffle_partitions(files.sparkSession)
-    usable = _with_layout(files).where(F.size("absent_roles") == 0)
+    usable = _with_layout(files, rules).where(F.size("absent_roles") == 0)
     slices = _slices(usable.select(file_key, F.map_values("positions").alias("places"), "body"))
     records = _records(slices.repartition(tasks, file_key, "slice"))
     # Cells are picked in a step of their own: fused with the parsers, the generated code would be
@@ -60,14 +93,18 @@ def export_records(files: DataFrame, file_key: str = "file_id") -> DataFrame:
     return records.select(file_key, "record_no", "record", F.inline(F.transform(picked, _by_role)))
 
 
-def parse_records(records: DataFrame, file_key: str = "file_id") -> DataFrame:
+def parse_records(
+    records: DataFrame, file_key: str = "file_id", rules: ExportRules = USUAL_RULES
+) -> DataFrame:
     """The clean sales columns for the output of ``export_records``.
 
     A record with an unreadable flag has its text in ``quarantined``; for the others that is null.
     """
     quarantined = F.when(~all_known(*FLAGS), F.col("record")).alias("quarantined")
+    retries = [parse_date_layout(F.col("written_date"), layout) for layout in rules.date_layouts]
     return (
-        cleaning.coerce_cells(records)
+        cleaning.coerce_cells(records.withColumn("written_date", F.col("date")))
+        .withColumn("date", F.coalesce("date", *retries))
         .withColumn("price", F.when(F.col("has_price"), F.col("price")))
         .transform(cleaning.with_revenue)
         .transform(cleaning.with_stockout_flag)
@@ -75,6 +112,26 @@ def parse_records(records: DataFrame, file_key: str = "file_id") -> DataFrame:
     )
 
 
+def dated_units(files: DataFrame) -> DataFrame:
+    """``date`` and ``units_sold`` of each record of the files that have both, whatever else."""
+    records = export_records(files, rules=TOTALS_RULES).select(*TOTALS_RULES.required)
+    return cleaning.coerce_counts(cleaning.parse_dates(records))
+
+
+def accepted_records(parsed: DataFrame) -> DataFrame:
+    """The rows of ``parse_records`` that are not quarantined."""
+    return parsed.where(F.isnull("quarantined")).drop("quarantined")
+
+
+def changed_records(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The clean records that are not stored as they are, with ``origin`` inserted or updated."""
+    values = F.struct(*CLEAN_COLUMNS)
+    paired = records.join(stored.select(*RECORD_KEY, values.alias("before")), RECORD_KEY, "left")
+    origin = F.when(F.isnull("before"), "inserted").otherwise("updated").alias("origin")
+    changed = paired.where(~values.eqNullSafe(F.col("before")))
+    return changed.select(*RECORD_KEY, origin, *CLEAN_COLUMNS)
+
+
 def landed_lines(files: DataFrame) -> DataFrame:
     """One row per record of any file, unparsed, beside the header line it came under."""
     header = header_line(F.col("body")).alias("header")
@@ -113,14 +170,15 @@ def _by_role(picked: Column) -> Column:
     return F.struct(*(cell.alias(name) for name, cell in cells.items()))
 
 
-def _with_layout(files: DataFrame) -> DataFrame:
+def _with_layout(files: DataFrame, rules: ExportRules) -> DataFrame:
     """Add the trimmed ``headers``, each role's place among them and the required roles lacking."""
     header_cells = split_cells(header_line(F.coalesce("body", F.lit(""))))
     headers = F.transform(header_cells, lambda c: F.regexp_replace(unquote(c), r"^\s+|\s+$", ""))
-    absent = F.filter(F.lit(list(REQUIRED_ROLES)), lambda role: F.col("positions")[role].isNull())
+    absent = F.filter(F.lit(list(rules.required)), lambda role: F.col("positions")[role].isNull())
+    positions = role_positions(F.col("headers"), extended_aliases(rules.more_aliases))
     return (
         files.withColumn("headers", _once(headers))
-        .withColumn("positions", _once(role_positions(F.col("headers"))))
+        .withColumn("positions", _once(positions))
         .withColumn("absent_roles", absent)
     )
 

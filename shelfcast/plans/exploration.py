@@ -52,6 +52,13 @@ def profile_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_columns(store_days(spark, data_dir))
 
 
+def profile_every_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One exact profile of every column of the sales, the feed, the plans and the corrections."""
+    tables = ("store_days", "feed_rows", "plan_forecasts", "restated_days")
+    sources = {name: table_path(data_dir, name) for name in tables}
+    return explore.profile_tables(spark, sources, scratch_folder(spark, "profile"))
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass profile with estimated distinct counts and quartiles."""
     columns = ["date", *_TEXT_COLUMNS, *COUNTS, "price"]

@@ -23,6 +23,12 @@ def forecast_total_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_total(spark, source, scratch_folder(spark, "total"))
 
 
+def exports_to_total_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total daily demand in the raw export files, fitted and forecast 30 days ahead."""
+    source = table_path(data_dir, "export_files")
+    return forecast.forecast_exports_total(spark, source, scratch_folder(spark, "total"))
+
+
 def forecast_series_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next 30 days of demand for every series with enough history."""
     source = table_path(data_dir, "store_days")

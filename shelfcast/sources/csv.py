@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from functools import partial, reduce
+from urllib.parse import unquote
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +16,7 @@ from shelfcast.schema import COLUMN_TYPES
 from shelfcast.sources.files import child, is_file, read_json, write_json
 
 _TYPES_NOTE = "_types.json"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 # The low bits of Spark's increasing ids, which count the rows of one task.
 _INDEX_BITS = 33
@@ -32,21 +37,21 @@ def is_csv(path: str) -> bool:
 def read_raw_csv(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
     """Read CSV of an unknown layout as text cells; those that spell a missing value are null.
 
-    A file whose header differs from the others' is an error. Quoted cells may hold line breaks, so
-    each file is read by one task. ``splittable`` lets many tasks share a large file that has none;
-    a record with too few or too many cells, as such a break would leave, is then an error.
+    Cells go by their own file's headers, and are null where a file lacks a column. Quoted cells may
+    hold line breaks, so each file is read by one task. ``splittable`` lets many tasks share a large
+    file that has none; a record with too few or too many cells, as such a break would leave, is
+    then an error. Several files cost one more pass, without parsing, to find their header lines.
     """
-    strict = {"mode": "FAILFAST", "columnPruning": False} if splittable else {}
-    reader = spark.read.options(**_DIALECT, **strict, multiLine=not splittable)
-    text = reader.csv(path)
-    if text.columns and len(text.inputFiles()) > 1:
-        # Spark compares each header with the schema, so that needs the names as they are written.
-        written = reader.csv(path, schema=text.schema, header=False).first()
-        schema = StructType([StructField(name or "", StringType()) for name in written])
-        text = reader.csv(path, schema=schema, header=True, enforceSchema=False).toDF(*text.columns)
+    layouts = [_read_alike(spark, files, splittable) for files in _files_by_header(spark, path)]
+    text = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layouts)
     return text.replace(list(MISSING_TOKENS), None)
 
 
+def csv_headers(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a CSV file, or of one file in a folder."""
+    return spark.read.csv(path, **_DIALECT, multiLine=True).columns
+
+
 def read_table_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None
 ) -> DataFrame:
@@ -60,7 +65,7 @@ def read_table_csv(
     if not schema:
         noted = None if is_file(spark, path) else read_json(spark, child(path, _TYPES_NOTE))
         types = noted or {**COLUMN_TYPES, "date": "timestamp_ntz"}
-        headers = reader.csv(path).columns
+        headers = csv_headers(spark, path)
         schema = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in headers)
     return reader.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST")
 
@@ -110,6 +115,37 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     write_json(rows.sparkSession, child(path, _TYPES_NOTE), types)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """Paths to read together, as their files start with the same line, in order of file name.
+
+    Only the names of the files are collected, which Spark has listed already.
+    """
+    lines = spark.read.text(path)
+    if len(lines.inputFiles()) < 2:
+        return [[path]]
+    place = F.monotonically_increasing_id().alias("place")
+    placed = lines.where(F.trim("value") != "").select("_metadata.file_path", place, "value")
+    headers = placed.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    layouts = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")))
+    groups = sorted(files for _, files in layouts.collect())
+    if len(groups) < 2:
+        return [[path]]
+    return [[_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(url)) for url in files] for files in groups]
+
+
+def _read_alike(spark: SparkSession, paths: list[str], splittable: bool) -> DataFrame:
+    """The text cells of files with one header; a file with another is an error."""
+    strict = {"mode": "FAILFAST", "columnPruning": False} if splittable else {}
+    reader = spark.read.options(**_DIALECT, **strict, multiLine=not splittable)
+    text = reader.csv(paths)
+    if not text.columns or len(text.inputFiles()) < 2:
+        return text
+    # Spark compares each header with the schema, so that needs the names as they are written.
+    written = reader.csv(paths, schema=text.schema, header=False).first()
+    schema = StructType([StructField(name or "", StringType()) for name in written])
+    return reader.csv(paths, schema=schema, header=True, enforceSchema=False).toDF(*text.columns)
+
+
 def _numbered_files(rows: DataFrame) -> DataFrame:
     """``file_id`` from 1 and ``file_name`` of the files that Spark has listed for these rows."""
     paths = pa.array(sorted(rows.inputFiles()), pa.string())

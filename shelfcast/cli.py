@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.headers import HEADER_ALIASES, Aliases
 from shelfcast.jobs import (
+    analyst_run,
     clean,
     corrections,
     explore,
@@ -20,6 +21,7 @@ from shelfcast.jobs import (
     io,
     kpis,
     landing,
+    plan,
     publish,
     what_if,
 )
@@ -65,6 +67,7 @@ def run_query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
 # A command takes its function's parameters: required ones by position, the others as options.
 COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "run": full_run.run_all,
+    "analyse": analyst_run.run_analysis,
     "clean": clean.clean_feed,
     "clean-exports": clean.clean_exports,
     "repair-exports": clean.repair_exports,
@@ -78,6 +81,8 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "forecast-total": forecast.forecast_total,
     "forecast-exports": forecast.forecast_exports_total,
     "forecast-ahead": forecast.forecast_ahead,
+    "forecast-chosen": plan.forecast_with_chosen_models,
+    "plan-orders": plan.plan_replenishment,
     "backtest": forecast.backtest,
     "kpis": kpis.kpi_tables,
     "publish": publish.publish_bi_tables,

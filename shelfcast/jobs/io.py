@@ -41,7 +41,7 @@ def read_any(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """``file_id`` and ``body`` of a CSV file, of those in a folder, or from a ``*.parquet`` table."""
+    """``file_id`` and ``body`` of a CSV file, a folder's files or a ``*.parquet`` table."""
     is_table = path.rstrip("/").endswith(".parquet")
     return spark.read.parquet(path) if is_table else read_whole_files(spark, path)
 

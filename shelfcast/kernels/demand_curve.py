@@ -78,10 +78,14 @@ class History:
 
     @classmethod
     def from_sums(cls, day, reports, total, squares, peak, *flagged) -> History:
-        """Build it from sums of units per point in time, given in any order."""
-        mean = total / reports
+        """Build it from sums of units per point in time, given in any order.
+
+        An entry without reports has a mean of 0 and no weight in a fit.
+        """
+        divisor = np.maximum(reports, 1.0)
+        mean = total / divisor
         scatter = np.maximum(squares - total * mean, 0.0)
-        flags = np.reshape(flagged, (len(flagged), len(day))).T / reports[:, None]
+        flags = np.reshape(flagged, (len(flagged), len(day))).T / divisor[:, None]
         return cls(day, reports, mean, scatter, peak, flags).take(np.argsort(day))
 
     @classmethod

@@ -23,6 +23,7 @@ from shelfcast.operators.exploration import daily_sales
 from shelfcast.operators.histories import (
     DAY,
     FIT_ERRORS,
+    MIN_KNOWN_UNITS,
     as_dates,
     computed_rows,
     day_number,
@@ -48,23 +49,28 @@ _SMOOTH_YEAR = DemandModel(yearly_scale=LOOK_AHEAD.yearly_scale)
 
 
 def with_fitted_demand(
-    sales: DataFrame, min_points: int = MIN_POINTS, model: DemandModel = IN_SAMPLE
+    sales: DataFrame,
+    min_points: int = MIN_POINTS,
+    model: DemandModel = IN_SAMPLE,
+    skip_missing: bool = False,
 ) -> DataFrame:
     """Every row of every series, with its fitted ``forecast`` and the series' ``fit_rmse``.
 
     ``converged`` is false if the solver ran out of steps; the fit is then the best that it reached.
     A series that is too short, has an undated report or fails to fit gets a ``skip_reason``
     instead, and does not stop the others. Fitted values are in-sample, so they look better than
-    real predictions would; ``rolling_backtest`` measures those.
+    real predictions would; ``rolling_backtest`` measures those. With ``skip_missing``, missing
+    units stay null and play no part in the fit, though their rows get its values too.
     """
-    rows = split_by_size(series.zero_missing_counts(sales).drop(*_FIT_TYPES))
+    sales = sales if skip_missing else series.zero_missing_counts(sales)
+    rows = split_by_size(sales.drop(*_FIT_TYPES))
     return fit_by_size(rows, min_points, model).map(lambda part: part.drop(SERIES_HASH)).union()
 
 
 def fit_by_size(
     rows: SplitRows, min_points: int = MIN_POINTS, model: DemandModel = IN_SAMPLE
 ) -> SplitRows:
-    """``with_fitted_demand`` for rows that are split by size and have no missing units.
+    """``with_fitted_demand`` for rows that are split by size; missing units are left out.
 
     An ordinary series is fitted and labelled in one task. An oversized one is fitted from sums over
     its pieces, which gives the same fit, and gets its values by a join.
@@ -261,14 +267,21 @@ def _join_in_shares(reports: DataFrame, outcome: DataFrame) -> DataFrame:
 
 def _append_fit(table: pa.Table, min_points: int, model: DemandModel) -> pa.Table:
     """Add the ``_FIT_COLUMNS`` to the rows of one series."""
-    history, size = read_history(table), table.num_rows
+    history, size, missing = read_history(table), table.num_rows, table["units_sold"].null_count
     forecast, rmse, converged = pa.nulls(size, pa.float64()), None, None
     reason = reason_to_skip(history, min_points)
+    if reason is None and missing and size - missing < MIN_KNOWN_UNITS:
+        reason = "too few known units"
     if reason is None:
         try:
-            curve = fit_curve(history, model)
+            if missing:
+                curve = fit_curve(read_history(table.filter(table["units_sold"].is_valid())), model)
+                fitted = curve.predict(history.day)
+            else:
+                curve = fit_curve(history, model)
+                fitted = curve.fitted
             entries = np.searchsorted(history.day, table[DAY].to_numpy())
-            forecast, rmse, converged = pa.array(curve.fitted[entries]), curve.rmse, curve.converged
+            forecast, rmse, converged = pa.array(fitted[entries]), curve.rmse, curve.converged
         except FIT_ERRORS as error:
             reason = f"fit failed: {error}"
     return (

@@ -25,12 +25,15 @@ from shelfcast.skew import split_by_size
 
 DAY = "_day"
 
+# Where some of a series' units are missing and left out, a fit needs this many others.
+MIN_KNOWN_UNITS = 2
+
 _SUMS = ("_reports", "_total", "_squares", "_peak")
 
 # What a fit raises on numbers that it cannot handle.
 FIT_ERRORS = (ArithmeticError, np.linalg.LinAlgError)
 
-Computation = Callable[[History], Mapping[str, np.ndarray]]
+Computation = Callable[..., Mapping[str, np.ndarray]]
 
 
 def day_number(rows: DataFrame) -> Column:
@@ -47,13 +50,21 @@ def as_dates(day: np.ndarray) -> np.ndarray:
     return np.floor(day).astype("int64").astype("datetime64[D]")
 
 
-def pool_by_day(rows: DataFrame, keys: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
-    """The sums that make up a ``History``, per key and point in time. Missing units are 0."""
+def pool_by_day(
+    rows: DataFrame, keys: Sequence[str], flags: Sequence[str] = (), skip_missing: bool = False
+) -> DataFrame:
+    """The sums that make up a ``History``, per key and point in time.
+
+    Missing units are 0. With ``skip_missing``, their reports count only as ``_missing`` instead.
+    """
     units = F.coalesce(F.col("units_sold").cast("double"), F.lit(0.0))
-    sums = (F.count("*").cast("double"), F.sum(units), F.sum(units * units), F.max(F.abs(units)))
+    reports = F.count("units_sold" if skip_missing else "*").cast("double")
+    sums = (reports, F.sum(units), F.sum(units * units), F.max(F.abs(units)))
     by_day = rows.groupBy(*keys, day_number(rows).alias(DAY))
-    flagged = [F.count_if(is_set(flag)).alias(flag) for flag in flags]
-    return by_day.agg(*(column.alias(name) for name, column in zip(_SUMS, sums)), *flagged)
+    counts = [F.count_if(is_set(flag)).alias(flag) for flag in flags]
+    if skip_missing:
+        counts.append(F.count_if(F.isnull("units_sold")).alias("_missing"))
+    return by_day.agg(*(column.alias(name) for name, column in zip(_SUMS, sums)), *counts)
 
 
 def mean_units() -> Column:
@@ -66,7 +77,8 @@ def read_history(table: pa.Table, flags: Sequence[str] = ()) -> History:
     day, flagged = table[DAY].to_numpy(), [table[flag].to_numpy() for flag in flags]
     if _SUMS[0] in table.column_names:
         return History.from_sums(day, *(table[name].to_numpy() for name in _SUMS), *flagged)
-    return History.from_reports(day, table["units_sold"].to_numpy().astype(float), *flagged)
+    units = np.nan_to_num(table["units_sold"].to_numpy().astype(float))
+    return History.from_reports(day, units, *flagged)
 
 
 def reason_to_skip(history: History, min_points: int) -> str | None:
@@ -92,13 +104,19 @@ def map_series(
 
 
 def map_histories(
-    rows: DataFrame, keys: Sequence[str], compute: Computation, columns: str, min_points: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Computation,
+    columns: str,
+    min_points: int,
+    arguments: Sequence[str] = (),
 ) -> DataFrame:
     """Rows computed from each history, beside its keys.
 
-    ``compute`` returns one array for each of ``columns``, or nothing if there are no rows. A
-    history that is too short, has an undated report or fails to fit does not stop the others: it
-    gets one row of nulls with a ``skip_reason``, and a failure is logged as well.
+    ``compute`` takes a history and the values of the keys named in ``arguments``. It returns one
+    array for each of ``columns``, or nothing if there are no rows. A history that is too short, has
+    an undated report or fails to fit does not stop the others: it gets one row of nulls with a
+    ``skip_reason``, and a failure is logged as well.
     """
     keys, flags = list(keys), [flag for flag in FLAGS if flag in rows.columns]
     schema = f"{rows.select(*keys).schema.toNullable().toDDL()}, {columns}, skip_reason string"
@@ -106,9 +124,10 @@ def map_histories(
 
     def run(table: pa.Table) -> pa.Table:
         history, name = read_history(table, flags), {key: table[key][0].as_py() for key in keys}
+        given = [name[key] for key in arguments]
         try:
             reason = reason_to_skip(history, min_points)
-            result = pa.table({} if reason else dict(compute(history)))
+            result = pa.table({} if reason else dict(compute(history, *given)))
         except FIT_ERRORS as error:
             reason = f"fit failed: {error}"
             logging.getLogger("shelfcast").warning("%s is skipped: %s", name, reason)

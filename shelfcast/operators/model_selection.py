@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from shelfcast.functions.measures import all_known
 from shelfcast.kernels.autoregression import autoregressive_forecast
 from shelfcast.kernels.demand_curve import LOOK_AHEAD, History, fit_curve
-from shelfcast.operators.histories import DAY, computed_rows, map_series, mean_units, pool_by_day
+from shelfcast.operators.histories import (
+    DAY,
+    computed_rows,
+    map_histories,
+    map_series,
+    mean_units,
+    pool_by_day,
+)
 from shelfcast.operators.series import without_time_of_day
 from shelfcast.schema import SERIES, SERIES_DAY
 from shelfcast.skew import colocate_series
@@ -113,16 +120,56 @@ def choose_models(errors: DataFrame) -> DataFrame:
     return best.select(*SERIES, *chosen, *per_family)
 
 
+def refit_chosen(
+    sales: DataFrame,
+    choices: DataFrame,
+    horizon: int,
+    models: Mapping[tuple[str, str], Forecaster] = SERIES_MODELS,
+) -> DataFrame:
+    """Refit the ``model`` and ``settings`` chosen for each series on its whole history.
+
+    Returns one row per such series, with the ``outlook`` for the ``horizon`` days after its last
+    date as an array, or else with a ``skip_reason``.
+    """
+
+    def refit(history: History, model: str, settings: str) -> dict[str, list[np.ndarray]]:
+        return {"outlook": [models[model, settings](history, history.day[-1] + days_ahead)]}
+
+    days_ahead = np.arange(1, horizon + 1)
+    dated = without_time_of_day(sales).where(all_known(*SERIES_DAY))
+    days = pool_by_day(colocate_series(dated), SERIES)
+    choice, is_pooled = ["model", "settings"], F.col("model") == "pooled"
+    chosen = days.join(choices.where(~is_pooled).select(*SERIES, *choice), SERIES)
+    own = map_histories(chosen, [*SERIES, *choice], refit, "outlook array<double>", 1, choice)
+    pooled = _pooled_outlooks(days, horizon).join(choices.where(is_pooled), SERIES, "left_semi")
+    return own.drop(*choice).unionByName(pooled, allowMissingColumns=True)
+
+
+def _pooled_outlooks(days: DataFrame, horizon: int) -> DataFrame:
+    """The pooled model's next week, learned from all periods and repeated over the horizon."""
+    weekdays = materialize(_weekday_signals(days, PERIOD_DAYS, week_ahead=True))
+    ahead = F.col("period") < 0
+    predicted = _predict_pooled(_examples(weekdays.where(~ahead)), weekdays.where(ahead))
+    units = (F.col("base") + F.col("prediction") * F.col("scale")).alias("units")
+    week = F.sort_array(F.collect_list(F.struct("first_day", units)))["units"].alias("week")
+    outlook = F.slice(F.flatten(F.array_repeat("week", horizon // 7 + 1)), 1, horizon)
+    return predicted.groupBy(*SERIES).agg(week).select(*SERIES, outlook.alias("outlook"))
+
+
+def _predict_pooled(training: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the ``prediction`` of a linear model of the training examples, or 0 without any."""
+    if training.isEmpty():
+        return rows.withColumn("prediction", F.lit(0.0))
+    vectors = {"features": array_to_vector(F.col("features"))}
+    model = LinearRegression(regParam=1e-4, solver="normal").fit(training.withColumns(vectors))
+    return model.transform(rows.withColumns(vectors))
+
+
 def _pooled_errors(days: DataFrame, folds: int, min_days: int) -> DataFrame:
     """The error of one linear model, trained on the earlier periods of all series together."""
-    examples = materialize(_pooled_examples(days, min_days))
-    examples = examples.withColumn("features", array_to_vector(F.col("features")))
+    examples = _examples(materialize(_weekday_signals(days, min_days)))
     is_recent = F.col("period") < folds
-    training, scored = examples.where(~is_recent), examples.where(is_recent)
-    if training.isEmpty():
-        scored = scored.withColumn("prediction", F.lit(0.0))
-    else:
-        scored = LinearRegression(regParam=1e-4, solver="normal").fit(training).transform(scored)
+    scored = _predict_pooled(examples.where(~is_recent), examples.where(is_recent))
     return scored.groupBy(*SERIES).agg(
         F.lit("pooled").alias("model"),
         F.lit("linear").alias("settings"),
@@ -131,17 +178,32 @@ def _pooled_errors(days: DataFrame, folds: int, min_days: int) -> DataFrame:
     )
 
 
-def _pooled_examples(days: DataFrame, min_days: int) -> DataFrame:
-    """Each day's units, and what earlier periods say of them, relative to the last quarter's mean.
+def _examples(weekdays: DataFrame) -> DataFrame:
+    """One row per reported day of ``_weekday_signals``, with its scaled units as the ``label``."""
+    days = weekdays.withColumn("units", F.explode("up_to_four_days"))
+    label = ((F.col("units") - F.col("base")) / F.col("scale")).alias("label")
+    return days.select(*SERIES, "period", "scale", "features", label)
+
 
-    That common scale is what lets small and large series train one model.
+def _weekday_signals(days: DataFrame, min_days: int, week_ahead: bool = False) -> DataFrame:
+    """What earlier periods say of each period's weekdays, relative to the last quarter's mean.
+
+    That common scale is what lets small and large series train one model. With ``week_ahead``, the
+    seven days after each series' last are included, as period -1 and without units.
     """
     last_day = F.max(DAY).over(Window.partitionBy(*SERIES))
-    days = days.withColumn("period", F.floor((last_day - F.col(DAY)) / PERIOD_DAYS))
+    days = days.withColumns({"last_day": last_day, "units": mean_units()})
+    if week_ahead:
+        reach = F.when(F.col(DAY) == F.col("last_day"), 7).otherwise(0)
+        days = days.withColumn("ahead", F.explode(F.sequence(F.lit(0), reach)))
+        reported = F.when(F.col("ahead") == 0, F.col("units"))
+        days = days.withColumns({DAY: F.col(DAY) + F.col("ahead"), "units": reported})
+    days = days.withColumn("period", F.floor((F.col("last_day") - F.col(DAY)) / PERIOD_DAYS))
     weekdays = days.groupBy(*SERIES, "period", F.pmod(DAY, F.lit(7)).alias("weekday")).agg(
-        F.sum(mean_units()).alias("units"),
-        F.count("*").alias("days"),
-        F.collect_list(mean_units()).alias("up_to_four_days"),
+        F.sum("units").alias("units"),
+        F.count("units").alias("days"),
+        F.min(DAY).alias("first_day"),
+        F.collect_list("units").alias("up_to_four_days"),
     )
 
     def earlier(nearest: int, furthest: int, *within: str) -> WindowSpec:
@@ -160,16 +222,14 @@ def _pooled_examples(days: DataFrame, min_days: int) -> DataFrame:
         mean(all_earlier) - base,
         mean(earlier(year, year)) - mean(earlier(year + 1, year + 3)),
     ]
-    examples = weekdays.select(
+    described = weekdays.select(
         *SERIES,
         "period",
+        "first_day",
         "up_to_four_days",
         base.alias("base"),
         scale.alias("scale"),
         F.array(*(F.coalesce(signal / scale, F.lit(0.0)) for signal in signals)).alias("features"),
         F.sum("days").over(all_earlier).alias("known_days"),
     )
-    examples = examples.where(F.col("known_days") >= min_days)
-    label = ((F.col("units") - F.col("base")) / F.col("scale")).alias("label")
-    examples = examples.withColumn("units", F.explode("up_to_four_days"))
-    return examples.select(*SERIES, "period", "scale", "features", label)
+    return described.where(F.col("known_days") >= min_days).drop("known_days")

@@ -204,13 +204,7 @@ def reorder_suggestions(
     The forecast is the newest plan for the next day, or else the mean of the last seven reports.
     Among plans without a ``forecast_id``, such as those of ``forecast_ahead``, the highest counts.
     """
-    recent = series.latest_reports(series.zero_missing_counts(sales), n=rolling.RECENT_REPORTS)
-    newest = F.struct("date", *series.position_columns(sales))
-    shelves = recent.groupBy(*SERIES).agg(
-        F.max("date").alias("last_date"),
-        F.greatest(F.max_by(ending_stock(), newest), F.lit(0)).alias("on_hand"),
-        F.avg("units_sold").alias("recent_mean"),
-    )
+    shelves = series.latest_shelves(sales, rolling.RECENT_REPORTS)
     version = "forecast_id" if "forecast_id" in forecasts.columns else "forecast"
     plans = forecasts.where(finite("forecast").isNotNull())
     plans = plans.select(*SERIES_DAY, "forecast", F.col(version).alias("version"))

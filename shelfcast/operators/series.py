@@ -170,6 +170,16 @@ def latest_reports(sales: DataFrame, n: int = 1) -> DataFrame:
     return last_rows(dated, SERIES, ["date", *position_columns(sales)], n)
 
 
+def latest_shelves(sales: DataFrame, n: int) -> DataFrame:
+    """Per series: ``last_date``, the stock left ``on_hand`` and the last ``n`` reports' mean."""
+    newest = F.struct("date", *position_columns(sales))
+    return latest_reports(zero_missing_counts(sales), n).groupBy(*SERIES).agg(
+        F.max("date").alias("last_date"),
+        F.greatest(F.max_by(ending_stock(), newest), F.lit(0)).alias("on_hand"),
+        F.avg("units_sold").alias("recent_mean"),
+    )
+
+
 def fill_calendar_gaps(sales: DataFrame) -> DataFrame:
     """One row per series and calendar day; unreported days sell nothing and keep what was left."""
     next_report = F.lead("date").over(Window.partitionBy(*SERIES).orderBy("date"))

@@ -1,6 +1,33 @@
 """The exploration queries in DuckDB's SQL."""
 
 from shelfcast.plans.common_sql import IN_SERIES, SALES, VALUE_STATISTICS
+from shelfcast.schema import TABLES
+
+
+def _column_profile(table: str, name: str, kind: str) -> str:
+    kind = kind.removesuffix("_ntz")
+    about = f"'{table}' AS table_name, '{name}' AS column_name, '{kind}' AS data_type"
+    if kind in ("string", "boolean"):
+        return f"""
+            SELECT {about}, coalesce(sum(copies), 0)::BIGINT AS n, count(*) AS distinct_count,
+                   first(value ORDER BY copies DESC, value) AS top_value, max(copies) AS top_count
+            FROM (SELECT {name}::VARCHAR AS value, count(*) AS copies FROM {table}
+                  WHERE {name} IS NOT NULL GROUP BY ALL)"""
+    is_time = kind in ("date", "timestamp")
+    value = f"epoch_us({name}::TIMESTAMP) / 86400e6" if is_time else f"{name}::DOUBLE"
+    return f"""
+        SELECT * REPLACE (if({is_time}, NULL, std) AS std) FROM (
+            SELECT about.*, {VALUE_STATISTICS}
+            FROM (SELECT {about}) about
+            LEFT JOIN (SELECT {value} AS value FROM {table}) ON isfinite(value)
+            GROUP BY table_name, column_name, data_type)"""
+
+
+EVERY_COLUMN_PROFILE = " UNION ALL BY NAME ".join(
+    _column_profile(table, *column.split())
+    for table in ("store_days", "feed_rows", "plan_forecasts", "restated_days")
+    for column in TABLES[table].split(",")
+)
 
 _FILLED_WEATHER = "last_value(weather IGNORE NULLS) OVER (ORDER BY row_id) AS weather"
 _PRICE_WITHOUT_NAN = "CASE WHEN NOT isnan(price) THEN price END AS price"

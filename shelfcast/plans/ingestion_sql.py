@@ -1,6 +1,9 @@
 """The ingestion queries in DuckDB's SQL."""
 
-from shelfcast.functions.headers import HEADER_ALIASES
+from collections.abc import Callable
+
+from shelfcast.functions.headers import HEADER_ALIASES, Aliases, extended_aliases
+from shelfcast.plans.ingestion import FRANCHISE_ALIASES
 
 
 def _present(cell: str) -> str:
@@ -34,12 +37,22 @@ def _timestamp(cell: str) -> str:
              THEN try_strptime({text}, '%m/%d/%Y') END"""
 
 
-def _clean(keys: str) -> str:
+def _franchise_timestamp(cell: str) -> str:
+    text = f"trim({cell}, ' ')"
+    return rf"""
+        coalesce({_timestamp(cell)}, CASE
+            WHEN regexp_full_match({text}, '\d\d?/\d\d?/\d{{4}}') AND NOT contains({text}, '0000')
+            THEN coalesce(try_strptime({text}, '%m/%d/%Y'), try_strptime({text}, '%d/%m/%Y'))
+            WHEN regexp_full_match({text}, '\d{{4}}/\d\d?/\d\d?') AND NOT contains({text}, '0000')
+            THEN try_strptime({text}, '%Y/%m/%d') END)"""
+
+
+def _clean(keys: str, timestamp: Callable[[str], str] = _timestamp) -> str:
     """Clean the table ``cells``, which has every role as text and ``has_price``."""
     return f"""
 SELECT *, units_sold * price AS revenue, units_sold > inventory_level AS stockout_flag
 FROM (
-    SELECT {keys}, {_timestamp("date")} AS date,
+    SELECT {keys}, {timestamp("date")} AS date,
            {_present("store_id")} AS store_id, {_present("product_id")} AS product_id,
            {_present("category")} AS category, {_present("region")} AS region,
            coalesce({_count("units_sold")}, 0) AS units_sold,
@@ -80,12 +93,6 @@ SELECT store_id, column_name, count(*) AS line_count, count(*) - count(cell) AS
        arg_min(cell, line_id) FILTER (unreadable) AS example
 FROM marked GROUP BY ALL"""
 
-_ALIAS_ROWS = ", ".join(
-    f"('{role}', '{alias}', {preference})"
-    for role, aliases in HEADER_ALIASES.items()
-    for preference, alias in enumerate(aliases)
-)
-
 _LINES = r"""
 lines AS (
     SELECT file_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
@@ -99,7 +106,14 @@ records AS (
     FROM lines WHERE line_no = 1 OR line <> ''
 )"""
 
-_ROLES = rf"""{_LINES},
+
+def _roles(aliases: Aliases) -> str:
+    rows = ", ".join(
+        f"('{role}', '{alias}', {preference})"
+        for role, spellings in aliases.items()
+        for preference, alias in enumerate(spellings)
+    )
+    return rf"""{_LINES},
 parsed AS (
     SELECT file_id, record_no, list_transform(
         regexp_extract_all(',' || line, ',("(?:[^"]|"")*"?|[^,]*)', 1),
@@ -112,7 +126,7 @@ headers AS (
     SELECT file_id, trim(unnest(parts)) AS header, generate_subscripts(parts, 1) AS place
     FROM parsed WHERE record_no = 0
 ),
-aliases(role, alias, preference) AS (VALUES {_ALIAS_ROWS}),
+aliases(role, alias, preference) AS (VALUES {rows}),
 roles AS (
     SELECT file_id, role, header, place
     FROM headers JOIN aliases ON contains(replace(lower(header), ' ', ''), replace(alias, ' ', ''))
@@ -124,6 +138,9 @@ layouts AS (
     HAVING count(*) FILTER (role IN ('date', 'store_id', 'product_id')) = 3
 )"""
 
+
+_ROLES = _roles(HEADER_ALIASES)
+
 RESOLVE_EXPORT_HEADERS = f"""
 WITH {_ROLES}
 SELECT file_id, role, header, file_id IN (SELECT file_id FROM layouts) AS accepted
@@ -140,8 +157,7 @@ SELECT file_id, file_name, received_at,
 FROM export_files LEFT JOIN found USING (file_id)
 WHERE file_id NOT IN (SELECT file_id FROM layouts)"""
 
-CLEAN_EXPORT_FILES = f"""
-WITH {_ROLES},
+_EXPORT_CELLS = """
 cells AS (
     SELECT file_id, record_no, places['price'] IS NOT NULL AS has_price,
            parts[places['date']] AS date, parts[places['store_id']] AS store_id,
@@ -152,7 +168,20 @@ cells AS (
            parts[places['inventory_level']] AS inventory_level, parts[places['price']] AS price,
            parts[places['is_promo']] AS is_promo, parts[places['is_holiday']] AS is_holiday
     FROM parsed JOIN layouts USING (file_id) WHERE record_no > 0
-) {_clean("file_id, record_no")}"""
+)"""
+
+CLEAN_EXPORT_FILES = f"""WITH {_ROLES}, {_EXPORT_CELLS} {_clean("file_id, record_no")}"""
+
+RECOVERED_EXPORT_RECORDS = f"""
+WITH usual AS ({CLEAN_EXPORT_FILES}),
+repaired AS (
+    WITH {_roles(extended_aliases(FRANCHISE_ALIASES))}, {_EXPORT_CELLS}
+    {_clean("file_id, record_no", _franchise_timestamp)}
+)
+SELECT changed.file_id, changed.record_no,
+       if(usual.file_id IS NULL, 'inserted', 'updated') AS origin,
+       changed.* EXCLUDE (file_id, record_no)
+FROM (FROM repaired EXCEPT FROM usual) changed LEFT JOIN usual USING (file_id, record_no)"""
 
 LANDED_EXPORT_RECORDS = f"""
 WITH {_LINES},

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.jobs import plan
 from shelfcast.operators import model_selection, weekday_clusters
 from shelfcast.operators.demand_effects import demand_effects
 from shelfcast.operators.stockout_risk import stockout_risk
-from shelfcast.sources.tables import store_days
+from shelfcast.sources.scratch import scratch_folder
+from shelfcast.sources.tables import store_days, table_path
 
 
 def demand_effects_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +31,9 @@ def cluster_weekday_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def choose_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each series, the model that best predicted its last eight weeks, or why it has none."""
     return model_selection.model_report(store_days(spark, data_dir))
+
+
+def forecast_with_chosen_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next 30 days of every series, by its chosen model or else by its recent mean."""
+    source = table_path(data_dir, "store_days")
+    return plan.forecast_with_chosen_models(spark, source, scratch_folder(spark, "chosen"))

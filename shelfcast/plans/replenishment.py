@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.jobs import what_if
+from shelfcast.jobs import plan, what_if
 from shelfcast.operators import pairing, replay, replenishment, requests
 from shelfcast.operators.reorder_policy import DEFAULT_POLICY, ReorderPolicy
 from shelfcast.operators.replay import LEDGER_COLUMNS
@@ -48,6 +48,12 @@ def reorder_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return replenishment.reorder_suggestions(*sales_and_plans(spark, data_dir))
 
 
+def plan_replenishment_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' forecast, orders and stock for the next 30 days under the default rule."""
+    source = table_path(data_dir, "store_days")
+    return plan.plan_replenishment(spark, source, scratch_folder(spark, "plan"))
+
+
 def compare_reorder_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and service of each of the planners' policies over the whole chain."""
     policies = read_table(spark, data_dir, "reorder_policies")

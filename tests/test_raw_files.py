@@ -117,7 +117,8 @@ def test_totals_need_only_dates_and_units(spark, tmp_path):
     total = forecast_exports_total(spark, source, out, horizon=2)
     days = [date(2024, 1, day) for day in (1, 4, 5, 6)]
     assert sorted(row[:2] for row in total.collect()) == list(zip(days, [4, 0, None, None]))
-    assert [row.date for row in read_table_csv(spark, f"{out}/total_forecast.csv").collect()] == days
+    saved = read_table_csv(spark, f"{out}/total_forecast.csv")
+    assert [row.date for row in saved.collect()] == days
     skipped = read_table_csv(spark, f"{out}/skipped_files.csv")
     assert column(skipped, "reason", "file_id") == ["no column for units_sold", "empty file"]
     with pytest.raises(ValueError, match="two dates"):

@@ -19,6 +19,7 @@ from tests.compare import assert_same_rows
 from tests.helpers import column, day, frame, reports_in_pandas, sales_frame, series_rows
 
 CHOICES = "store_id string, product_id string, model string, settings string, skip_reason string"
+FITTED = ("forecast", "forecast_ending_inventory")
 
 
 def saved(sales, tmp_path) -> str:
@@ -145,3 +146,13 @@ def test_the_analysts_run_labels_forecasts_by_series_and_kpis_by_report(spark, t
     assert read_json(spark, str(tmp_path / "forecast_report.json"))["n"] == 30
     with pytest.raises(RuntimeError, match="No series"):
         run_analysis(spark, source, str(tmp_path), min_points=40)
+
+
+def test_the_analysts_run_is_the_same_for_an_oversized_series(spark, splitting, tmp_path):
+    units = [None if n % 9 == 0 else 20 + n % 7 for n in range(90)]
+    long = series_rows(units, region=[None, *["North"] * 89])
+    source = saved(sales_frame(spark, long, series_rows([5] * 30, "small")), tmp_path)
+    whole = run_analysis(spark, source, str(tmp_path / "whole"))
+    split = run_analysis(splitting, source, str(tmp_path / "split"))
+    assert_same_rows(split.drop(*FITTED), whole.drop(*FITTED))
+    assert column(split, "forecast") == pytest.approx(column(whole, "forecast"), rel=1e-3)

@@ -21,7 +21,7 @@ from shelfcast.functions.measures import is_set
 from shelfcast.kernels.demand_curve import History
 from shelfcast.operators.series import in_series, without_time_of_day, zero_missing_counts
 from shelfcast.schema import FLAGS, SERIES
-from shelfcast.skew import split_by_size
+from shelfcast.skew import deal_rows, split_by_size
 
 DAY = "_day"
 
@@ -95,7 +95,8 @@ def map_series(
 
     def whole(part: DataFrame) -> DataFrame:
         marks = {flag: is_set(flag).cast("int") for flag in flags}
-        return part.withColumns({DAY: day_number(part), **marks}).drop("date")
+        days = part.withColumns({DAY: day_number(part), **marks}).drop("date")
+        return deal_rows(days, parts.tasks, *SERIES)
 
     reports = without_time_of_day(zero_missing_counts(sales)).where(in_series())
     parts = split_by_size(reports.select(*SERIES, "date", "units_sold", *flags))

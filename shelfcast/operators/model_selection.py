@@ -89,7 +89,7 @@ def candidate_errors(
 
     columns = "model string, settings string, scored_days bigint, mae double"
     own_errors = map_series(dated, score, columns, min_days)
-    days = pool_by_day(colocate_series(dated), SERIES)
+    days = colocate_series(dated, partial(pool_by_day, keys=SERIES))
     errors = own_errors.unionByName(_pooled_errors(days, folds, min_days), allowMissingColumns=True)
     return computed_rows(errors, keep_skipped)
 
@@ -137,7 +137,7 @@ def refit_chosen(
 
     days_ahead = np.arange(1, horizon + 1)
     dated = without_time_of_day(sales).where(all_known(*SERIES_DAY))
-    days = pool_by_day(colocate_series(dated), SERIES)
+    days = colocate_series(dated, partial(pool_by_day, keys=SERIES))
     choice, is_pooled = ["model", "settings"], F.col("model") == "pooled"
     chosen = days.join(choices.where(~is_pooled).select(*SERIES, *choice), SERIES)
     own = map_histories(chosen, [*SERIES, *choice], refit, "outlook array<double>", 1, choice)

@@ -160,8 +160,8 @@ def last_rows(
 
 def one_report_per_day(sales: DataFrame) -> DataFrame:
     """The dated reports of all series; of those sent more than once, the last to be sent."""
-    dated = colocate_series(without_time_of_day(sales).where(all_known(*SERIES_DAY)))
-    return last_rows(dated, SERIES_DAY, source_order(sales))
+    dated, order = without_time_of_day(sales).where(all_known(*SERIES_DAY)), source_order(sales)
+    return colocate_series(dated, lambda part: last_rows(part, SERIES_DAY, order))
 
 
 def latest_reports(sales: DataFrame, n: int = 1) -> DataFrame:
@@ -203,11 +203,13 @@ def grain_audit(sales: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return partly_null | ~F.min(name).eqNullSafe(F.max(name))
 
-    reports = colocate_series(without_time_of_day(sales).where(in_series()))
-    days = reports.groupBy(*SERIES_DAY).agg(
-        F.count("*").alias("reports"),
-        (varies("units_sold") | varies("inventory_level")).alias("conflicting"),
-    )
+    def by_day(reports: DataFrame) -> DataFrame:
+        return reports.groupBy(*SERIES_DAY).agg(
+            F.count("*").alias("reports"),
+            (varies("units_sold") | varies("inventory_level")).alias("conflicting"),
+        )
+
+    days = colocate_series(without_time_of_day(sales).where(in_series()), by_day)
     previous = F.lag("date").over(Window.partitionBy(*SERIES).orderBy("date"))
     days = days.withColumn("gap", F.coalesce(F.datediff("date", previous) - 1, F.lit(0)))
     dated = F.isnotnull("date")

@@ -166,8 +166,8 @@ def one_report_per_day(sales: DataFrame) -> DataFrame:
 
 def latest_reports(sales: DataFrame, n: int = 1) -> DataFrame:
     """The last ``n`` dated reports of each series."""
-    dated = sales.where(all_known(*SERIES_DAY))
-    return last_rows(dated, SERIES, ["date", *position_columns(sales)], n)
+    dated, order = sales.where(all_known(*SERIES_DAY)), ["date", *position_columns(sales)]
+    return colocate_series(dated, lambda part: last_rows(part, SERIES, order, n))
 
 
 def latest_shelves(sales: DataFrame, n: int) -> DataFrame:

@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators import series
 from shelfcast.operators.forecasting import forecast_ahead
-from shelfcast.operators.model_selection import candidate_errors
+from shelfcast.operators.model_selection import candidate_errors, refit_chosen
+from shelfcast.schema import SERIES
 from shelfcast.sources.catalog import publish_by_series
 from shelfcast.sources.files import temporary_folders
 from tests.compare import assert_same_rows
@@ -65,3 +67,12 @@ def test_candidate_models_are_scored_in_many_tasks(spark, small_tasks):
 def test_a_large_bucketed_table_keeps_its_buckets_as_tasks(small_tasks, capsys):
     forecast_ahead(publish_by_series(chain(small_tasks), "bucketed", 8)).explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_chosen_models_and_their_fallbacks_are_computed_in_many_tasks(spark, small_tasks):
+    sales = chain(small_tasks)
+    picks = sales.selectExpr(*SERIES, "'autoregressive' model", "'lags=7' settings").distinct()
+    assert_shared(rows_per_task(refit_chosen(sales, picks, 3)))
+    shelves = series.latest_shelves(sales, 7)
+    assert_shared(rows_per_task(shelves))
+    assert_same_rows(shelves, series.latest_shelves(chain(spark), 7))

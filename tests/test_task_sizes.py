@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.jobs import analyst_run
+from shelfcast.jobs.forecast import write_forecasts
 from shelfcast.operators import series
 from shelfcast.operators.forecasting import forecast_ahead
 from shelfcast.operators.model_selection import candidate_errors, refit_chosen
@@ -76,3 +78,17 @@ def test_chosen_models_and_their_fallbacks_are_computed_in_many_tasks(spark, sma
     shelves = series.latest_shelves(sales, 7)
     assert_shared(rows_per_task(shelves))
     assert_same_rows(shelves, series.latest_shelves(chain(spark), 7))
+
+
+def test_the_analysts_run_shuffles_once_for_first_labels_and_fits(
+    small_tasks, tmp_path, monkeypatch, capsys
+):
+    def explain_and_write(outcome, *paths):
+        outcome.explain()
+        return write_forecasts(outcome, *paths)
+
+    monkeypatch.setattr(analyst_run, "write_forecasts", explain_and_write)
+    chain(small_tasks).write.parquet(str(tmp_path / "sales"))
+    positions = analyst_run.run_analysis(small_tasks, str(tmp_path / "sales"), str(tmp_path))
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert positions.where("forecast IS NOT NULL").count() == REPORTS

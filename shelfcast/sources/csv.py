@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.functions.cells import MISSING_TOKENS
 from shelfcast.schema import COLUMN_TYPES
+from shelfcast.skew import task_rows
 from shelfcast.sources.files import child, is_file, read_json, write_json
 
 _TYPES_NOTE = "_types.json"
@@ -106,13 +107,18 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the rows, by default replacing what an earlier run wrote to the same path."""
-    types = dict(rows.dtypes)
+    """Write the rows, by default replacing what an earlier run wrote to the same path.
+
+    Cells may hold line breaks, so one task has to read a file whole. Each file therefore gets at
+    most ``task_rows`` records, unless the session sets a number of its own.
+    """
+    spark, types = rows.sparkSession, dict(rows.dtypes)
+    per_file = int(spark.conf.get("spark.sql.files.maxRecordsPerFile")) or task_rows(spark)
     # A cast keeps microseconds and leaves out a zero fraction; no pattern does both.
     times = [name for name, kind in types.items() if kind == "timestamp_ntz"]
     rows = rows.withColumns({name: F.col(f"`{name}`").cast("string") for name in times})
-    rows.write.mode(mode).options(**_DIALECT).csv(path)
-    write_json(rows.sparkSession, child(path, _TYPES_NOTE), types)
+    rows.write.mode(mode).options(**_DIALECT, maxRecordsPerFile=per_file).csv(path)
+    write_json(spark, child(path, _TYPES_NOTE), types)
 
 
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:

@@ -13,6 +13,7 @@ from shelfcast.operators.forecasting import forecast_ahead
 from shelfcast.operators.model_selection import candidate_errors, refit_chosen
 from shelfcast.schema import SERIES
 from shelfcast.sources.catalog import publish_by_series
+from shelfcast.sources.csv import read_table_csv, write_csv
 from shelfcast.sources.files import temporary_folders
 from tests.compare import assert_same_rows
 from tests.helpers import isolated_session
@@ -92,3 +93,13 @@ def test_the_analysts_run_shuffles_once_for_first_labels_and_fits(
     positions = analyst_run.run_analysis(small_tasks, str(tmp_path / "sales"), str(tmp_path))
     assert capsys.readouterr().out.count("Exchange") == 1
     assert positions.where("forecast IS NOT NULL").count() == REPORTS
+
+
+def test_csv_comes_in_files_that_one_task_can_read(small_tasks, tmp_path):
+    sales = chain(small_tasks)
+    write_csv(sales, str(tmp_path))
+    files = [file.read_text().splitlines() for file in sorted(tmp_path.glob("part-*"))]
+    assert max(map(len, files)) == TASK_ROWS + 1
+    ids = [int(line.partition(",")[0]) for lines in files for line in lines[1:]]
+    assert ids == list(range(REPORTS))
+    assert_same_rows(read_table_csv(small_tasks, str(tmp_path)), sales)

@@ -103,3 +103,14 @@ def test_csv_comes_in_files_that_one_task_can_read(small_tasks, tmp_path):
     ids = [int(line.partition(",")[0]) for lines in files for line in lines[1:]]
     assert ids == list(range(REPORTS))
     assert_same_rows(read_table_csv(small_tasks, str(tmp_path)), sales)
+
+
+@pytest.mark.parametrize("copies", [0, 300])
+def test_series_are_audited_in_many_tasks_even_beside_an_oversized_one(spark, small_tasks, copies):
+    def audit(session):
+        repeats = chain(session).where("row_id = 0").crossJoin(session.range(copies).select())
+        return series.grain_audit(chain(session).union(repeats))
+
+    shared = audit(small_tasks)
+    assert_shared(rows_per_task(shared))
+    assert_same_rows(shared, audit(spark))

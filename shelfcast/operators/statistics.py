@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.measures import all_known, total
 from shelfcast.operators.ordering import sort_into_files, with_running_total
-from shelfcast.skew import join_summary
+from shelfcast.skew import join_summary, tasks_for
+from shelfcast.sources.scratch import materialize, release
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 STATISTICS = ["n", "mean", "std", "min_value", *QUARTILES, "max_value"]
@@ -28,9 +29,13 @@ _AGGREGATES = {"n": "count", "mean": "avg", "std": "stddev", "min_value": "min",
 _WHISKER_REACH = 1.5
 
 
-def describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The ``STATISTICS`` of the non-null ``value`` column for each group that has a row."""
-    ranked = _ranked(_value_counts(values, by), by)
+def describe(values: DataFrame, by: Sequence[str], counted: bool = False) -> DataFrame:
+    """The ``STATISTICS`` of the non-null ``value`` column for each group that has a row.
+
+    If the values are ``counted``, each row stands for its ``copies``, of which a null has none. A
+    value may still have several rows.
+    """
+    ranked = _ranked_tallies(values, by) if counted else _ranked(_value_counts(values, by), by)
     value, copies, n = F.col("value"), F.col("copies"), F.col("n")
     variance = F.sum(copies * (value - F.col("mean")) ** 2) / (n - 1)
     return ranked.groupBy(*by, "n").agg(
@@ -80,11 +85,20 @@ def _value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return sort_into_files(counts.agg(F.count(value).alias("copies")), [*by, "value"])
 
 
-def _ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def _ranked_tallies(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Sort and rank values that come with their ``copies``, in as many tasks as they need."""
+    stored = materialize(tallies.where(all_known(*by)))
+    tasks = tasks_for(stored.sparkSession, stored.count())
+    ordered = sort_into_files(stored, [*by, "value"], tasks=tasks)
+    release(stored)
+    return _ranked(ordered, by, tasks)
+
+
+def _ranked(counts: DataFrame, by: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Add the ``rank`` of each value's first copy, from 0, and the size and mean of its group."""
     copies = F.col("copies")
     totals = {"n": copies, "sum": copies * F.col("value")}
-    counts = with_running_total(counts, copies, "through", by, totals)
+    counts = with_running_total(counts, copies, "through", by, totals, tasks)
     return counts.withColumns({"rank": F.col("through") - copies, "mean": F.try_divide("sum", "n")})
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.jobs import analyst_run
 from shelfcast.jobs.forecast import write_forecasts
-from shelfcast.operators import series
+from shelfcast.operators import profiling, series
 from shelfcast.operators.forecasting import forecast_ahead
 from shelfcast.operators.model_selection import candidate_errors, refit_chosen
+from shelfcast.operators.statistics import STATISTICS
 from shelfcast.schema import SERIES
 from shelfcast.sources.catalog import publish_by_series
 from shelfcast.sources.csv import read_table_csv, write_csv
@@ -114,3 +115,13 @@ def test_series_are_audited_in_many_tasks_even_beside_an_oversized_one(spark, sm
     shared = audit(small_tasks)
     assert_shared(rows_per_task(shared))
     assert_same_rows(shared, audit(spark))
+
+
+def test_a_column_of_ids_is_profiled_in_many_tasks(small_tasks, monkeypatch):
+    monkeypatch.setattr(profiling, "_MAX_CHUNK_CELLS", 2_000, raising=False)
+    small_tasks.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+    sales, earlier = chain(small_tasks).select("row_id", "units_sold"), set(temporary_folders())
+    profile = profiling.profile_columns(sales).toPandas().set_index("column_name")
+    assert_shared(rows_per_file(*set(temporary_folders()) - earlier))
+    for name, expected in sales.toPandas().describe().items():
+        assert list(profile.loc[name, STATISTICS]) == pytest.approx(list(expected), rel=1e-12)

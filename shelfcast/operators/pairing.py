@@ -24,6 +24,7 @@ from shelfcast.skew import (
     SHARE,
     SHARE_PARTITION,
     SplitRows,
+    colocate_series,
     split_by_size,
     split_together,
     spread_repeats,
@@ -136,13 +137,17 @@ def forecast_coverage(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
 
     Both sides are counted per day rather than joined, so repeated keys are never multiplied out.
     """
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SERIES_DAY).agg(
+            F.count_if(F.isnull("usable")).alias("reports"),
+            F.count("usable").alias("plans"),
+            (F.count_if("usable") > 0).alias("covered"),
+        )
+
     planned = forecasts.select(*SERIES_DAY, finite("forecast").isNotNull().alias("usable"))
     both = sales.select(*SERIES_DAY).unionByName(planned, allowMissingColumns=True)
-    days = both.where(all_known(*SERIES_DAY)).groupBy(*SERIES_DAY).agg(
-        F.count_if(F.isnull("usable")).alias("reports"),
-        F.count("usable").alias("plans"),
-        (F.count_if("usable") > 0).alias("covered"),
-    )
+    days = colocate_series(both.where(all_known(*SERIES_DAY)), by_day)
     sold, covered, plans = F.col("reports") > 0, F.col("covered"), F.col("plans")
     return days.groupBy(*SERIES).agg(
         F.count_if(sold).alias("sales_days"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.jobs import analyst_run
 from shelfcast.jobs.forecast import write_forecasts
-from shelfcast.operators import profiling, series
+from shelfcast.operators import pairing, profiling, series
 from shelfcast.operators.forecasting import forecast_ahead
 from shelfcast.operators.model_selection import candidate_errors, refit_chosen
 from shelfcast.operators.statistics import STATISTICS
@@ -125,3 +125,11 @@ def test_a_column_of_ids_is_profiled_in_many_tasks(small_tasks, monkeypatch):
     assert_shared(rows_per_file(*set(temporary_folders()) - earlier))
     for name, expected in sales.toPandas().describe().items():
         assert list(profile.loc[name, STATISTICS]) == pytest.approx(list(expected), rel=1e-12)
+
+
+def test_coverage_is_counted_in_many_tasks(small_tasks):
+    sales = chain(small_tasks)
+    plans = sales.selectExpr(*SERIES, "date + 10 date", "1D forecast")
+    coverage = pairing.forecast_coverage(sales, plans)
+    assert_shared(rows_per_task(coverage))
+    assert coverage.drop(*SERIES).collect() == [(DAYS, DAYS - 10, 10, 10, 0)] * SERIES_COUNT

@@ -18,6 +18,7 @@ from shelfcast.skew import (
     deal_rows,
     join_summary,
     shuffle_partitions,
+    split_by_size,
 )
 
 MIN_POINTS = 30
@@ -140,8 +141,8 @@ def first_series(rows: DataFrame, n: int | None, min_points: int = 1) -> DataFra
 
 def carry_first_attributes(rows: DataFrame, cols: Sequence[str] = tuple(LABELS)) -> DataFrame:
     """Give every row of a series these columns of its earliest row, even where they are null."""
-    firsts = first_rows(rows, SERIES, report_order(rows)).select(*SERIES, *cols)
-    return join_summary(rows.drop(*cols), firsts, SERIES).select(*rows.columns)
+    carried = carry_by_size(split_by_size(rows), cols)
+    return carried.map(lambda part: part.select(*rows.columns)).union()
 
 
 def carry_by_size(rows: SplitRows, cols: Sequence[str] = tuple(LABELS)) -> SplitRows:
@@ -152,7 +153,11 @@ def carry_by_size(rows: SplitRows, cols: Sequence[str] = tuple(LABELS)) -> Split
         so_far = series_window(part).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return part.withColumns({name: F.first(name).over(so_far) for name in cols})
 
-    return rows.map(whole, lambda part: carry_first_attributes(part, cols))
+    def split(part: DataFrame) -> DataFrame:
+        firsts = first_rows(part, SERIES, report_order(part)).select(*SERIES, *cols)
+        return join_summary(part.drop(*cols), firsts, SERIES).select(*part.columns)
+
+    return rows.map(whole, split)
 
 
 def first_rows(

@@ -133,3 +133,13 @@ def test_coverage_is_counted_in_many_tasks(small_tasks):
     coverage = pairing.forecast_coverage(sales, plans)
     assert_shared(rows_per_task(coverage))
     assert coverage.drop(*SERIES).collect() == [(DAYS, DAYS - 10, 10, 10, 0)] * SERIES_COUNT
+
+
+def test_first_attributes_are_carried_in_many_tasks(small_tasks, splitting):
+    carried = series.carry_first_attributes(chain(small_tasks))
+    assert_shared(rows_per_task(carried))
+    assert_same_rows(carried, series.carry_first_attributes(chain(splitting)))
+
+
+def test_carrying_no_attributes_changes_nothing(spark):
+    assert_same_rows(series.carry_first_attributes(chain(spark), []), chain(spark))

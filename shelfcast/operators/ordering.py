@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.measures import all_known
-from shelfcast.skew import PARTITION, deal_blocks, series_limit, shuffle_partitions
+from shelfcast.skew import (
+    PARTITION,
+    deal_blocks,
+    deal_rows,
+    series_limit,
+    shuffle_partitions,
+    tasks_for,
+)
 from shelfcast.sources.scratch import materialize
 
 # Spark numbers part files with five digits, so names sort correctly up to this many files. It also
@@ -155,7 +162,8 @@ def _fill_gaps(rows: DataFrame, keys: list[str], order: str, group_keys: int) ->
     One pass fills each block and stores its gaps and its last row. Gaps at the start of a block
     then take their value from the last rows of the blocks before.
     """
-    rows = rows.withColumn("_hash", F.xxhash64(*keys))
+    spark, hashed = rows.sparkSession, rows.withColumn("_hash", F.xxhash64(*keys))
+    rows = deal_rows(hashed, tasks_for(spark, rows.count()), "_hash")
     block = Window.partitionBy("_hash", *keys).orderBy(order)
     so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     value = F.last("_value", ignorenulls=True).over(so_far).alias("_value")
@@ -163,27 +171,31 @@ def _fill_gaps(rows: DataFrame, keys: list[str], order: str, group_keys: int) ->
     is_gap, is_last, unfilled = F.isnotnull("_gap"), F.col("_last"), F.isnull("_value")
     kept = materialize(walked.where(is_gap | is_last))
     ends = kept.where(is_last & all_known(*keys)).select(*keys, "_value")
-    carried = _with_earlier_value(ends, keys[:-1], keys[-1], group_keys)
-    leading = kept.where(unfilled).join(carried.select(*keys, "_earlier"), keys, "left")
+    tasks = tasks_for(spark, kept.where(is_last | unfilled).count())
+    carried = _with_earlier_value(ends, keys[:-1], keys[-1], group_keys, tasks)
+    leading = deal_rows(kept.where(unfilled), tasks, *keys)
+    leading = leading.join(carried.select(*keys, "_earlier"), keys, "left")
     settled = kept.where(is_gap & ~unfilled).select("_gap", "_value")
     return settled.union(leading.select("_gap", "_earlier"))
 
 
-def _with_earlier_value(rows: DataFrame, keys: list[str], order: str, group_keys: int) -> DataFrame:
+def _with_earlier_value(
+    rows: DataFrame, keys: list[str], order: str, group_keys: int, tasks: int | None
+) -> DataFrame:
     """Add the last ``_value`` before each row: from its own block, or else from the blocks before.
 
     The blocks are filled in the same way one level up, until only the group's keys are left.
     """
     # Spark sorts on the first eight bytes of the first key, which a hash makes decisive.
     block = ["_hash", *keys] if keys else []
-    rows = rows.withColumn("_hash", F.xxhash64(*keys)) if keys else rows
+    rows = deal_rows(rows.withColumn("_hash", F.xxhash64(*keys)), tasks, *block) if keys else rows
     before = Window.partitionBy(*block).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = rows.withColumn("_earlier", F.last("_value", ignorenulls=True).over(before))
     if len(keys) == group_keys:
         return local
     last_value = F.max_by("_value", F.when(F.isnotnull("_value"), F.col(order)))
     blocks = rows.where(all_known(*keys)).groupBy(*block).agg(last_value.alias("_value"))
-    blocks = _with_earlier_value(blocks, keys[:-1], keys[-1], group_keys)
+    blocks = _with_earlier_value(blocks, keys[:-1], keys[-1], group_keys, tasks)
     blocks = blocks.select(F.xxhash64(*keys), *keys, "_earlier").toDF(*block, "_carried")
     carried = local.join(blocks, block, "left")
     return carried.withColumn("_earlier", F.coalesce("_earlier", "_carried")).drop("_carried")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.jobs import analyst_run
 from shelfcast.jobs.forecast import write_forecasts
 from shelfcast.operators import pairing, profiling, series
+from shelfcast.operators.exploration import fill_weather_by_store
 from shelfcast.operators.forecasting import forecast_ahead
 from shelfcast.operators.model_selection import candidate_errors, refit_chosen
 from shelfcast.operators.statistics import STATISTICS
@@ -17,7 +18,7 @@ from shelfcast.sources.catalog import publish_by_series
 from shelfcast.sources.csv import read_table_csv, write_csv
 from shelfcast.sources.files import temporary_folders
 from tests.compare import assert_same_rows
-from tests.helpers import isolated_session
+from tests.helpers import column, isolated_session
 
 SERIES_COUNT, DAYS = 64, 90
 REPORTS, TASK_ROWS = SERIES_COUNT * DAYS, 400
@@ -143,3 +144,12 @@ def test_first_attributes_are_carried_in_many_tasks(small_tasks, splitting):
 
 def test_carrying_no_attributes_changes_nothing(spark):
     assert_same_rows(series.carry_first_attributes(chain(spark), []), chain(spark))
+
+
+def test_weather_is_filled_by_store_in_many_tasks(small_tasks):
+    sales, earlier = chain(small_tasks), set(temporary_folders())
+    filled = fill_weather_by_store(sales)
+    assert_shared(rows_per_task(filled.where("was_filled")))
+    assert_shared(rows_per_file(*set(temporary_folders()) - earlier))
+    expected = sales.toPandas().groupby("store_id").weather.ffill()
+    assert [weather or "" for weather in column(filled, "weather")] == list(expected.fillna(""))

@@ -34,7 +34,9 @@ from shelfcast.sources.scratch import materialize
 
 def attach_forecast(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
     """All sales rows, with ``forecast`` where there is one, in place of any that they had."""
-    return _join_by_size(sales, _usable(forecasts), "left")
+    # Rows that travel and are stored with the rest of their series compress better.
+    paired = attach_by_size(*split_together(sales, forecasts))
+    return paired.map(lambda part: part.drop(SERIES_HASH)).union()
 
 
 def forecast_pairs(sales: DataFrame, forecasts: DataFrame) -> DataFrame:

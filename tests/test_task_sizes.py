@@ -153,3 +153,11 @@ def test_weather_is_filled_by_store_in_many_tasks(small_tasks):
     assert_shared(rows_per_file(*set(temporary_folders()) - earlier))
     expected = sales.toPandas().groupby("store_id").weather.ffill()
     assert [weather or "" for weather in column(filled, "weather")] == list(expected.fillna(""))
+
+
+def test_pairing_keeps_the_reports_of_a_series_together(spark):
+    sales = chain(isolated_session(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}))
+    paired = pairing.attach_forecast(sales, sales.selectExpr(*SERIES, "date", "price forecast"))
+    rows = paired.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(rows) == REPORTS and rows.forecast.equals(rows.price)
+    assert rows.task.nunique() > 1 and rows.groupby(SERIES).task.nunique().max() == 1

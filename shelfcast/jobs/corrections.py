@@ -16,7 +16,7 @@ from shelfcast.jobs.steps import log, run_together
 from shelfcast.operators import forecasting, inventory, restatements
 from shelfcast.operators.series import MIN_POINTS, SERIES_HASH, zero_missing_counts
 from shelfcast.schema import SERIES, SERIES_DAY, TABLES
-from shelfcast.skew import SplitRows
+from shelfcast.skew import SplitRows, deal_rows, tasks_for
 from shelfcast.sources.files import child
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.scratch import materialize
@@ -118,6 +118,7 @@ def refresh_forecasts(
     def fit(stored: DataFrame, of_revision: DataFrame) -> DataFrame:
         current = restatements.current_reports(stored).select("date", *SERIES, "units_sold")
         # With one report per day no series is oversized, so they need not be measured.
+        current = deal_rows(current, tasks_for(spark, current.count()), *SERIES)
         rows = SplitRows(zero_missing_counts(current).join(of_revision, SERIES, "left"))
         fitted = forecasting.fit_by_size(rows, min_points).union().drop(SERIES_HASH)
         return forecasting.fitted_rows(fitted)

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.jobs import analyst_run
+from shelfcast.jobs import analyst_run, corrections
 from shelfcast.jobs.forecast import write_forecasts
 from shelfcast.operators import pairing, profiling, series
 from shelfcast.operators.exploration import fill_weather_by_store
@@ -161,3 +161,11 @@ def test_pairing_keeps_the_reports_of_a_series_together(spark):
     rows = paired.withColumn("task", F.spark_partition_id()).toPandas()
     assert len(rows) == REPORTS and rows.forecast.equals(rows.price)
     assert rows.task.nunique() > 1 and rows.groupby(SERIES).task.nunique().max() == 1
+
+
+def test_stored_sales_are_thinned_and_fitted_in_many_tasks(small_tasks, tmp_path):
+    chain(small_tasks).write.parquet(str(tmp_path / "source"))
+    corrections.store_sales(small_tasks, str(tmp_path / "source"), str(tmp_path))
+    assert corrections.refresh_forecasts(small_tasks, str(tmp_path)).count() == REPORTS
+    assert_shared(rows_per_file(tmp_path / "sales"))
+    assert_shared(rows_per_file(tmp_path / "forecasts"))

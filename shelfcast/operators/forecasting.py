@@ -77,7 +77,7 @@ def fit_by_size(
     """
 
     def fit(part: DataFrame) -> DataFrame:
-        part = series.with_series_hash(part)
+        part = series.with_series_hash(part, rows.tasks)
         schema = f"{part.schema.toNullable().toDDL()}, {_FIT_COLUMNS}"
         each_series = part.groupBy(SERIES_HASH, *SERIES)
         return each_series.applyInArrow(lambda table: _append_fit(table, min_points, model), schema)

@@ -17,7 +17,7 @@ def number_steps(rows: SplitRows) -> SplitRows:
     """Add each report's place in its series, from 1, as ``step``."""
 
     def whole(part: DataFrame) -> DataFrame:
-        part = series.with_series_hash(part)
+        part = series.with_series_hash(part, rows.tasks)
         step = F.row_number().over(series.series_window(part))
         return part.withColumn("step", step.cast("bigint"))
 

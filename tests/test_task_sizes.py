@@ -10,8 +10,9 @@ from shelfcast.jobs import analyst_run, corrections
 from shelfcast.jobs.forecast import write_forecasts
 from shelfcast.operators import pairing, profiling, series
 from shelfcast.operators.exploration import fill_weather_by_store
-from shelfcast.operators.forecasting import forecast_ahead
+from shelfcast.operators.forecasting import forecast_ahead, forecast_series
 from shelfcast.operators.model_selection import candidate_errors, refit_chosen
+from shelfcast.operators.replenishment import ledger_on_fitted_demand
 from shelfcast.operators.statistics import STATISTICS
 from shelfcast.schema import SERIES
 from shelfcast.sources.catalog import publish_by_series
@@ -169,3 +170,10 @@ def test_stored_sales_are_thinned_and_fitted_in_many_tasks(small_tasks, tmp_path
     assert corrections.refresh_forecasts(small_tasks, str(tmp_path)).count() == REPORTS
     assert_shared(rows_per_file(tmp_path / "sales"))
     assert_shared(rows_per_file(tmp_path / "forecasts"))
+
+
+@pytest.mark.parametrize("operator", [ledger_on_fitted_demand, forecast_series])
+def test_series_are_fitted_and_replayed_in_many_tasks(spark, small_tasks, operator):
+    shared = operator(chain(small_tasks))
+    assert_shared(rows_per_task(shared))
+    assert_same_rows(shared, operator(chain(spark)))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.measures import finite
 from shelfcast.operators.series import zero_missing_counts
-from shelfcast.schema import SERIES_DAY
+from shelfcast.schema import SERIES, SERIES_DAY
+from shelfcast.skew import colocate_series, deal_rows, tasks_for
 from shelfcast.sources.files import child, list_names
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.scratch import materialize, release
@@ -31,14 +32,15 @@ def forecast_error(run: StreamRun) -> DataFrame:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # Equal rows are logged once with their number, so that copies are never multiplied out.
-        new = materialize(batch.groupBy(*batch.columns).count())
-        pairs = _pairs(new, new)
+        new = materialize(colocate_series(batch, lambda rows: rows.groupBy(*rows.columns).count()))
+        tasks = tasks_for(new.sparkSession, new.count())
+        pairs = _pairs(new, new, tasks)
         if (logged := logged_on_dates_of(new, log)) is not None:
             # Spark knows the size of the stored batch: if it is small, the log is not shuffled.
             earlier = logged.where(F.col("batch") < batch_id).join(new, SERIES_DAY, "left_semi")
-            pairs = pairs.union(_pairs(new, earlier)).union(_pairs(earlier, new))
+            pairs = pairs.union(_pairs(new, earlier, tasks)).union(_pairs(earlier, new, tasks))
         table.replace(_add_batch(table, pairs, batch_id))
-        _log_batch(new, log, batch_id)
+        _log_batch(new, log, batch_id, tasks)
         release(new)
 
     run.for_each_batch(arrivals, "daily_error", "append", store)
@@ -54,17 +56,22 @@ def logged_on_dates_of(new: DataFrame, log: str) -> DataFrame | None:
     return reader.parquet(*(child(log, folder) for folder in folders)) if folders else None
 
 
-def _log_batch(new: DataFrame, log: str, batch_id: int) -> None:
+def _log_batch(new: DataFrame, log: str, batch_id: int, tasks: int | None) -> None:
     """Add a folder for the batch under each of its dates; a repeated batch replaces its own."""
-    by_date = new.withColumn("batch", F.lit(batch_id)).hint("rebalance", "date")
+    rows = new.withColumn("batch", F.lit(batch_id))
+    if tasks:
+        by_date = rows.repartitionByRange(tasks, "date", *SERIES)
+    else:
+        by_date = rows.hint("rebalance", "date")
     writer = by_date.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("date", "batch").parquet(log)
 
 
-def _pairs(sales_from: DataFrame, plans_from: DataFrame) -> DataFrame:
+def _pairs(sales_from: DataFrame, plans_from: DataFrame, tasks: int | None) -> DataFrame:
     sales = sales_from.where(F.isnotnull("units_sold")).select(*SERIES_DAY, "units_sold", "count")
     plans = plans_from.where(F.isnotnull("forecast"))
     plans = plans.select(*SERIES_DAY, "forecast", F.col("count").alias("plans"))
+    sales, plans = (deal_rows(side, tasks, *SERIES_DAY) for side in (sales, plans))
     return sales.join(plans.hint("merge"), SERIES_DAY).withColumn("copies", F.expr("count * plans"))
 
 

@@ -18,6 +18,9 @@ from shelfcast.schema import SERIES
 from shelfcast.sources.catalog import publish_by_series
 from shelfcast.sources.csv import read_table_csv, write_csv
 from shelfcast.sources.files import temporary_folders
+from shelfcast.sources.scratch import materialize
+from shelfcast.streaming.forecast_error import forecast_error
+from shelfcast.streaming.runner import StreamRun
 from tests.compare import assert_same_rows
 from tests.helpers import column, isolated_session
 
@@ -177,3 +180,18 @@ def test_series_are_fitted_and_replayed_in_many_tasks(spark, small_tasks, operat
     shared = operator(chain(small_tasks))
     assert_shared(rows_per_task(shared))
     assert_same_rows(shared, operator(chain(spark)))
+
+
+def test_a_large_batch_of_arrivals_is_counted_in_many_tasks(small_tasks, tmp_path, monkeypatch):
+    def measure_and_store(rows):
+        sizes.extend(rows_per_task(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("shelfcast.streaming.forecast_error.materialize", measure_and_store)
+    sales, sizes = chain(small_tasks), []
+    sales.write.parquet(str(tmp_path / "store_days.parquet"))
+    plans = sales.selectExpr(*SERIES, "date", "units_sold + 2D forecast")
+    plans.write.parquet(str(tmp_path / "plan_forecasts.parquet"))
+    errors = forecast_error(StreamRun(small_tasks, str(tmp_path), str(tmp_path / "out")))
+    assert_shared(sizes)
+    assert errors.select("n", "mae", "rmse").collect() == [(SERIES_COUNT, 2, 2)] * DAYS

@@ -35,7 +35,14 @@ from shelfcast.operators.histories import (
 from shelfcast.operators.piecewise_fit import fit_in_pieces
 from shelfcast.operators.series import MIN_POINTS, SERIES_HASH, without_time_of_day
 from shelfcast.schema import SERIES, SERIES_DAY
-from shelfcast.skew import SHARE, SHARE_PARTITION, SplitRows, split_by_size, spread_repeats
+from shelfcast.skew import (
+    SHARE,
+    SHARE_PARTITION,
+    SplitRows,
+    colocate_series,
+    split_by_size,
+    spread_repeats,
+)
 from shelfcast.sources.scratch import materialize
 
 HORIZON_DAYS = 30
@@ -218,7 +225,10 @@ def forecast_calendar(
 ) -> DataFrame:
     """Per key, its distinct dates and the ``horizon`` days after the last; gaps stay gaps."""
     dated = rows.select(*keys, "date").where(all_known(*keys, "date"))
-    observed = dated.distinct().withColumn("is_future", F.lit(False))
+    # A series seldom repeats a date, so thinning before the shuffle would hold nearly every row.
+    per_series = set(SERIES) <= set(keys)
+    days = colocate_series(dated, lambda part: part.distinct()) if per_series else dated.distinct()
+    observed = days.withColumn("is_future", F.lit(False))
     if horizon < 1:
         return observed
     last = dated.groupBy(*keys).agg(F.max("date").alias("last"))

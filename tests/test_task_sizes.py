@@ -10,7 +10,7 @@ from shelfcast.jobs import analyst_run, corrections
 from shelfcast.jobs.forecast import write_forecasts
 from shelfcast.operators import pairing, profiling, series
 from shelfcast.operators.exploration import fill_weather_by_store
-from shelfcast.operators.forecasting import forecast_ahead, forecast_series
+from shelfcast.operators.forecasting import forecast_ahead, forecast_calendar, forecast_series
 from shelfcast.operators.model_selection import candidate_errors, refit_chosen
 from shelfcast.operators.replenishment import ledger_on_fitted_demand
 from shelfcast.operators.statistics import STATISTICS
@@ -195,3 +195,11 @@ def test_a_large_batch_of_arrivals_is_counted_in_many_tasks(small_tasks, tmp_pat
     errors = forecast_error(StreamRun(small_tasks, str(tmp_path), str(tmp_path / "out")))
     assert_shared(sizes)
     assert errors.select("n", "mae", "rmse").collect() == [(SERIES_COUNT, 2, 2)] * DAYS
+
+
+def test_the_dates_of_all_series_are_listed_in_many_tasks(small_tasks):
+    sales = chain(small_tasks)
+    calendar = forecast_calendar(sales.union(sales), 5, SERIES)
+    assert_shared(rows_per_task(calendar))
+    assert_same_rows(calendar.where("NOT is_future").drop("is_future"), sales[[*SERIES, "date"]])
+    assert calendar.where("is_future").count() == 5 * SERIES_COUNT

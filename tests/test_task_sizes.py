@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.jobs import analyst_run, corrections
 from shelfcast.jobs.forecast import write_forecasts
 from shelfcast.operators import pairing, profiling, series
-from shelfcast.operators.exploration import fill_weather_by_store
+from shelfcast.operators.exploration import fill_weather_by_store, sales_features
 from shelfcast.operators.forecasting import forecast_ahead, forecast_calendar, forecast_series
 from shelfcast.operators.model_selection import candidate_errors, refit_chosen
 from shelfcast.operators.replenishment import ledger_on_fitted_demand
@@ -203,3 +203,12 @@ def test_the_dates_of_all_series_are_listed_in_many_tasks(small_tasks):
     assert_shared(rows_per_task(calendar))
     assert_same_rows(calendar.where("NOT is_future").drop("is_future"), sales[[*SERIES, "date"]])
     assert calendar.where("is_future").count() == 5 * SERIES_COUNT
+
+
+def test_reports_that_have_their_weather_are_not_shuffled_to_fill_the_others(spark):
+    sales = chain(spark).withColumn("row_id", (REPORTS - F.col("row_id")) * 1_000)
+    reports, table = sales.toPandas(), sales_features(sales).toPandas()
+    known = reports.row_id[reports.weather.notna()]
+    assert list(table.row_id[table.row_id.isin(known)]) == list(known)
+    expected = reports.sort_values("row_id").weather.ffill()
+    assert list(table.sort_values("row_id").weather.fillna("")) == list(expected.fillna(""))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -218,19 +218,21 @@ def fill_calendar_gaps(sales: DataFrame) -> DataFrame:
 
 def grain_audit(sales: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
     """Per series, how far it departs from one report per day and whether it can be fitted."""
+    by_date = Window.partitionBy(*SERIES).orderBy("date")
 
-    def varies(name: str) -> Column:
-        partly_null = F.count(name).between(1, F.count("*") - 1)
-        return partly_null | ~F.min(name).eqNullSafe(F.max(name))
+    def whole(part: DataFrame) -> DataFrame:
+        # Most days have one report, so grouping by day would keep nearly every row in memory. The
+        # sort that finds the gaps brings the reports of a day together anyway.
+        day = by_date.rangeBetween(Window.currentRow, Window.currentRow)
+        opens_day = (F.row_number().over(by_date) == F.rank().over(by_date)).alias("_opens_day")
+        walked = part.select(*SERIES_DAY, *_day_figures(lambda figure: figure.over(day)), opens_day)
+        return walked.where("_opens_day").drop("_opens_day")
 
-    def by_day(reports: DataFrame) -> DataFrame:
-        return reports.groupBy(*SERIES_DAY).agg(
-            F.count("*").alias("reports"),
-            (varies("units_sold") | varies("inventory_level")).alias("conflicting"),
-        )
+    def split(part: DataFrame) -> DataFrame:
+        return part.groupBy(*SERIES_DAY).agg(*_day_figures(lambda figure: figure))
 
-    days = colocate_series(without_time_of_day(sales).where(in_series()), by_day)
-    previous = F.lag("date").over(Window.partitionBy(*SERIES).orderBy("date"))
+    days = colocate_series(without_time_of_day(sales).where(in_series()), whole, split)
+    previous = F.lag("date").over(by_date)
     days = days.withColumn("gap", F.coalesce(F.datediff("date", previous) - 1, F.lit(0)))
     dated = F.isnotnull("date")
     audit = days.groupBy(*SERIES).agg(
@@ -246,6 +248,18 @@ def grain_audit(sales: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
     return audit.withColumn("can_fit", can_fit)
 
 
+def _day_figures(of_day: Callable[[Column], Column]) -> list[Column]:
+    """A day's ``reports`` and whether they are ``conflicting``; ``of_day`` scopes an aggregate."""
+    reports = of_day(F.count("*"))
+
+    def varies(name: str) -> Column:
+        partly_null = of_day(F.count(name)).between(1, reports - 1)
+        return partly_null | ~of_day(F.min(name)).eqNullSafe(of_day(F.max(name)))
+
+    conflicting = varies("units_sold") | varies("inventory_level")
+    return [reports.alias("reports"), conflicting.alias("conflicting")]
+
+
 def list_stores(sales: DataFrame) -> DataFrame:
     """The distinct stores in order."""
     return sales.select("store_id").dropna().distinct().orderBy("store_id")

@@ -22,7 +22,7 @@ from shelfcast.sources.scratch import materialize
 from shelfcast.streaming.forecast_error import forecast_error
 from shelfcast.streaming.runner import StreamRun
 from tests.compare import assert_same_rows
-from tests.helpers import column, isolated_session
+from tests.helpers import column, day, frame, isolated_session
 
 SERIES_COUNT, DAYS = 64, 90
 REPORTS, TASK_ROWS = SERIES_COUNT * DAYS, 400
@@ -122,6 +122,30 @@ def test_series_are_audited_in_many_tasks_even_beside_an_oversized_one(spark, sm
     assert_same_rows(shared, audit(spark))
 
 
+def test_the_audit_holds_the_reports_in_one_sort_and_in_no_table_of_days(small_tasks, capsys):
+    series.grain_audit(chain(small_tasks)).explain()
+    plan = capsys.readouterr().out
+    keys = [step.partition("]")[0] for step in plan.split("Aggregate(key")[1:]]
+    assert keys and not any("date" in key for key in keys)
+    assert plan.count("Sort [") == plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("copies", [1, 20])
+def test_ordinary_and_oversized_series_count_each_audited_day_once(splitting, copies):
+    counts_by_day = {
+        None: [(1, 1), (2, 2)],
+        day(0): [(1, 5), (2, 5), (1, 5), (3, 5)],
+        day(1): [(None, None), (None, None)],
+        day(4): [(1, None), (1, 0)],
+        day(6): [(7, 7), (7, 7)],
+    }
+    reports = [("S", "P", on, *pair) for on, pairs in counts_by_day.items() for pair in pairs]
+    layout = "store_id string, product_id string, date date, units_sold int, inventory_level int"
+    sales = frame(splitting, [("S", "P", day(7), 0, 0), *reports * copies], layout)
+    expected = ("S", "P", 12 * copies + 1, 2 * copies, 5, 4, 2, 3, 2, False)
+    assert series.grain_audit(sales).collect() == [expected]
+
+
 def test_a_column_of_ids_is_profiled_in_many_tasks(small_tasks, monkeypatch):
     monkeypatch.setattr(profiling, "_MAX_CHUNK_CELLS", 2_000, raising=False)
     small_tasks.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 500)

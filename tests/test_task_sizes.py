@@ -6,15 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.jobs import analyst_run, corrections
+from shelfcast.jobs import analyst_run, corrections, explore
 from shelfcast.jobs.forecast import write_forecasts
-from shelfcast.operators import pairing, profiling, series
+from shelfcast.operators import ordering, pairing, profiling, series
 from shelfcast.operators.exploration import fill_weather_by_store, sales_features
 from shelfcast.operators.forecasting import forecast_ahead, forecast_calendar, forecast_series
 from shelfcast.operators.model_selection import candidate_errors, refit_chosen
 from shelfcast.operators.replenishment import ledger_on_fitted_demand
 from shelfcast.operators.statistics import STATISTICS
 from shelfcast.schema import SERIES
+from shelfcast.skew import deal_rows
 from shelfcast.sources.catalog import publish_by_series
 from shelfcast.sources.csv import read_table_csv, write_csv
 from shelfcast.sources.files import temporary_folders
@@ -236,3 +237,54 @@ def test_reports_that_have_their_weather_are_not_shuffled_to_fill_the_others(spa
     assert list(table.row_id[table.row_id.isin(known)]) == list(known)
     expected = reports.sort_values("row_id").weather.ffill()
     assert list(table.sort_values("row_id").weather.fillna("")) == list(expected.fillna(""))
+
+
+def test_only_gaps_and_the_reports_just_before_them_are_shuffled(spark, monkeypatch):
+    def count_and_deal(rows, *how):
+        sizes.append(rows.count())
+        return deal_rows(rows, *how)
+
+    monkeypatch.setattr(ordering, "deal_rows", count_and_deal)
+    weather = F.expr("if(row_id % 64 = 63, NULL, string(row_id))")
+    sales, sizes = chain(spark).withColumn("weather", weather), []
+    filled = column(sales_features(sales), "weather")
+    assert filled == [str(row - (row % 64 == 63)) for row in range(REPORTS)]
+    assert max(sizes) == 2 * REPORTS // 64
+
+
+@pytest.mark.parametrize("groups", [[], ["store"], ["site"]])
+@pytest.mark.parametrize("layout", ["row_id", "hash(row_id DIV 5)"])
+def test_the_fill_is_exact_across_blocks_batches_groups_and_skipped_ids(spark, groups, layout):
+    session = isolated_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    ids = session.range(2**16 - 150, 2**16 + 150).union(session.range(2**18, 2**18 + 20))
+    rows = ids.where("id % 13 > 0").selectExpr(
+        "id row_id",
+        "string(id DIV 4 % 3) store",
+        "struct(store) site",
+        "if(id % 11 IN (2, 3, 7), NULL, string(id)) weather",
+    )
+    rows = rows.orderBy(F.expr(layout), "row_id")
+    reports = rows.toPandas().sort_values("row_id")
+    expected = (reports.groupby("store") if groups else reports).weather.ffill()
+    filled = column(ordering.forward_fill(rows, "weather", ["row_id"], groups), "weather")
+    assert [weather or "" for weather in filled] == list(expected.fillna(""))
+
+
+def test_a_gap_beside_a_report_with_the_same_id_takes_the_value_before_it(spark):
+    ids = [1, 2, 2, 3, 4, 4, 5]
+    weather = ["Fog", "Sun", None, "Rain", None, "Snow", "Hail"]
+    rows = frame(spark, list(zip(range(7), ids, weather)), "line int, row_id int, weather string")
+    filled = ordering.forward_fill(rows.coalesce(1), "weather", ["row_id"])
+    assert column(filled, "weather", "line") == "Fog Sun Sun Rain Rain Snow Hail".split()
+
+
+def test_the_parquet_copy_of_the_exploration_table_is_compact(spark, tmp_path):
+    def size(name):
+        return sum(file.stat().st_size for file in (tmp_path / name).glob("part-*"))
+
+    chain(spark).write.parquet(str(tmp_path / "sales"))
+    table = explore.build_exploration_table(spark, str(tmp_path / "sales"), str(tmp_path), True)
+    table.write.parquet(str(tmp_path / "plain"))
+    assert size("exploration.parquet") < 0.7 * size("plain")
+    assert table.count() == REPORTS
+    assert_same_rows(read_table_csv(spark, str(tmp_path / "exploration.csv")), table)

profile_every_column: sort only the values near a quartile

Symptom: Profiling 12.6 million rows read 106.7 million, and most of the work went into ranking every id.
Evidence: The value tallies were counted, sampled, sorted, summed and ranked in five passes with two full shuffles, and each table had one more scan just for its row count.
Fix: One pass sums the tallies into bands of values, and only the bands that hold a quartile are read again and sorted; rows are counted during passes that run anyway. Quartiles stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1430 -> 1312 s, shuffle 2.11 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.29 GB, longest task 16 -> 26 s, peak JVM execution memory of a task 118 -> 76 MB; at 6 GB of input CPU 6372 -> 3221 s, shuffle 12.78 -> 1.66 GB, spill 11.85 -> 0.00 GB, read 18.29 -> 11.08 GB, longest task 21 -> 34 s, peak JVM execution memory of a task 1208 -> 80 MB; with hot keys, at 1 GB of input CPU 1486 -> 1238 s, shuffle 2.11 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.34 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 118 -> 76 MB.

@@ -8,8 +8,11 @@ interpolate linearly, and the standard deviation is that of a sample.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.measures import all_known, total
@@ -28,25 +31,55 @@ PERCENTILE_ACCURACY = 1000
 _AGGREGATES = {"n": "count", "mean": "avg", "std": "stddev", "min_value": "min", "max_value": "max"}
 _WHISKER_REACH = 1.5
 
+# Quartiles lie within two standard deviations of the mean. That range is cut into so many bands.
+_BANDS = 1024
+# Beyond this many ranges, testing each row against all of them costs more than it saves.
+_MAX_SCAN_RANGES = 100
+
 
 def describe(values: DataFrame, by: Sequence[str], counted: bool = False) -> DataFrame:
     """The ``STATISTICS`` of the non-null ``value`` column for each group that has a row.
 
     If the values are ``counted``, each row stands for its ``copies``, of which a null has none. A
-    value may still have several rows.
+    value may still have several rows, and the rows may come from ``pool_between_quartiles``.
     """
     ranked = _ranked_tallies(values, by) if counted else _ranked(_value_counts(values, by), by)
     value, copies, n = F.col("value"), F.col("copies"), F.col("n")
-    variance = F.sum(copies * (value - F.col("mean")) ** 2) / (n - 1)
+    low, high, squares = value, value, copies * (value - F.col("mean")) ** 2
+    if "_squares" in ranked.columns:
+        low, high, squares = F.col("_low"), F.col("_high"), squares + F.col("_squares")
     return ranked.groupBy(*by, "n").agg(
         F.first("mean").alias("mean"),
-        F.when(n > 1, F.sqrt(variance)).alias("std"),
-        F.min(value).alias("min_value"),
+        F.when(n > 1, F.sqrt(F.sum(squares) / (n - 1))).alias("std"),
+        F.min(low).alias("min_value"),
         *_ranked_quartiles(),
-        F.max(value).alias("max_value"),
+        F.max(high).alias("max_value"),
     )
 
 
+def pool_between_quartiles(tallies: DataFrame, by: Sequence[str], scales: DataFrame) -> DataFrame:
+    """Far fewer rows that ``describe`` the same as these stored values with their ``copies``.
+
+    Only the bands of values that hold a quartile keep their rows. Each other band becomes one row:
+    its mean as ``value``, its ``_low`` and ``_high`` value, and the ``_squares`` about that mean.
+    ``scales`` has a row for each of a few groups, with a rough mean and standard deviation as
+    ``centre`` and ``spread``. These only place the bands; poor ones leave more rows to be sorted.
+    """
+    spark, value, copies = tallies.sparkSession, F.col("value"), F.col("copies")
+    bands = _bands(tallies.join(F.broadcast(scales), list(by)), by)
+    group = Window.partitionBy(*by)
+    n, through = F.sum(copies).over(group), F.sum(copies).over(group.orderBy("_low"))
+    places = [(n - 1) * fraction for fraction in QUARTILES.values()]
+    holds = [(through - copies <= F.ceil(place)) & (F.floor(place) < through) for place in places]
+    mixed = ~F.col("_low").eqNullSafe(F.col("_high"))
+    # The number of bands does not grow with the number of values.
+    listed = bands.withColumn("_open", mixed & reduce(or_, holds)).toArrow()
+    pooled = spark.createDataFrame(listed).where("NOT _open").drop("_open")
+    kept = _within(tallies, by, listed.filter(listed["_open"]).select([*by, "_low", "_high"]))
+    single = {"_low": value, "_high": value, "_squares": F.lit(0.0)}
+    return kept.withColumns(single).unionByName(pooled.coalesce(1))
+
+
 def describe_small_groups(rows: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """The same per group and ``column_name``, for groups that are known to fit in one task."""
 
@@ -85,11 +118,45 @@ def _value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return sort_into_files(counts.agg(F.count(value).alias("copies")), [*by, "value"])
 
 
+def _bands(scaled: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One pooled row per group and band. A group without a finite spread is a single band."""
+    value, copies, reach = F.col("value"), F.col("copies"), 2 * F.col("spread")
+    offset = value - F.col("centre")
+    n, low, high = F.sum(copies), F.min(value), F.max(value)
+    mean = F.try_divide(F.sum(copies * value), n)
+    squares = F.sum(copies * offset * offset) - n * F.try_divide(F.sum(copies * offset), n) ** 2
+    band = F.width_bucket(offset, -reach, reach, _BANDS).alias("_band")
+    bands = scaled.groupBy(*by, band).agg(
+        # Rounding must not move a mean out of its band, which would change the order.
+        F.greatest(low, F.least(mean, high)).alias("value"),
+        n.alias("copies"),
+        low.alias("_low"),
+        high.alias("_high"),
+        F.when(low < high, squares).otherwise(0.0).alias("_squares"),
+    )
+    return bands.drop("_band")
+
+
+def _within(tallies: DataFrame, by: Sequence[str], ranges: pa.Table) -> DataFrame:
+    """The rows whose value lies between a ``_low`` and a ``_high`` of their group."""
+    value, wanted = F.col("value"), F.broadcast(tallies.sparkSession.createDataFrame(ranges))
+    if ranges.num_rows <= _MAX_SCAN_RANGES:
+        # Unlike the join, this reaches the Parquet scan, which then skips the other pages.
+        inside = (value.between(band["_low"], band["_high"]) for band in ranges.to_pylist())
+        tallies = tallies.where(reduce(or_, inside, F.lit(False)))
+    same_group = [tallies[key] == wanted[key] for key in by]
+    return tallies.join(wanted, [*same_group, F.expr("value BETWEEN _low AND _high")], "left_semi")
+
+
 def _ranked_tallies(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     """Sort and rank values that come with their ``copies``, in as many tasks as they need."""
-    stored = materialize(tallies.where(all_known(*by)))
-    tasks = tasks_for(stored.sparkSession, stored.count())
-    ordered = sort_into_files(stored, [*by, "value"], tasks=tasks)
+    size = Observation()
+    stored = materialize(tallies.where(all_known(*by)).observe(size, F.count("*").alias("rows")))
+    # Pooled rows are up to twice as wide, so a task takes half as many.
+    width = 2 if "_squares" in stored.columns else 1
+    tasks = tasks_for(stored.sparkSession, size.get["rows"] * width)
+    # Told that one task will do, Spark does not read the rows an extra time to choose ranges.
+    ordered = sort_into_files(stored, [*by, "value"], tasks=tasks or 1)
     release(stored)
     return _ranked(ordered, by, tasks)
 

stream_forecast_error: hold fewer rows in each task

Symptom: A large batch spilled about as much to disk as it shuffled.
Evidence: On 0.76 GB all spill came from the four scans that feed shuffles, whose tasks each buffered millions of well-compressed rows. Next largest was the count of copies, which kept nearly every row in two hash tables.
Fix: While the stream runs, its scans are cut to about spark.shelfcast.rowsPerTask rows, and copies are counted in one sort. Oversized series are still counted before their shuffle; the log and checkpoints keep their layout.
Effect: at 1 GB of input CPU 1425 -> 1152 s, shuffle 5.24 -> 4.74 GB, spill 1.81 -> 0.00 GB, read 2.12 -> 1.78 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 906 -> 101 MB; at 6 GB of input CPU 6208 -> 5778 s, shuffle 37.08 -> 36.08 GB, spill 13.69 -> 0.00 GB, read 12.60 -> 10.74 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 1342 -> 101 MB; with hot keys, at 1 GB of input CPU 1457 -> 1210 s, shuffle 6.72 -> 5.82 GB, spill 1.72 -> 0.00 GB, read 3.18 -> 2.88 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 906 -> 168 MB.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +40,19 @@ def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[st
     for name in unset:
         spark.conf.set(name, settings[name])
     return unset
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply the settings for a while, and then leave the session as it was."""
+    own = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in own.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.measures import all_known
 from shelfcast.schema import SERIES, SERIES_DAY
+from shelfcast.session import overridden
 from shelfcast.sources.scratch import materialize
 
 SERIES_LIMIT_SETTING = "spark.shelfcast.maxRowsPerSeries"
@@ -24,6 +26,9 @@ _DEFAULT_SERIES_LIMIT = 250_000
 _DEFAULT_TASK_ROWS = 500_000
 _MAX_TASKS = 100_000
 
+# Repeated keys take next to no room in Parquet, so a row may be as small as the number it carries.
+_STORED_ROW_BYTES = 8
+
 # The files of a bucketed table carry their bucket's number.
 _BUCKET_FILE = re.compile(r"_\d{5,}\.c\d{3}[^/]*$")
 
@@ -91,6 +96,27 @@ def tasks_for(spark: SparkSession, rows: float) -> int | None:
     return min(math.ceil(rows / task_rows(spark) / wave) * wave, _MAX_TASKS)
 
 
+def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Meanwhile, cut the session's file scans into splits of about ``task_rows`` narrow rows.
+
+    A task buffers all that it sends to a shuffle of many partitions. A split of Spark's default
+    size holds millions of reports, which that buffer has to spill.
+    """
+    split, open_cost = spark._jconf.filesMaxPartitionBytes(), spark._jconf.filesOpenCostInBytes()
+    limit = task_rows(spark) * _STORED_ROW_BYTES
+    smaller = {
+        "spark.sql.files.maxPartitionBytes": limit,
+        # In proportion, so that as many tiny files share a task as they otherwise would.
+        "spark.sql.files.openCostInBytes": open_cost * limit // split,
+    }
+    return overridden(spark, smaller if limit < split else {})
+
+
+def scans_in_tasks(spark: SparkSession, tasks: int | None) -> AbstractContextManager[None]:
+    """Meanwhile, share file scans among ``tasks_for`` some size, however well the rows compress."""
+    return overridden(spark, {"spark.sql.files.minPartitionNum": tasks} if tasks else {})
+
+
 def deal_rows(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     """Partition by the keys into ``tasks_for`` some size. Without a number, Spark decides."""
     return rows.repartition(tasks, *keys) if tasks else rows

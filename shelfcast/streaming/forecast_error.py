@@ -7,13 +7,13 @@ a Parquet log that is partitioned by date, and is joined only to the partitions
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.measures import finite
 from shelfcast.operators.series import zero_missing_counts
 from shelfcast.schema import SERIES, SERIES_DAY
-from shelfcast.skew import colocate_series, deal_rows, tasks_for
+from shelfcast.skew import colocate_series, deal_rows, scans_in_tasks, small_scans, tasks_for
 from shelfcast.sources.files import child, list_names
 from shelfcast.sources.keyed_table import KeyedTable
 from shelfcast.sources.scratch import materialize, release
@@ -32,18 +32,20 @@ def forecast_error(run: StreamRun) -> DataFrame:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # Equal rows are logged once with their number, so that copies are never multiplied out.
-        new = materialize(colocate_series(batch, lambda rows: rows.groupBy(*rows.columns).count()))
+        new = materialize(colocate_series(batch, _count_by_sorting, _count_by_grouping))
         tasks = tasks_for(new.sparkSession, new.count())
-        pairs = _pairs(new, new, tasks)
-        if (logged := logged_on_dates_of(new, log)) is not None:
-            # Spark knows the size of the stored batch: if it is small, the log is not shuffled.
-            earlier = logged.where(F.col("batch") < batch_id).join(new, SERIES_DAY, "left_semi")
-            pairs = pairs.union(_pairs(new, earlier, tasks)).union(_pairs(earlier, new, tasks))
-        table.replace(_add_batch(table, pairs, batch_id))
-        _log_batch(new, log, batch_id, tasks)
+        with scans_in_tasks(new.sparkSession, tasks):
+            pairs = _pairs(new, new, tasks)
+            if (logged := logged_on_dates_of(new, log)) is not None:
+                # Spark knows the size of the stored batch: if it is small, the log is not shuffled.
+                earlier = logged.where(F.col("batch") < batch_id).join(new, SERIES_DAY, "left_semi")
+                pairs = pairs.union(_pairs(new, earlier, tasks)).union(_pairs(earlier, new, tasks))
+            table.replace(_add_batch(table, pairs, batch_id))
+            _log_batch(new, log, batch_id, tasks)
         release(new)
 
-    run.for_each_batch(arrivals, "daily_error", "append", store)
+    with small_scans(run.spark):
+        run.for_each_batch(arrivals, "daily_error", "append", store)
     return table.read(if_absent=_LAYOUT).select("date", *_SUMS[:3], "mae", "rmse")
 
 
@@ -56,6 +58,24 @@ def logged_on_dates_of(new: DataFrame, log: str) -> DataFrame | None:
     return reader.parquet(*(child(log, folder) for folder in folders)) if folders else None
 
 
+def _count_by_sorting(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its ``count``, from one sort.
+
+    Most rows come once, so grouping would keep nearly all of a task's rows in two hash tables.
+    Sales and plans are sorted apart, so that a scan for one side skips the other.
+    """
+    is_sale = F.isnull("forecast")
+    equal = Window.partitionBy(is_sale, *SERIES_DAY, "units_sold", "forecast").orderBy("date")
+    number, is_last = F.row_number().over(equal), F.isnull(F.lead(F.lit(1)).over(equal))
+    numbered = rows.withColumns({"count": number.cast("bigint"), "_last": is_last})
+    return numbered.where("_last").drop("_last")
+
+
+def _count_by_grouping(rows: DataFrame) -> DataFrame:
+    """The same for oversized series, whose copies are counted before they are shuffled."""
+    return rows.groupBy(*rows.columns).count()
+
+
 def _log_batch(new: DataFrame, log: str, batch_id: int, tasks: int | None) -> None:
     """Add a folder for the batch under each of its dates; a repeated batch replaces its own."""
     rows = new.withColumn("batch", F.lit(batch_id))

@@ -15,7 +15,7 @@ from shelfcast.operators.model_selection import candidate_errors, refit_chosen
 from shelfcast.operators.replenishment import ledger_on_fitted_demand
 from shelfcast.operators.statistics import STATISTICS
 from shelfcast.schema import SERIES
-from shelfcast.skew import deal_rows
+from shelfcast.skew import colocate_series, deal_rows, small_scans
 from shelfcast.sources.catalog import publish_by_series
 from shelfcast.sources.csv import read_table_csv, write_csv
 from shelfcast.sources.files import temporary_folders
@@ -222,6 +222,62 @@ def test_a_large_batch_of_arrivals_is_counted_in_many_tasks(small_tasks, tmp_pat
     assert errors.select("n", "mae", "rmse").collect() == [(SERIES_COUNT, 2, 2)] * DAYS
 
 
+def test_arrivals_reach_their_shuffles_in_small_tasks_and_are_counted_in_one_sort(
+    small_tasks, tmp_path, monkeypatch, capsys
+):
+    def measure_and_count(batch, *steps):
+        scans.append(rows_per_task(batch))
+        counted = colocate_series(batch, *steps)
+        counted.explain()
+        return counted
+
+    def measure_and_deal(rows, *how):
+        scans.append(rows_per_task(rows))
+        return deal_rows(rows, *how)
+
+    monkeypatch.setattr("shelfcast.streaming.forecast_error.colocate_series", measure_and_count)
+    monkeypatch.setattr("shelfcast.streaming.forecast_error.deal_rows", measure_and_deal)
+    sales, scans = chain(small_tasks), []
+    plans = sales.selectExpr(*SERIES, "date", "price forecast")
+    for name, rows in {"store_days": sales, "plan_forecasts": plans}.items():
+        rows.write.option("maxRecordsPerFile", TASK_ROWS).parquet(f"{tmp_path}/{name}.parquet")
+    # As for a large table, only their size in bytes would limit the splits.
+    small_tasks.conf.set("spark.sql.files.minPartitionNum", 1)
+    small_tasks.conf.set("spark.sql.files.maxPartitionBytes", "256m")
+    small_tasks.conf.unset("spark.shelfcast.maxRowsPerSeries")
+    settings = small_tasks.conf.getAll
+    forecast_error(StreamRun(small_tasks, str(tmp_path), str(tmp_path / "out")))
+    assert len(scans) == 3 and max(map(max, scans)) <= 2 * TASK_ROWS
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan and plan.count("Sort [") == plan.count("Exchange") == 1
+    assert small_tasks.conf.getAll == settings
+
+
+def test_tiny_files_still_share_tasks_in_small_scans(spark, tmp_path):
+    session = isolated_session(spark, {"spark.sql.files.minPartitionNum": 1})
+    session.range(20, numPartitions=20).write.parquet(str(tmp_path / "log"))
+    with small_scans(session):
+        assert rows_per_task(session.read.parquet(str(tmp_path / "log"))) == [20]
+
+
+@pytest.mark.parametrize("copies", [1, 20])
+def test_copies_of_arrivals_multiply_and_nulls_never_pair(splitting, tmp_path, copies):
+    unpaired = [(None, "P", day(0)), ("S", None, day(0)), ("S", "P", None)]
+    tables = {
+        "store_days": ("units_sold bigint", [4, None, 4, 0]),
+        "plan_forecasts": ("forecast double", [0.0, 4.0, -0.0, None, 4.0, float("nan")]),
+    }
+    for name, (measure, values) in tables.items():
+        rows = [("S", "P", day(0), value) for value in values] + [(*key, 1) for key in unpaired]
+        layout = f"store_id string, product_id string, date date, {measure}"
+        table = frame(splitting, [("", "P", day(1), 3), *rows * copies], layout)
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    errors = forecast_error(StreamRun(splitting, str(tmp_path), str(tmp_path / "out")))
+    n = 16 * copies**2
+    expected = [(day(0), n, 2 * n, 2 * n, 2, 8**0.5), (day(1), 1, 3, 3, 0, 0)]
+    assert sorted(errors.collect()) == expected
+
+
 def test_the_dates_of_all_series_are_listed_in_many_tasks(small_tasks):
     sales = chain(small_tasks)
     calendar = forecast_calendar(sales.union(sales), 5, SERIES)
